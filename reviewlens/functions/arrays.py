@@ -1,0 +1,27 @@
+"""Constant arrays and searching in them."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+
+def constant_array(values: Iterable, element_type: DataType) -> Column:
+    """An array literal of numbers, strings or dicts.
+
+    It travels to the JVM as one string, which the optimizer parses once. ``lit`` would spend a call and an
+    expression on every element.
+    """
+    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))
+
+
+def count_not_above(ascending: Column, size: int, value: Column) -> Column:
+    """How many of the ``size`` elements of a sorted array are at most ``value``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, found + stride - 1) <= value, found + stride).otherwise(found)
+
+    return F.aggregate(strides, F.lit(0), advance)
