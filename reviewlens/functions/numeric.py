@@ -1,5 +1,6 @@
 """Arithmetic, binning and reproducible randomness."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -21,6 +22,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def finite_or_zero(value: Column) -> Column:
+    """The value, or 0 where it is null, NaN or infinite."""
+    return F.when(F.abs(value) < math.inf, value).otherwise(0.0)
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(value), F.lit(0))

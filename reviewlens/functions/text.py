@@ -22,9 +22,10 @@ def tokens(text: Column) -> Column:
     Punctuation stays attached. Leading and inner empty pieces stay and trailing ones go, so empty text
     has one empty token and blank text has none.
     """
-    # Splitting at a plain space spares the JVM from compiling a pattern for every row.
-    spaced = F.rtrim(F.regexp_replace(lower_case(text), r"[\t-\r]", " "))
-    return F.when(text.rlike(r"\A\s++\z"), F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
+    # Splitting at a plain space spares the JVM a new pattern for every row; few texts have other white space.
+    spaced = F.when(text.rlike(r"\A[^\t-\r]*+\z"), text).otherwise(F.regexp_replace(text, r"[\t-\r]", " "))
+    pieces = F.split(F.rtrim(lower_case(spaced)), " ")
+    return F.when(text.rlike(r"\A\s++\z"), F.array().cast("array<string>")).otherwise(pieces)
 
 
 def bare_words(text: Column) -> Column:
@@ -38,7 +39,8 @@ def word_count(text: Column) -> Column:
     return F.array_size(F.split(text, r"\s+"))
 
 
-def mentions(text: Column, words: Iterable[str]) -> Column:
-    """Whether one of ``words`` occurs, in any case, with no ASCII letter on either side."""
+def mentioned_words(text: Column, words: Iterable[str]) -> Column:
+    """Every occurrence of one of ``words``, in any case and with no ASCII letter beside it, in lower case."""
     choices = "|".join(re.escape(word) for word in words)
-    return text.rlike(f"(?i)(?<![a-z])(?:{choices})(?![a-z])")
+    found = F.regexp_extract_all(text, F.lit(f"(?<![A-Za-z])(?i:{choices})(?![A-Za-z])"), 0)
+    return F.transform(found, lower_case)

@@ -11,7 +11,8 @@ def stored_values(vector: Column) -> Column:
 
 def stored_indices(vector: Column) -> Column:
     """The positions of ``stored_values``."""
-    return F.coalesce(F.unwrap_udt(vector)["indices"], F.transform(stored_values(vector), lambda _, place: place))
+    every_position = F.sequence(F.lit(0), F.array_size(stored_values(vector)) - 1)
+    return F.coalesce(F.unwrap_udt(vector)["indices"], every_position)
 
 
 def stored_entries(vector: Column) -> Column:

@@ -1,6 +1,6 @@
 """The text classifier: L2-penalised logistic regression on TF-IDF weights and optional numeric features.
 
-Its inputs are clean reviews that have ``tokens`` and, for fitting, the label ``is_helpful``.
+Its inputs are clean reviews that have ``terms`` and, for fitting, the label ``is_helpful``.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import DECISION_THRESHOLD, MAX_ITERATIONS, PENALTY
-from reviewlens.functions.numeric import sigmoid
+from reviewlens.functions.numeric import finite_or_zero, sigmoid
 from reviewlens.functions.vectors import vector_sum
 from reviewlens.operators.vectors import Vocabulary, scale_vectors
 from reviewlens.runtime import cached
@@ -22,6 +22,9 @@ from reviewlens.runtime import cached
 # The intercept's name in a model table. Terms are lower case, so none can be mistaken for it.
 INTERCEPT = "INTERCEPT"
 
+# With fewer rows than this, a task of one solver iteration takes longer to schedule than to run.
+_LEAST_ROWS_PER_TASK = 30_000
+
 
 def with_decision(rows: DataFrame, margin: Column, *, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Add ``margin``, the ``probability`` that it stands for and the 0/1 ``prediction``."""
@@ -81,19 +84,17 @@ def fit_weights(
 ) -> LinearWeights:
     """Fit logistic regression to ``features`` of size ``width``, with the label counts ``classes``.
 
-    The penalty applies to standardised features and spares the intercept. Without features, or without both
-    classes, the result is the constant that the weighted labels imply; without rows, even odds.
+    The penalty applies to standardised features and spares the intercept. Rows of a single class give a model
+    that is certain of that class, and no rows give even odds.
     """
-    weighted = vectors.withColumn("_weight", F.lit(1.0) if weight is None else weight)
     if not classes.has_both:
-        return LinearWeights(np.zeros(width), math.copysign(math.inf, classes.helpful - 0.5) if classes.rows else 0.0)
-    if width == 0:
-        mass = dict(weighted.groupBy("is_helpful").agg(F.sum("_weight")).collect())
-        return LinearWeights(np.zeros(0), math.log(mass[1] / mass[0]))
+        certainty = math.inf if classes.helpful else -math.inf
+        return LinearWeights(np.zeros(width), certainty if classes.rows else 0.0)
     regression = LogisticRegression(
         labelCol="is_helpful", weightCol="_weight", regParam=penalty, maxIter=max_iterations, family="binomial"
     )
-    fitted = regression.fit(weighted)
+    weighted = vectors.withColumn("_weight", F.lit(1.0) if weight is None else weight)
+    fitted = regression.fit(weighted.coalesce(math.ceil(classes.rows / _LEAST_ROWS_PER_TASK)))
     return LinearWeights(fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -114,10 +115,11 @@ class TextClassifier:
         """The model as rows ``(feature, idf, coefficient)``, to be stored and used by ``score_with_table``."""
         if self.extra_features:
             raise ValueError("A model table holds terms only, but this model has numeric features too")
+        terms = self.vocabulary.terms
         columns = {
-            "feature": [*self.vocabulary.terms, INTERCEPT],
+            "feature": [*terms, INTERCEPT],
             "idf": [*self.vocabulary.idf, 1.0],
-            "coefficient": [*self.weights.coefficients, self.weights.intercept],
+            "coefficient": [*self.weights.coefficients[: len(terms)], self.weights.intercept],
         }
         return spark.createDataFrame(pa.table(columns))
 
@@ -135,7 +137,7 @@ def fit_classifier(
 
     ``balance_classes`` weights the rows so that the rare helpful class counts as much as the other.
     """
-    width = len(vocabulary) + len(extra_features)
+    width = vocabulary.width(extra_features)
     with cached(vocabulary.with_features(training, extra_features).select("is_helpful", "features")) as vectors:
         classes = ClassSizes.count(vectors)
         weight = classes.balancing_weight() if balance_classes else None
@@ -150,8 +152,8 @@ def structured_features() -> dict[str, Column]:
     """
     price = F.col("price_numeric")
     return {
-        "rating_feature": F.nanvl("rating", F.lit(0.0)),
+        "rating_feature": finite_or_zero(F.col("rating")),
         "length_feature": F.length("text"),
-        "price_feature": F.coalesce(price, F.lit(0.0)),
+        "price_feature": finite_or_zero(price),
         "unpriced_feature": price.isNull().cast("double"),
     }

@@ -13,6 +13,7 @@ from reviewlens.defaults import ASPECT_WORDS, SEED
 from reviewlens.functions.text import bare_words
 from reviewlens.functions.vectors import stored_values
 from reviewlens.operators.summary import HELPFULNESS, mean, summarize
+from reviewlens.operators.terms import remove_stop_words
 from reviewlens.operators.vectors import Vocabulary, fit_vocabulary
 from reviewlens.runtime import cached, materialize
 
@@ -59,11 +60,12 @@ def review_topics(
     online, in mini-batches, so the topics can vary with the file layout.
     """
     spark = reviews.sparkSession
-    documents = reviews.select("is_helpful", "helpful_vote", bare_words(F.col("text")).alias("tokens"))
-    vocabulary = fit_vocabulary(documents, stop_words, vocabulary_size)
+    words = reviews.select("is_helpful", "helpful_vote", bare_words(F.col("text")).alias("tokens"))
+    documents = remove_stop_words(words, stop_words).drop("tokens")
+    vocabulary = fit_vocabulary(documents, vocabulary_size)
     descriptions, summary = [], summarize(documents, F.lit(None).cast("int").alias("topic"))
-    if vocabulary:
-        with cached(vocabulary.with_counts(documents, "features").drop("tokens")) as vectors:
+    if vocabulary.terms:
+        with cached(vocabulary.with_counts(documents, "features").drop("terms")) as vectors:
             has_words = F.array_size(stored_values(F.col("features"))) > 0
             learner = LDA(k=topics, maxIter=iterations, subsamplingRate=0.1, learningOffset=1.0, seed=seed)
             model = learner.fit(vectors.where(has_words))

@@ -1,13 +1,13 @@
 """Cheaper answers with a stated error: samples, sketches and coarsened orders."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from reviewlens.defaults import LENGTH_BINS, PRICE_TIERS, SAMPLE_SIZE, SEED
-from reviewlens.functions.arrays import constant_array, count_not_above
 from reviewlens.operators.catalogue import PRODUCT_KEY, priced_listings
 from reviewlens.operators.cleaning import clean_reviews, with_length_bin, with_text_length
 from reviewlens.operators.evaluation import curve_areas
@@ -16,21 +16,21 @@ from reviewlens.operators.reports import MONTH, year_month
 from reviewlens.operators.sampling import sample_exactly
 from reviewlens.operators.skew import frequent_values
 from reviewlens.operators.summary import mean, summarize
-from reviewlens.operators.terms import with_terms
+from reviewlens.operators.terms import term_occurrences
 
 # Quantile sketches are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 10_000
 # HyperLogLog sketches with 2 ** 14 registers, whose standard error is 0.8%.
 _REGISTER_BITS = 14
-# With more score levels than this over all groups, the areas are computed exactly instead.
-_MAX_SCORE_LEVELS = 100_000
+# With more cut points than this over all groups, the areas are computed exactly instead.
+_MAX_CUT_POINTS = 50_000
 
 
 def sampled_helpfulness_report(
     raw_reviews: DataFrame, *, size: int = SAMPLE_SIZE, seed: int = SEED, bins: Mapping[str, int] = LENGTH_BINS
 ) -> DataFrame:
     """Every length bin's volume and helpful share, with its standard error, from a sample of the raw rows."""
-    scale = max(raw_reviews.count() / size, 1.0)
+    scale = max(raw_reviews.count() / max(size, 1), 1.0)
     sample = with_text_length(clean_reviews(sample_exactly(raw_reviews, size, seed=seed)))
     observed = summarize(with_length_bin(sample, bins=bins), "text_length_bin")
     every_bin = raw_reviews.sparkSession.range(1).select(F.explode(F.lit(list(bins))).alias("text_length_bin"))
@@ -101,13 +101,12 @@ def approx_review_reach(reviews: DataFrame) -> DataFrame:
     return merged.withColumns({name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in counted})
 
 
-def approx_frequent_terms(reviews: DataFrame, stop_words: DataFrame, *, min_share: float = 0.0002) -> DataFrame:
+def approx_frequent_terms(reviews: DataFrame, *, min_share: float = 0.0002) -> DataFrame:
     """The terms with at least ``min_share`` of all occurrences, within the bounds of ``frequent_values``.
 
-    Memory and shuffle size are fixed, however many distinct terms the ``tokens`` of the reviews hold.
+    Memory and shuffle size are fixed, however many distinct ``terms`` the reviews hold.
     """
-    occurrences = with_terms(reviews, stop_words).select(F.explode_outer("terms").alias("term"))
-    frequent = frequent_values(occurrences.where(F.col("term").isNotNull()), "term", min_share)
+    frequent = frequent_values(term_occurrences(reviews), "term", min_share)
     return frequent.withColumnRenamed("total_count", "total_terms")
 
 
@@ -118,13 +117,12 @@ def approx_curve_areas(scores: DataFrame, by: Sequence[str] = (), *, levels: int
     A cut point is a level by itself, so a very common score is not mixed with others. Runs Spark jobs.
     """
     per_class = max(levels // 2, 1)
-    shares = constant_array((step / per_class for step in range(per_class + 1)), DoubleType())
+    shares = [step / per_class for step in range(per_class + 1)]
     quantiles = F.percentile_approx("probability", shares, _QUANTILE_ACCURACY)
     distinct = scores.groupBy(*by, "is_helpful").agg(quantiles.alias("cuts")).select(F.explode("cuts")).distinct()
-    cuts = sorted(cut for (cut,) in distinct.limit(_MAX_SCORE_LEVELS + 1).collect())
-    if len(cuts) > _MAX_SCORE_LEVELS:
+    cuts = [cut for (cut,) in distinct.limit(_MAX_CUT_POINTS + 1).collect()]
+    if not 0 < len(cuts) <= _MAX_CUT_POINTS:
         return curve_areas(scores, by)
-    cut_points, score, passed = constant_array(cuts, DoubleType()), F.col("probability"), F.col("_passed")
-    placed = scores.withColumn("_passed", count_not_above(cut_points, len(cuts), score))
-    is_cut_point = F.get(cut_points, passed - 1).eqNullSafe(score)
-    return curve_areas(placed.withColumn("probability", 2 * passed - is_cut_point.cast("int")), by)
+    edges = sorted({-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
+    levelled = Bucketizer(splits=edges, inputCol="probability", outputCol="_level").transform(scores)
+    return curve_areas(levelled.withColumn("probability", F.col("_level").cast("int")), by)

@@ -35,7 +35,12 @@ def confusion_cells(
 ) -> list[Column]:
     """Aggregates for ``tp``, ``tn``, ``fp`` and ``fn``, over rows that hold some positives and negatives."""
     above, not_above = score > threshold, score <= threshold
-    cells = {"tp": (above, positives), "tn": (not_above, negatives), "fp": (above, negatives), "fn": (not_above, positives)}
+    cells = {
+        "tp": (above, positives),
+        "tn": (not_above, negatives),
+        "fp": (above, negatives),
+        "fn": (not_above, positives),
+    }
     return [total(F.when(predicted, actual)).alias(name) for name, (predicted, actual) in cells.items()]
 
 
@@ -127,7 +132,8 @@ def evaluate(scores: DataFrame, by: Sequence[str] = (), *, threshold: float = DE
 
 def roc_curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(threshold, fpr, tpr)`` for every distinct score, and the origin with a null threshold."""
-    point = F.struct("threshold", F.try_divide("fp", "negatives").alias("fpr"), F.try_divide("tp", "positives").alias("tpr"))
+    rates = [F.try_divide("fp", "negatives").alias("fpr"), F.try_divide("tp", "positives").alias("tpr")]
+    point = F.struct("threshold", *rates)
     origin = F.struct(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     is_top_score = F.col("tp") + F.col("fp") == F.col("hits") + F.col("misses")
     points = F.when(is_top_score, F.array(origin, point)).otherwise(F.array(point))

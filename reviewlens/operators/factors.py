@@ -1,13 +1,14 @@
 """Which features of a review go with being found helpful."""
 
 from collections.abc import Iterable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import ASPECT_WORDS
 from reviewlens.functions.fields import WITH_PHOTOS, is_star_rating, photo_count, purchase_type
-from reviewlens.functions.text import mentions
+from reviewlens.functions.text import mentioned_words
 from reviewlens.operators.ranking import running_totals
 from reviewlens.operators.summary import HELPFULNESS, helpfulness_by, mean, summarize, totals
 from reviewlens.runtime import materialize
@@ -39,8 +40,10 @@ def photo_lift_by_length(reviews: DataFrame) -> DataFrame:
 
 def aspect_helpfulness(reviews: DataFrame, *, aspects: Mapping[str, Iterable[str]] = ASPECT_WORDS) -> DataFrame:
     """For each aspect, helpfulness and mean rating of the reviews that do and don't mention it."""
-    flags = {f"_mentions_{place}": mentions(F.col("text"), words) for place, words in enumerate(aspects.values())}
-    by_pattern = summarize(reviews.withColumns(flags), *flags)
+    wanted = [[word.lower() for word in words] for words in aspects.values()]
+    searched = reviews.withColumn("_found", mentioned_words(F.col("text"), chain.from_iterable(wanted)))
+    flags = {f"_mentions_{place}": F.arrays_overlap("_found", F.lit(words)) for place, words in enumerate(wanted)}
+    by_pattern = summarize(searched.withColumns(flags), *flags)
     by_aspect = F.explode(F.map_from_arrays(F.lit(list(aspects)), F.array(*flags)))
     stacked = by_pattern.select("*", by_aspect.alias("aspect", "mentioned"))
     return helpfulness_by(stacked, "aspect", "mentioned", extra=("avg_rating",))

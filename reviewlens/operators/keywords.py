@@ -1,8 +1,8 @@
-"""Keyword studies. Each takes clean reviews that have ``tokens``, and a frame of stop words."""
+"""Keyword studies. Each takes clean reviews that have ``terms``."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import FIRST_TREND_YEAR, VOCABULARY_SIZE
@@ -10,7 +10,13 @@ from reviewlens.functions.numeric import total
 from reviewlens.operators.catalogue import PRODUCT_KEY
 from reviewlens.operators.cleaning import cohort_name
 from reviewlens.operators.ranking import top_per_group
-from reviewlens.operators.terms import inverse_frequency, pool_statistics, term_statistics, vocabulary_table
+from reviewlens.operators.terms import (
+    inverse_frequency,
+    pool_statistics,
+    term_occurrences,
+    term_statistics,
+    vocabulary_table,
+)
 from reviewlens.operators.vectors import fit_vocabulary
 from reviewlens.runtime import materialize
 
@@ -22,16 +28,15 @@ _RAREST_FIRST = ("doc_freq", "term_index")
 
 
 def top_idf_terms(
-    reviews: DataFrame, stop_words: DataFrame, *, limit: int = 20, vocabulary_size: int = VOCABULARY_SIZE
+    reviews: DataFrame, *, limit: int = 20, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """The ``limit`` vocabulary terms with the highest idf: the rarest among the frequent terms."""
-    vocabulary = vocabulary_table(term_statistics(reviews, stop_words), vocabulary_size)
+    vocabulary = vocabulary_table(term_statistics(reviews), vocabulary_size)
     return top_per_group(vocabulary, [], _RAREST_FIRST, limit).select("rank", "term", "doc_freq", "idf")
 
 
 def keyword_analysis(
     reviews: DataFrame,
-    stop_words: DataFrame,
     *,
     limits: Mapping[str, int] = KEYWORDS_PER_COHORT,
     vocabulary_size: int = VOCABULARY_SIZE,
@@ -40,7 +45,7 @@ def keyword_analysis(
 
     The texts are read once: terms are counted by label, and the counts are added up to the cohorts.
     """
-    by_label = term_statistics(reviews, stop_words, ["is_helpful"])
+    by_label = term_statistics(reviews, ["is_helpful"])
     by_cohort = by_label.withColumn("cohort", F.explode(F.array(F.lit("all"), cohort_name())))
     vocabularies = vocabulary_table(pool_statistics(by_cohort, "cohort"), vocabulary_size, ["cohort"])
     ranked = top_per_group(vocabularies, ["cohort"], _RAREST_FIRST, max(limits.values()))
@@ -49,7 +54,7 @@ def keyword_analysis(
 
 
 def term_helpfulness_lift(
-    reviews: DataFrame, stop_words: DataFrame, *, vocabulary_size: int = VOCABULARY_SIZE
+    reviews: DataFrame, *, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """How much more often than others the reviews with each vocabulary term are helpful.
 
@@ -57,7 +62,7 @@ def term_helpfulness_lift(
     reviews less that among helpful ones, so it is positive for terms typical of helpful reviews.
     """
     helpful_docs = total(F.col("doc_freq") * F.col("is_helpful")).alias("helpful_docs")
-    statistics = pool_statistics(term_statistics(reviews, stop_words, ["is_helpful"]), extra=[helpful_docs])
+    statistics = pool_statistics(term_statistics(reviews, ["is_helpful"]), extra=[helpful_docs])
     vocabulary = vocabulary_table(statistics, vocabulary_size, corpus_totals={"helpful_documents": "helpful_docs"})
 
     helpful, all_helpful = F.col("helpful_docs"), F.col("helpful_documents")
@@ -72,22 +77,24 @@ def term_helpfulness_lift(
 
 
 def product_keywords(
-    reviews: DataFrame, stop_words: DataFrame, *, limit: int = 5, vocabulary_size: int = VOCABULARY_SIZE
+    reviews: DataFrame, *, limit: int = 5, vocabulary_size: int = VOCABULARY_SIZE
 ) -> DataFrame:
     """The non-empty terms with the greatest total TF-IDF weight in each product's reviews. Runs Spark jobs."""
-    vocabulary = fit_vocabulary(reviews, stop_words, vocabulary_size)
-    counts = vocabulary.term_counts(reviews.where(F.col(PRODUCT_KEY).isNotNull()), PRODUCT_KEY)
-    per_product = counts.groupBy(PRODUCT_KEY, "term_index").agg(F.sum("term_count").alias("occurrences"))
-    weighted = vocabulary.describe(per_product).select(
-        PRODUCT_KEY, "term", (F.col("occurrences") * F.col("idf")).alias("weight")
+    vocabulary = fit_vocabulary(reviews, vocabulary_size).to_table(reviews.sparkSession)
+    weighted = (
+        term_occurrences(reviews.where(F.col(PRODUCT_KEY).isNotNull()), PRODUCT_KEY)
+        .join(vocabulary.where(F.col("term") != ""), "term")
+        .groupBy(PRODUCT_KEY, "term_index")
+        .count()
+        .join(vocabulary, "term_index")
+        .select(PRODUCT_KEY, "term", (F.col("count") * F.col("idf")).alias("weight"))
     )
-    ranked = top_per_group(weighted.where(F.col("term") != ""), [PRODUCT_KEY], [F.desc("weight"), "term"], limit)
+    ranked = top_per_group(weighted, [PRODUCT_KEY], [F.desc("weight"), "term"], limit)
     return ranked.select(PRODUCT_KEY, "rank", "term", "weight")
 
 
 def yearly_keywords(
     reviews: DataFrame,
-    stop_words: DataFrame,
     *,
     since: int = FIRST_TREND_YEAR,
     limit: int = 10,
@@ -100,7 +107,7 @@ def yearly_keywords(
     reviews are left out as chance. Runs Spark jobs.
     """
     recent = reviews.where(F.col("review_year") >= since)
-    by_year = materialize(term_statistics(recent, stop_words, ["review_year"]))
+    by_year = materialize(term_statistics(recent, ["review_year"]))
     vocabulary = vocabulary_table(pool_statistics(by_year), vocabulary_size).select(
         "term", F.col("doc_freq").alias("all_docs"), "documents"
     )

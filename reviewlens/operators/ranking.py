@@ -4,61 +4,54 @@ A SQL window sorts each group in one task. Here the sort order is first cut into
 equal size. Each range is worked on by itself, and a small table of range totals supplies what came before.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from reviewlens.functions.arrays import count_not_above
 from reviewlens.operators.skew import salt
 from reviewlens.runtime import materialize, shuffle_width
 
 _RANGE = "_range"
-_ROWS_PER_RANGE = 1_000_000
-# Bounds the cut points that are collected and the table of range totals that is broadcast.
-_MAX_RANGES = 50_000
-_SAMPLED_KEYS_PER_RANGE = 20
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _with_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store ``rows`` and number their key ranges in ascending order; equal keys share a range.
+    """Number the key ranges of rows with distinct ``keys``: at most one range per shuffle partition.
 
-    The cut points come from a sample. They decide only how evenly work is spread, never a result.
+    Spark samples the range bounds anew for each execution, so the result is stored to fix them.
     """
-    rows = materialize(rows)
-    size = rows.count()
-    ranges = min(max(4 * shuffle_width(rows.sparkSession), math.ceil(size / _ROWS_PER_RANGE)), _MAX_RANGES)
-    key = F.struct(*keys)
-    sample = rows.sample(min(1.0, ranges * _SAMPLED_KEYS_PER_RANGE / max(size, 1)), seed=0)
-    cuts = F.filter(F.sort_array(F.collect_list(key)), lambda _, place: place % _SAMPLED_KEYS_PER_RANGE == 0)
-    encoded, cut_count = sample.agg(cuts.alias("cuts")).select(F.to_json("cuts"), F.size("cuts")).first()
-    cut_points = F.from_json(F.lit(encoded), ArrayType(rows.select(*keys).schema))
-    return rows.withColumn(_RANGE, count_not_above(cut_points, cut_count, key))
+    return materialize(rows.repartitionByRange(*keys).withColumn(_RANGE, F.spark_partition_id()))
 
 
 def _with_range_totals(ranged: DataFrame, within: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """Add each amount's sums over the group's earlier ranges, the row's own range and the whole group.
 
-    They are null for groups that lie inside one range. Every cut point splits at most one group, so the
+    They are null for groups that lie inside one range. Every range bound splits at most one group, so the
     broadcast table has at most two rows per range, however many groups there are.
     """
     group = Window.partitionBy(*within).orderBy(_RANGE)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
+    for name in amounts:
+        sums[f"_before_{name}"] = F.sum(name).over(_so_far(group)) - F.col(name)
+        sums[f"_range_{name}"] = F.col(name)
+        sums[f"_group_{name}"] = F.sum(name).over(_whole(group))
+    if ranged.rdd.getNumPartitions() <= 1:
+        return ranged.withColumns(dict.fromkeys(sums, F.lit(None).cast("long")))
     place = F.struct(*within, _RANGE).alias("_place")
     totals = (
         ranged.groupBy(*within, _RANGE)
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            place,
-            F.count("*").over(whole).alias("_ranges"),
-            *((F.sum(name).over(so_far) - F.col(name)).alias(f"_before_{name}") for name in amounts),
-            *(F.col(name).alias(f"_range_{name}") for name in amounts),
-            *(F.sum(name).over(whole).alias(f"_group_{name}") for name in amounts),
-        )
+        .withColumns({**sums, "_ranges": F.count("*").over(_whole(group))})
         .where(F.col("_ranges") > 1)
+        .select(place, *sums)
     )
     return ranged.select("*", place).join(F.broadcast(totals), "_place", "left")
 
@@ -66,8 +59,7 @@ def _with_range_totals(ranged: DataFrame, within: Sequence[str], amounts: Sequen
 def _running_columns(order_by: Sequence[str], within: Sequence[str], amounts: Sequence[str]) -> list[Column]:
     """``running_<amount>`` and ``total_<amount>`` for rows that carry their range totals."""
     in_range = Window.partitionBy(*within, _RANGE).orderBy(*order_by)
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, whole = _so_far(in_range), _whole(in_range)
     columns = []
     for name in amounts:
         before = F.coalesce(f"_before_{name}", F.lit(0))
@@ -110,25 +102,22 @@ def equal_tiers(
     """Exactly SQL's ``ntile(tiers)``, for rows that each stand for ``copies`` equal rows.
 
     A row whose copies fall into several tiers comes once for each, with its share of the copies. Only the
-    few key ranges that hold a tier boundary are sorted; all other rows get their tier without a shuffle.
-    Runs Spark jobs.
+    few key ranges that hold a tier boundary are sorted; the others get their tier as a whole. Ties in
+    ``order_by`` are broken by the remaining columns. Runs Spark jobs.
     """
     if tiers < 1:
         raise ValueError(f"tiers must be at least 1, not {tiers}")
     values = [column for column in rows.columns if column != copies]
-    ranged = _with_range_totals(_with_key_ranges(rows, [*within, *order_by]), within, [copies])
+    order = [*order_by, *(column for column in values if column not in (*within, *order_by))]
+    distinct = rows.groupBy(values).agg(F.sum(copies).alias(copies))
+    ranged = _with_range_totals(_with_key_ranges(distinct, [*within, *order]), within, [copies])
     before, in_range, in_group = (F.col(f"_{part}_{copies}") for part in ("before", "range", "group"))
     ranged = ranged.withColumns(
         {name: _tier_at(before + 1, in_group, tiers), "_last": _tier_at(before + in_range, in_group, tiers)}
     )
     is_settled = before.isNotNull() & (F.col(name) == F.col("_last"))
 
-    contested = (
-        ranged.where(~is_settled)
-        .groupBy(*values, _RANGE, before, in_group)
-        .agg(F.sum(copies).alias(copies))
-        .select(*rows.columns, *_running_columns([*order_by, *values], within, [copies]))
-    )
+    contested = ranged.where(~is_settled).select(*rows.columns, *_running_columns(order, within, [copies]))
     ends = _tier_ends(F.col(f"total_{copies}"), tiers)
     last, first = F.col(f"running_{copies}"), F.col(f"running_{copies}") - F.col(copies)
     shares = [F.least(last, end) - F.greatest(first, start) for start, end in zip([F.lit(0), *ends], ends)]

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import SAMPLE_SIZE, SEED, TEST_WEIGHT, TRAIN_WEIGHT
-from reviewlens.functions.numeric import lottery_number
+from reviewlens.functions.numeric import lottery_number, total
 from reviewlens.operators.ranking import running_totals
 from reviewlens.operators.skew import repeat_rows
 from reviewlens.runtime import materialize
 
-# The keys of samples up to this size are broadcast.
-_MAX_BROADCAST_KEYS = 1_000_000
+# The keys of samples up to this size are ranked in one task and broadcast.
+_SMALL_SAMPLE = 1_000_000
 
 
 def split_side(
@@ -39,13 +39,27 @@ def with_fold(rows: DataFrame, folds: int, *, key: str = "review_id", seed: int
     return rows.withColumn("fold", (F.floor(lottery_number("fold", seed, key) * folds) + 1).cast("int"))
 
 
-def _lowest_tickets(tickets: DataFrame, key: str, size: int, population: int) -> DataFrame:
-    """The ``size`` lowest tickets. Tickets are uniform, so few more than that need to be ranked."""
+def _lowest_tickets(tickets: DataFrame, key: str, size: int) -> DataFrame:
+    order = ["ticket", key, "copy_no"]
+    if size <= _SMALL_SAMPLE:
+        return tickets.orderBy(*order).limit(size)
+    ranked = running_totals(tickets.withColumn("drawn", F.lit(1)), order, ["drawn"])
+    return ranked.where(F.col("running_drawn") <= size)
+
+
+def _draw(tickets: DataFrame, key: str, size: int, population: int) -> DataFrame:
+    """``(key, _drawn)``: how many of the ``size`` lowest tickets each key holds.
+
+    Tickets are uniform, so only those below a cutoff are ranked. It is wide enough all but certainly, and is
+    widened if it was not.
+    """
     cutoff = (size + 8 * math.sqrt(size) + 50) / population
-    while (shortlist := materialize(tickets.where(F.col("ticket") < cutoff))).count() < size:
+    while True:
+        lowest = _lowest_tickets(tickets.where(F.col("ticket") < cutoff), key, size)
+        winners = materialize(lowest.groupBy(key).agg(F.count("*").alias("_drawn")))
+        if cutoff >= 1 or winners.agg(total("_drawn")).first()[0] == size:
+            return winners
         cutoff *= 2
-    ranked = running_totals(shortlist.withColumn("drawn", F.lit(1)), ["ticket", key, "copy_no"], ["drawn"])
-    return ranked.where(F.col("running_drawn") <= size)
 
 
 def sample_exactly(
@@ -64,10 +78,9 @@ def sample_exactly(
     tickets = repeat_rows(rows.groupBy(key).count(), "count").withColumn(
         "ticket", lottery_number("sample", seed, key, "copy_no")
     )
-    winners = materialize(_lowest_tickets(tickets, key, size, population).groupBy(key).count())
-    winners = winners.withColumnRenamed("count", "_drawn")
-    if size <= _MAX_BROADCAST_KEYS:
+    winners = _draw(tickets, key, size, population)
+    if size <= _SMALL_SAMPLE:
         drawn = rows.join(F.broadcast(winners), key).dropDuplicates([key])
     else:
         drawn = rows.dropDuplicates([key]).join(winners, key)
-    return repeat_rows(materialize(drawn), "_drawn").select(*rows.columns)
+    return repeat_rows(drawn, "_drawn").select(*rows.columns)

@@ -29,6 +29,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
         rows.select(F.col(column).alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {size})").alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, a task that gets no rows would write an empty sketch, on which Spark 4.1 fails.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"), F.sum("rows").alias("rows"))
     )
     estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {size})")), "rows")

@@ -6,13 +6,12 @@ have one lower-case ``word`` per row. Vocabularies break ties by code point orde
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from reviewlens.defaults import VOCABULARY_SIZE
-from reviewlens.functions.arrays import constant_array
 from reviewlens.functions.text import tokens
 from reviewlens.operators.ranking import top_per_group
 from reviewlens.operators.skew import join_balanced
@@ -24,67 +23,68 @@ MAX_INLINE_STOP_WORDS = 5000
 
 def english_stop_words(spark: SparkSession) -> DataFrame:
     """Spark's own English stop list, for users who keep no table of their own."""
-    words = constant_array(StopWordsRemover.loadDefaultStopWords("english"), StringType())
-    return spark.range(1).select(F.explode(words).alias("word"))
+    return spark.createDataFrame(pa.table({"word": StopWordsRemover.loadDefaultStopWords("english")}))
 
 
 def with_tokens(documents: DataFrame, *, text: str = "text") -> DataFrame:
-    """Add the array ``tokens``, which all other operators of this module start from."""
+    """Add the array ``tokens`` of the column ``text``."""
     return documents.withColumn("tokens", tokens(F.col(text)))
 
 
-def token_positions(documents: DataFrame, *keep: str) -> DataFrame:
-    """One row ``(*keep, pos, token)`` for every token, with ``pos`` counting from 0."""
+def token_positions(documents: DataFrame, *keep: str, source: str = "tokens") -> DataFrame:
+    """One row ``(*keep, pos, token)`` for every entry of the array ``source``, with ``pos`` counting from 0."""
     # Here and below the outer explode keeps Spark from adding a filter that would tokenize each text again.
-    exploded = documents.select(*keep, F.posexplode_outer("tokens").alias("pos", "token"))
+    exploded = documents.select(*keep, F.posexplode_outer(source).alias("pos", "token"))
     return exploded.where(F.col("pos").isNotNull())
 
 
-def fold_joined_tokens(documents: DataFrame, lookup: DataFrame, fold: Column) -> DataFrame:
-    """Add ``fold``, an aggregate over a document's ``(pos, token)`` rows left-joined to ``lookup``.
+def fold_joined_tokens(documents: DataFrame, source: str, lookup: DataFrame, fold: Column) -> DataFrame:
+    """Add ``fold``, an aggregate over the ``token_positions`` of a document's ``source``, left-joined to ``lookup``.
 
     This is the way for lookup tables, with one row per ``token``, that are too large to send to every task.
     Runs Spark jobs.
     """
     numbered = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
-    joined = join_balanced(token_positions(numbered, "_row"), lookup, "token", "left", unique_lookup=True)
+    positions = token_positions(numbered, "_row", source=source)
+    joined = join_balanced(positions, lookup, "token", "left", unique_lookup=True)
     return numbered.join(joined.groupBy("_row").agg(fold), "_row", "left").drop("_row")
 
 
-def with_terms(documents: DataFrame, stop_words: DataFrame, *, max_inline: int = MAX_INLINE_STOP_WORDS) -> DataFrame:
-    """Add the array ``terms``: the tokens without the stop words, in order and with their repeats."""
+def remove_stop_words(
+    tokenized: DataFrame, stop_words: DataFrame, *, max_inline: int = MAX_INLINE_STOP_WORDS
+) -> DataFrame:
+    """Add the array ``terms``: the ``tokens`` without the stop words, in order and with their repeats."""
     words = [row.word for row in stop_words.select("word").limit(max_inline + 1).collect()]
     if len(words) <= max_inline:
-        return documents.withColumn("terms", F.filter("tokens", lambda token: ~token.isin(words)))
+        return tokenized.withColumn("terms", F.filter("tokens", lambda token: ~token.isin(words)))
     lookup = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("is_stop_word")).distinct()
     kept = F.collect_list(F.when(F.col("is_stop_word").isNull(), F.struct("pos", "token")))
-    folded = fold_joined_tokens(documents, lookup, F.sort_array(kept)["token"].alias("terms"))
+    folded = fold_joined_tokens(tokenized, "tokens", lookup, F.sort_array(kept)["token"].alias("terms"))
     return folded.withColumn("terms", F.coalesce("terms", "tokens"))
 
 
-def _without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return rows.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
+def with_terms(documents: DataFrame, stop_words: DataFrame, *, text: str = "text") -> DataFrame:
+    """Add the ``tokens`` and ``terms`` of the column ``text``. All work on words starts from these terms."""
+    return remove_stop_words(with_tokens(documents, text=text), stop_words)
 
 
-def term_totals(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``(term, total_count)``: the occurrences of every term."""
-    counts = token_positions(documents).groupBy(F.col("token").alias("term"))
-    return _without_stop_words(counts.agg(F.count("*").alias("total_count")), stop_words)
+def term_occurrences(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row ``(*keep, term)`` for every entry of ``terms``."""
+    return token_positions(documents, *keep, source="terms").select(*keep, F.col("token").alias("term"))
 
 
-def term_statistics(documents: DataFrame, stop_words: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, term, total_count, doc_freq)``: the occurrences of every term and the documents that have it.
+def term_statistics(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, term, total_count, doc_freq)``: the occurrences of all ``terms`` and the documents with each.
 
-    Every document also holds the null term once, whose ``doc_freq`` is thus the number of documents. All three
+    Every document also holds the null term once, whose ``doc_freq`` is thus the number of documents. All
     come from one pass that is summed up before the shuffle: no pair of a document and a term is ever moved.
     """
-    listing = F.concat("tokens", F.array_distinct("tokens"), F.array(F.lit(None)))
-    entries = documents.select(*by, F.array_size("tokens").alias("_length"), listing.alias("_listing")).select(
-        *by, "_length", F.posexplode_outer("_listing").alias("_place", "term")
-    )
+    listing = F.concat("terms", F.array_distinct("terms"), F.array(F.lit(None)))
+    listed = documents.select(*by, F.array_size("terms").alias("_length"), listing.alias("_listing"))
+    entries = listed.select(*by, "_length", F.posexplode_outer("_listing").alias("_place", "term"))
     is_occurrence = F.col("_place") < F.col("_length")
     counts = [F.count_if(is_occurrence).alias("total_count"), F.count_if(~is_occurrence).alias("doc_freq")]
-    return _without_stop_words(entries.groupBy(*by, "term").agg(*counts), stop_words)
+    return entries.groupBy(*by, "term").agg(*counts)
 
 
 def pool_statistics(statistics: DataFrame, *by: str, extra: Sequence[Column] = ()) -> DataFrame:
@@ -93,8 +93,9 @@ def pool_statistics(statistics: DataFrame, *by: str, extra: Sequence[Column] = (
     return statistics.groupBy(*by, "term").agg(*sums, *extra)
 
 
-def most_frequent_terms(totals: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
-    """``(term_index, term, total_count)`` for the ``size`` most frequent of the ``term_totals``."""
+def most_frequent_terms(documents: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """``(term_index, term, total_count)`` for the ``size`` most frequent ``terms``."""
+    totals = term_occurrences(documents).groupBy("term").agg(F.count("*").alias("total_count"))
     ranked = top_per_group(totals, [], [F.desc("total_count"), "term"], size)
     return ranked.select((F.col("rank") - 1).alias("term_index"), "term", "total_count")
 

@@ -8,18 +8,19 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from reviewlens.defaults import VOCABULARY_SIZE
-from reviewlens.functions.arrays import constant_array
 from reviewlens.functions.vectors import stored_entries
 from reviewlens.operators.terms import term_statistics, vocabulary_table
 
+# Stands in for the terms of an empty vocabulary; no token can equal it.
+_NO_TERM = "\t"
+
 
 def _sized(rows: DataFrame, vector: str, size: int) -> DataFrame:
     """Describe a vector column by its size alone; MLlib's entry per position would burden every later plan."""
@@ -39,13 +40,14 @@ def vector_entries(rows: DataFrame, vector: str, *keep: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Terms in index order, with the idf of each. Its methods take documents that have ``tokens``."""
+    """Terms in index order, with the idf of each. Its methods take documents that have ``terms``."""
 
     terms: tuple[str, ...] = ()
     idf: tuple[float, ...] = ()
 
-    def __len__(self) -> int:
-        return len(self.terms)
+    def width(self, extra_features: Sequence[str] = ()) -> int:
+        """The size of the vectors. MLlib has no empty ones, so without any feature they are a single 0."""
+        return max(len(self.terms) + len(extra_features), 1)
 
     @classmethod
     def from_rows(cls, rows: Iterable[Row]) -> "Vocabulary":
@@ -54,18 +56,17 @@ class Vocabulary:
         return cls(tuple(row.term for row in ordered), tuple(row.idf for row in ordered))
 
     def with_counts(self, documents: DataFrame, output: str = "counts") -> DataFrame:
-        """Add a sparse vector of term counts; tokens outside the vocabulary are ignored."""
-        if not self.terms:
-            return documents.withColumn(output, array_to_vector(F.array().cast("array<double>")))
+        """Add a sparse vector of term counts; terms outside the vocabulary are ignored."""
         # ``from_vocabulary`` would make a JVM call per term. No term has a space, so all travel as one string.
         jvm = documents.sparkSession._jvm
-        terms = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(self.terms), -1)
+        terms = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(self.terms or [_NO_TERM]), -1)
         vectorizer = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-        return _sized(vectorizer.setInputCol("tokens").setOutputCol(output).transform(documents), output, len(self))
+        return _sized(vectorizer.setInputCol("terms").setOutputCol(output).transform(documents), output, self.width())
 
     def with_tfidf(self, documents: DataFrame, output: str = "tfidf") -> DataFrame:
         """Add a sparse vector of count times idf, not normalised."""
-        return scale_vectors(self.with_counts(documents, "_counts"), "_counts", self.idf, output).drop("_counts")
+        counted = self.with_counts(documents, "_counts")
+        return scale_vectors(counted, "_counts", self.idf or [0.0], output).drop("_counts")
 
     def with_features(self, documents: DataFrame, extra_features: Sequence[str] = ()) -> DataFrame:
         """Add ``features``: the TF-IDF weights, then the numeric columns ``extra_features``.
@@ -74,32 +75,35 @@ class Vocabulary:
         """
         if not extra_features:
             return self.with_tfidf(documents, "features")
-        sized = _sized(self.with_tfidf(documents, "_tfidf"), "_tfidf", len(self))
-        assembler = VectorAssembler(inputCols=["_tfidf", *extra_features], outputCol="features")
-        return _sized(assembler.transform(sized), "features", len(self) + len(extra_features)).drop("_tfidf")
-
-    def term_counts(self, documents: DataFrame, *keep: str) -> DataFrame:
-        """The sparse document-term matrix as rows ``(*keep, term_index, term_count)``."""
-        entries = vector_entries(self.with_counts(documents, "_counts"), "_counts", *keep)
-        return entries.select(*keep, F.col("index").alias("term_index"), F.col("value").cast("int").alias("term_count"))
-
-    def describe(self, entries: DataFrame) -> DataFrame:
-        """Add ``term`` and ``idf`` to rows that have a ``term_index``."""
-        return entries.withColumns(
-            {
-                "term": F.get(constant_array(self.terms, StringType()), "term_index"),
-                "idf": F.get(constant_array(self.idf, DoubleType()), "term_index"),
-            }
-        )
+        sized = _sized(self.with_tfidf(documents, "_tfidf"), "_tfidf", self.width())
+        parts = ["_tfidf", *extra_features] if self.terms else list(extra_features)
+        assembler = VectorAssembler(inputCols=parts, outputCol="features")
+        return _sized(assembler.transform(sized), "features", self.width(extra_features)).drop("_tfidf")
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The vocabulary as rows ``(term_index, term, idf)``, marked for broadcast."""
+        columns = {
+            "term_index": pa.array(range(len(self.terms)), pa.int32()),
+            "term": pa.array(self.terms, pa.string()),
+            "idf": pa.array(self.idf, pa.float64()),
+        }
+        return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
     def term_weights(self, documents: DataFrame, *keep: str) -> DataFrame:
-        """``term_counts`` with each ``term``, its ``idf`` and the weight ``tfidf``; a weight of 0 stays."""
-        return self.describe(self.term_counts(documents, *keep)).withColumn("tfidf", F.col("term_count") * F.col("idf"))
+        """The sparse document-term matrix as rows ``(*keep, term_index, term, term_count, tfidf)``."""
+        counts = vector_entries(self.with_counts(documents, "_counts"), "_counts", *keep)
+        return counts.join(self.to_table(documents.sparkSession), F.col("index") == F.col("term_index")).select(
+            *keep,
+            "term_index",
+            "term",
+            F.col("value").cast("int").alias("term_count"),
+            (F.col("value") * F.col("idf")).alias("tfidf"),
+        )
 
 
-def fit_vocabulary(documents: DataFrame, stop_words: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
+def fit_vocabulary(documents: DataFrame, size: int = VOCABULARY_SIZE) -> Vocabulary:
     """The ``size`` most frequent terms of ``documents`` and their idf, from one pass. Runs Spark jobs."""
-    return Vocabulary.from_rows(vocabulary_table(term_statistics(documents, stop_words), size).collect())
+    return Vocabulary.from_rows(vocabulary_table(term_statistics(documents), size).collect())
 
 
 def fit_vocabularies(statistics: DataFrame, group: str, size: int = VOCABULARY_SIZE) -> dict:

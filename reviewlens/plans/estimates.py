@@ -30,8 +30,7 @@ def approx_review_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str, *, min_share: float = 0.0002) -> DataFrame:
     """Find the frequent review terms in fixed memory, where distinct terms are too many to count."""
-    reviews, stop_words = inputs.tokenized(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return estimates.approx_frequent_terms(reviews, stop_words, min_share=min_share)
+    return estimates.approx_frequent_terms(inputs.documents(spark, data_dir), min_share=min_share)
 
 
 def approx_curve_areas(spark: SparkSession, data_dir: str, *, levels: int = 1000) -> DataFrame:

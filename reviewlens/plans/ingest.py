@@ -12,15 +12,7 @@ from reviewlens.operators.sampling import sample_exactly
 from reviewlens.plans import inputs
 from reviewlens.runtime import job_folder, map_concurrently
 from reviewlens.sources.landing import land_json_lines, land_tables
-from reviewlens.sources.tables import (
-    PRODUCT_LINES,
-    PRODUCT_RECORD,
-    PRODUCTS,
-    REVIEW_LINES,
-    REVIEW_RECORD,
-    REVIEW_UPDATES,
-    REVIEWS,
-)
+from reviewlens.sources.tables import PRODUCT_LINES, PRODUCTS, REVIEW_LINES, REVIEW_UPDATES, REVIEWS
 from reviewlens.stores import MonthlyReportStore, ReviewStore, stored_sample
 
 
@@ -44,22 +36,28 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stage_row_counts(REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
 
 
-def land_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, overwrite: bool = False) -> DataFrame:
+def land_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, overwrite: bool = False
+) -> DataFrame:
     """Land the source's review lines as typed Parquet, once, and set unreadable lines aside."""
     folder = job_folder(spark, output_dir, "landed_reviews")
-    landed = land_json_lines(REVIEW_LINES.read(spark, data_dir), REVIEW_RECORD, folder, overwrite=overwrite)
-    return inputs.with_image_count(landed.select("line_id", "status", *REVIEW_RECORD.names))
+    landed = land_json_lines(REVIEW_LINES.read(spark, data_dir), REVIEWS.record, folder, overwrite=overwrite)
+    return inputs.with_image_count(landed.select("line_id", "status", *REVIEWS.record.names))
 
 
-def land_products(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, overwrite: bool = False) -> DataFrame:
+def land_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, overwrite: bool = False
+) -> DataFrame:
     """Land the source's product lines as typed Parquet, once, and set unreadable lines aside."""
     folder = job_folder(spark, output_dir, "landed_products")
-    landed = land_json_lines(PRODUCT_LINES.read(spark, data_dir), PRODUCT_RECORD, folder, overwrite=overwrite)
-    return landed.select("line_id", "status", *PRODUCT_RECORD.names)
+    landed = land_json_lines(PRODUCT_LINES.read(spark, data_dir), PRODUCTS.record, folder, overwrite=overwrite)
+    return landed.select("line_id", "status", *PRODUCTS.record.names)
 
 
-def land_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, overwrite: bool = False) -> DataFrame:
-    """Land checked copies of the raw reviews and products where they are missing, and count their rows."""
+def land_parquet(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, overwrite: bool = False
+) -> DataFrame:
+    """Land the raw reviews and products, from Parquet or JSON Lines, where they are missing, and count them."""
     tables, folder = [REVIEWS, PRODUCTS], job_folder(spark, output_dir, "raw")
     landed = land_tables(spark, tables, data_dir, folder, overwrite=overwrite)
     counts = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators.cleaning import clean_reviews, enrich_reviews, training_rows
 from reviewlens.operators.evaluation import audited_scores
-from reviewlens.operators.terms import english_stop_words, with_tokens
+from reviewlens.operators.terms import english_stop_words, with_terms
 from reviewlens.runtime import use_idle_cores
 from reviewlens.sources import files
 from reviewlens.sources.tables import REVIEWS, SCORE_LOG, STOP_WORDS
@@ -26,14 +26,14 @@ def texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_reviews(use_idle_cores(REVIEWS.read(spark, data_dir)))
 
 
-def tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean reviews with their tokens."""
-    return with_tokens(texts(spark, data_dir))
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean reviews with their tokens and terms."""
+    return with_terms(texts(spark, data_dir), stop_words(spark, data_dir))
 
 
 def trainable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean reviews whose text is not empty, with their tokens."""
-    return with_tokens(training_rows(texts(spark, data_dir)))
+    """The ``documents`` whose text is not empty."""
+    return training_rows(documents(spark, data_dir))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from reviewlens.models import scoring, topics, validation
 from reviewlens.models.classifier import fit_classifier, structured_features
 from reviewlens.models.oversampling import oversampling_study
 from reviewlens.operators.catalogue import with_lowest_price
-from reviewlens.operators.cleaning import clean_reviews, training_rows, with_calendar
-from reviewlens.operators.terms import with_tokens
+from reviewlens.operators.cleaning import training_rows, with_calendar
+from reviewlens.operators.terms import with_terms
 from reviewlens.operators.vectors import fit_vocabulary
 from reviewlens.plans import inputs
 from reviewlens.sources.tables import PRODUCTS, REVIEWS, SAVED_MODEL
@@ -19,14 +19,14 @@ def train_helpfulness_model(
 ) -> DataFrame:
     """Fit the text classifier on all eligible reviews; its weights can be stored as the ``saved_model`` table."""
     reviews = inputs.trainable(spark, data_dir)
-    vocabulary = fit_vocabulary(reviews, inputs.stop_words(spark, data_dir), vocabulary_size)
+    vocabulary = fit_vocabulary(reviews, vocabulary_size)
     return fit_classifier(reviews, vocabulary, penalty=penalty).to_table(spark)
 
 
 def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the text classifier on the training side, and score every review, held-out ones included."""
     reviews = inputs.trainable(spark, data_dir)
-    vocabulary = validation.training_vocabulary(reviews, inputs.stop_words(spark, data_dir))
+    vocabulary = validation.training_vocabulary(reviews)
     scored = validation.fit_and_score(reviews, vocabulary)
     return scored.select("review_id", "is_helpful", "split", "margin", "probability", "prediction")
 
@@ -34,54 +34,52 @@ def score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and score with class weights, so that the classifier finds more of the rare helpful reviews."""
     reviews = inputs.trainable(spark, data_dir)
-    vocabulary = validation.training_vocabulary(reviews, inputs.stop_words(spark, data_dir))
+    vocabulary = validation.training_vocabulary(reviews)
     scored = validation.fit_and_score(reviews, vocabulary, balance_classes=True)
     return scored.select("review_id", "is_helpful", "split", "probability", "prediction")
 
 
 def structured_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and score on the text together with the rating, the text's length and the product's price."""
-    raw = REVIEWS.read(spark, data_dir)
-    reviews = training_rows(clean_reviews(raw)).select("review_id", "parent_asin", "rating", "text", "is_helpful")
-    priced = with_lowest_price(reviews, PRODUCTS.read(spark, data_dir), key_profile=raw)
-    vocabulary = validation.training_vocabulary(with_tokens(reviews), inputs.stop_words(spark, data_dir))
+    reviews, stop_words = training_rows(inputs.texts(spark, data_dir)), inputs.stop_words(spark, data_dir)
+    priced = with_lowest_price(reviews, PRODUCTS.read(spark, data_dir), key_profile=REVIEWS.read(spark, data_dir))
+    vocabulary = validation.training_vocabulary(with_terms(reviews, stop_words))
     features = structured_features()
-    described = with_tokens(priced.withColumns(features))
+    described = with_terms(priced.withColumns(features), stop_words)
     scored = validation.fit_and_score(described, vocabulary, extra_features=list(features))
     return scored.select("review_id", "is_helpful", "price_numeric", "split", "probability", "prediction")
 
 
 def oversampled_model(spark: SparkSession, data_dir: str, *, neighbours: int = 5) -> DataFrame:
     """Compare the classifier with one whose training rows are balanced by synthetic helpful reviews."""
-    reviews, stop_words = inputs.trainable(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return oversampling_study(reviews, stop_words, neighbours=neighbours)
+    return oversampling_study(inputs.trainable(spark, data_dir), neighbours=neighbours)
 
 
 def tune_model(spark: SparkSession, data_dir: str, *, folds: int = 3) -> DataFrame:
     """Choose the classifier's vocabulary size and penalty by cross-validation."""
-    reviews, stop_words = inputs.trainable(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return validation.cross_validate(reviews, stop_words, folds=folds)
+    return validation.cross_validate(inputs.trainable(spark, data_dir), folds=folds)
 
 
 def backtest_by_year(spark: SparkSession, data_dir: str, *, years: int = 3) -> DataFrame:
     """Test whether the classifier holds up over time, by training on the past and testing on each recent year."""
     reviews = with_calendar(inputs.trainable(spark, data_dir))
-    return validation.backtest_by_year(reviews, inputs.stop_words(spark, data_dir), years=years)
+    return validation.backtest_by_year(reviews, years=years)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stored text model to all clean reviews without refitting it."""
-    model, stop_words = SAVED_MODEL.read(spark, data_dir), inputs.stop_words(spark, data_dir)
-    scored = scoring.score_with_table(inputs.tokenized(spark, data_dir), model, stop_words)
+    model = SAVED_MODEL.read(spark, data_dir)
+    scored = scoring.score_with_table(inputs.documents(spark, data_dir), model)
     return scored.select("review_id", "margin", "probability", "prediction")
 
 
 def promising_unvoted_reviews(spark: SparkSession, data_dir: str, *, limit: int = 3) -> DataFrame:
     """Pick each product's reviews without votes that the stored model rates most likely to help."""
-    model, stop_words = SAVED_MODEL.read(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return scoring.promising_unvoted_reviews(inputs.tokenized(spark, data_dir), model, stop_words, limit=limit)
+    model = SAVED_MODEL.read(spark, data_dir)
+    return scoring.promising_unvoted_reviews(inputs.documents(spark, data_dir), model, limit=limit)
 
 
 def review_topics(spark: SparkSession, data_dir: str, *, count: int = 8) -> DataFrame:
     """Learn ``count`` themes, such as fit, material and colour, and compare their helpful shares."""
-    return topics.review_topics(inputs.texts(spark, data_dir), inputs.stop_words(spark, data_dir), topics=count)
+    reviews, stop_words = inputs.texts(spark, data_dir), inputs.stop_words(spark, data_dir)
+    return topics.review_topics(reviews, stop_words, topics=count)

@@ -1,7 +1,8 @@
-"""Jobs that read a table as a stream, work off all files that have arrived, and return the stored result.
+"""Jobs that read a table as a stream and keep a stored result current.
 
-Run again with the same ``output_dir``, a job takes only the files that are new. ``files_per_batch`` bounds the
-work between two checkpoints; 0 takes all waiting files at once.
+By default a job works off the files that have arrived and returns the result; run again with the same
+``output_dir``, it takes only the new ones. With an ``interval`` such as ``"1 minute"`` it keeps running instead.
+``files_per_batch`` bounds the work between two checkpoints; 0 takes all waiting files at once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,69 +14,70 @@ from reviewlens.streaming import ingest, reports
 
 
 def stream_land_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Parse arriving review lines and append the clean, enriched reviews to a table."""
-    lines = REVIEW_LINES.stream(spark, data_dir, files_per_batch)
-    landed = ingest.land_reviews(lines, job_folder(spark, output_dir, "live_landing")).final()
+    lines, folder = REVIEW_LINES.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_landing")
+    landed = ingest.land_reviews(lines, folder, interval=interval).final()
     return landed.select(
         "line_id", "status", "parent_asin", "rating", "helpful_vote", "is_helpful", "review_date", "text_length_bin"
     )
 
 
 def stream_review_upserts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Keep the stored review table current from a change stream with late and repeated deliveries."""
     reviews, updates = REVIEWS.read(spark, data_dir), REVIEW_UPDATES.stream(spark, data_dir, files_per_batch)
-    stored = ingest.upsert_reviews(reviews, updates, job_folder(spark, output_dir, "live_reviews"))
-    return inputs.stored_review_listing(stored.final())
+    folder = job_folder(spark, output_dir, "live_reviews")
+    return inputs.stored_review_listing(ingest.upsert_reviews(reviews, updates, folder, interval=interval).final())
 
 
 def stream_score_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Score each arriving review once with the stored text model."""
-    reviews = REVIEWS.stream(spark, data_dir, files_per_batch)
+    reviews, folder = REVIEWS.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_scores")
     model, stop_words = SAVED_MODEL.read(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return ingest.score_reviews(reviews, model, stop_words, job_folder(spark, output_dir, "live_scores")).final()
+    return ingest.score_reviews(reviews, model, stop_words, folder, interval=interval).final()
 
 
 def stream_temporal_trends(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Keep the monthly trend report current as reviews arrive, late ones included."""
-    reviews = REVIEWS.stream(spark, data_dir, files_per_batch)
-    return reports.temporal_trends(reviews, job_folder(spark, output_dir, "live_trends")).final()
+    reviews, folder = REVIEWS.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_trends")
+    return reports.temporal_trends(reviews, folder, interval=interval).final()
 
 
 def stream_helpfulness_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Keep the rating, length and photo reports current from one stream of reviews."""
-    reviews = REVIEWS.stream(spark, data_dir, files_per_batch)
-    return reports.helpfulness_reports(reviews, job_folder(spark, output_dir, "live_helpfulness")).final()
+    reviews, folder = REVIEWS.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_reports")
+    return reports.helpfulness_reports(reviews, folder, interval=interval).final()
 
 
 def stream_category_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Join arriving reviews to the catalogue, and keep helpfulness and prices current for each category."""
     reviews, products = REVIEWS.stream(spark, data_dir, files_per_batch), PRODUCTS.read(spark, data_dir)
-    return reports.category_report(reviews, products, job_folder(spark, output_dir, "live_categories")).final()
+    folder = job_folder(spark, output_dir, "live_categories")
+    return reports.category_report(reviews, products, folder, interval=interval).final()
 
 
 def stream_rating_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Flag products whose ratings are poor within a sliding four-week window, as an early warning."""
-    reviews = REVIEWS.stream(spark, data_dir, files_per_batch)
-    return reports.rating_alerts(reviews, job_folder(spark, output_dir, "live_alerts")).final()
+    reviews, folder = REVIEWS.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_alerts")
+    return reports.rating_alerts(reviews, folder, interval=interval).final()
 
 
 def stream_model_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Track each model's daily confusion counts, accuracy and scoring failures from the score stream."""
-    scores = SCORE_LOG.stream(spark, data_dir, files_per_batch)
-    return reports.model_monitor(scores, job_folder(spark, output_dir, "live_monitor")).final()
+    scores, folder = SCORE_LOG.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_monitor")
+    return reports.model_monitor(scores, folder, interval=interval).final()

@@ -16,9 +16,9 @@ from reviewlens.operators.evaluation import CONFUSION, METRICS
 from reviewlens.operators.keywords import keyword_analysis
 from reviewlens.operators.quality import stage_row_counts
 from reviewlens.operators.summary import DASHBOARD_DIMENSIONS, summarize
-from reviewlens.operators.terms import with_tokens
+from reviewlens.operators.terms import with_terms
 from reviewlens.plans import inputs
-from reviewlens.runtime import job_folder, map_concurrently, materialize
+from reviewlens.runtime import job_folder, map_concurrently, materialize, use_idle_cores
 from reviewlens.sources.files import child
 from reviewlens.sources.landing import land_tables
 from reviewlens.sources.sinks import write_csv_report, write_json_report, write_table
@@ -85,7 +85,7 @@ def report_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Export the dashboard's seven CSV reports from the whole input, and return their rows as written.
 
     The inputs are landed in ``raw`` unless they are there already, so a restart does not need the source.
-    Each file in ``reports`` replaces its predecessor in one step.
+    Each file in ``reports`` replaces its predecessor only when it is whole.
     """
     folder = job_folder(spark, output_dir)
     builders = _report_builders(*land_tables(spark, [REVIEWS, PRODUCTS], data_dir, child(folder, "raw")))
@@ -101,16 +101,15 @@ def report_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stacked.select(*_BUNDLE_COLUMNS)
 
 
-def _evaluate_and_save(reviews: DataFrame, stop_words: DataFrame, folder: str) -> DataFrame:
-    result = materialize(holdout_evaluation(reviews, stop_words))
+def _evaluate_and_save(reviews: DataFrame, folder: str) -> DataFrame:
+    result = materialize(holdout_evaluation(reviews))
     write_json_report(result.select(*METRICS, *CONFUSION), child(folder, "metrics"), "classification_metrics")
     return result
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the text classifier on 80% of the reviews, test it on the rest, and save its metrics as JSON."""
-    reviews, stop_words = inputs.trainable(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return _evaluate_and_save(reviews, stop_words, job_folder(spark, output_dir))
+    return _evaluate_and_save(inputs.trainable(spark, data_dir), job_folder(spark, output_dir))
 
 
 def helpfulness_study(
@@ -131,13 +130,14 @@ def helpfulness_study(
     raw, products = land_tables(spark, [REVIEWS, PRODUCTS], data_dir, child(folder, "raw"))
     if sample:
         raw = stored_sample(raw, child(folder, "samples"), sample_size)
-    results, texts = child(folder, "sample" if sample else "full"), with_tokens(clean_reviews(raw))
+    results = child(folder, "sample" if sample else "full")
+    texts = with_terms(clean_reviews(use_idle_cores(raw)), stop_words)
 
     stages = write_table(stage_row_counts(raw, products), child(results, "stage_row_counts"))
     log.info("Rows by stage: %s", stages.first().asDict())
     builders = {
-        "train_and_evaluate": lambda: _evaluate_and_save(training_rows(texts), stop_words, results),
-        "keyword_analysis": lambda: keyword_analysis(texts, stop_words),
+        "train_and_evaluate": lambda: _evaluate_and_save(training_rows(texts), results),
+        "keyword_analysis": lambda: keyword_analysis(texts),
         **_report_builders(raw, products),
     }
 

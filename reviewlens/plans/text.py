@@ -12,12 +12,12 @@ from reviewlens.plans import inputs
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every clean review into lower-case tokens with their positions."""
-    return terms.token_positions(inputs.tokenized(spark, data_dir), "review_id")
+    return terms.token_positions(terms.with_tokens(inputs.texts(spark, data_dir)), "review_id")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the stop words from every clean review, keeping the order and repeats of the other tokens."""
-    return terms.with_terms(inputs.tokenized(spark, data_dir), inputs.stop_words(spark, data_dir)).select(
+    return inputs.documents(spark, data_dir).select(
         "review_id",
         F.array_size("tokens").alias("token_count"),
         F.array_size("terms").alias("kept_count"),
@@ -27,19 +27,18 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocabulary(spark: SparkSession, data_dir: str, *, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """List the most frequent review terms, in a reproducible order."""
-    totals = terms.term_totals(inputs.tokenized(spark, data_dir), inputs.stop_words(spark, data_dir))
-    return terms.most_frequent_terms(totals, vocabulary_size)
+    return terms.most_frequent_terms(inputs.documents(spark, data_dir), vocabulary_size)
 
 
 def idf_weights(spark: SparkSession, data_dir: str, *, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Compute the document frequency and the inverse document frequency of every vocabulary term."""
-    statistics = terms.term_statistics(inputs.tokenized(spark, data_dir), inputs.stop_words(spark, data_dir))
+    statistics = terms.term_statistics(inputs.documents(spark, data_dir))
     return terms.vocabulary_table(statistics, vocabulary_size).select("term", "doc_freq", "idf")
 
 
 def _term_weights(spark: SparkSession, data_dir: str, vocabulary_size: int) -> DataFrame:
-    reviews = inputs.tokenized(spark, data_dir)
-    fitted = fit_vocabulary(reviews, inputs.stop_words(spark, data_dir), vocabulary_size)
+    reviews = inputs.documents(spark, data_dir)
+    fitted = fit_vocabulary(reviews, vocabulary_size)
     return fitted.term_weights(reviews, "review_id")
 
 
@@ -56,7 +55,7 @@ def tfidf(spark: SparkSession, data_dir: str, *, vocabulary_size: int = VOCABULA
 def assemble_features(spark: SparkSession, data_dir: str, *, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """List the non-zero entries of the feature vectors: TF-IDF weights, then rating, length and word count."""
     reviews = with_word_count(with_text_length(inputs.trainable(spark, data_dir)))
-    fitted = fit_vocabulary(reviews, inputs.stop_words(spark, data_dir), vocabulary_size)
+    fitted = fit_vocabulary(reviews, vocabulary_size)
     vectors = fitted.with_features(reviews, ["rating", "text_length", "word_count"])
     entries = vector_entries(vectors, "features", "review_id").where(F.col("value") != 0)
     return entries.toDF("review_id", "feature_index", "feature_value")
@@ -64,27 +63,25 @@ def assemble_features(spark: SparkSession, data_dir: str, *, vocabulary_size: in
 
 def top_idf_terms(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
     """List the vocabulary terms with the highest inverse document frequency."""
-    reviews, stop_words = inputs.tokenized(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return keywords.top_idf_terms(reviews, stop_words, limit=limit)
+    return keywords.top_idf_terms(inputs.documents(spark, data_dir), limit=limit)
 
 
 def keyword_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the highest-idf terms of all, helpful and unhelpful reviews, each with its own vocabulary."""
-    return keywords.keyword_analysis(inputs.tokenized(spark, data_dir), inputs.stop_words(spark, data_dir))
+    return keywords.keyword_analysis(inputs.documents(spark, data_dir))
 
 
 def term_helpfulness_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms that set helpful reviews apart from unhelpful ones."""
-    return keywords.term_helpfulness_lift(inputs.tokenized(spark, data_dir), inputs.stop_words(spark, data_dir))
+    return keywords.term_helpfulness_lift(inputs.documents(spark, data_dir))
 
 
 def product_keywords(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
     """Describe each product by the terms with the greatest TF-IDF weight in its reviews."""
-    reviews, stop_words = inputs.tokenized(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return keywords.product_keywords(reviews, stop_words, limit=limit)
+    return keywords.product_keywords(inputs.documents(spark, data_dir), limit=limit)
 
 
 def yearly_keywords(spark: SparkSession, data_dir: str, *, since: int = FIRST_TREND_YEAR) -> DataFrame:
     """Show how review language changes, by the terms most concentrated in each year."""
-    reviews = with_calendar(inputs.tokenized(spark, data_dir))
-    return keywords.yearly_keywords(reviews, inputs.stop_words(spark, data_dir), since=since)
+    reviews = with_calendar(inputs.documents(spark, data_dir))
+    return keywords.yearly_keywords(reviews, since=since)

@@ -51,7 +51,7 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def publish(spark: SparkSession, finished: str, path: str) -> None:
-    """Give a finished file its public name in one step, so that readers never see half of it."""
+    """Give a finished file its public name by a rename, so that readers never see half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, location = _resolve(spark, path)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)

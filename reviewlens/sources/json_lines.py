@@ -10,32 +10,25 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "_end_of_line"
 
-# For each declared scalar type, how Spark names the JSON values that it accepts; VOID is null.
-_JSON_TYPES = {
-    "string": ("VOID", "STRING"),
-    "boolean": ("VOID", "BOOLEAN"),
-    "long": ("VOID", "BIGINT"),
-    "double": ("VOID", "BIGINT", "DECIMAL", "DOUBLE"),
-}
 
-
-def _untyped(declared: DataType) -> DataType:
-    """The same shape with variants as leaves, which remember the JSON type that they were read from."""
+def _strings_as_variants(declared: DataType) -> DataType:
+    """The same type with variants for strings; a variant remembers the JSON type that it was read from."""
     if isinstance(declared, StructType):
-        return StructType([StructField(field.name, _untyped(field.dataType)) for field in declared])
+        return StructType([StructField(field.name, _strings_as_variants(field.dataType)) for field in declared])
     if isinstance(declared, ArrayType):
-        return ArrayType(_untyped(declared.elementType))
-    return VariantType()
+        return ArrayType(_strings_as_variants(declared.elementType))
+    return VariantType() if isinstance(declared, StringType) else declared
 
 
-def _has_type(value: Column, declared: DataType) -> Column:
+def _has_true_strings(value: Column, declared: DataType) -> Column:
+    """Whether all that is declared a string in ``value`` is missing, null or a JSON string."""
     if isinstance(declared, StructType):
-        fits = reduce(and_, (_has_type(value[field.name], field.dataType) for field in declared))
-    elif isinstance(declared, ArrayType):
-        fits = F.forall(value, lambda element: _has_type(element, declared.elementType))
-    else:
-        fits = F.substring_index(F.schema_of_variant(value), "(", 1).isin(*_JSON_TYPES[declared.typeName()])
-    return value.isNull() | fits
+        return reduce(and_, (_has_true_strings(value[field.name], field.dataType) for field in declared))
+    if isinstance(declared, ArrayType):
+        return value.isNull() | F.forall(value, lambda element: _has_true_strings(element, declared.elementType))
+    if isinstance(declared, StringType):
+        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+    return F.lit(True)
 
 
 def parse_json_lines(lines: DataFrame, record: StructType, *, line: str = "line") -> DataFrame:
@@ -45,18 +38,18 @@ def parse_json_lines(lines: DataFrame, record: StructType, *, line: str = "line"
     declared type. Unknown fields are ignored. A whole number is a valid double.
 
     ``from_json`` alone is too forgiving: it turns any value into a string and ignores whatever follows the
-    first object. So values are read as variants, whose types can be checked, and the line is parsed as the
+    first object. So strings are read as variants, whose types can be checked, and the line is parsed as the
     first item of a list whose second item has to be the line's own hash.
     """
     end_mark = F.xxhash64(line)
-    item = _untyped(record).add(_END_MARK, StringType())
+    item = _strings_as_variants(record).add(_END_MARK, StringType())
     envelope = StructType().add("items", ArrayType(item)).add("_fault", StringType())
     wrapped = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END_MARK}":'), end_mark, F.lit("}]}"))
     parsed = F.from_json(wrapped, envelope, {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_fault"})
 
     first, second = F.get("_items", 0), F.get("_items", 1)
     is_one_object = F.col("_fault").isNull() & (second[_END_MARK] == end_mark.cast("string"))
-    is_readable = F.coalesce(is_one_object & first.isNotNull() & _has_type(first, record), F.lit(False))
+    is_readable = F.coalesce(is_one_object & first.isNotNull() & _has_true_strings(first, record), F.lit(False))
     # As the output of a generator the line is parsed once, whatever filters are applied later.
     checked = lines.select("*", F.inline_outer(F.array(parsed)).alias("_items", "_fault")).withColumn(
         "is_readable", is_readable

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlens.runtime import map_concurrently
-from reviewlens.sources.files import is_complete
+from reviewlens.sources.files import child, exists, is_complete, names_in
 from reviewlens.sources.json_lines import parse_json_lines
 from reviewlens.sources.sinks import write_table
 from reviewlens.sources.tables import Table
@@ -35,14 +35,36 @@ def land_json_lines(lines: DataFrame, record: StructType, folder: str, *, overwr
     return spark.read.schema(sorted_out.schema).parquet(folder)
 
 
+def _open_source(spark: SparkSession, table: Table, source: str) -> tuple[DataFrame, DataFrame | None]:
+    """The checked rows of ``table`` in ``source`` and, if it comes as JSON Lines files, the unreadable lines."""
+    prefix = f"{table.name}.jsonl"
+    if exists(spark, table.path(source)) or not any(name.startswith(prefix) for name in names_in(spark, source)):
+        return table.read(spark, source), None
+    lines = spark.read.text(child(source, f"{prefix}*")).select(
+        F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line")
+    )
+    parsed, readable = parse_json_lines(lines, table.record), F.col("is_readable")
+    records = table.conform(parsed.where(readable).select(table.record.names))
+    return records, parsed.where(~readable).select(lines.columns)
+
+
 def land_tables(
     spark: SparkSession, tables: Sequence[Table], source: str, folder: str, *, overwrite: bool = False
 ) -> list[DataFrame]:
-    """Copy to ``folder`` those of ``tables`` that it lacks, and return all of them read from there.
+    """Land in ``folder`` those of ``tables`` that it lacks, and return all of them read from there.
 
-    Every source is checked before the first is written. The source of a landed table is not opened at all.
+    ``source`` holds each as ``<name>.parquet`` or as ``<name>.jsonl``, which may be compressed or a folder.
+    Unreadable lines are kept in ``<name>_rejected.parquet``. Every source is checked before the first is
+    written, and the source of a landed table is not opened at all.
     """
     missing = [table for table in tables if overwrite or not is_complete(spark, table.path(folder))]
-    copies = [(table.read(spark, source), table.path(folder)) for table in missing]
-    map_concurrently(spark, lambda copy: write_table(*copy), copies)
+    opened = {table.name: _open_source(spark, table, source) for table in missing}
+
+    def land(table: Table) -> None:
+        records, rejected = opened[table.name]
+        if rejected is not None:
+            write_table(rejected, child(folder, f"{table.name}_rejected.parquet"))
+        write_table(records, table.path(folder))
+
+    map_concurrently(spark, land, missing)
     return [table.read(spark, folder) for table in tables]

@@ -24,7 +24,7 @@ def write_table(
 
 
 def _write_file(spark: SparkSession, writer: DataFrameWriter, folder: str, file_name: str) -> str:
-    """Save a one-partition writer as a single named file, which replaces an earlier one in one step."""
+    """Save a one-partition writer as a single named file, which replaces an earlier one only when it is whole."""
     path = files.child(folder, file_name)
     with files.staging_folder(spark, folder) as staging:
         writer.option("maxRecordsPerFile", 0).save(staging)

@@ -41,6 +41,11 @@ class Table:
     schema: StructType
     optional: tuple[str, ...] = ()
 
+    @property
+    def record(self) -> StructType:
+        """The fields of one record as the source delivers it."""
+        return self.schema
+
     def path(self, folder: str) -> str:
         """Where the table lies in a data folder."""
         return files.child(folder, f"{self.name}.parquet")
@@ -91,6 +96,10 @@ class Table:
 class _ReviewTable(Table):
     """Reviews may come without a key. They then get a hash of their content, which equal rows share."""
 
+    @property
+    def record(self) -> StructType:
+        return StructType([field for field in self.schema if field.name != "review_id"])
+
     def conform(self, frame: DataFrame) -> DataFrame:
         if "review_id" not in frame.columns:
             frame = frame.select(F.xxhash64(F.to_json(F.struct("*"))).alias("review_id"), "*")
@@ -117,11 +126,12 @@ _REVIEW_CONTENT = dict(
 )
 _SOURCE_LINE = _struct(line_id=_WHOLE, source_file=_TEXT, line=_TEXT)
 
-REVIEW_RECORD = _struct(**_REVIEW_CONTENT)
-PRODUCT_RECORD = _struct(parent_asin=_TEXT, title=_TEXT, price=_TEXT, main_category=_TEXT, store=_TEXT)
-
 REVIEWS = _ReviewTable("reviews", _struct(review_id=_WHOLE, **_REVIEW_CONTENT), ("title", "asin", "user_id"))
-PRODUCTS = Table("products", PRODUCT_RECORD, ("title", "main_category", "store"))
+PRODUCTS = Table(
+    "products",
+    _struct(parent_asin=_TEXT, title=_TEXT, price=_TEXT, main_category=_TEXT, store=_TEXT),
+    ("title", "main_category", "store"),
+)
 REVIEW_LINES = Table("review_lines", _SOURCE_LINE)
 PRODUCT_LINES = Table("product_lines", _SOURCE_LINE)
 REVIEW_UPDATES = Table(

@@ -1,14 +1,18 @@
 """Streams that store reviews: arriving source lines, changes and scores."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.models.scoring import MAX_INLINE_FEATURES, load_classifier, score_by_join
+from reviewlens.models.scoring import MAX_INLINE_FEATURES, load_classifier, score_with_table
 from reviewlens.operators.cleaning import is_clean, with_features, with_label
-from reviewlens.operators.terms import with_tokens
+from reviewlens.operators.terms import MAX_INLINE_STOP_WORDS, with_terms
 from reviewlens.sources.files import child
 from reviewlens.sources.json_lines import parse_json_lines
-from reviewlens.sources.tables import REVIEW_RECORD
+from reviewlens.sources.tables import REVIEWS
 from reviewlens.sources.versioned import Snapshots
 from reviewlens.stores import ReviewStore
 from reviewlens.streaming.control import LiveResult, append_to_table, start, state_on_disk
@@ -23,7 +27,7 @@ def land_reviews(lines: DataFrame, folder: str, *, interval: str | None = None)
     a text or a rating, both verbatim. One sink commits all three together.
     """
     status = F.when(~F.col("is_readable"), "rejected").when(is_clean(), "clean").otherwise("dropped")
-    parsed = parse_json_lines(lines, REVIEW_RECORD).withColumn("status", status).drop("is_readable")
+    parsed = parse_json_lines(lines, REVIEWS.record).withColumn("status", status).drop("is_readable")
     enriched, kept = with_features(with_label(parsed)), F.col("status") == "clean"
     values = {name: F.when(kept, F.col(name)) for name in enriched.columns if name not in (*lines.columns, "status")}
     rows = enriched.withColumns({**values, "line": F.when(~kept, F.col("line"))})
@@ -38,6 +42,21 @@ def upsert_reviews(reviews: DataFrame, updates: DataFrame, folder: str, *, inter
     return LiveResult(start(writer, folder, interval), store.read)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each value of ``key``, where rows that share it are copies.
+
+    A streaming ``dropDuplicates`` shuffles every copy to its key's task. So copies are first thinned out where
+    they are read, to one for each Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def score_reviews(
     reviews: DataFrame,
     model: DataFrame,
@@ -49,22 +68,23 @@ def score_reviews(
 ) -> LiveResult:
     """Append one score for every clean review of a raw stream, however late or often the review arrives.
 
-    Scoring comes before the removal of repeats, so that only ids and scores are shuffled. A model too large
-    to send to every task is joined to each batch of new reviews instead.
+    Scoring comes before the removal of repeats, so that only ids and scores are shuffled. A model or stop
+    list too large to send to every task is joined to each batch of new reviews instead.
     """
     spark = reviews.sparkSession
     texts = reviews.where(is_clean()).select("review_id", "text")
-    classifier = load_classifier(model, stop_words, max_inline=max_inline)
-    if classifier:
-        scores = classifier.score(with_tokens(texts)).select(*_SCORE_COLUMNS)
+    classifier = load_classifier(model, max_inline=max_inline)
+    if classifier and stop_words.count() <= MAX_INLINE_STOP_WORDS:
+        scores = classifier.score(with_terms(texts, stop_words)).select(*_SCORE_COLUMNS)
         with state_on_disk(spark):
-            return append_to_table(scores.dropDuplicates(["review_id"]), folder, interval)
+            return append_to_table(first_arrivals(scores, "review_id"), folder, interval)
 
     batches = Snapshots(spark, child(folder, "table"))
 
     def score_batch(new: DataFrame, batch: int) -> None:
-        batches.write(batch, score_by_join(with_tokens(new), model, stop_words).select(*_SCORE_COLUMNS))
+        scored = score_with_table(with_terms(new, stop_words), model, max_inline=max_inline)
+        batches.write(batch, scored.select(*_SCORE_COLUMNS))
 
     with state_on_disk(spark):
-        query = start(texts.dropDuplicates(["review_id"]).writeStream.foreachBatch(score_batch), folder, interval)
+        query = start(first_arrivals(texts, "review_id").writeStream.foreachBatch(score_batch), folder, interval)
     return LiveResult(query, lambda: batches.read(*range((batches.latest() or 0) + 1)))

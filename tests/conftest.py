@@ -15,6 +15,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -57,9 +57,8 @@ def update(update_id: int, review_id: int, day: int, *, is_deleted: bool = False
     return {"update_id": update_id, "changed_at": JULY_2024 + timedelta(day), "is_deleted": is_deleted, **state}
 
 
-def as_lines(lines: list, first_id: int = 1) -> list[dict]:
-    """Source lines as table rows."""
-    return [{"line_id": n, "source_file": f"part-{n % 2}.jsonl", "line": line} for n, line in enumerate(lines, first_id)]
+def _as_lines(lines: list) -> list[dict]:
+    return [{"line_id": n, "source_file": f"part-{n % 2}.jsonl", "line": line} for n, line in enumerate(lines)]
 
 
 def _odd_content(pick: random.Random) -> dict:
@@ -83,7 +82,7 @@ def _odd_lines(records: list[dict], mistyped: list[dict]) -> list[dict]:
     whole = [json.dumps(record, ensure_ascii=n % 2 == 0) for n, record in enumerate(records)]
     broken = [None, "", "  ", "null", "404", "[1, 2]", f"[{whole[0]}]", whole[0][:-1], whole[0] + "}", whole[0] * 2]
     unusual = ["{}", whole[0], f" {whole[1]} ", '{"crawl": {"title": 3}}']
-    return as_lines([*whole, *broken, *unusual, *map(json.dumps, mistyped)])
+    return _as_lines([*whole, *broken, *unusual, *map(json.dumps, mistyped)])
 
 
 def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
@@ -103,9 +102,10 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
         }
         for _ in range(40)
     ]
+    changed = [pick.choice((401, pick.randrange(380, 430))) for _ in range(120)]
     updates = [
-        update(n, pick.choice((401, pick.randrange(380, 430))), pick.randrange(5), is_deleted=n % 4 == 0, **_odd_content(pick))
-        for n in range(120)
+        update(n, review_id, pick.randrange(5), is_deleted=n % 4 == 0, **_odd_content(pick))
+        for n, review_id in enumerate(changed)
     ]
     scores = [
         {

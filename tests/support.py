@@ -13,6 +13,12 @@ from pyspark.sql.types import StructType
 
 from tests.odd_tables import ALL_TABLES
 
+# Makes small inputs take the ways of large ones: no automatic broadcast, and no merging of small partitions.
+WIDE_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def frame(spark: SparkSession, rows: Iterable, schema: str | StructType) -> DataFrame:
     """A DataFrame of tuples or dicts. Going through Arrow spares the tests Python workers."""

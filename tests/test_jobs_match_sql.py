@@ -26,7 +26,8 @@ from reviewlens.plans import (
     text,
     text_sql,
 )
-from tests.support import assert_matches_sql, settings
+from reviewlens.runtime import map_concurrently
+from tests.support import WIDE_SHUFFLES, assert_matches_sql
 
 STATEMENTS = {
     studies.report_bundle: studies_sql.REPORT_BUNDLE,
@@ -107,17 +108,19 @@ STATEMENTS = {
     streams.stream_model_monitor: streams_sql.STREAM_MODEL_MONITOR,
 }
 
-pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module")
+def table_sets(spark, medium_dir, odd_dir, empty_dir):
+    """Each data folder with its session. The odd tables get the plans that large tables would."""
+    wide = spark.newSession()
+    for key, value in WIDE_SHUFFLES.items():
+        wide.conf.set(key, value)
+    return {medium_dir: spark, odd_dir: wide, empty_dir: spark.newSession()}
 
-def test_on_ordinary_tables(spark, medium_dir, job):
-    assert_matches_sql(job(spark, medium_dir), medium_dir, STATEMENTS[job])
 
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_a_job_returns_what_its_statement_returns(spark, table_sets, job):
+    def check(data_dir):
+        assert_matches_sql(job(table_sets[data_dir], data_dir), data_dir, STATEMENTS[job])
 
-def test_on_odd_tables_joined_by_shuffles(spark, odd_dir, job):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
-
-
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+    map_concurrently(spark, check, table_sets)
