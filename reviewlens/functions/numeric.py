@@ -17,8 +17,13 @@ def band(value: Column, lower_bounds: Mapping[str, float]) -> Column:
     return label
 
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Division of whole numbers, rounded towards zero and exact at any size."""
+    return F.call_function("div", dividend, divisor)
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    """The quotient, or 0 where it is undefined."""
+    """The ratio, or 0 where it is undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,13 @@ from reviewlens.runtime import cached, materialize
 _TOPIC = pa.schema([("topic", pa.int32()), ("aspect", pa.string()), ("top_terms", pa.string())])
 # The weight of a word's lift, beside its probability, in naming a topic (Sievert and Shirley, 2014).
 _LIFT_WEIGHT = 0.4
+_LEAST_REVIEWS_PER_STEP = 2000
+
+
+def _fit_topics(counts: DataFrame, topics: int, iterations: int, seed: int) -> LDAModel:
+    """Fit in mini-batches that add up to one pass over a large corpus, and to several over a small one."""
+    share = min(max(1 / iterations, _LEAST_REVIEWS_PER_STEP / counts.count()), 1.0)
+    return LDA(k=topics, maxIter=iterations, subsamplingRate=share, learningOffset=1.0, seed=seed).fit(counts)
 
 
 def _describe_topics(
@@ -67,8 +74,7 @@ def review_topics(
     if vocabulary.terms:
         with cached(vocabulary.with_counts(documents, "features").drop("terms")) as vectors:
             has_words = F.array_size(stored_values(F.col("features"))) > 0
-            learner = LDA(k=topics, maxIter=iterations, subsamplingRate=0.1, learningOffset=1.0, seed=seed)
-            model = learner.fit(vectors.where(has_words))
+            model = _fit_topics(vectors.where(has_words), topics, iterations, seed)
             shares = F.col("shares")
             mixed = model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))
             main_topic = F.when(has_words, F.array_position(shares, F.array_max(shares)).cast("int"))

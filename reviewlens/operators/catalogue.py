@@ -34,9 +34,7 @@ def priced_listings(products: DataFrame, columns: Sequence[str] = ()) -> DataFra
     return priced.groupBy(PRODUCT_KEY, "price_numeric", *columns).agg(F.count("*").alias("listings"))
 
 
-def attach_products(
-    reviews: DataFrame, products: DataFrame, *, key_profile: DataFrame | None = None
-) -> DataFrame:
+def attach_products(reviews: DataFrame, products: DataFrame, *, key_profile: DataFrame | None = None) -> DataFrame:
     """Pair each review with every listing of its product, or with nulls if there is none.
 
     Product columns that share a name with a review column get the prefix ``product_``.
@@ -46,9 +44,7 @@ def attach_products(
     return join_balanced(reviews, renamed, PRODUCT_KEY, "left", key_profile=key_profile)
 
 
-def with_lowest_price(
-    reviews: DataFrame, products: DataFrame, *, key_profile: DataFrame | None = None
-) -> DataFrame:
+def with_lowest_price(reviews: DataFrame, products: DataFrame, *, key_profile: DataFrame | None = None) -> DataFrame:
     """Add the product's lowest valid price as ``price_numeric``; no review is lost or multiplied."""
     prices = lowest_prices(products)
     return join_balanced(reviews, prices, PRODUCT_KEY, "left", unique_lookup=True, key_profile=key_profile)

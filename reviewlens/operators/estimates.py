@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import LENGTH_BINS, PRICE_TIERS, SAMPLE_SIZE, SEED
+from reviewlens.functions.numeric import quotient
 from reviewlens.operators.catalogue import PRODUCT_KEY, priced_listings
 from reviewlens.operators.cleaning import clean_reviews, with_length_bin, with_text_length
 from reviewlens.operators.evaluation import curve_areas
@@ -57,8 +58,8 @@ def approx_price_tiers(reviews: DataFrame, products: DataFrame, *, tiers: int =
     )
     cumulated = running_totals(prices, ["price_numeric"], ["review_count"])
     through, overall = F.col("running_review_count"), F.col("total_review_count")
-    own_tier = F.call_function("div", (through - F.col("review_count")) * tiers, overall) + 1
-    last_closed = F.call_function("div", through * tiers, overall)
+    own_tier = quotient((through - F.col("review_count")) * tiers, overall) + 1
+    last_closed = quotient(through * tiers, overall)
     tiered = cumulated.withColumn("tier", F.explode(F.sequence(own_tier, F.greatest(own_tier, last_closed))))
     summary = tiered.groupBy(F.col("tier").cast("int").alias("price_tier")).agg(
         F.max("price_numeric").alias("upper_price"),

@@ -44,9 +44,7 @@ def confusion_cells(
     return [total(F.when(predicted, actual)).alias(name) for name, (predicted, actual) in cells.items()]
 
 
-def confusion_counts(
-    scores: DataFrame, by: Sequence[str] = (), *, threshold: float = DECISION_THRESHOLD
-) -> DataFrame:
+def confusion_counts(scores: DataFrame, by: Sequence[str] = (), *, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """True and false positives and negatives when scores above ``threshold`` are predicted helpful."""
     label = F.col("is_helpful").cast("int")
     return scores.groupBy(*by).agg(*confusion_cells(F.col("probability"), label, 1 - label, threshold))

@@ -27,9 +27,7 @@ KEYWORDS_PER_COHORT = {"all": 30, "helpful": 20, "unhelpful": 20}
 _RAREST_FIRST = ("doc_freq", "term_index")
 
 
-def top_idf_terms(
-    reviews: DataFrame, *, limit: int = 20, vocabulary_size: int = VOCABULARY_SIZE
-) -> DataFrame:
+def top_idf_terms(reviews: DataFrame, *, limit: int = 20, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``limit`` vocabulary terms with the highest idf: the rarest among the frequent terms."""
     vocabulary = vocabulary_table(term_statistics(reviews), vocabulary_size)
     return top_per_group(vocabulary, [], _RAREST_FIRST, limit).select("rank", "term", "doc_freq", "idf")
@@ -53,9 +51,7 @@ def keyword_analysis(
     return ranked.where(F.col("rank") <= limit).select("cohort", "rank", "term", "doc_freq", "idf")
 
 
-def term_helpfulness_lift(
-    reviews: DataFrame, *, vocabulary_size: int = VOCABULARY_SIZE
-) -> DataFrame:
+def term_helpfulness_lift(reviews: DataFrame, *, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """How much more often than others the reviews with each vocabulary term are helpful.
 
     ``lift`` is their helpful share over that of all reviews. ``idf_gap`` is the term's idf among unhelpful
@@ -76,9 +72,7 @@ def term_helpfulness_lift(
     )
 
 
-def product_keywords(
-    reviews: DataFrame, *, limit: int = 5, vocabulary_size: int = VOCABULARY_SIZE
-) -> DataFrame:
+def product_keywords(reviews: DataFrame, *, limit: int = 5, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """The non-empty terms with the greatest total TF-IDF weight in each product's reviews. Runs Spark jobs."""
     vocabulary = fit_vocabulary(reviews, vocabulary_size).to_table(reviews.sparkSession)
     weighted = (

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reviewlens.functions.numeric import quotient
 from reviewlens.operators.skew import salt
 from reviewlens.runtime import materialize, shuffle_width
 
@@ -23,49 +24,50 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _with_key_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number the key ranges of rows with distinct ``keys``: at most one range per shuffle partition.
+class _KeyRanges:
+    """Rows with distinct keys, cut along their sort order into at most one range per shuffle partition.
 
-    Spark samples the range bounds anew for each execution, so the result is stored to fix them.
+    ``rows`` carries each amount's sums over the group's earlier ranges, the own range and the whole group, as
+    ``_before_<amount>``, ``_range_<amount>`` and ``_group_<amount>``. They are null for a group in one range.
     """
-    return materialize(rows.repartitionByRange(*keys).withColumn(_RANGE, F.spark_partition_id()))
 
-
-def _with_range_totals(ranged: DataFrame, within: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Add each amount's sums over the group's earlier ranges, the row's own range and the whole group.
-
-    They are null for groups that lie inside one range. Every range bound splits at most one group, so the
-    broadcast table has at most two rows per range, however many groups there are.
-    """
-    group = Window.partitionBy(*within).orderBy(_RANGE)
-    sums = {}
-    for name in amounts:
-        sums[f"_before_{name}"] = F.sum(name).over(_so_far(group)) - F.col(name)
-        sums[f"_range_{name}"] = F.col(name)
-        sums[f"_group_{name}"] = F.sum(name).over(_whole(group))
-    if ranged.rdd.getNumPartitions() <= 1:
-        return ranged.withColumns(dict.fromkeys(sums, F.lit(None).cast("long")))
-    place = F.struct(*within, _RANGE).alias("_place")
-    totals = (
-        ranged.groupBy(*within, _RANGE)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .withColumns({**sums, "_ranges": F.count("*").over(_whole(group))})
-        .where(F.col("_ranges") > 1)
-        .select(place, *sums)
-    )
-    return ranged.select("*", place).join(F.broadcast(totals), "_place", "left")
-
-
-def _running_columns(order_by: Sequence[str], within: Sequence[str], amounts: Sequence[str]) -> list[Column]:
-    """``running_<amount>`` and ``total_<amount>`` for rows that carry their range totals."""
-    in_range = Window.partitionBy(*within, _RANGE).orderBy(*order_by)
-    so_far, whole = _so_far(in_range), _whole(in_range)
-    columns = []
-    for name in amounts:
-        before = F.coalesce(f"_before_{name}", F.lit(0))
-        columns.append((before + F.sum(name).over(so_far)).alias(f"running_{name}"))
-        columns.append(F.coalesce(f"_group_{name}", F.sum(name).over(whole)).alias(f"total_{name}"))
-    return columns
+    def __init__(self, rows: DataFrame, within: Sequence[str], order_by: Sequence[str], amounts: Sequence[str]):
+        self._columns, self._within, self._order_by, self._amounts = rows.columns, within, order_by, amounts
+        # Spark samples the range bounds anew for each execution, so the result is stored to fix them.
+        ranged = materialize(rows.repartitionByRange(*within, *order_by).withColumn(_RANGE, F.spark_partition_id()))
+        self._count = ranged.rdd.getNumPartitions()
+        self.rows = self._with_totals(ranged)
+
+    def _with_totals(self, ranged: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*self._within).orderBy(_RANGE)
+        sums = {}
+        for name in self._amounts:
+            sums[f"_before_{name}"] = F.sum(name).over(_so_far(group)) - F.col(name)
+            sums[f"_range_{name}"] = F.col(name)
+            sums[f"_group_{name}"] = F.sum(name).over(_whole(group))
+        if self._count <= 1:
+            return ranged.withColumns(dict.fromkeys(sums, F.lit(None).cast("long")))
+        place = F.struct(*self._within, _RANGE).alias("_place")
+        totals = (
+            ranged.groupBy(*self._within, _RANGE)
+            .agg(*(F.sum(name).alias(name) for name in self._amounts))
+            .withColumns({**sums, "_ranges": F.count("*").over(_whole(group))})
+            .where(F.col("_ranges") > 1)
+            .select(place, *sums)
+        )
+        # Each range bound splits at most one group, so this has at most two rows per range.
+        return ranged.select("*", place).join(F.broadcast(totals), "_place", "left")
+
+    def cumulate(self, ranges: DataFrame) -> DataFrame:
+        """Sort whole ranges out of ``rows``, one per task, to add ``running_<amount>`` and ``total_<amount>``."""
+        in_range = Window.partitionBy(*self._within, _RANGE).orderBy(*self._order_by)
+        added = []
+        for name in self._amounts:
+            before = F.coalesce(f"_before_{name}", F.lit(0))
+            added.append((before + F.sum(name).over(_so_far(in_range))).alias(f"running_{name}"))
+            added.append(F.coalesce(f"_group_{name}", F.sum(name).over(_whole(in_range))).alias(f"total_{name}"))
+        placed = ranges.repartitionById(self._count, _RANGE) if self._count > 1 else ranges.coalesce(1)
+        return placed.select(*self._columns, *added)
 
 
 def running_totals(
@@ -76,18 +78,21 @@ def running_totals(
     Rows ascend by ``order_by``, nulls first, which must tell the rows of a group apart: aggregate ties
     first. Runs Spark jobs.
     """
-    ranged = _with_range_totals(_with_key_ranges(rows, [*within, *order_by]), within, amounts)
-    return ranged.select(*rows.columns, *_running_columns(order_by, within, amounts))
+    ranges = _KeyRanges(rows, within, order_by, amounts)
+    return ranges.cumulate(ranges.rows)
 
 
-def _tier_ends(group_size: Column, tiers: int) -> list[Column]:
-    """The last position of each tier, when sizes differ by at most one and larger tiers come first."""
-    least_size = F.call_function("div", group_size, F.lit(tiers))
-    return [tier * least_size + F.least(F.lit(tier), group_size % tiers) for tier in range(1, tiers + 1)]
+def _tier_end(tier: Column, group_size: Column, tiers: int) -> Column:
+    """The last position of a tier, when sizes differ by at most one and larger tiers come first."""
+    return tier * quotient(group_size, F.lit(tiers)) + F.least(tier, group_size % tiers)
 
 
 def _tier_at(position: Column, group_size: Column, tiers: int) -> Column:
-    return sum(((position > end).cast("int") for end in _tier_ends(group_size, tiers)[:-1]), F.lit(1))
+    """The first tier whose ``_tier_end`` is not before ``position``."""
+    small = quotient(group_size, F.lit(tiers))
+    among_large = quotient(position - 1, small + 1)
+    among_small = quotient(position - 1 - group_size % tiers, F.greatest(small, F.lit(1)))
+    return (F.greatest(among_large, among_small) + 1).cast("int")
 
 
 def equal_tiers(
@@ -109,24 +114,22 @@ def equal_tiers(
         raise ValueError(f"tiers must be at least 1, not {tiers}")
     values = [column for column in rows.columns if column != copies]
     order = [*order_by, *(column for column in values if column not in (*within, *order_by))]
-    distinct = rows.groupBy(values).agg(F.sum(copies).alias(copies))
-    ranged = _with_range_totals(_with_key_ranges(distinct, [*within, *order]), within, [copies])
+    ranges = _KeyRanges(rows.groupBy(values).agg(F.sum(copies).alias(copies)), within, order, [copies])
+
     before, in_range, in_group = (F.col(f"_{part}_{copies}") for part in ("before", "range", "group"))
-    ranged = ranged.withColumns(
-        {name: _tier_at(before + 1, in_group, tiers), "_last": _tier_at(before + in_range, in_group, tiers)}
-    )
-    is_settled = before.isNotNull() & (F.col(name) == F.col("_last"))
+    first_tier = _tier_at(before + 1, in_group, tiers)
+    is_settled = before.isNotNull() & (first_tier == _tier_at(before + in_range, in_group, tiers))
+    settled = ranges.rows.where(is_settled).select(*rows.columns, first_tier.alias(name))
 
-    contested = ranged.where(~is_settled).select(*rows.columns, *_running_columns(order, within, [copies]))
-    ends = _tier_ends(F.col(f"total_{copies}"), tiers)
-    last, first = F.col(f"running_{copies}"), F.col(f"running_{copies}") - F.col(copies)
-    shares = [F.least(last, end) - F.greatest(first, start) for start, end in zip([F.lit(0), *ends], ends)]
+    tier, through, size = F.col(name), F.col(f"running_{copies}"), F.col(f"total_{copies}")
+    earlier = through - F.col(copies)
+    share = F.least(through, _tier_end(tier, size, tiers)) - F.greatest(earlier, _tier_end(tier - 1, size, tiers))
     divided = (
-        contested.select(*values, F.posexplode(F.array(*shares)).alias(name, copies))
-        .where(F.col(copies) > 0)
-        .withColumn(name, F.col(name) + 1)
+        ranges.cumulate(ranges.rows.where(~is_settled))
+        .withColumn(name, F.explode(F.sequence(_tier_at(earlier + 1, size, tiers), _tier_at(through, size, tiers))))
+        .select(*values, share.alias(copies), name)
     )
-    return ranged.where(is_settled).select(*rows.columns, name).unionByName(divided)
+    return settled.unionByName(divided)
 
 
 def top_per_group(

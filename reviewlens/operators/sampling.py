@@ -62,9 +62,7 @@ def _draw(tickets: DataFrame, key: str, size: int, population: int) -> DataFrame
         cutoff *= 2
 
 
-def sample_exactly(
-    rows: DataFrame, size: int = SAMPLE_SIZE, *, key: str = "review_id", seed: int = SEED
-) -> DataFrame:
+def sample_exactly(rows: DataFrame, size: int = SAMPLE_SIZE, *, key: str = "review_id", seed: int = SEED) -> DataFrame:
     """A uniform sample of exactly ``min(size, all)`` rows, without replacement. Runs Spark jobs.
 
     ``key`` must never be null, and rows that share it must be copies. Every copy draws its own ticket, from

@@ -62,7 +62,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean reviews with all their features as the base table of analyses, replacing an earlier one."""
     folder = job_folder(spark, output_dir, "enriched_reviews")
-    return write_table(inputs.enriched(spark, data_dir), folder).select(
+    return write_table(cleaning.with_features(inputs.texts(spark, data_dir)), folder).select(
         "review_id",
         "parent_asin",
         "rating",

@@ -84,9 +84,7 @@ def use_idle_cores(table: DataFrame) -> DataFrame:
     return table.repartition(tasks) if tasks > 2 * max(size // _LEAST_BYTES_PER_SPLIT, 1) else table
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings, such as a relative path and a URI, name the same place."""
+    first, second = (system.makeQualified(place) for system, place in (_resolve(spark, path), _resolve(spark, other)))
+    return first.equals(second)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     file_system, location = _resolve(spark, path)
@@ -44,6 +50,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def holds_other_files(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is a file, or has anything but Spark's part files, partition folders and markers."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return False
+    spark_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,*=*,_*,.*.crc}")
+    return len(file_system.listStatus(location)) > len(file_system.listStatus(location, spark_output))
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files below ``folder``."""
     file_system, location = _resolve(spark, folder)

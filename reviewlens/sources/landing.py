@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewlens.runtime import map_concurrently
-from reviewlens.sources.files import child, exists, is_complete, names_in
+from reviewlens.runtime import map_concurrently, use_idle_cores
+from reviewlens.sources.files import child, exists, is_complete, is_same, names_in
 from reviewlens.sources.json_lines import parse_json_lines
 from reviewlens.sources.sinks import write_table
 from reviewlens.sources.tables import Table
@@ -25,7 +25,7 @@ def land_json_lines(lines: DataFrame, record: StructType, folder: str, *, overwr
     """
     spark, readable = lines.sparkSession, F.col("is_readable")
     sorted_out = (
-        parse_json_lines(lines, record)
+        parse_json_lines(use_idle_cores(lines), record)
         .withColumn("line", F.when(~readable, F.col("line")))
         .withColumn("status", F.when(readable, "landed").otherwise("rejected"))
         .drop("is_readable")
@@ -58,6 +58,8 @@ def land_tables(
     written, and the source of a landed table is not opened at all.
     """
     missing = [table for table in tables if overwrite or not is_complete(spark, table.path(folder))]
+    if missing and is_same(spark, source, folder):
+        raise ValueError(f"Tables cannot be landed onto their own source {source}")
     opened = {table.name: _open_source(spark, table, source) for table in missing}
 
     def land(table: Table) -> None:

@@ -11,7 +11,12 @@ from reviewlens.sources import files
 def write_table(
     frame: DataFrame, folder: str, *, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
-    """Write ``frame`` as a folder of files in place of the table there, and mark it complete."""
+    """Write ``frame`` as a folder of files in place of the table there, and mark it complete.
+
+    A folder that holds anything but Spark's own output is not replaced.
+    """
+    if files.holds_other_files(frame.sparkSession, folder):
+        raise FileExistsError(f"{folder} holds something other than a table written by Spark")
     (
         frame.write.format(file_format)
         .mode("overwrite")

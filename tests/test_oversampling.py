@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
-from reviewlens.models.interpolation import nearest_neighbours
-from reviewlens.models.oversampling import synthesize
-from reviewlens.plans import models
+from reviewlens.models.oversampling import near_neighbours, synthesize
+from reviewlens.plans import inputs, models
+from tests import brute_force
 from tests.support import WIDE_SHUFFLES, frame, settings
 
 
@@ -21,10 +21,20 @@ def lies_between(point, start, end) -> bool:
     return detour < 1e-9
 
 
-def test_neighbours_are_the_most_similar_other_rows():
-    matrix = np.array([[1.0, 0.0], [9.0, 1.0], [1.0, 1.0], [0.0, 2.0], [0.0, 0.0]])
-    assert nearest_neighbours(matrix, 2)[:4].tolist() == [[1, 2], [0, 2], [1, 0], [2, 1]]
-    assert nearest_neighbours(matrix[:1], 2).tolist() == [[0]]
+def test_neighbours_of_reviews_are_nearly_as_near_as_the_nearest(spark, medium_dir):
+    documents = [row.terms for row in inputs.trainable(spark, medium_dir).where("is_helpful = 1").collect()]
+    matrix = brute_force.tfidf_matrix(documents, brute_force.vocabulary_of(documents))
+    directions = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+    similarity = directions @ directions.T
+    np.fill_diagonal(similarity, -np.inf)
+    best = -np.sort(-similarity, axis=1)[:, :5]
+
+    vectors = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in matrix]
+    points = frame(spark, enumerate(vectors), "id long, vector struct<indices: array<int>, values: array<double>>")
+    found = near_neighbours(points, 5, block_size=100).orderBy("id").collect()
+    reached = np.array([similarity[row.id, row.neighbours] for row in found])
+    assert reached.mean() >= 0.95 * best.mean()
+    assert (reached >= best[:, -1:] - 1e-6).mean() >= 0.7
 
 
 def test_every_synthetic_row_lies_between_a_row_and_one_of_its_nearest(spark):
@@ -37,13 +47,17 @@ def test_every_synthetic_row_lies_between_a_row_and_one_of_its_nearest(spark):
         assert any(lies_between(point, matrix[row], matrix[other]) for row in range(30) for other in closest[row])
 
 
-def test_blocks_gather_similar_rows_whatever_the_layout(spark):
+def test_synthetic_rows_stay_within_their_theme_whatever_the_layout(spark):
     themes = np.kron(np.eye(4), np.ones((20, 3)))
     matrix = np.random.default_rng(2).permutation(themes * np.random.default_rng(3).uniform(1, 2, themes.shape))
-    made = synthetic_rows(spark, matrix, 200, block_size=20)
+    made = synthetic_rows(spark, matrix, 200, block_size=12)
     assert [np.count_nonzero(point) for point, _ in made] == [3] * 200
     with settings(spark, WIDE_SHUFFLES):
-        assert synthetic_rows(spark, matrix[::-1], 200, partitions=5, block_size=20) == made
+        assert synthetic_rows(spark, matrix[::-1], 200, partitions=5, block_size=12) == made
+
+
+def test_a_lone_vector_is_repeated(spark):
+    assert [point for point, _ in synthetic_rows(spark, np.array([[0.0, 2.0]]), 3)] == [(0.0, 2.0)] * 3
 
 
 def test_a_much_repeated_row_keeps_its_share_through_weights(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.plans import ingest, preparation
 from reviewlens.sources.json_lines import parse_json_lines
-from reviewlens.sources.sinks import write_csv_report, write_json_report
+from reviewlens.sources.sinks import write_csv_report, write_json_report, write_table
 from reviewlens.sources.tables import PRODUCTS, REVIEW_LINES, REVIEWS, SCORE_LOG, SchemaError
 from tests.odd_tables import NEW_YEAR_2024, review, write_all
 from tests.support import assert_same_rows, file_stamps, frame, physical_plan
@@ -149,6 +149,19 @@ def test_enriching_checks_first_then_replaces_and_passes_columns_through(spark,
     assert_same_rows(stored.select("review_id", "user_id", "word_count"), [(2, "U1", 3)])
 
 
+def test_nothing_is_replaced_but_an_earlier_table(spark, small_dir, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for target in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(target))
+    assert notes.read_text() == "keep me"
+
+    ingest.land_parquet(spark, small_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="own source"):
+        ingest.land_parquet(spark, (tmp_path / "raw").as_uri(), str(tmp_path), overwrite=True)
+
+
 def test_a_csv_report_is_one_ordered_file_that_reads_back_exactly(spark, tmp_path):
     rows = [(None, None, 0.1 + 0.2), (False, "", None), (True, ' a, "b"\nc ', math.nan)]
     schema = "flag boolean, label string, value double"

@@ -49,7 +49,7 @@ def test_a_full_study_never_uses_the_sample_and_replaces_partial_outputs(spark,
         return spark.read.parquet(str(tmp_path / mode / "stage_row_counts")).first()
 
     studies.helpfulness_study(spark, small_dir, str(tmp_path), sample=True, sample_size=400)
-    write_rows(tmp_path / "full" / "temporal_trends" / "left_over.parquet", STOP_WORDS, [{"word": "stale"}])
+    write_rows(tmp_path / "full" / "temporal_trends" / "part-00009.parquet", STOP_WORDS, [{"word": "stale"}])
     full = {row.output_name: row for row in studies.helpfulness_study(spark, small_dir, str(tmp_path)).collect()}
 
     assert (stages("sample").raw_reviews, stages("full").raw_reviews) == (400, REVIEWS.read(spark, small_dir).count())
