@@ -2,7 +2,8 @@
 
 ``functions`` holds column expressions, ``sources`` reads and writes tables, ``operators`` and ``models``
 turn DataFrames into DataFrames, ``streaming`` keeps results current, and ``plans`` wires them into jobs
-that take a session and a data folder.
+that take a session and a data folder. ``stores`` keeps review tables that change, and ``runtime`` holds what
+all of them need from the session.
 """
 
 __version__ = "0.1.0"

@@ -23,7 +23,7 @@ from reviewlens.runtime import cached
 INTERCEPT = "INTERCEPT"
 
 # With fewer rows than this, a task of one solver iteration takes longer to schedule than to run.
-_LEAST_ROWS_PER_TASK = 30_000
+_LEAST_ROWS_PER_TASK = 100_000
 
 
 def with_decision(rows: DataFrame, margin: Column, *, threshold: float = DECISION_THRESHOLD) -> DataFrame:

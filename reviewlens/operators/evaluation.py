@@ -5,6 +5,7 @@ models or segments apart. The curves need only the order of the scores, so margi
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from reviewlens.defaults import DECISION_THRESHOLD
 from reviewlens.functions.fields import helpful_label, is_probability
 from reviewlens.functions.numeric import ratio_or_zero, total
+from reviewlens.operators.catalogue import PRODUCT_KEY
 from reviewlens.operators.cleaning import with_length_bin
-from reviewlens.operators.ranking import running_totals
+from reviewlens.operators.ranking import running_totals, top_per_group
 from reviewlens.operators.skew import join_balanced
+from reviewlens.runtime import materialize
 
 CONFUSION = ("tp", "tn", "fp", "fn")
 METRICS = ("auc_roc", "auc_pr", "accuracy", "weighted_precision", "weighted_recall", "f1")
@@ -121,6 +124,26 @@ def curve_areas(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return threshold_table(scores, by).groupBy(*by).agg(*_areas())
 
 
+def roc_area_intervals(scores: DataFrame, by: Sequence[str] = (), *, confidence: float = 0.95) -> DataFrame:
+    """The ROC area with its standard error and confidence interval (DeLong et al., 1988).
+
+    The error follows from how much rows differ in the share of the other class that they beat. Rows of one score
+    share that figure, so no pairs are formed. It is null unless both classes have at least two rows.
+    """
+    hits, misses, tp, fp, area = map(F.col, ("hits", "misses", "tp", "fp", "auc_roc"))
+    squares = {
+        "positives": hits * (1 - F.try_divide(fp - misses / 2, "negatives")) ** 2,
+        "negatives": misses * F.try_divide(tp - hits / 2, "positives") ** 2,
+    }
+    sums = (F.sum(square).alias(f"_{side}_squares") for side, square in squares.items())
+    variance = sum(F.try_divide(F.try_divide(f"_{side}_squares", side) - area**2, F.col(side) - 1) for side in squares)
+    error = F.sqrt(F.abs(variance))
+    reach = NormalDist().inv_cdf((1 + confidence) / 2) * error
+    bounds = [(area - reach).alias("auc_low"), (area + reach).alias("auc_high")]
+    summed = threshold_table(scores, by).groupBy(*by).agg(*_areas(), *sums)
+    return summed.select(*by, "positives", "negatives", area, error.alias("std_error"), *bounds)
+
+
 def evaluate(scores: DataFrame, by: Sequence[str] = (), *, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """The six ``METRICS`` and the four ``CONFUSION`` counts, from one pass over the scores."""
     cells = confusion_cells(F.col("threshold"), F.col("hits"), F.col("misses"), threshold)
@@ -178,3 +201,45 @@ def errors_by_text_length(scores: DataFrame, reviews: DataFrame, by: Sequence[st
     narrow = scores.select("review_id", "probability", "is_helpful", *by)
     binned = with_length_bin(join_balanced(narrow, lengths, "review_id", "left", unique_lookup=True))
     return evaluate(binned, [*by, "text_length_bin"]).select(*by, "text_length_bin", *CONFUSION, "auc_roc")
+
+
+def product_ranking_quality(
+    scores: DataFrame, reviews: DataFrame, by: Sequence[str] = (), *, shown: int = 3
+) -> DataFrame:
+    """How well the scores would order the reviews on a product's page, where the first ``shown`` are seen.
+
+    A review counts once, with its latest score by ``scored_at``, and only products with both classes count.
+    ``ndcg`` is their mean normalised discounted gain. ``first_helpful_rate`` is the share whose first review is
+    helpful, and ``chance_rate`` what a random order would give.
+    """
+    page, label = [*by, PRODUCT_KEY], F.col("is_helpful")
+    latest = scores.groupBy(*by, "review_id").agg(F.max(F.struct("scored_at", "probability", label)).alias("last"))
+    owners = reviews.where(F.col(PRODUCT_KEY).isNotNull()).select("review_id", PRODUCT_KEY).distinct()
+    listed = materialize(latest.join(owners, "review_id").select(*page, "review_id", "last.*"))
+
+    def discount(rank: Column) -> Column:
+        return 1 / F.log2(rank + 1)
+
+    mixed = (
+        listed.groupBy(page)
+        .agg(F.sum(label).alias("helpful"), F.avg(label).alias("share"))
+        .where((F.col("share") > 0) & (F.col("share") < 1))
+    )
+    gains = (
+        top_per_group(listed, page, [F.desc("probability"), "review_id"], shown)
+        .groupBy(page)
+        .agg(F.sum(label * discount(F.col("rank"))).alias("gain"), F.min_by(label, "rank").alias("first"))
+    )
+    best_ranks = F.sequence(F.lit(1), F.least("helpful", F.lit(shown)))
+    best_gain = F.aggregate(best_ranks, F.lit(0.0), lambda so_far, rank: so_far + discount(rank))
+    return (
+        mixed.withColumn("_page", F.struct(*page))
+        .join(gains.select(F.struct(*page).alias("_page"), "gain", "first"), "_page")
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("product_count"),
+            F.avg(F.col("gain") / best_gain).alias("ndcg"),
+            F.avg("first").alias("first_helpful_rate"),
+            F.avg("share").alias("chance_rate"),
+        )
+    )

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from reviewlens.defaults import ASPECT_WORDS
 from reviewlens.functions.fields import WITH_PHOTOS, is_star_rating, photo_count, purchase_type
+from reviewlens.functions.numeric import band
 from reviewlens.functions.text import mentioned_words
-from reviewlens.operators.ranking import running_totals
+from reviewlens.operators.ranking import running_totals, top_per_group
 from reviewlens.operators.summary import HELPFULNESS, helpfulness_by, mean, summarize, totals
 from reviewlens.runtime import materialize
 
+# Bands of a review's position in a history of reviews: each label with its first position.
+POSITION_BANDS = {"1": 1, "2-5": 2, "6-20": 6, "21-100": 21, "101-1000": 101, "1001+": 1001}
+
 
 def subtotals(reviews: DataFrame) -> DataFrame:
     """Helpfulness by rating, length, photos and purchase type, with null in each dimension left out.
@@ -49,6 +53,25 @@ def aspect_helpfulness(reviews: DataFrame, *, aspects: Mapping[str, Iterable[str
     return helpfulness_by(stacked, "aspect", "mentioned", extra=("avg_rating",))
 
 
+def helpfulness_by_position(reviews: DataFrame, owner: str, *, bands: Mapping[str, int] = POSITION_BANDS) -> DataFrame:
+    """Helpfulness by a review's position in time among the distinct reviews of its ``owner``, such as a product.
+
+    Only the reviews before the last, open-ended band are numbered. That band is what remains of the overall
+    totals, so the long history of a bestseller is never sorted in one place.
+    """
+    last_band = max(bands, key=bands.get)
+    dated = reviews.where(F.col(owner).isNotNull() & F.col("timestamp").isNotNull())
+    distinct = dated.select("review_id", owner, "timestamp", "is_helpful", "helpful_vote").distinct()
+    numbered = top_per_group(distinct, [owner], ["timestamp", "review_id"], bands[last_band] - 1)
+    # A numbered review moves out of the last band, where every review starts, and into its own.
+    moves = F.stack(F.lit(2), F.lit(last_band), F.lit(-1), band(F.col("rank"), bands), F.lit(1))
+    entries = distinct.withColumns({"position_band": F.lit(last_band), "sign": F.lit(1)}).unionByName(
+        numbered.select(*distinct.columns, moves.alias("position_band", "sign"))
+    )
+    summary = summarize(entries, "position_band", copies="sign").where(F.col("review_count") > 0)
+    return helpfulness_by(summary, "position_band")
+
+
 def _centred_scales(frequencies: DataFrame) -> DataFrame:
     """For each ``(feature, value, n)``, how far the value and its mid-rank lie from their means."""
     weighted = frequencies.withColumn("mass", F.col("value") * F.col("n"))

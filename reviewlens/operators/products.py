@@ -4,21 +4,16 @@ Wherever it is possible, reviews are summed up per product before they meet the
 enters the join as one row, like any other product.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import FIRST_TREND_YEAR
 from reviewlens.functions.fields import is_star_rating, photo_count
-from reviewlens.functions.numeric import band, total
+from reviewlens.functions.numeric import total
 from reviewlens.operators.catalogue import PRODUCT_KEY, lowest_prices, price_tiers, with_price
 from reviewlens.operators.ranking import top_per_group
 from reviewlens.operators.reports import MONTH, volume_trend, year_month
-from reviewlens.operators.summary import helpfulness_by, mean, summarize, totals
-
-# Bands of a review's position among its product's reviews: each label with its first position.
-POSITION_BANDS = {"1": 1, "2-5": 2, "6-20": 6, "21-100": 21, "101-1000": 101, "1001+": 1001}
+from reviewlens.operators.summary import mean, summarize, totals
 
 
 def _of_a_product(reviews: DataFrame) -> DataFrame:
@@ -186,22 +181,3 @@ def top_critical_reviews(reviews: DataFrame, *, limit: int = 3) -> DataFrame:
     order = [F.desc("helpful_vote"), F.desc("text_length"), "review_id"]
     ranked = top_per_group(critical.select(PRODUCT_KEY, *columns).distinct(), [PRODUCT_KEY], order, limit)
     return ranked.select(PRODUCT_KEY, "rank", *columns)
-
-
-def early_review_advantage(reviews: DataFrame, *, bands: Mapping[str, int] = POSITION_BANDS) -> DataFrame:
-    """Helpfulness by a review's position in time among the distinct reviews of its product.
-
-    Only the reviews before the last, open-ended band are numbered. That band is what remains of the overall
-    totals, so the long history of a bestseller is never sorted in one place.
-    """
-    last_band = max(bands, key=bands.get)
-    dated = _of_a_product(reviews).where(F.col("timestamp").isNotNull())
-    distinct = dated.select("review_id", PRODUCT_KEY, "timestamp", "is_helpful", "helpful_vote").distinct()
-    numbered = top_per_group(distinct, [PRODUCT_KEY], ["timestamp", "review_id"], bands[last_band] - 1)
-    # A numbered review moves out of the last band, where every review starts, and into its own.
-    moves = F.stack(F.lit(2), F.lit(last_band), F.lit(-1), band(F.col("rank"), bands), F.lit(1))
-    entries = distinct.withColumns({"position_band": F.lit(last_band), "sign": F.lit(1)}).unionByName(
-        numbered.select(*distinct.columns, moves.alias("position_band", "sign"))
-    )
-    summary = summarize(entries, "position_band", copies="sign").where(F.col("review_count") > 0)
-    return helpfulness_by(summary, "position_band")

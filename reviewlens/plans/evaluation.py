@@ -27,6 +27,11 @@ def curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.curve_areas(inputs.scores(spark, data_dir), _BY_MODEL)
 
 
+def roc_area_intervals(spark: SparkSession, data_dir: str, *, confidence: float = 0.95) -> DataFrame:
+    """Put a confidence interval around each model's ROC area, to tell a better model from a luckier one."""
+    return evaluation.roc_area_intervals(inputs.scores(spark, data_dir), _BY_MODEL, confidence=confidence)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all points of each model's ROC curve."""
     return evaluation.roc_curve(inputs.scores(spark, data_dir), _BY_MODEL)
@@ -53,6 +58,12 @@ def errors_by_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_text_length(scores, reviews, _BY_MODEL)
 
 
+def product_ranking_quality(spark: SparkSession, data_dir: str, *, shown: int = 3) -> DataFrame:
+    """Measure how well each model would bring the helpful reviews to the top of a product's page."""
+    scores, reviews = inputs.scores(spark, data_dir), REVIEWS.read(spark, data_dir)
+    return evaluation.product_ranking_quality(scores, reviews, _BY_MODEL, shown=shown)
+
+
 def export_metrics_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each model's six metrics and four confusion counts as a flat JSON object, replacing earlier files."""
     metrics = evaluation.evaluate(inputs.scores(spark, data_dir), _BY_MODEL)

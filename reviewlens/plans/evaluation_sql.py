@@ -45,6 +45,26 @@ SELECT model_name, positives, negatives,
 FROM trapezoids GROUP BY model_name, positives, negatives
 """
 
+ROC_AREA_INTERVALS = f"""
+WITH {SCORES},
+placed AS (
+    SELECT model_name, label,
+        CASE WHEN label = 1
+            THEN (sum(1 - label) OVER upwards - sum(1 - label) OVER ties / 2) / nullif(sum(1 - label) OVER model, 0)
+            ELSE 1 - (sum(label) OVER upwards - sum(label) OVER ties / 2) / nullif(sum(label) OVER model, 0)
+        END AS beaten
+    FROM scores
+    WINDOW model AS (PARTITION BY model_name), upwards AS (PARTITION BY model_name ORDER BY probability),
+        ties AS (PARTITION BY model_name, probability)
+)
+SELECT model_name, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
+    coalesce(avg(beaten), max(label)) AS auc_roc,
+    sqrt(var_samp(beaten) FILTER (label = 1) / positives + var_samp(beaten) FILTER (label = 0) / negatives)
+        AS std_error,
+    auc_roc - 1.959963984540054 * std_error AS auc_low, auc_roc + 1.959963984540054 * std_error AS auc_high
+FROM placed GROUP BY model_name
+"""
+
 ROC_CURVE = f"""
 WITH {_POINTS}
 SELECT model_name, threshold, fp / nullif(negatives, 0) AS fpr, tp / nullif(positives, 0) AS tpr FROM points
@@ -85,6 +105,29 @@ SELECT model_name, text_length_bin, {CONFUSION},
 FROM ranked GROUP BY model_name, text_length_bin
 """
 
+PRODUCT_RANKING_QUALITY = f"""
+WITH {SCORES},
+latest AS (
+    FROM scores QUALIFY row_number() OVER (
+        PARTITION BY model_name, review_id ORDER BY scored_at DESC NULLS LAST, probability DESC, label DESC) = 1
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY model_name, parent_asin ORDER BY probability DESC, review_id) AS place,
+        row_number() OVER (PARTITION BY model_name, parent_asin ORDER BY label DESC) AS best_place
+    FROM latest JOIN (SELECT DISTINCT review_id, parent_asin FROM reviews) USING (review_id)
+    WHERE parent_asin IS NOT NULL
+),
+pages AS (
+    SELECT model_name, avg(label) AS share, max(label) FILTER (place = 1) AS first_label,
+        sum(label / log2(place + 1)) FILTER (place <= 3)
+            / sum(label / log2(best_place + 1)) FILTER (best_place <= 3) AS gain
+    FROM ranked GROUP BY model_name, parent_asin HAVING min(label) < max(label)
+)
+SELECT model_name, count(*) AS product_count, avg(gain) AS ndcg, avg(first_label) AS first_helpful_rate,
+    avg(share) AS chance_rate
+FROM pages GROUP BY model_name
+"""
+
 EXPORT_METRICS_JSON = f"""
 SELECT model_name, auc_roc, auc_pr, accuracy, weighted_precision, weighted_recall, f1, tp, tn, fp, fn
 FROM ({CURVE_AREAS}) JOIN ({CLASSIFICATION_METRICS}) USING (model_name)

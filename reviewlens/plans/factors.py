@@ -31,3 +31,13 @@ def photo_lift_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def aspect_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether reviews that mention fit, material, sizing or colour are more often helpful."""
     return factors.aspect_helpfulness(inputs.texts(spark, data_dir))
+
+
+def early_review_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether a product's first reviews collect more votes than its later ones."""
+    return factors.helpfulness_by_position(inputs.clean(spark, data_dir), "parent_asin")
+
+
+def reviewer_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure whether people write more helpful reviews once they have written many."""
+    return factors.helpfulness_by_position(inputs.clean(spark, data_dir), "user_id")

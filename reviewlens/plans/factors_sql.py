@@ -59,3 +59,19 @@ flagged AS (
 SELECT aspect, mentioned, {HELPFULNESS}, avg(rating) AS avg_rating, count(*) AS review_count
 FROM flagged UNPIVOT (mentioned FOR aspect IN (fit, material, sizing, color)) GROUP BY ALL
 """
+
+_BY_POSITION = f"""
+WITH {CLEAN},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY {{owner}} ORDER BY timestamp, review_id) AS place
+    FROM (SELECT DISTINCT * FROM clean WHERE {{owner}} IS NOT NULL AND timestamp IS NOT NULL)
+)
+SELECT CASE WHEN place = 1 THEN '1' WHEN place <= 5 THEN '2-5' WHEN place <= 20 THEN '6-20'
+        WHEN place <= 100 THEN '21-100' WHEN place <= 1000 THEN '101-1000' ELSE '1001+' END AS position_band,
+    {HELPFULNESS}, count(*) AS review_count
+FROM numbered GROUP BY ALL
+"""
+
+EARLY_REVIEW_ADVANTAGE = _BY_POSITION.format(owner="parent_asin")
+
+REVIEWER_EXPERIENCE = _BY_POSITION.format(owner="user_id")

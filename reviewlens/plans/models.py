@@ -79,6 +79,12 @@ def promising_unvoted_reviews(spark: SparkSession, data_dir: str, *, limit: int
     return scoring.promising_unvoted_reviews(inputs.documents(spark, data_dir), model, limit=limit)
 
 
+def model_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track by year how much of the review language the stored model knows, to tell when it needs refitting."""
+    reviews, model = with_calendar(inputs.documents(spark, data_dir)), SAVED_MODEL.read(spark, data_dir)
+    return scoring.term_coverage(reviews, model, ["review_year"])
+
+
 def review_topics(spark: SparkSession, data_dir: str, *, count: int = 8) -> DataFrame:
     """Learn ``count`` themes, such as fit, material and colour, and compare their helpful shares."""
     reviews, stop_words = inputs.texts(spark, data_dir), inputs.stop_words(spark, data_dir)

@@ -30,3 +30,14 @@ SELECT parent_asin,
     review_id, probability
 FROM unvoted QUALIFY rank <= 3
 """
+
+MODEL_TERM_COVERAGE = f"""
+WITH {TERMS},
+counted AS (
+    SELECT doc_no, sum(term_count) AS terms, sum(term_count) FILTER (feature IS NOT NULL) AS known
+    FROM doc_terms LEFT JOIN saved_model ON feature = term GROUP BY doc_no
+)
+SELECT review_year, count(*) AS review_count, coalesce(sum(terms), 0)::BIGINT AS term_count,
+    coalesce(sum(known), 0) / sum(terms) AS known_term_share, avg((known IS NULL)::INT) AS unknown_review_share
+FROM docs LEFT JOIN counted USING (doc_no) GROUP BY review_year
+"""

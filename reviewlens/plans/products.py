@@ -43,8 +43,3 @@ def product_rating_drift(spark: SparkSession, data_dir: str, *, since: int = FIR
 def top_critical_reviews(spark: SparkSession, data_dir: str, *, limit: int = 3) -> DataFrame:
     """Surface each product's most helpful one-star reviews."""
     return products.top_critical_reviews(inputs.enriched(spark, data_dir), limit=limit)
-
-
-def early_review_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure whether a product's first reviews collect more votes than its later ones."""
-    return products.early_review_advantage(inputs.clean(spark, data_dir))

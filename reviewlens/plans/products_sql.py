@@ -1,6 +1,6 @@
 """What the jobs of ``products`` return, in DuckDB SQL."""
 
-from reviewlens.plans.inputs_sql import CATALOGUE, CLEAN, HELPFULNESS, PRICED_PAIRS, STAR_RATING
+from reviewlens.plans.inputs_sql import CATALOGUE, CLEAN, PRICED_PAIRS, STAR_RATING
 
 _IS_PRICED = "parent_asin IN (SELECT parent_asin FROM catalogue WHERE price_numeric IS NOT NULL)"
 
@@ -76,15 +76,3 @@ SELECT parent_asin,
 FROM (SELECT DISTINCT * FROM clean WHERE rating = 1 AND helpful_vote >= 1 AND parent_asin IS NOT NULL)
 QUALIFY rank <= 3
 """
-
-EARLY_REVIEW_ADVANTAGE = f"""
-WITH {CLEAN},
-numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY parent_asin ORDER BY timestamp, review_id) AS place
-    FROM (SELECT DISTINCT * FROM clean WHERE parent_asin IS NOT NULL AND timestamp IS NOT NULL)
-)
-SELECT CASE WHEN place = 1 THEN '1' WHEN place <= 5 THEN '2-5' WHEN place <= 20 THEN '6-20'
-        WHEN place <= 100 THEN '21-100' WHEN place <= 1000 THEN '101-1000' ELSE '1001+' END AS position_band,
-    {HELPFULNESS}, count(*) AS review_count
-FROM numbered GROUP BY ALL
-"""

@@ -2,7 +2,7 @@
 
 By default a job works off the files that have arrived and returns the result; run again with the same
 ``output_dir``, it takes only the new ones. With an ``interval`` such as ``"1 minute"`` it keeps running instead.
-``files_per_batch`` bounds the work between two checkpoints; 0 takes all waiting files at once.
+``files_per_batch`` bounds the work between two checkpoints; with 0, the size of the cluster does.
 """
 
 from pyspark.sql import DataFrame, SparkSession

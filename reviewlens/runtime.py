@@ -1,5 +1,6 @@
 """What jobs need from their session: shared storage, lineage cuts and concurrent actions."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.sources.files import child
 
+log = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -45,7 +48,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, output_dir: str | None, *names: str) -> str:
     """Where a job writes: ``names`` below ``output_dir``, or else below a new folder on shared storage."""
-    return child(output_dir or child(shared_folder(spark), f"reviewlens-{uuid.uuid4().hex}"), *names)
+    folder = child(output_dir or child(shared_folder(spark), f"reviewlens-{uuid.uuid4().hex}"), *names)
+    log.info("Output folder: %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 def use_idle_cores(table: DataFrame) -> DataFrame:
     """Deal out a freshly read table that is too small to give every core a split, ahead of costly work per row.
 
-    A larger table is returned as it is, so nothing of any size is shuffled.
+    A table that fills the cores by itself is returned as it is, so at most a few megabytes per core are shuffled.
     """
     cores, size = table.sparkSession.sparkContext.defaultParallelism, estimated_bytes(table)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)

@@ -1,5 +1,6 @@
 """The few folder operations that Spark's readers and writers don't offer, through Hadoop's file API."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Part files, partition folders, markers, checksums and the work folders of a stopped write.
+_SPARK_OUTPUT = re.compile(r"part-.*|.+=.*|_.*|\..*\.crc|\.spark-staging-.*")
 
 
 def child(folder: str, *names: str) -> str:
@@ -47,16 +50,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # Joined in the JVM, as fetching the entries one by one is slow in a folder of thousands.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
 
 def holds_other_files(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` is a file, or has anything but Spark's part files, partition folders and markers."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return False
-    spark_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,*=*,_*,.*.crc}")
-    return len(file_system.listStatus(location)) > len(file_system.listStatus(location, spark_output))
+    """Whether there is anything at ``folder`` that a Spark write did not put there."""
+    return not all(map(_SPARK_OUTPUT.fullmatch, names_in(spark, folder)))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

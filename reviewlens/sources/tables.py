@@ -28,6 +28,9 @@ _ACCEPTED_TYPES = {
     TimestampType: (TimestampType, TimestampNTZType),
 }
 
+# A stream works off a backlog in batches of this size, so that a stop loses minutes of work and not all of it.
+_BATCH_BYTES_PER_CORE = 2**30
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or stores one with the wrong type."""
@@ -80,13 +83,15 @@ class Table:
     def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
         """The checked table as a stream that picks up every new file.
 
-        A table without files so far is read with the declared schema.
+        The schema is fixed at the start: the declared one, in the stored types if there are files already.
         """
         path = self.path(folder)
         has_files = any(not name.startswith(("_", ".")) for name in files.names_in(spark, path))
         reader = spark.readStream.schema(spark.read.parquet(path).schema if has_files else self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
         if files.is_file(spark, path):
             # File streams take a folder or a pattern, so a lone file is named by a pattern of itself.
             path = f"{path[:-1]}[{path[-1]}]"

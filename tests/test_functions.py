@@ -68,6 +68,16 @@ def test_tokens_equal_those_of_mllib(spark, texts):
         assert row.found == row.expected
 
 
+def test_tokens_ignore_the_locale_of_the_jvm(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert_maps(spark, tokens, "string", [("FIT É", ["fit", "é"])])
+    finally:
+        locale.setDefault(before)
+
+
 def test_mentions_are_whole_runs_of_ascii_letters(spark):
     cases = {"Fit! FITS": ["fit", "fits"], "outfit fitted": [], "éfit_2": ["fit"], "fıt fitſ": ["fit"], "": []}
     assert_maps(spark, lambda text: mentioned_words(text, ["fit", "fits"]), "string", cases.items())

@@ -69,7 +69,8 @@ STATEMENTS = {
     products.store_monthly_trend: products_sql.STORE_MONTHLY_TREND,
     products.product_rating_drift: products_sql.PRODUCT_RATING_DRIFT,
     products.top_critical_reviews: products_sql.TOP_CRITICAL_REVIEWS,
-    products.early_review_advantage: products_sql.EARLY_REVIEW_ADVANTAGE,
+    factors.early_review_advantage: factors_sql.EARLY_REVIEW_ADVANTAGE,
+    factors.reviewer_experience: factors_sql.REVIEWER_EXPERIENCE,
     factors.driver_subtotals: factors_sql.HELPFULNESS_SUBTOTALS,
     factors.driver_correlations: factors_sql.FEATURE_CORRELATIONS,
     factors.photo_lift_by_length: factors_sql.PHOTO_LIFT_BY_LENGTH,
@@ -88,14 +89,17 @@ STATEMENTS = {
     text.yearly_keywords: text_sql.YEARLY_KEYWORDS,
     models.score_with_saved_model: models_sql.SCORE_WITH_SAVED_MODEL,
     models.promising_unvoted_reviews: models_sql.PROMISING_UNVOTED_REVIEWS,
+    models.model_term_coverage: models_sql.MODEL_TERM_COVERAGE,
     evaluation.confusion_counts: evaluation_sql.CONFUSION_COUNTS,
     evaluation.classification_metrics: evaluation_sql.CLASSIFICATION_METRICS,
     evaluation.curve_areas: evaluation_sql.CURVE_AREAS,
+    evaluation.roc_area_intervals: evaluation_sql.ROC_AREA_INTERVALS,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
     evaluation.precision_recall_curve: evaluation_sql.PRECISION_RECALL_CURVE,
     evaluation.best_f1_threshold: evaluation_sql.BEST_F1_THRESHOLD,
     evaluation.calibration_table: evaluation_sql.CALIBRATION_TABLE,
     evaluation.errors_by_text_length: evaluation_sql.ERRORS_BY_TEXT_LENGTH,
+    evaluation.product_ranking_quality: evaluation_sql.PRODUCT_RANKING_QUALITY,
     evaluation.export_metrics_json: evaluation_sql.EXPORT_METRICS_JSON,
     estimates.approx_price_tiers: estimates_sql.APPROX_PRICE_TIERS,
     streams.stream_land_reviews: streams_sql.STREAM_LAND_REVIEWS,

@@ -65,7 +65,7 @@ def test_texts_are_transformed_once_in_the_jvm_and_without_a_shuffle(spark, smal
     [
         preparation.priced_reviews,
         products.category_price_tiers,
-        products.early_review_advantage,
+        factors.early_review_advantage,
         factors.driver_correlations,
         evaluation.roc_curve,
         estimates.approx_price_tiers,
