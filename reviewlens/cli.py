@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import (
@@ -81,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"reviewlens {arguments.job}").getOrCreate()
     try:
         result = _run(spark, arguments)
-    except SchemaError as error:
+    except (SchemaError, AnalysisException, FileExistsError) as error:
         print(f"reviewlens: {error}", file=sys.stderr)
         return 1
     if arguments.show:

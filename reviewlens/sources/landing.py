@@ -16,23 +16,30 @@ from reviewlens.sources.sinks import write_table
 from reviewlens.sources.tables import Table
 
 
+def land_frame(
+    frame: DataFrame, folder: str, *, partition_by: Sequence[str] = (), overwrite: bool = False
+) -> DataFrame:
+    """Land any DataFrame and read it back. A complete folder is left untouched unless ``overwrite`` is set."""
+    spark = frame.sparkSession
+    if overwrite or not is_complete(spark, folder):
+        return write_table(frame, folder, partition_by=partition_by)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def land_json_lines(lines: DataFrame, record: StructType, folder: str, *, overwrite: bool = False) -> DataFrame:
     """Parse the column ``line`` into ``folder`` and return every line read back, with its ``status``.
 
     ``<folder>/status=landed`` holds the typed records and ``<folder>/status=rejected`` the unreadable lines,
     verbatim. One write makes both, so lines are parsed once and the two halves are complete together.
-    A complete folder is left untouched unless ``overwrite`` is set.
     """
-    spark, readable = lines.sparkSession, F.col("is_readable")
+    readable = F.col("is_readable")
     sorted_out = (
         parse_json_lines(use_idle_cores(lines), record)
         .withColumn("line", F.when(~readable, F.col("line")))
         .withColumn("status", F.when(readable, "landed").otherwise("rejected"))
         .drop("is_readable")
     )
-    if overwrite or not is_complete(spark, folder):
-        write_table(sorted_out, folder, partition_by=["status"])
-    return spark.read.schema(sorted_out.schema).parquet(folder)
+    return land_frame(sorted_out, folder, partition_by=["status"], overwrite=overwrite)
 
 
 def _open_source(spark: SparkSession, table: Table, source: str) -> tuple[DataFrame, DataFrame | None]:
