@@ -1,4 +1,4 @@
-"""Jobs that judge the models of the score log against the audited votes."""
+"""Jobs that evaluate the models of the score log against the audited votes."""
 
 from pyspark.sql import DataFrame, SparkSession
 

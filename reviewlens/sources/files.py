@@ -68,13 +68,18 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def publish(spark: SparkSession, finished: str, path: str) -> None:
-    """Give a finished file its public name by a rename, so that readers never see half of it."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
+    """Give a finished file its public name, so that readers never see half of it.
+
+    Storage without a replacing rename gets a copy, which object stores show only once it is whole.
+    """
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
     file_system, location = _resolve(spark, path)
+    if not conf.get(f"fs.AbstractFileSystem.{file_system.getUri().getScheme()}.impl"):
+        hadoop.FileUtil.copy(file_system, hadoop.Path(finished), file_system, location, False, True, conf)
+        return
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(hadoop.Path(finished), location, options)
+    hadoop.FileContext.getFileContext(file_system.getUri(), conf).rename(hadoop.Path(finished), location, options)
 
 
 @contextmanager

@@ -175,3 +175,15 @@ def test_a_csv_report_is_one_ordered_file_that_reads_back_exactly(spark, tmp_pat
 def test_a_json_report_is_a_plain_object(spark, tmp_path):
     write_json_report(frame(spark, [(1 / 3, None)], "f1 double, tp long"), str(tmp_path), "metrics")
     assert json.loads((tmp_path / "metrics.json").read_text()) == {"f1": 1 / 3, "tp": None}
+
+
+def test_a_report_is_replaced_on_storage_without_a_replacing_rename(spark, tmp_path):
+    conf, key = spark._jsc.hadoopConfiguration(), "fs.AbstractFileSystem.file.impl"
+    binding = conf.get(key)
+    conf.unset(key)
+    try:
+        for count in (1, 2):
+            write_json_report(frame(spark, [(count,)], "tp long"), str(tmp_path), "metrics")
+    finally:
+        conf.set(key, binding)
+    assert [json.loads(path.read_text()) for path in tmp_path.glob("[!.]*")] == [{"tp": 2}]
