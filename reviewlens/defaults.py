@@ -36,3 +36,7 @@ VOCABULARY_SIZE = 5000
 PENALTY = 0.01
 MAX_ITERATIONS = 20
 DECISION_THRESHOLD = 0.5
+
+# The settings that cross-validation chooses from.
+TUNED_VOCABULARY_SIZES = (1000, 5000)
+TUNED_PENALTIES = (0.01, 0.1, 1.0)

@@ -11,9 +11,10 @@ _MANTISSA_BITS = 53
 
 def band(value: Column, lower_bounds: Mapping[str, float]) -> Column:
     """The label with the greatest lower bound that ``value`` reaches; null if it reaches none."""
-    label = F
-    for name, bound in sorted(lower_bounds.items(), key=lambda item: item[1], reverse=True):
-        label = label.when(value >= bound, name)
+    highest, *others = sorted(lower_bounds, key=lower_bounds.get, reverse=True)
+    label = F.when(value >= lower_bounds[highest], highest)
+    for name in others:
+        label = label.when(value >= lower_bounds[name], name)
     return label
 
 

@@ -72,15 +72,36 @@ def helpfulness_by_position(reviews: DataFrame, owner: str, *, bands: Mapping[st
     return helpfulness_by(summary, "position_band")
 
 
-def _centred_scales(frequencies: DataFrame) -> DataFrame:
-    """For each ``(feature, value, n)``, how far the value and its mid-rank lie from their means."""
+def _with_centred_scales(joint: DataFrame) -> DataFrame:
+    """Add to counts ``(feature, value, votes, n)`` how far the value and both mid-ranks lie from their means."""
+    # The votes are ranked as one more feature, numbered -1. Any one feature's counts cover every review once.
+    vote_counts = joint.where(F.col("feature") == 0).select(F.lit(-1), "votes", "n")
+    stacked = joint.select("feature", "value", "n").union(vote_counts)
+    frequencies = stacked.groupBy("feature", "value").agg(F.sum("n").alias("n"))
     weighted = frequencies.withColumn("mass", F.col("value") * F.col("n"))
-    return running_totals(weighted, ["value"], ["n", "mass"], within=["feature"]).select(
+    scales = running_totals(weighted, ["value"], ["n", "mass"], within=["feature"]).select(
         "feature",
         "value",
         (F.col("value") - F.col("total_mass") / F.col("total_n")).alias("deviation"),
         (F.col("running_n") - (F.col("n") + F.col("total_n")) / 2).alias("rank"),
     )
+    vote_ranks = scales.where(F.col("feature") == -1).select("value", "rank").toDF("votes", "vote_rank")
+    return joint.join(scales, ["feature", "value"]).join(vote_ranks, "votes")
+
+
+def _correlations() -> list[Column]:
+    """Aggregates for both correlations, over one feature's counts with their centred scales."""
+
+    def moment(first: str, second: str) -> Column:
+        return F.sum(F.col("n") * F.col(first) * F.col(second))
+
+    helpful, rank_spread = moment("is_helpful", "is_helpful"), moment("rank", "rank")
+    label_scale = F.sqrt(moment("deviation", "deviation") * helpful * (1 - helpful / F.sum("n")))
+    vote_scale = F.sqrt(rank_spread * moment("vote_rank", "vote_rank"))
+    # Ranks tell a constant feature exactly, whereas its deviations may be off by a rounding error.
+    pearson = F.when(rank_spread > 0, F.try_divide(moment("deviation", "is_helpful"), label_scale))
+    spearman = F.try_divide(moment("rank", "vote_rank"), vote_scale)
+    return [pearson.alias("label_correlation"), spearman.alias("vote_rank_correlation")]
 
 
 def feature_correlations(reviews: DataFrame) -> DataFrame:
@@ -103,30 +124,6 @@ def feature_correlations(reviews: DataFrame) -> DataFrame:
         .groupBy("feature", "value", "is_helpful", F.col("helpful_vote").cast("double").alias("votes"))
         .agg(F.count("*").alias("n"))
     )
-    # The votes are ranked like one more feature; any single feature's counts cover every review once.
-    vote_feature = len(features)
-    vote_counts = joint.where(F.col("feature") == 0).select(F.lit(vote_feature), "votes", "n")
-    frequencies = joint.select("feature", "value", "n").union(vote_counts)
-    scales = _centred_scales(frequencies.groupBy("feature", "value").agg(F.sum("n").alias("n")))
-    vote_ranks = scales.where(F.col("feature") == vote_feature).select(
-        F.col("value").alias("votes"), F.col("rank").alias("vote_rank")
-    )
-
-    def moment(first: str, second: str) -> Column:
-        return F.sum(F.col("n") * F.col(first) * F.col(second))
-
-    helpful = moment("is_helpful", "is_helpful")
-    label_spread = helpful * (1 - helpful / F.sum("n"))
-    rank_spread = moment("rank", "rank")
-    pearson = F.try_divide(
-        moment("deviation", "is_helpful"), F.sqrt(moment("deviation", "deviation") * label_spread)
-    )
-    spearman = F.try_divide(moment("rank", "vote_rank"), F.sqrt(rank_spread * moment("vote_rank", "vote_rank")))
-    correlations = (
-        joint.join(scales, ["feature", "value"])
-        .join(vote_ranks, "votes")
-        .groupBy(F.col("feature").alias("place"))
-        .agg(F.when(rank_spread > 0, pearson).alias("label_correlation"), spearman.alias("vote_rank_correlation"))
-    )
+    correlations = _with_centred_scales(joint).groupBy(F.col("feature").alias("place")).agg(*_correlations())
     names = reviews.sparkSession.range(1).select(F.posexplode(F.lit(list(features))).alias("place", "feature"))
     return names.join(correlations, "place", "left").drop("place")

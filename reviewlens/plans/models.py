@@ -1,8 +1,10 @@
 """Jobs that train, apply and validate models of helpfulness."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.defaults import PENALTY, VOCABULARY_SIZE
+from reviewlens.defaults import PENALTY, TUNED_PENALTIES, TUNED_VOCABULARY_SIZES, VOCABULARY_SIZE
 from reviewlens.models import scoring, topics, validation
 from reviewlens.models.classifier import fit_classifier, structured_features
 from reviewlens.models.oversampling import oversampling_study
@@ -55,9 +57,17 @@ def oversampled_model(spark: SparkSession, data_dir: str, *, neighbours: int = 5
     return oversampling_study(inputs.trainable(spark, data_dir), neighbours=neighbours)
 
 
-def tune_model(spark: SparkSession, data_dir: str, *, folds: int = 3) -> DataFrame:
+def tune_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vocabulary_sizes: Sequence[int] = TUNED_VOCABULARY_SIZES,
+    penalties: Sequence[float] = TUNED_PENALTIES,
+    folds: int = 3,
+) -> DataFrame:
     """Choose the classifier's vocabulary size and penalty by cross-validation."""
-    return validation.cross_validate(inputs.trainable(spark, data_dir), folds=folds)
+    reviews = inputs.trainable(spark, data_dir)
+    return validation.cross_validate(reviews, vocabulary_sizes=vocabulary_sizes, penalties=penalties, folds=folds)
 
 
 def backtest_by_year(spark: SparkSession, data_dir: str, *, years: int = 3) -> DataFrame:
