@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from reviewlens.runtime import estimated_bytes, shuffle_width
 
@@ -92,7 +93,9 @@ def join_balanced(
     salts = 4 * shuffle_width(facts.sparkSession)
 
     def spread(side: DataFrame, own: str, own_keys: list, other: str, other_keys: list) -> DataFrame:
-        scattered = F.when(_is_among(key, own_keys), salt(salts, *side.columns[:2])).otherwise(0)
+        # Numbers, such as ids, tell the rows of one task apart and are cheap to hash.
+        numbers = [field.name for field in side.schema if isinstance(field.dataType, NumericType)]
+        scattered = F.when(_is_among(key, own_keys), salt(salts, *numbers)).otherwise(0)
         last_copy = F.when(_is_among(key, other_keys), salts - 1).otherwise(0)
         return side.withColumn(own, scattered).withColumn(other, F.explode(F.sequence(F.lit(0), last_copy)))
 

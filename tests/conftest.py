@@ -42,8 +42,8 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
-    """Small tables full of nulls, repeats, hot keys and edge values."""
-    return odd_tables.write_all(tmp_path_factory.mktemp("odd"), odd_tables.odd_rows())
+    """Small tables full of nulls, repeats, hot keys and edge values, in a folder with a space in its name."""
+    return odd_tables.write_all(tmp_path_factory.mktemp("odd tables"), odd_tables.odd_rows())
 
 
 @pytest.fixture(scope="session")

@@ -36,6 +36,15 @@ def test_identical_rows_of_a_hot_key_do_not_meet_in_one_task(spark, hot_key):
         assert largest_task_share(join_balanced(facts, lookup, "key")) < 0.3
 
 
+def test_a_hot_key_from_one_split_is_spread_whatever_else_its_rows_carry(spark):
+    facts = spark.range(0, 3000, 1, 1).select(F.create_map("id", "id").alias("tags"), F.lit("hot").alias("key"), "id")
+    lookup = frame(spark, [(key,) for key in ("hot", *map(str, range(99)))], "key string")
+    with settings(spark, WIDE_SHUFFLES):
+        joined = join_balanced(facts, lookup, "key", unique_lookup=True)
+        assert joined.count() == 3000
+        assert largest_task_share(joined) < 0.3
+
+
 def test_a_small_catalogue_is_broadcast_and_clashing_columns_are_prefixed(spark):
     reviews = frame(spark, [("P1", "Nice"), ("P2", "Poor"), (None, "Lost")], "parent_asin string, title string")
     products = frame(spark, [("P1", "Scarf"), ("P1", "Shawl"), (None, "Hat")], "parent_asin string, title string")
