@@ -59,6 +59,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into a new Parquet table below ``folder``, by default the shared one.
+
+    Like a checkpoint it outlives any executor; unlike one it has a known size, and columns can be read alone.
+    """
+    spark = frame.sparkSession
+    path = child(folder or shared_folder(spark), f"table-{uuid.uuid4().hex}")
+    frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while the block runs; what one of them loses is computed again."""

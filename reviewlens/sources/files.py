@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it names one place wherever it is used."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two spellings, such as a relative path and a URI, name the same place."""
     first, second = (system.makeQualified(place) for system, place in (_resolve(spark, path), _resolve(spark, other)))
@@ -67,6 +73,22 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents where they are missing."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small new file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def publish(spark: SparkSession, finished: str, path: str) -> None:
     """Give a finished file its public name, so that readers never see half of it.
 

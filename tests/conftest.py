@@ -28,16 +28,22 @@ def spark():
     session.stop()
 
 
+def _table_set(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(folder, name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About 1,300 reviews."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _table_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About 13,000 reviews: enough for a model to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _table_set("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.odd_tables import ALL_TABLES
-
 # Makes small inputs take the ways of large ones: no automatic broadcast, and no merging of small partitions.
 WIDE_SHUFFLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -30,10 +28,8 @@ def frame(spark: SparkSession, rows: Iterable, schema: str | StructType) -> Data
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            path = Path(table.path(data_dir))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
@@ -99,3 +95,17 @@ def physical_plan(result: DataFrame) -> str:
 def file_stamps(folder: Path) -> dict[Path, int]:
     """When each file below ``folder`` was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def lose_first_output_of_every_shuffle(spark: SparkSession) -> int:
+    """Forget one map output of each shuffle, as after the loss of an executor, and count them."""
+    environment = spark._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    statuses, lost = tracker.shuffleStatuses().values().iterator(), 0
+    while statuses.hasNext():
+        status = statuses.next()
+        if before := status.numAvailableMapOutputs():
+            status.removeMapOutput(0, executor)
+            lost += before - status.numAvailableMapOutputs()
+    tracker.incrementEpoch()
+    return lost

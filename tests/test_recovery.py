@@ -5,7 +5,7 @@ import pytest
 from reviewlens.plans import evaluation, ingest, models, preparation, text
 from reviewlens.sources.tables import REVIEWS, SCORE_LOG
 from tests.odd_tables import ALL_TABLES, odd_rows, write_rows
-from tests.support import WIDE_SHUFFLES, assert_same_rows, settings
+from tests.support import WIDE_SHUFFLES, assert_same_rows, lose_first_output_of_every_shuffle, settings
 
 
 @pytest.fixture(scope="module")
@@ -19,19 +19,6 @@ def scattered_dir(tmp_path_factory):
     return str(folder)
 
 
-def lose_first_output_of_every_shuffle(spark) -> int:
-    environment = spark._jsc.sc().env()
-    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-    statuses, lost = tracker.shuffleStatuses().values().iterator(), 0
-    while statuses.hasNext():
-        status = statuses.next()
-        if before := status.numAvailableMapOutputs():
-            status.removeMapOutput(0, executor)
-            lost += before - status.numAvailableMapOutputs()
-    tracker.incrementEpoch()
-    return lost
-
-
 @pytest.mark.parametrize(
     "job",
     [
