@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tasks import stored
 from reviewlens.operators.skew import join_balanced
-from reviewlens.runtime import shared_folder
+from reviewlens.runtime import shared_folder, stored
 from reviewlens.sources.files import staging_folder
 
 

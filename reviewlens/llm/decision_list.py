@@ -15,7 +15,7 @@ from operator import and_, attrgetter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tasks import stored
+from reviewlens.runtime import stored
 
 MAX_RULES = 12
 MAX_CONDITIONS = 4

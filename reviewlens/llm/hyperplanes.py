@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from reviewlens.defaults import SEED
 from reviewlens.llm.components import with_component_ids, with_roots
-from reviewlens.llm.tasks import Batches, Columns, map_batches, sorted_groups, stored
+from reviewlens.llm.tasks import Batches, Columns, map_batches, sorted_groups
 from reviewlens.operators.skew import join_balanced
-from reviewlens.runtime import shuffle_width
+from reviewlens.runtime import shuffle_width, stored
 
 MIN_COSINE = 0.93
 RECALL = 0.999

@@ -17,9 +17,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tasks import Batches, Columns, map_batches, map_texts, sorted_groups, stored
+from reviewlens.llm.tasks import Batches, Columns, map_batches, map_texts, sorted_groups
 from reviewlens.llm.tokenizer_files import WordTokenizer, byte_alphabet
-from reviewlens.runtime import shuffle_width
+from reviewlens.runtime import shuffle_width, stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0

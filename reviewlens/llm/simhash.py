@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reviewlens.llm.components import with_component_ids, with_roots
-from reviewlens.llm.tasks import Columns, map_texts, stored
+from reviewlens.llm.tasks import Columns, map_texts
 from reviewlens.operators.skew import join_balanced
-from reviewlens.runtime import shuffle_width
+from reviewlens.runtime import shuffle_width, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

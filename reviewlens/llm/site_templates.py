@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reviewlens.llm.html_tree import Page
-from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, map_texts, stored, whole_text
+from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, map_texts, whole_text
 from reviewlens.operators.skew import join_balanced
+from reviewlens.runtime import stored
 
 MIN_PAGES = 5
 MIN_SHARE = 0.1

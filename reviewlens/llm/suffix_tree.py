@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.symbol_blocks import ENTRY_SCHEMA, ROOT, Contexts, Entries, TokenBlock, no_entries, run_starts
-from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, sorted_groups, stored, whole_text
-from reviewlens.runtime import shuffle_width
+from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, sorted_groups, whole_text
+from reviewlens.runtime import shuffle_width, stored
 
 MAX_DEPTH = 4
 MIN_SHARE = 2e-5

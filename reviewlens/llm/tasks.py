@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reviewlens.runtime import shared_folder
-from reviewlens.sources.files import child
+from reviewlens.sources.files import child, write_bytes
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
@@ -33,17 +33,6 @@ _served_contexts = weakref.WeakSet()
 _shipping_lock = threading.Lock()
 
 
-def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``frame`` once into a new Parquet table below ``folder``, by default the cluster's shared one.
-
-    Like a checkpoint it outlives any executor; unlike one it has a known size, and columns can be read alone.
-    """
-    spark = frame.sparkSession
-    path = child(folder or shared_folder(spark), f"corpus-{uuid.uuid4().hex}")
-    frame.write.parquet(path, compression="zstd")
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def whole_text(column: Column | str) -> Column:
     """The text in ``column``, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
@@ -60,12 +49,7 @@ def _ship_package(spark: SparkSession) -> None:
             for source in _PACKAGE.rglob("*.py"):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
         path = child(shared_folder(spark), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
-        location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        stream = location.getFileSystem(spark._jsc.hadoopConfiguration()).create(location)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
+        write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _served_contexts.add(context)
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.block_max import BlockMaxIndex
 from reviewlens.llm.labels import MAX_EXAMPLES, labelled_sample
-from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, map_texts, stored, whole_text
-from reviewlens.runtime import shuffle_width
+from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, map_texts, whole_text
+from reviewlens.runtime import shuffle_width, stored
 
 NEIGHBOURS = 15
 MAX_TERMS = 20_000

@@ -25,10 +25,10 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tasks import Batches, Columns, map_batches, sorted_groups, stored, whole_text
+from reviewlens.llm.tasks import Batches, Columns, map_batches, sorted_groups, whole_text
 from reviewlens.operators.skew import join_balanced
-from reviewlens.runtime import shuffle_width
-from reviewlens.sources.files import child, exists
+from reviewlens.runtime import shuffle_width, stored
+from reviewlens.sources.files import child, exists, qualified
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 COMPRESSION_LEVEL = 4
@@ -90,7 +90,7 @@ def normalise_archives(
     repeated task writes the same one. A cut-off or malformed archive fails the job with its name.
     """
     files = spark.read.format("binaryFile").load(source, pathGlobFilter="*.gz").select("path")
-    rewrite = partial(_normalise_files, target=_qualified(spark, target), level=compression_level)
+    rewrite = partial(_normalise_files, target=qualified(spark, target), level=compression_level)
     return stored(map_batches(files, rewrite, "source string, archive string, records long"))
 
 
@@ -99,7 +99,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     if not exists(spark, folder):
         return spark.createDataFrame([], INDEX_SCHEMA)
     entries = spark.read.json(folder, INDEX_SCHEMA, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
-    return entries.withColumn("archive", F.concat(F.lit(child(_qualified(spark, folder), "")), "archive"))
+    return entries.withColumn("archive", F.concat(F.lit(child(qualified(spark, folder), "")), "archive"))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -148,12 +148,6 @@ def _record(date: str) -> Column:
     return F.concat_ws("", head("WARC/1.1", fields), http, "payload")
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """``folder`` with its scheme and from its root, so that it names the same place on every machine."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
-
-
 def _locate(path: str) -> tuple[FileSystem, str]:
     """The file system and the place in it of a qualified path, which Hadoop spells without percent-encoding."""
     if path.startswith("file:"):
@@ -167,8 +161,13 @@ def _published(path: str) -> Iterator[pa.NativeFile]:
     storage, place = _locate(path)
     storage.create_dir(posixpath.dirname(place))
     unfinished = posixpath.join(posixpath.dirname(place), f"_unfinished-{uuid.uuid4().hex}")
-    with storage.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
+    stream = storage.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        storage.delete_file(unfinished)
+        raise
     storage.move(unfinished, place)
 
 
