@@ -3,6 +3,9 @@
 Equal vectors are first reduced to one with a weight. Each of several tables then buckets the vectors by the sides
 of its hyperplanes on which they lie. A crowded bucket is cut into blocks, and each pair of blocks is a tile that
 any task can verify. A tile returns one row per linked vector, never its pairs.
+
+A large group of near copies would still fill tiles by the square. But all vectors within half the threshold's angle
+of one centre are certain to link with each other, so the links inside such a clique are counted and not compared.
 """
 
 import math
@@ -13,10 +16,12 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlens.defaults import SEED
+from reviewlens.functions.numeric import total
 from reviewlens.llm.components import with_component_ids, with_roots
 from reviewlens.llm.tasks import Batches, Columns, map_batches, sorted_groups
 from reviewlens.operators.skew import join_balanced
@@ -28,6 +33,10 @@ BLOCK_VECTORS = 512
 
 _LEAST_BITS = 8
 _USUAL_BUCKET = 128
+# Centres of cliques are looked for among this many vectors. A clique that they miss costs time, but no link.
+_CENTRE_SAMPLE = 2048
+_NO_CLIQUE = -1
+_ROUNDING = 1e-9
 _TILE = ("scope", "table", "signature", "low_block", "high_block")
 
 
@@ -54,6 +63,36 @@ class SignHash:
         return sides.reshape(len(vectors), self.tables, self.bits) @ (1 << np.arange(self.bits))
 
 
+@dataclass(frozen=True)
+class _Cliques:
+    """Centres, each with its scope, and the cosine to a centre from which all its vectors link with each other."""
+
+    centres: list[tuple[str, np.ndarray]]
+    min_cosine: float
+
+    @classmethod
+    def find(cls, distinct: DataFrame, link_cosine: float, min_share: float) -> "_Cliques":
+        """The centres around which about ``min_share`` of the vectors lie, or more."""
+        min_cosine, centres = math.sqrt((1 + link_cosine) / 2) + _ROUNDING, []
+        sample = distinct.orderBy("content").limit(_CENTRE_SAMPLE).toArrow().sort_by("scope")
+        for (scope,), parts in sorted_groups(sample.to_batches(), ["scope"]):
+            vectors = _unit_vectors(pa.concat_batches(list(parts))["embedding"])
+            close = vectors @ vectors.T >= min_cosine
+            while (members := close[close.sum(axis=1).argmax()].copy()).sum() > max(2, min_share * len(sample)):
+                centre = vectors[members].sum(axis=0)
+                centres.append((scope, centre / np.linalg.norm(centre)))
+                close[:, members] = False
+        return cls(centres, min_cosine)
+
+    def assign(self, scopes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """For each of some equally long unit vectors, the number of the first clique that holds it."""
+        numbers = np.full(len(vectors), _NO_CLIQUE)
+        for number, (scope, centre) in enumerate(self.centres):
+            if len(free := np.flatnonzero((numbers == _NO_CLIQUE) & (scopes == scope))):
+                numbers[free[vectors[free] @ centre >= self.min_cosine]] = number
+        return numbers
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     *,
@@ -83,10 +122,15 @@ def near_duplicate_vectors(
         .agg(F.first(vector).alias("embedding"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    largest_scope = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    hashing = SignHash.for_recall(largest_scope, min_cosine, recall, seed)
+    vectors, largest_scope = distinct.groupBy("scope").count().agg(total("count"), F.max("count")).first()
+    hashing = SignHash.for_recall(largest_scope or 0, min_cosine, recall, seed)
+    cliques = _Cliques.find(distinct, min_cosine, block_vectors / max(vectors, 1))
+    members = distinct.select("node", "copies", "scope", "embedding")
+    schema = StructType([*members.schema, *StructType.fromDDL("clique long, signatures array<long>")])
+    signed = stored(map_batches(members, partial(_sign, hashing=hashing, cliques=cliques), schema))
     verify = partial(_verify_tiles, hashing=hashing, min_cosine=min_cosine)
-    found = stored(map_batches(_tiles(distinct, hashing, block_vectors), verify, "node long, other long, links long"))
+    verified = map_batches(_tiles(signed, block_vectors), verify, "node long, other long, links long")
+    found = stored(verified.union(_clique_links(signed)))
 
     counted = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -124,33 +168,49 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sign(batches: Batches, hashing: SignHash) -> Iterator[Columns]:
+def _sign(batches: Batches, hashing: SignHash, cliques: _Cliques) -> Iterator[Columns]:
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"])
         for length in lengths.unique():
             part = batch.filter(pc.equal(lengths, length))
-            yield [*part.columns, list(hashing.signatures(_unit_vectors(part["embedding"])))]
-
-
-def _tiles(distinct: DataFrame, hashing: SignHash, block_vectors: int) -> DataFrame:
-    """Every vector once for each tile that it takes part in, with the rows of a tile next to each other."""
-    width = shuffle_width(distinct.sparkSession)
-    vectors = distinct.select("node", "copies", "scope", "embedding")
-    schema = vectors.withColumn("signatures", F.lit(None).cast("array<long>")).schema
-    members = (
-        stored(map_batches(vectors, partial(_sign, hashing=hashing), schema))
-        .select(*vectors.columns, F.posexplode("signatures").alias("table", "signature"))
-        .withColumn("bucket", F.xxhash64("scope", "table", "signature"))
-    )
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
+            vectors, scopes = _unit_vectors(part["embedding"]), part["scope"].to_numpy(zero_copy_only=False)
+            yield *part.columns, cliques.assign(scopes, vectors), list(hashing.signatures(vectors))
+
+
+def _clique_links(signed: DataFrame) -> DataFrame:
+    """``(node, other, links)`` as from a tile, for the links inside cliques. The sample bounds their number."""
+    members = signed.where(F.col("clique") != _NO_CLIQUE)
+    sizes = members.groupBy("clique").agg(F.min("node").alias("other"), F.sum("copies").alias("size"))
+    return members.join(F.broadcast(sizes), "clique").select("node", "other", F.col("size") - F.col("copies"))
+
+
+def _tiles(signed: DataFrame, block_vectors: int) -> DataFrame:
+    """Every vector once for each tile that it takes part in, with the rows of a tile next to each other.
+
+    In a crowded bucket each clique has a run of blocks to itself, and meets only the blocks outside that run.
+    """
+    bucket = F.xxhash64("scope", "table", "signature")
+    members = signed.select("*", F.posexplode("signatures").alias("table", "signature")).drop("signatures")
+    members = members.withColumn("part", F.xxhash64(bucket, "clique"))
+    whole, own = Window.partitionBy("bucket"), F.ceil(F.col("count") / block_vectors)
+    runs = {
+        "own_blocks": own,
+        "run_end": F.sum(own).over(whole.orderBy("clique")),
+        "blocks": F.sum(own).over(whole),
+        "partners": F.sum(own).over(whole) - F.when(F.col("clique") != _NO_CLIQUE, own).otherwise(0),
+    }
+    parts = members.groupBy(bucket.alias("bucket"), "clique", "part").count()
+    crowded = parts.withColumns({**runs, "size": F.sum("count").over(whole)}).where(F.col("size") > block_vectors)
     return (
-        join_balanced(members, stored(sizes.where(F.col("blocks") > 1)), "bucket", unique_lookup=True)
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        join_balanced(members, stored(crowded.select("part", *runs)), "part", unique_lookup=True)
+        .fillna(1, list(runs))
+        .where(F.col("partners") > 0)
+        .withColumn("block", F.col("run_end") - 1 - F.pmod(F.xxhash64("node"), "own_blocks"))
+        .withColumn("partner", F.explode(F.sequence("run_end", F.col("run_end") + F.col("partners") - 1)))
+        .withColumn("partner", F.col("partner") % F.col("blocks"))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*_TILE, "block", "node", "copies", "embedding")
-        .repartition(width, *_TILE)
+        .select(*_TILE, "block", "node", "copies", "clique", "embedding")
+        .repartition(shuffle_width(signed.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "block")
     )
 
@@ -168,6 +228,9 @@ def _verify_tiles(batches: Batches, hashing: SignHash, min_cosine: float) -> Ite
             split = np.searchsorted(tile["block"].to_numpy(), high_block)
             left, right = np.nonzero(vectors[:split] @ vectors[split:].T >= min_cosine)
             right = right + split
+        cliques = tile["clique"].to_numpy()
+        is_uncounted = (cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE)
+        left, right = left[is_uncounted], right[is_uncounted]
         if not len(left):
             continue
         # A pair counts only in the first table in which it collides.

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reviewlens.llm import jobs
+from reviewlens.llm import hyperplanes, jobs
 from reviewlens.llm.hyperplanes import SignHash, near_duplicate_vectors
 from tests.llm import brute_force
 from tests.llm.corpus import table_rows
@@ -49,6 +49,21 @@ def test_crowded_buckets_are_cut_into_tiles_without_losing_or_doubling_a_link(sp
         assert_same_rows(found, brute_force.vector_duplicates(rows))
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    tiles, tile_rows, random = hyperplanes._tiles, [], np.random.default_rng(4)
+
+    def counted_tiles(*arguments):
+        rows = tiles(*arguments)
+        tile_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(hyperplanes, "_tiles", counted_tiles)
+    rows = numbered(turned(np.ones((5000, 16)), 0.995, random))
+    found = near_duplicate_vectors(frame(spark, rows, SCHEMA), block_vectors=50)
+    assert_same_rows(found, [(number, 4999, 0, number == 0) for number in range(5000)])
+    assert tile_rows[0] < 5000
+
+
 @pytest.mark.parametrize("vectors", [0, 10**6, 10**9])
 def test_recall_is_the_same_at_every_size(vectors):
     random, hashing = np.random.default_rng(3), SignHash.for_recall(vectors, 0.93, 0.95)
