@@ -8,11 +8,11 @@ import json
 from array import array
 from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, count, pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,16 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, map_texts
-from reviewlens.llm.tokenizer_files import WordTokenizer, byte_alphabet
+from reviewlens.llm.tokenizer_files import ID_LISTS, WordTokenizer, byte_alphabet, joined_lists
 
 START = 0
+NO_ARC = -1
 
 # Stands for the end-of-word suffix while labels are matched; no byte-level word holds a space.
 _WORD_END = " "
+_CODE_POINTS = 0x110000
 
 
 class TokenAutomaton:
-    """The transition table: ``closed[state]`` tells which tokens have no arc, and ``targets`` where the others lead.
+    """The transition table: which tokens have no arc from a state, and where each of the others leads.
 
     It begins as one state with a loop for every symbol. Then each merge of ``left`` and ``right``, in order, adds a
     gadget: an arc for the merged token beside every path ``left right``, and a copy of the state behind ``left``
@@ -56,44 +58,74 @@ class TokenAutomaton:
             middle = stop - widths[left + right]
             spans[left], spans[left + right] = (first, middle), (middle, stop)
 
-        reachable = {state: number for number, state in enumerate(sorted({START, *targets.values()}))}
-        self.closed = [rows[state] for state in reachable]
-        self.targets = {vocabulary[label]: reachable[state] for label, state in targets.items()}
-        self.columns = {vocabulary[label]: span[0] for label, span in spans.items()}
+        self._width, tokens = len(widths), [vocabulary[label] for label in targets]
+        reachable = sorted(set(targets.values()))
+        self._closed = np.concatenate([np.array(rows[state], np.int64) + state * self._width for state in reachable])
+        self._targets, self._columns = np.full((2, max(vocabulary.values()) + 1), NO_ARC)
+        self._targets[tokens], self._columns[tokens] = list(targets.values()), [spans[label][0] for label in targets]
         self._word_end = _WORD_END if suffix else ""
-        self._labels = ahocorasick.Automaton()
-        for label in targets:
-            token = vocabulary[label]
-            spelling = label.removesuffix(suffix) + _WORD_END if suffix and label.endswith(suffix) else label
-            self._labels.add_word(spelling, (token, len(spelling), self.columns[token], self.targets[token]))
-        self._labels.make_automaton()
-
-    def step(self, state: int, token: int) -> int | None:
-        """The state to which ``token`` leads from ``state``, or none if the merges never put it there."""
-        is_open = token in self.columns and not bisect(self.closed[state], self.columns[token]) % 2
-        return self.targets[token] if is_open else None
-
-    def encode(self, word: str) -> list[int]:
-        """The tokens on the path that spells ``word``, in one pass.
-
-        Every beginning of the word has one such path too. So among the labels that end at a character, exactly
-        one has an arc from the state that was reached where it begins.
+        spellings = [label.removesuffix(suffix) + self._word_end * label.endswith(suffix) for label in targets]
+        self._labels = _Labels(spellings, tokens)
+
+    def step(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The state to which each token leads from its state, or ``NO_ARC`` if the merges never put it there."""
+        is_closed = np.searchsorted(self._closed, states * self._width + self._columns[tokens], "right") % 2
+        return np.where(is_closed | (tokens == NO_ARC), NO_ARC, self._targets[tokens])
+
+    def encode(self, words: Sequence[str]) -> pa.ListArray:
+        """The tokens on the path that spells each of the non-empty ``words``, which all take their steps together.
+
+        The longest label with an arc is followed first, and taken back if it leads nowhere. Every beginning of a
+        word is spelled by one path only, so no position is entered twice and the time is linear.
         """
-        closed, states, arcs = self.closed, [START], []
-        for last, arc in self._labels.iter(word + self._word_end):
-            if last == len(arcs):
-                _, length, column, target = arc
-                if not bisect(closed[states[-length]], column) % 2:
-                    states.append(target)
-                    arcs.append(arc)
-        tokens, end = [], len(word) + len(self._word_end)
-        if len(arcs) < end:
-            raise ValueError(f"The vocabulary lacks a character of {word!r}")
-        while end:
-            token, length, _, _ = arcs[end - 1]
-            tokens.append(token)
-            end -= length
-        return tokens[::-1]
+        longest, firsts, ends = self._labels.longest([word + self._word_end for word in words])
+        lengths, shorter = self._labels.lengths, self._labels.shorter
+        states, arrivals = np.full(len(longest), START), np.full(len(longest), NO_ARC)
+        places, goals, tokens = firsts, ends, longest[firsts]
+        while len(places):
+            reached = self.step(states[places], tokens)
+            ahead, back = np.flatnonzero(reached != NO_ARC), np.flatnonzero(tokens == NO_ARC)
+            tokens[back], arrivals[places[back]] = arrivals[places[back]], NO_ARC
+            if NO_ARC in tokens[back]:
+                raise ValueError("The vocabulary lacks a character of a word")
+            places[back] -= lengths[tokens[back]]
+            places[ahead] = entered = places[ahead] + lengths[tokens[ahead]]
+            states[entered], arrivals[entered] = reached[ahead], tokens[ahead]
+            tokens = shorter[tokens]
+            tokens[ahead] = longest[entered]
+            unfinished = places < goals
+            places, goals, tokens = places[unfinished], goals[unfinished], tokens[unfinished]
+        on_paths = np.flatnonzero(arrivals != NO_ARC)
+        bounds = np.append(0, np.searchsorted(on_paths, ends, "right"))
+        return pa.ListArray.from_arrays(bounds, arrivals[on_paths].astype(np.int32))
+
+
+class _Labels:
+    """The arcs' labels as a trie, with each token's length and the next ``shorter`` token that it begins with."""
+
+    def __init__(self, spellings: list[str], tokens: list[int]):
+        beginnings = sorted({spelling[:stop] for spelling in spellings for stop in range(1, len(spelling) + 1)})
+        nodes = {beginning: node for node, beginning in enumerate(["", *beginnings], start=-1)}
+        self._edges = pd.Index([nodes[beginning[:-1]] * _CODE_POINTS + ord(beginning[-1]) for beginning in beginnings])
+        self._tokens = np.full(len(beginnings), NO_ARC)
+        self._tokens[[nodes[spelling] for spelling in spellings]] = tokens
+        self.lengths, self.shorter = np.zeros((2, max(tokens) + 1), np.int64)
+        longest, firsts, _ = self.longest([spelling[:-1] for spelling in spellings])
+        self.lengths[tokens], self.shorter[tokens] = list(map(len, spellings)), longest[firsts]
+
+    def longest(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """With ``words`` laid out line by line: the longest token from each position, and their firsts and ends."""
+        characters = np.frombuffer("\n".join([*words, ""]).encode("utf-32-le"), "<i4")
+        longest, starts, nodes = np.full(len(characters), NO_ARC), np.arange(len(characters)), np.int64(-1)
+        for depth in count():
+            nodes = self._edges.get_indexer(nodes * _CODE_POINTS + characters[starts + depth])
+            if not len(inside := np.flatnonzero(nodes >= 0)):
+                break
+            starts, nodes = starts[inside], nodes[inside]
+            longest[starts] = np.where((tokens := self._tokens[nodes]) == NO_ARC, longest[starts], tokens)
+        sizes = np.fromiter(map(len, words), np.int64)
+        ends = np.cumsum(sizes + 1) - 1
+        return longest, ends - sizes, ends
 
 
 class AutomatonTokenizer(WordTokenizer):
@@ -117,11 +149,16 @@ class AutomatonTokenizer(WordTokenizer):
         self._emitted = pa.array(map(labels.get, range(max(labels) + 1)), pa.binary())
         self._separator = b"" if decoder else b" "
 
-    def word_ids(self, word: str) -> list[int]:
-        ids = []
-        for pre_token in self.pre_tokens(word):
-            ids += [pre_token] if isinstance(pre_token, int) else self.automaton.encode(pre_token)
-        return ids
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        parts, bounds = [], [0]
+        for word in words:
+            parts += self.pre_tokens(word)
+            bounds.append(len(parts))
+        added = list(self.added_ids.values())
+        codes, distinct = pd.factorize(np.array([*added, *parts], object))
+        whole = pa.array([[token] for token in added], ID_LISTS)
+        ids = pa.concat_arrays([whole, self.automaton.encode(distinct[len(added) :])])
+        return joined_lists(ids.take(codes[len(added) :]), bounds)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The arcs' labels in a row: as bytes, or set apart by spaces if the file names no decoder.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.tasks import Batches, Columns, map_batches, map_texts, sorted_groups
-from reviewlens.llm.tokenizer_files import WordTokenizer, byte_alphabet
+from reviewlens.llm.tokenizer_files import ID_LISTS, WordTokenizer, byte_alphabet
 from reviewlens.runtime import shuffle_width, stored
 
 SEQUENCE_TOKENS = 2048
@@ -86,7 +86,10 @@ class RankTokenizer(WordTokenizer):
         if ranks := self._equivalent_ranks():
             self.by_rank = tiktoken.Encoding(str(path), pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def word_ids(self, word: str) -> list[int]:
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        return pa.array(map(self._word_ids, words), ID_LISTS, size=len(words))
+
+    def _word_ids(self, word: str) -> list[int]:
         if self.by_rank and word.lstrip().isprintable() and not self.added_pattern.search(word):
             return self.by_rank.encode_ordinary(word)
         return self.library_ids(word)

@@ -24,7 +24,7 @@ from reviewlens.sources.files import child, write_bytes
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[Sequence]
 
-BLOCK_SIZE = 2**20
+BLOCK_SIZE = 2**22
 
 # What a row weighs in a block besides its content, so that a block of empty rows is bounded too.
 _ROW_OVERHEAD = 256

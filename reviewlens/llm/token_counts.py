@@ -78,7 +78,8 @@ class TokenizersCounter(TokenCounter):
         super().__init__([*self.words.library.get_vocab(with_added_tokens=False), *self.words.added_ids.values()])
 
     def pre_tokens(self, text: str) -> list[str | int]:
-        return list(chain.from_iterable(map(self._remembered_split, spaced_words(text))))
+        (words,) = spaced_words(pa.array([text])).to_pylist()
+        return list(chain.from_iterable(map(self._remembered_split, words)))
 
     def merged_length(self, pre_token: str | int) -> int:
         return 1 if isinstance(pre_token, int) else len(self.words.library.model.tokenize(pre_token))

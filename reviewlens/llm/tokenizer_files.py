@@ -2,9 +2,6 @@
 
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +9,11 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 2**18
+REMEMBERED_WORDS = 2**19
+ID_LISTS = pa.list_(pa.int32())
 
-# The characters with Unicode's White_Space property.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# In UTF-8, the last byte but one of every white-space character outside ASCII is among these.
+_INSIDE_WIDE_SPACES = (0x80, 0x81, 0x9A, 0xC2)
 _TRIAL_TEXT = "It's one  of the 12 (twelve).\n\n Ends,\r\n\tcafé\xa0- x \n"
 
 
@@ -27,9 +24,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def spaced_words(text: str) -> list[str]:
-    """``text`` cut after every word, so that each part begins with the white space before its word."""
-    return _SPACED_WORD.findall(text)
+def spaced_words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut where a word meets ASCII white space, so that a part begins with the space before its word.
+
+    The parts share the memory of ``texts``. No cut is made after what might be white space itself.
+    """
+    texts = texts.cast(pa.string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    content = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    is_space = (content == ord(" ")) | (content >= ord("\t")) & (content <= ord("\r"))
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    after_wide = np.flatnonzero(is_cut[1:] & (content >= 0x80)) + 1
+    is_cut[after_wide] = ~np.isin(content[after_wide - 2], _INSIDE_WIDE_SPACES)
+    is_cut[bounds - bounds[0]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds - bounds[0]), words)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -42,50 +54,61 @@ def byte_alphabet() -> dict[str, int]:
 class WordTokenizer:
     """A ``tokenizers`` file, applied without padding, truncation or added special tokens.
 
-    Words are encoded one at a time, and the most recent ones are remembered. A file whose tokens reach from one
-    word into the white space after it is refused. Subclasses replace ``word_ids``.
+    Each distinct word of a block is encoded once, and frequent ones are remembered. A file whose tokens reach from
+    one word into the white space after it is refused. Subclasses replace ``encode_words``.
     """
 
     def __init__(self, path: str | Path):
         self.library = Tokenizer.from_file(str(path))
         self.library.no_padding()
         self.library.no_truncation()
+        self._normalizer, self._splitter = self.library.normalizer, self.library.pre_tokenizer
         added = self.library.get_added_tokens_decoder()
         self.added_ids = {token.content: number for number, token in added.items()}
         longest_first = sorted(self.added_ids, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        by_word = [number for word in spaced_words(_TRIAL_TEXT) for number in self.library_ids(word)]
+        (trial_words,) = spaced_words(pa.array([_TRIAL_TEXT])).to_pylist()
+        by_word = [number for word in trial_words for number in self.library_ids(word)]
         has_options = any(token.lstrip or token.rstrip or token.single_word for token in added.values())
         if has_options or by_word != self.library_ids(_TRIAL_TEXT):
             raise ValueError(f"The tokens of {path} depend on more than one word")
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_packed_ids"}
+        self._words, self._ids, self._uses = pa.array([], pa.string()), pa.array([], ID_LISTS), np.empty(0)
 
     def library_ids(self, text: str) -> list[int]:
         """The ids that the library itself gives."""
         return self.library.encode(text, add_special_tokens=False).ids
 
-    def word_ids(self, word: str) -> list[int]:
-        """The ids of one of the ``spaced_words``."""
-        return self.library_ids(word)
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        """The ids of each of some ``spaced_words``."""
+        return pa.array(map(self.library_ids, words), ID_LISTS)
 
-    def pre_tokens(self, word: str) -> Iterator[str | int]:
+    def pre_tokens(self, word: str) -> list[str | int]:
         """What the merges get to see of ``word``: its normalised pre-tokens, and the ids of added tokens."""
-        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+        found = []
         for part in self.added_pattern.split(word):
             if part in self.added_ids:
-                yield self.added_ids[part]
-            elif part := normalizer.normalize_str(part) if normalizer else part:
-                yield from [piece for piece, _ in splitter.pre_tokenize_str(part)] if splitter else [part]
+                found.append(self.added_ids[part])
+            elif part := self._normalizer.normalize_str(part) if self._normalizer else part:
+                found += [piece for piece, _ in self._splitter.pre_tokenize_str(part)] if self._splitter else [part]
+        return found
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed = [b"".join(map(self._packed_ids, spaced_words(text))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
-
-    @cached_property
-    def _packed_ids(self) -> Callable[[str], bytes]:
-        word_ids = self.word_ids
-        return lru_cache(REMEMBERED_WORDS)(lambda word: array("i", word_ids(word)).tobytes())
+        words, known = spaced_words(texts), len(self._words)
+        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self.encode_words(coded.dictionary[known:].to_pylist())])
+        self._remember(coded.dictionary, ids, np.bincount(coded.indices[known:].to_numpy(), minlength=len(ids)))
+        return joined_lists(ids.take(coded.indices[known:]), words.offsets)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray, new_uses: np.ndarray) -> None:
+        """Keep all words, or the most used ones once there are twice as many as are to be remembered."""
+        uses = new_uses + np.pad(self._uses, (0, len(words) - len(self._uses)))
+        if len(words) > 2 * REMEMBERED_WORDS:
+            kept = np.sort(np.argsort(uses, kind="stable")[-REMEMBERED_WORDS:])
+            words, ids, uses = words.take(kept), ids.take(kept), uses[kept] / 2
+        self._words, self._ids, self._uses = words, ids, uses
+
+
+def joined_lists(lists: pa.ListArray, bounds: pa.Array | list[int]) -> pa.ListArray:
+    """One list for each two neighbouring ``bounds``, with the elements of all ``lists`` between them."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -3,7 +3,7 @@
 import random
 from functools import cache
 from hashlib import sha256
-from itertools import product
+from itertools import accumulate, product
 
 import pyarrow as pa
 import pytest
@@ -11,8 +11,8 @@ from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
-from reviewlens.llm import jobs
-from reviewlens.llm.bpe_automaton import START, AutomatonTokenizer, TokenAutomaton, decode_ids, encode_texts
+from reviewlens.llm import jobs, tokenizer_files
+from reviewlens.llm.bpe_automaton import NO_ARC, START, AutomatonTokenizer, TokenAutomaton, decode_ids, encode_texts
 from reviewlens.llm.packing import RankTokenizer
 from reviewlens.llm.token_counts import token_counter
 from reviewlens.llm.tokenizer_files import WordTokenizer, tokenizer_file
@@ -54,13 +54,12 @@ def test_the_automaton_accepts_and_finds_exactly_what_the_merges_make(seed):
             merges.append(pair)
             labels.append("".join(pair))
     automaton = TokenAutomaton({label: number for number, label in enumerate(labels)}, merges)
-    for word in map("".join, product("ab", repeat=8)):
-        assert [labels[token] for token in automaton.encode(word)] == merged(word, merges)
+    words = ["".join(letters) for size in range(1, 9) for letters in product("ab", repeat=size)]
+    found = [[labels[token] for token in tokens] for tokens in automaton.encode(words).to_pylist()]
+    assert found == [merged(word, merges) for word in words]
     for tokens in product(range(len(labels)), repeat=3):
-        state, spelled = START, [labels[token] for token in tokens]
-        for token in tokens:
-            state = None if state is None else automaton.step(state, token)
-        assert (state is not None) == (merged("".join(spelled), merges) == spelled)
+        spelled, states = [labels[token] for token in tokens], accumulate(tokens, automaton.step, initial=START)
+        assert (NO_ARC not in states) == (merged("".join(spelled), merges) == spelled)
 
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
@@ -74,6 +73,14 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(name, text):
     assert decoded == [automaton.library.decode(ids, skip_special_tokens=False)]
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizer_files, "REMEMBERED_WORDS", 3)
+    texts, tokenizer = pa.array(ODD_TEXTS[1:13] * 2), WordTokenizer(tokenizer_file(BYTE_BPE))
+    for start in range(0, len(texts), 2):
+        block = texts[start : start + 2]
+        assert tokenizer.encode(block).to_pylist() == [library_ids(BYTE_BPE, text) for text in block.to_pylist()]
+
+
 def test_ranks_are_used_only_for_a_file_that_they_must_agree_with():
     assert loaded(RankTokenizer, BYTE_BPE).by_rank and not loaded(RankTokenizer, WORD_BPE).by_rank
     text = " ".join(f"a{chr(code)}'s 1{chr(code)}'s" for code in range(0, 0x20000, 7) if not 0xD800 <= code < 0xE000)
