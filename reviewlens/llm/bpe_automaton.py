@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, map_texts
-from reviewlens.llm.tokenizer_files import ID_LISTS, WordTokenizer, byte_alphabet, joined_lists
+from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, joined_lists, map_batches, map_texts
+from reviewlens.llm.tokenizer_files import ID_LISTS, WordTokenizer, byte_alphabet
 
 START = 0
 NO_ARC = -1

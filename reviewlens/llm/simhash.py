@@ -29,15 +29,19 @@ _LARGEST_RADIUS = 6
 _VARIANTS_PER_TASK = 2_000_000
 
 
-def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
-    """The SimHash of a UTF-8 text, as a signed 64-bit number.
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The XXH64 of every run of ``shingle_words`` words of a UTF-8 text; a shorter text with a word is one run.
 
-    A-Z are lower-cased and words end at ASCII white space. A bit is set if it is set in more than half of the
-    shingles' XXH64 hashes. A text shorter than a shingle is one shingle; one without words gives 0.
+    A-Z are lower-cased, and words end at ASCII white space.
     """
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+
+
+def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
+    """The signed 64-bit number whose bits are set in more than half of the ``shingle_hashes``; 0 without a word."""
+    hashes = shingle_hashes(text, shingle_words)
     ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
     return int(np.packbits(ones > len(hashes) // 2).view("<i8")[0])
 

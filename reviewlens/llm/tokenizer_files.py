@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from reviewlens.llm.tasks import joined_lists
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 REMEMBERED_WORDS = 2**19
 ID_LISTS = pa.list_(pa.int32())
@@ -107,8 +109,3 @@ class WordTokenizer:
             kept = np.sort(np.argsort(uses, kind="stable")[-REMEMBERED_WORDS:])
             words, ids, uses = words.take(kept), ids.take(kept), uses[kept] / 2
         self._words, self._ids, self._uses = words, ids, uses
-
-
-def joined_lists(lists: pa.ListArray, bounds: pa.Array | list[int]) -> pa.ListArray:
-    """One list for each two neighbouring ``bounds``, with the elements of all ``lists`` between them."""
-    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

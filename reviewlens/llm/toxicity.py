@@ -1,23 +1,22 @@
 """Toxicity by the votes of the nearest labelled examples, found by exact TF-IDF cosine in a block-max index.
 
 A few words make a text toxic, and over all words its nearest examples would merely share its topic. So the vectors
-span the terms whose presence depends on the label, by a likelihood-ratio test (Yang and Pedersen, 1997).
+span the terms that are typical of toxic examples, by a likelihood-ratio test (Yang and Pedersen, 1997).
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.block_max import BlockMaxIndex
 from reviewlens.llm.labels import MAX_EXAMPLES, labelled_sample
-from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, map_texts, whole_text
+from reviewlens.llm.simhash import shingle_hashes
+from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, joined_lists, map_batches, map_texts, whole_text
 from reviewlens.runtime import shuffle_width, stored
 
 NEIGHBOURS = 15
@@ -25,38 +24,49 @@ MAX_TERMS = 20_000
 MAX_POSTINGS = 3_000_000
 # The likelihood-ratio statistic that chance exceeds for one term in 10,000.
 MIN_ASSOCIATION = 15.1
+# How many times as common a term must be among toxic examples as among the others.
+MIN_LIFT = 4.0
 REJECT_FROM = 0.5
 
 SCORE_SCHEMA = "score double, terms array<string>, neighbours array<struct<doc_id: long, toxic: int, cosine: double>>"
 
-_WORD = re.compile(r"\w+")
+_NOT_WORD = r"[^\pL\pM\pN_]+"
 _STEM_LETTERS = 5
+_SHINGLE_WORDS = 5
+_SKETCH_HASHES = 16
 _NEWTON_STEPS = 100
 
 
-def count_terms(text: str) -> Counter:
-    """The lower-case words of ``text``, and the stems of the longer ones, which their inflections share."""
-    words = _WORD.findall(text.lower())
-    return Counter(words + [word[:_STEM_LETTERS] + "*" for word in words if len(word) > _STEM_LETTERS])
+def count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray, pa.ListArray]:
+    """The ``terms``, by default all that occur, and for each text the ascending numbers and the counts of its own.
+
+    Terms are the lower-case words, and the stems of the longer ones, which their inflections share.
+    """
+    parts = pc.ascii_split_whitespace(texts)
+    coded = parts.flatten().dictionary_encode()
+    pieces = pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), _NOT_WORD)
+    coded_pieces = pieces.flatten().dictionary_encode()
+    by_part = pa.ListArray.from_arrays(pieces.offsets, coded_pieces.indices)
+    by_text, words = joined_lists(by_part.take(coded.indices), parts.offsets), coded_pieces.dictionary.cast(pa.string())
+
+    letters, stems = pc.utf8_length(words), pc.utf8_replace_slice(words, _STEM_LETTERS, 2**31, "*")
+    forms = [pc.if_else(pc.greater(letters, least), form, None) for form, least in ((words, 0), (stems, _STEM_LETTERS))]
+    terms = pa.concat_arrays(forms).drop_null().unique() if terms is None else terms
+    numbers = pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy().reshape(len(forms), -1)
+    found, width = np.take(numbers, by_text.flatten().to_numpy(), axis=1), max(len(terms), 1)
+    owners = by_text.value_parent_indices().to_numpy()
+    cells, counts = np.unique((owners * width + found)[found >= 0], return_counts=True)
+    bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * width)
+    return terms, pa.ListArray.from_arrays(bounds, cells % width), pa.ListArray.from_arrays(bounds, counts)
 
 
 @dataclass(frozen=True)
 class TermSpace:
     """The terms that vectors span, with their inverse document frequencies."""
 
-    terms: Sequence[str]
+    terms: pa.Array
     idf: np.ndarray
 
-    @cached_property
-    def _numbers(self) -> dict[str, int]:
-        return {term: number for number, term in enumerate(self.terms)}
-
-    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending numbers of the terms in ``text``, and how often each occurs."""
-        counts, numbers = count_terms(text), self._numbers
-        found = sorted((numbers[term], counts[term]) for term in counts.keys() & numbers.keys())
-        return tuple(np.array(found, np.int64).reshape(-1, 2).T)
-
     def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The TF-IDF vector of length 1, with logarithmic term frequencies."""
         weights = (1 + np.log(counts)) * self.idf[terms]
@@ -80,15 +90,18 @@ class ToxicityModel:
         weights = cosines**2
         return float(weights @ self.labels[rows] / (weights.sum() + 1))
 
-    def judge(self, text: str) -> tuple[float, list[str], list[tuple[int, int, float]]]:
-        """One row of ``SCORE_SCHEMA``."""
-        terms, counts = self.space.counts(text)
-        weights = self.space.weights(terms, counts)
-        rows, cosines, _ = self.index.search(terms, weights, self.neighbours)
-        score = float(_sigmoid(self.slope * self.vote(rows, cosines) + self.intercept))
-        heaviest_first = [self.space.terms[term] for term in terms[np.argsort(-weights, kind="stable")]]
-        nearest = zip(self.doc_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist())
-        return score, heaviest_first, list(nearest)
+    def judge(self, texts: pa.Array) -> Columns:
+        """The columns of ``SCORE_SCHEMA``."""
+        _, numbers, counts = count_terms(texts, self.space.terms)
+        votes, heaviest_first, nearest = np.zeros(len(texts)), [[]] * len(texts), [[]] * len(texts)
+        for place in np.flatnonzero(numbers.value_lengths()):
+            terms = numbers[place].values.to_numpy()
+            weights = self.space.weights(terms, counts[place].values.to_numpy())
+            rows, cosines, _ = self.index.search(terms, weights, self.neighbours)
+            votes[place] = self.vote(rows, cosines)
+            heaviest_first[place] = self.space.terms.take(terms[np.argsort(-weights, kind="stable")]).to_pylist()
+            nearest[place] = list(zip(self.doc_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist()))
+        return _sigmoid(self.slope * votes + self.intercept), heaviest_first, nearest
 
 
 def fit_toxicity(
@@ -100,19 +113,18 @@ def fit_toxicity(
     max_postings: int = MAX_POSTINGS,
     max_terms: int = MAX_TERMS,
     min_association: float = MIN_ASSOCIATION,
+    min_lift: float = MIN_LIFT,
 ) -> ToxicityModel:
     """Index the ``documents`` that have a ``toxic`` label in ``labels``, and calibrate their votes.
 
     The examples are a sample by hash of at most ``max_examples`` documents with ``max_postings`` terms in all,
-    which bounds the model that is broadcast. Equal texts count once. Document frequencies cover all documents.
-    The curve is fitted to the vote that each example gets from the others. Without a toxic example, no text
-    reaches a score of 0.5.
+    which bounds the model that is broadcast. Copies and near copies count once. Document frequencies cover all
+    documents. The curve is fitted to the vote that each example gets from the others. Without a toxic example, no
+    text reaches a score of 0.5.
     """
     texts = documents.select("doc_id", whole_text("text").alias("text"))
-    sample = labelled_sample(texts, labels, "toxic", max_examples)
-    first_copies = sample.groupBy(F.xxhash64("text"), "label").agg(F.min("doc_id").alias("doc_id"))
-    chosen = F.broadcast(stored(first_copies.select("doc_id", "label").distinct()))
-    terms = _associated_terms(texts.join(chosen, "doc_id"), max_terms, min_association)
+    chosen = F.broadcast(stored(_originals(labelled_sample(texts, labels, "toxic", max_examples))))
+    terms = _associated_terms(texts.join(chosen, "doc_id"), max_terms, min_association, min_lift)
     vectors = stored(_term_counts(texts, terms))
     space = TermSpace(terms, _inverse_frequencies(vectors, len(terms)))
 
@@ -159,29 +171,43 @@ def _sigmoid(logits):
 
 def _scored(documents: DataFrame, carried: Column, model: ToxicityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    return map_texts(documents, [carried], "text", lambda texts: shared.value.judge(texts), SCORE_SCHEMA)
 
-    def judge(texts: pa.Array) -> Columns:
-        return list(zip(*map(shared.value.judge, texts.to_pylist())))
 
-    return map_texts(documents, [carried], "text", judge, SCORE_SCHEMA)
+def _sketch(texts: pa.Array) -> Columns:
+    hashes = (shingle_hashes(text, _SHINGLE_WORDS) for text in texts.cast(pa.binary()).to_pylist())
+    return [[np.sort(found)[:_SKETCH_HASHES].view(np.int64) for found in hashes]]
 
 
-def _presence_by_label(batches: Batches) -> Iterator[Columns]:
-    """In how many texts of a block each term occurs, by label. The empty term stands for all texts."""
-    for block in bounded_blocks(batches):
-        found = [Counter(), Counter()]
-        for text, label in zip(block["text"].to_pylist(), block["label"].to_pylist()):
-            found[label].update(["", *count_terms(text)])
-        for label, counts in enumerate(found):
-            yield list(counts), np.full(len(counts), label), list(counts.values())
+def _originals(sample: DataFrame) -> DataFrame:
+    """``(doc_id, label)`` of the examples that are the first of their label to have most of their lowest shingles.
+
+    Otherwise every word of a toxic text with many near copies would look toxic.
+    """
+    sketches = stored(map_texts(sample, ["doc_id", "label"], "text", _sketch, "hashes array<long>"))
+    holder = F.struct("doc_id", F.size(F.array_distinct("hashes")).alias("size")).alias("holder")
+    held = sketches.select("label", holder, F.explode("hashes").alias("hash"))
+    firsts = held.groupBy("label", "hash").agg(F.min("holder").alias("holder")).groupBy("label", "holder").count()
+    return firsts.where(2 * F.col("count") > F.col("holder.size")).select("holder.doc_id", "label").distinct()
 
 
-def _associated_terms(examples: DataFrame, max_terms: int, min_association: float) -> list[str]:
-    """The terms whose presence says most about the label."""
-    presence = map_batches(examples.select("text", "label"), _presence_by_label, "term string, label long, texts long")
-    counts = stored(presence.groupBy("term").agg(F.sum("texts").alias("texts"), F.expr("sum(texts * label) AS toxic")))
+def _presence(batches: Batches) -> Iterator[Columns]:
+    """In how many texts of a block each term occurs, and in how many toxic ones. The empty term is in all texts."""
+    for block in bounded_blocks(batches):
+        terms, numbers, _ = count_terms(block["text"])
+        labels, found = block["label"].to_numpy(), numbers.flatten().to_numpy()
+        toxic = np.bincount(found, labels[numbers.value_parent_indices().to_numpy()])
+        yield terms, np.bincount(found), toxic.astype(np.int64)
+        yield [""], [len(labels)], [labels.sum()]
+
+
+def _associated_terms(examples: DataFrame, max_terms: int, min_association: float, min_lift: float) -> pa.Array:
+    """The terms whose presence says most surely that a text is toxic."""
+    presence = map_batches(examples.select("text", "label"), _presence, "term string, texts long, toxic long")
+    sums = presence.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = stored(sums.where(F.col("toxic") > 0))
     if (everything := counts.where(F.col("term") == "").first()) is None:
-        return []
+        return pa.array([], pa.string())
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0) for part in (toxic, texts - toxic))
@@ -190,17 +216,14 @@ def _associated_terms(examples: DataFrame, max_terms: int, min_association: floa
     all_toxic, all_texts = F.lit(everything.toxic), F.lit(everything.texts)
     apart = log_likelihood(toxic, texts) + log_likelihood(all_toxic - toxic, all_texts - texts)
     association = F.round(2 * (apart - log_likelihood(all_toxic, all_texts)), 6)
-    telling = counts.where((F.col("term") != "") & (association >= min_association))
-    return [row.term for row in telling.orderBy(association.desc(), "term").limit(max_terms).collect()]
-
-
-def _term_counts(texts: DataFrame, terms: list[str]) -> DataFrame:
-    space = texts.sparkSession.sparkContext.broadcast(TermSpace(terms, np.ones(len(terms))))
+    is_typical = toxic * (all_texts - all_toxic) >= min_lift * all_toxic * (texts - toxic)
+    telling = counts.where((F.col("term") != "") & (association >= min_association) & is_typical)
+    return telling.orderBy(association.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
-    def count(block: pa.Array) -> Columns:
-        return list(zip(*map(space.value.counts, block.to_pylist())))
 
-    return map_texts(texts, ["doc_id"], "text", count, "terms array<long>, counts array<long>")
+def _term_counts(texts: DataFrame, terms: pa.Array) -> DataFrame:
+    shared, schema = texts.sparkSession.sparkContext.broadcast(terms), "terms array<long>, counts array<long>"
+    return map_texts(texts, ["doc_id"], "text", lambda block: count_terms(block, shared.value)[1:], schema)
 
 
 def _inverse_frequencies(vectors: DataFrame, size: int) -> np.ndarray:

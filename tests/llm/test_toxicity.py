@@ -2,9 +2,11 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reviewlens.llm import jobs
@@ -16,6 +18,18 @@ from tests.llm.corpus import DOCUMENT, insulting, prose, table_rows
 from tests.support import frame
 
 
+def terms_of(text: str) -> list[str]:
+    words = re.findall(r"\w+", text.lower())
+    return words + [word[:5] + "*" for word in words if len(word) > 5]
+
+
+def test_terms_are_words_and_stems():
+    texts = ["", " ...", "Été, été-ÉTÉS 42", "gribbler's\xa0Gribblers! gribb"]
+    terms, numbers, counts = (part.to_pylist() for part in count_terms(pa.array(["skipped", *texts])[1:]))
+    found = [{terms[number]: count for number, count in zip(*row)} for row in zip(numbers, counts)]
+    assert found == [Counter(terms_of(text)) for text in texts]
+
+
 @pytest.mark.parametrize("k", [1, 10, 5000])
 def test_the_index_returns_the_exact_top_rows_and_skips_blocks(k):
     random = np.random.default_rng(k)
@@ -46,7 +60,7 @@ def test_neighbours_are_the_nearest_by_tfidf_cosine_and_the_model_is_bounded(spa
     labels = frame(spark, [(n, int(n % 3 == 0)) for n in range(240)], "doc_id long, toxic int")
     model = fit_toxicity(documents, labels, neighbours=4, max_examples=200, max_postings=100)
 
-    counts = [{term: n for term, n in count_terms(text).items() if term in model.space.terms} for text in texts]
+    counts = [Counter(filter(model.space.terms.to_pylist().__contains__, terms_of(text))) for text in texts]
     holders = Counter(term for found in counts for term in found)
     idf = {term: 1 + math.log(301 / (count + 1)) for term, count in holders.items()}
     matrix = np.array([[(1 + math.log(found[t])) * idf[t] if t in found else 0 for t in idf] for found in counts])
@@ -67,6 +81,15 @@ def test_odd_rows_are_scored_by_their_text_and_held_out_labels_are_no_evidence(s
     assert held_out and not held_out & {neighbour.doc_id for row in scores for neighbour in row.neighbours}
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    pick, rant = random.Random(8), " ".join(f"topic{n}" for n in range(100)) + " blorf"
+    texts = [prose(pick, 30) for _ in range(100)] + [insulting(pick, 30) for _ in range(30)]
+    texts += [f"{rant} edit{n}" for n in range(60)]
+    labels = frame(spark, [(n, int(n >= 100)) for n in range(190)], "doc_id long, toxic int")
+    terms = fit_toxicity(frame(spark, enumerate(texts), DOCUMENT), labels).space.terms.to_pylist()
+    assert "blorf" in terms and not any(term.startswith("topic") for term in terms)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     documents = frame(spark, [(1, "blorf")], DOCUMENT)
     model = fit_toxicity(documents, frame(spark, [], "doc_id long, toxic int"))
