@@ -1,9 +1,11 @@
 """Toxicity by the votes of the nearest labelled examples, found by exact TF-IDF cosine in a block-max index.
 
 A few words make a text toxic, and over all words its nearest examples would merely share its topic. So the vectors
-span the terms that are typical of toxic examples, by a likelihood-ratio test (Yang and Pedersen, 1997).
+span the terms that are typical of toxic examples, by a likelihood-ratio test (Yang and Pedersen, 1997). All other
+words count as one more term, which tells a stray word in a long text from a tirade.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -19,7 +21,8 @@ from reviewlens.llm.simhash import shingle_hashes
 from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, joined_lists, map_batches, map_texts, whole_text
 from reviewlens.runtime import shuffle_width, stored
 
-NEIGHBOURS = 15
+NEIGHBOURS = 50
+NEIGHBOURS_SHOWN = 5
 MAX_TERMS = 20_000
 MAX_POSTINGS = 3_000_000
 # The likelihood-ratio statistic that chance exceeds for one term in 10,000.
@@ -30,6 +33,9 @@ REJECT_FROM = 0.5
 
 SCORE_SCHEMA = "score double, terms array<string>, neighbours array<struct<doc_id: long, toxic: int, cosine: double>>"
 
+# The number of the term that stands for all words outside a vocabulary; it is spelled as the empty string.
+OTHER_WORDS = 0
+
 _NOT_WORD = r"[^\pL\pM\pN_]+"
 _STEM_LETTERS = 5
 _SHINGLE_WORDS = 5
@@ -40,7 +46,8 @@ _NEWTON_STEPS = 100
 def count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, pa.ListArray, pa.ListArray]:
     """The ``terms``, by default all that occur, and for each text the ascending numbers and the counts of its own.
 
-    Terms are the lower-case words, and the stems of the longer ones, which their inflections share.
+    Terms are the lower-case words, and the stems of the longer ones, which their inflections share. Words that
+    the given ``terms`` lack count as ``OTHER_WORDS``.
     """
     parts = pc.ascii_split_whitespace(texts)
     coded = parts.flatten().dictionary_encode()
@@ -52,7 +59,8 @@ def count_terms(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Arra
     letters, stems = pc.utf8_length(words), pc.utf8_replace_slice(words, _STEM_LETTERS, 2**31, "*")
     forms = [pc.if_else(pc.greater(letters, least), form, None) for form, least in ((words, 0), (stems, _STEM_LETTERS))]
     terms = pa.concat_arrays(forms).drop_null().unique() if terms is None else terms
-    numbers = pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy().reshape(len(forms), -1)
+    of_word, of_stem = (pc.index_in(form, terms) for form in forms)
+    numbers = np.array([pc.if_else(forms[0].is_valid(), of_word.fill_null(OTHER_WORDS), -1), of_stem.fill_null(-1)])
     found, width = np.take(numbers, by_text.flatten().to_numpy(), axis=1), max(len(terms), 1)
     owners = by_text.value_parent_indices().to_numpy()
     cells, counts = np.unique((owners * width + found)[found >= 0], return_counts=True)
@@ -85,23 +93,28 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    def nearest(self, terms: np.ndarray, counts: np.ndarray, extra: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The rows and cosines of a text's ``neighbours`` and ``extra`` more; none if it has only other words."""
+        if (terms == OTHER_WORDS).all():
+            return np.empty(0, np.int64), np.empty(0)
+        return self.index.search(terms, self.space.weights(terms, counts), self.neighbours + extra)[:2]
+
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of votes weighted by ``(1 - distance)²``; one abstention outweighs far neighbours."""
+        """The toxic share of votes weighted by ``(1 - distance)²``; one abstention outweighs a few far neighbours."""
         weights = cosines**2
         return float(weights @ self.labels[rows] / (weights.sum() + 1))
 
     def judge(self, texts: pa.Array) -> Columns:
         """The columns of ``SCORE_SCHEMA``."""
-        _, numbers, counts = count_terms(texts, self.space.terms)
-        votes, heaviest_first, nearest = np.zeros(len(texts)), [[]] * len(texts), [[]] * len(texts)
-        for place in np.flatnonzero(numbers.value_lengths()):
-            terms = numbers[place].values.to_numpy()
-            weights = self.space.weights(terms, counts[place].values.to_numpy())
-            rows, cosines, _ = self.index.search(terms, weights, self.neighbours)
-            votes[place] = self.vote(rows, cosines)
-            heaviest_first[place] = self.space.terms.take(terms[np.argsort(-weights, kind="stable")]).to_pylist()
-            nearest[place] = list(zip(self.doc_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist()))
-        return _sigmoid(self.slope * votes + self.intercept), heaviest_first, nearest
+        vectors = (lists.to_numpy(zero_copy_only=False) for lists in count_terms(texts, self.space.terms)[1:])
+        votes, found, shown = np.zeros(len(texts)), [[]] * len(texts), [[]] * len(texts)
+        for place, (terms, counts) in enumerate(zip(*vectors)):
+            rows, cosines = self.nearest(terms, counts)
+            if len(rows):
+                votes[place], rows = self.vote(rows, cosines), rows[:NEIGHBOURS_SHOWN]
+                found[place] = self.space.terms.take(terms[terms != OTHER_WORDS]).to_pylist()
+                shown[place] = list(zip(self.doc_ids[rows].tolist(), self.labels[rows].tolist(), cosines.tolist()))
+        return _sigmoid(self.slope * votes + self.intercept), found, shown
 
 
 def fit_toxicity(
@@ -139,8 +152,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``SCORE_SCHEMA`` for every row: the score, and as evidence its terms and nearest examples.
 
-    A score depends on the whole text and on nothing else, so ids may be null or repeat. A text that shares no
-    term with an example, such as a null or empty one, gets the score of a vote of 0. Equally near examples are
+    A score depends on the whole text and on nothing else, so ids may be null or repeat. A text without a typical
+    term, such as a null or empty one, has no neighbours and the score of a vote of 0. Equally near examples are
     taken in a fixed order. Other columns are ignored, and an empty table gives an empty result.
     """
     return _scored(documents, F.col("doc_id"), model)
@@ -202,12 +215,12 @@ def _presence(batches: Batches) -> Iterator[Columns]:
 
 
 def _associated_terms(examples: DataFrame, max_terms: int, min_association: float, min_lift: float) -> pa.Array:
-    """The terms whose presence says most surely that a text is toxic."""
+    """``OTHER_WORDS``, then the terms whose presence says most surely that a text is toxic."""
     presence = map_batches(examples.select("text", "label"), _presence, "term string, texts long, toxic long")
     sums = presence.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     counts = stored(sums.where(F.col("toxic") > 0))
     if (everything := counts.where(F.col("term") == "").first()) is None:
-        return pa.array([], pa.string())
+        return pa.array([""])
 
     def log_likelihood(toxic: Column, texts: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / texts)).otherwise(0) for part in (toxic, texts - toxic))
@@ -218,7 +231,7 @@ def _associated_terms(examples: DataFrame, max_terms: int, min_association: floa
     association = F.round(2 * (apart - log_likelihood(all_toxic, all_texts)), 6)
     is_typical = toxic * (all_texts - all_toxic) >= min_lift * all_toxic * (texts - toxic)
     telling = counts.where((F.col("term") != "") & (association >= min_association) & is_typical)
-    return telling.orderBy(association.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
+    return pa.array(["", *(row.term for row in telling.orderBy(association.desc(), "term").take(max_terms))])
 
 
 def _term_counts(texts: DataFrame, terms: pa.Array) -> DataFrame:
@@ -234,21 +247,28 @@ def _inverse_frequencies(vectors: DataFrame, size: int) -> np.ndarray:
 
 def _within_budget(examples: DataFrame, max_postings: int) -> DataFrame:
     """The examples that have terms, in the order of their draw for as long as their postings fit."""
-    draw, size = F.xxhash64("doc_id"), F.size("terms")
-    sizes = examples.select(draw.alias("draw"), size.alias("size")).toArrow().sort_by("draw")
+    draw, size = F.col("draw"), F.size("terms")
+    examples = examples.withColumn("draw", F.xxhash64("doc_id"))
+    sizes = examples.select(draw, size.alias("size")).toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_postings]
     return examples.where(size > 0).where(draw < int(beyond[0]) if len(beyond) else F.lit(True))
 
 
 def _indexed(examples: pa.Table, space: TermSpace, neighbours: int) -> ToxicityModel:
-    """Index the examples in the order of their heaviest terms, which makes the blocks' bounds tight."""
-    examples = examples.sort_by("doc_id")
+    """Index the examples in the order of their heaviest terms, which makes the blocks' bounds tight.
+
+    Ties go to earlier rows, so of many equal vectors only the first ones can ever be found, and are kept.
+    """
+    examples = examples.sort_by("draw")
     terms = list(examples["terms"].to_numpy())
     weights = list(map(space.weights, terms, examples["counts"].to_numpy()))
-    heaviest = [(numbers[vector.argmax()], vector.max()) for numbers, vector in zip(terms, weights)]
-    order = np.array(sorted(range(len(terms)), key=heaviest.__getitem__), int)
-    rows = np.repeat(np.argsort(order), np.array(list(map(len, terms)), int))
-    index = BlockMaxIndex(rows, np.concatenate([np.empty(0, int), *terms]), np.concatenate([np.empty(0), *weights]))
+    order, seen = [], Counter()
+    for row in sorted(range(len(terms)), key=lambda row: (terms[row][weights[row].argmax()], weights[row].max())):
+        seen.update([vector := (terms[row].tobytes(), weights[row].tobytes())])
+        if seen[vector] <= neighbours + 1:
+            order.append(row)
+    postings = [(np.full(len(terms[row]), place), terms[row], weights[row]) for place, row in enumerate(order)]
+    index = BlockMaxIndex(*map(np.concatenate, zip(np.empty((3, 0), np.int64), *postings)))
     doc_ids, labels = (examples[name].to_numpy()[order] for name in ("doc_id", "label"))
     return ToxicityModel(space, index, doc_ids, labels, neighbours)
 
@@ -259,7 +279,7 @@ def _votes_of_others(examples: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def vote(doc_id: int, terms: np.ndarray, counts: np.ndarray) -> float:
         fitted = shared.value
-        rows, cosines, _ = fitted.index.search(terms, fitted.space.weights(terms, counts), fitted.neighbours + 1)
+        rows, cosines = fitted.nearest(terms, counts, extra=1)
         others = np.flatnonzero(fitted.doc_ids[rows] != doc_id)[: fitted.neighbours]
         return fitted.vote(rows[others], cosines[others])
 

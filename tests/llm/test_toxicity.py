@@ -58,16 +58,17 @@ def test_neighbours_are_the_nearest_by_tfidf_cosine_and_the_model_is_bounded(spa
     texts = [insulting(pick, 30) if n % 3 == 0 else prose(pick, 30) for n in range(300)]
     documents = frame(spark, enumerate(texts), DOCUMENT)
     labels = frame(spark, [(n, int(n % 3 == 0)) for n in range(240)], "doc_id long, toxic int")
-    model = fit_toxicity(documents, labels, neighbours=4, max_examples=200, max_postings=100)
+    model = fit_toxicity(documents, labels, neighbours=4, max_examples=200, max_postings=250)
 
-    counts = [Counter(filter(model.space.terms.to_pylist().__contains__, terms_of(text))) for text in texts]
+    known = set(model.space.terms.to_pylist())
+    counts = [Counter(t if t in known else "" for t in terms_of(text) if t in known or "*" not in t) for text in texts]
     holders = Counter(term for found in counts for term in found)
     idf = {term: 1 + math.log(301 / (count + 1)) for term, count in holders.items()}
     matrix = np.array([[(1 + math.log(found[t])) * idf[t] if t in found else 0 for t in idf] for found in counts])
     matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-    assert 90 < np.count_nonzero(matrix[model.doc_ids]) <= 100
+    assert 100 < np.count_nonzero(matrix[model.doc_ids]) <= 250
     for row in score_toxicity(documents, model).collect():
-        nearest = sorted(filter(None, matrix[model.doc_ids] @ matrix[row.doc_id]), reverse=True)[:4]
+        nearest = sorted(filter(None, matrix[model.doc_ids] @ matrix[row.doc_id]), reverse=True)[: 4 * bool(row.terms)]
         assert [neighbour.cosine for neighbour in row.neighbours] == pytest.approx(nearest)
         assert (row.score >= 0.5) == (row.doc_id % 3 == 0)
 
