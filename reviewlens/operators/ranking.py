@@ -4,6 +4,7 @@ A SQL window sorts each group in one task. Here the sort order is first cut into
 equal size. Each range is worked on by itself, and a small table of range totals supplies what came before.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,6 +15,7 @@ from reviewlens.operators.skew import salt
 from reviewlens.runtime import materialize, shuffle_width
 
 _RANGE = "_range"
+_ROWS_PER_MERGE = 1_000_000
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -138,7 +140,8 @@ def top_per_group(
     """The first ``limit`` rows of each group, numbered from 1 in ``name``.
 
     A group meets in one task only after it has been cut down where its rows lie. Spark does that by itself
-    for small limits; for larger ones, salted slices of the group are cut down first.
+    for small limits; for larger ones, salted slices of the group are cut down first. What is left is merged in
+    as many levels as keep every task to about a million rows of a group.
     """
 
     def first_rows(frame: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -147,8 +150,11 @@ def top_per_group(
 
     spark = rows.sparkSession
     if not within:
-        rows = rows.orderBy(*order_by).limit(limit)
-    elif limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        sliced = rows.withColumn("_slice", salt(shuffle_width(spark), *rows.columns))
-        rows = first_rows(sliced, [*within, "_slice"]).drop("_slice", name)
+        return first_rows(rows.orderBy(*order_by).limit(limit), within)
+    slices, fan_in = shuffle_width(spark), max(_ROWS_PER_MERGE // max(limit, 1), 2)
+    if limit <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        slices = math.ceil(slices / fan_in)
+    while slices > 1:
+        sliced = rows.withColumn("_slice", salt(slices, *rows.columns))
+        rows, slices = first_rows(sliced, [*within, "_slice"]).drop("_slice", name), math.ceil(slices / fan_in)
     return first_rows(rows, within)

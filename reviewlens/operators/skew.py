@@ -1,5 +1,8 @@
 """Finding frequent values, and joining and repeating rows without piling a hot key onto one task."""
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -12,8 +15,8 @@ _MAX_SKETCH_SIZE = 1_000_000
 # Per-task sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 100
 
-# Keys with a smaller share of the rows are never treated as hot, which bounds the list of hot keys.
-_LEAST_HOT_SHARE = 0.001
+# The smallest share that a sketch can find. It is half a partition of a shuffle that is 90,000 wide.
+_LEAST_HOT_SHARE = 5.5e-6
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -40,7 +43,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
     )
 
 
-def salt(salts: int, *columns: Column | str) -> Column:
+def salt(salts: Column | int, *columns: Column | str) -> Column:
     """A number below ``salts`` that scatters rows, even identical ones, and is the same when a task reruns."""
     return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(salts)).cast("int")
 
@@ -51,15 +54,24 @@ def _is_broadcast_size(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys, null included, that would fill half a shuffle partition by themselves."""
-    share = max(0.5 / shuffle_width(rows.sparkSession), _LEAST_HOT_SHARE)
-    return [row[key] for row in frequent_values(rows, key, share).collect()]
+def hot_keys(rows: DataFrame, key: str) -> dict[int, list]:
+    """The keys, null included, that would fill half a shuffle partition by themselves, by the salts they need.
+
+    A key's salts follow its share of the rows, so all of them together grow only with the shuffle's width.
+    """
+    width, by_salts = shuffle_width(rows.sparkSession), defaultdict(list)
+    for value, count, overall in frequent_values(rows, key, max(0.5 / width, _LEAST_HOT_SHARE)).collect():
+        by_salts[min(2 ** math.ceil(math.log2(1 + 8 * width * count / overall)), 4 * width)].append(value)
+    return by_salts
 
 
-def _is_among(key: str, values: list) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+def _salt_count(key: str, hot: dict[int, list]) -> Column:
+    """The number of salts of each row's key, which is 1 unless the key is among the ``hot_keys``."""
+    count = F.lit(1)
+    for salts, values in hot.items():
+        listed = F.col(key).isin([value for value in values if value is not None])
+        count = F.when(F.when(F.col(key).isNull(), None in values).otherwise(listed), salts).otherwise(count)
+    return count
 
 
 def join_balanced(
@@ -85,39 +97,38 @@ def join_balanced(
     if _is_broadcast_size(lookup):
         return facts.join(lookup, key, how).select(columns)
     lookup = lookup.where(F.col(key).isNotNull())
-    hot_facts = _hot_keys(facts if key_profile is None else key_profile, key)
-    hot_lookup = [] if unique_lookup else _hot_keys(lookup, key)
+    hot_facts = hot_keys(facts if key_profile is None else key_profile, key)
+    hot_lookup = {} if unique_lookup else hot_keys(lookup, key)
     if not hot_facts and not hot_lookup:
         return facts.join(lookup, key, how).select(columns)
 
-    salts = 4 * shuffle_width(facts.sparkSession)
-
-    def spread(side: DataFrame, own: str, own_keys: list, other: str, other_keys: list) -> DataFrame:
+    def spread(side: DataFrame, own: str, own_keys: dict, other: str, other_keys: dict) -> DataFrame:
         # Numbers, such as ids, tell the rows of one task apart and are cheap to hash.
         numbers = [field.name for field in side.schema if isinstance(field.dataType, NumericType)]
-        scattered = F.when(_is_among(key, own_keys), salt(salts, *numbers)).otherwise(0)
-        last_copy = F.when(_is_among(key, other_keys), salts - 1).otherwise(0)
-        return side.withColumn(own, scattered).withColumn(other, F.explode(F.sequence(F.lit(0), last_copy)))
+        copies = F.explode(F.sequence(F.lit(0), _salt_count(key, other_keys) - 1))
+        return side.withColumn(own, salt(_salt_count(key, own_keys), *numbers)).withColumn(other, copies)
 
     left = spread(facts, "_fact_salt", hot_facts, "_lookup_salt", hot_lookup)
     right = spread(lookup, "_lookup_salt", hot_lookup, "_fact_salt", hot_facts)
     joined = left.join(right.withColumn("_matched", F.lit(True)), [key, "_fact_salt", "_lookup_salt"], how)
     # A fact that was sent to every salt has partners under some of them, so its other copies are dropped.
-    is_real = F.col("_matched").isNotNull() | ~_is_among(key, hot_lookup)
+    is_real = F.col("_matched").isNotNull() | (_salt_count(key, hot_lookup) == 1)
     return joined.where(is_real).select(columns)
 
 
-def repeat_rows(rows: DataFrame, copies: str, *, number_as: str = "copy_no") -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, copies: str, *, number_as: str = "copy_no", chunk: int = _COPIES_PER_CHUNK
+) -> DataFrame:
     """Each row as often as its positive column ``copies`` says, numbered from 1 in ``number_as``.
 
-    Rows with very many copies are cut into chunks and dealt out to all tasks first. ``rows`` is read twice.
+    Rows with more copies than one ``chunk`` are cut up and dealt out to all tasks first. ``rows`` is read twice.
     """
     count, first = F.col(copies), F.col("_first")
-    few = rows.where(count <= _COPIES_PER_CHUNK).withColumn("_first", F.lit(1).cast("long"))
+    few = rows.where(count <= chunk).withColumn("_first", F.lit(1).cast("long"))
     many = (
-        rows.where(count > _COPIES_PER_CHUNK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), count, F.lit(_COPIES_PER_CHUNK))))
+        rows.where(count > chunk)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), count, F.lit(chunk))))
         .repartition(shuffle_width(rows.sparkSession), *rows.columns, first)
     )
-    numbers = F.explode(F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, count)))
+    numbers = F.explode(F.sequence(first, F.least(first + chunk - 1, count)))
     return few.unionByName(many).withColumn(number_as, numbers).drop("_first", copies)

@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators import ranking
 from reviewlens.operators.ranking import equal_tiers, running_totals, top_per_group
 from reviewlens.operators.skew import repeat_rows
 from tests.support import assert_same_rows, frame, physical_plan, settings
@@ -62,3 +64,13 @@ def test_top_per_group_equals_a_filtered_window(spark, offers, within, threshold
 def test_groups_are_cut_down_before_they_are_shuffled(offers):
     plan = physical_plan(top_per_group(offers, ["shop"], ["id"], 5))
     assert plan.index("Exchange hashpartitioning") < plan.index("row_number(), 5, Partial")
+
+
+def test_a_wide_shuffle_merges_a_large_top_in_several_levels(spark, offers, monkeypatch):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        plan = physical_plan(top_per_group(offers, ["shop"], ["id"], 5000))
+    assert re.findall(r", (\d+)\) as int\) AS _slice", plan) == ["100", "20000"]
+
+    expected = top_per_group(offers, ["shop"], ["id"], 5).collect()
+    monkeypatch.setattr(ranking, "_ROWS_PER_MERGE", 10)
+    assert_same_rows(top_per_group(offers, ["shop"], ["id"], 5), expected)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators.catalogue import attach_products
-from reviewlens.operators.skew import frequent_values, join_balanced, repeat_rows
+from reviewlens.operators.skew import frequent_values, hot_keys, join_balanced, repeat_rows
 from tests.support import WIDE_SHUFFLES, assert_same_rows, frame, physical_plan, settings
 
 
@@ -45,6 +45,14 @@ def test_a_hot_key_from_one_split_is_spread_whatever_else_its_rows_carry(spark):
         assert largest_task_share(joined) < 0.3
 
 
+def test_a_wider_shuffle_salts_smaller_keys_each_by_its_share(spark):
+    number = F.col("id")
+    keys = spark.range(100_000).select(F.when(number < 50, -1).when(number < 10_050, -2).otherwise(number).alias("key"))
+    assert list(hot_keys(keys, "key").values()) == [[-2]]
+    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        assert hot_keys(keys, "key") == {32: [-1], 4096: [-2]}
+
+
 def test_a_small_catalogue_is_broadcast_and_clashing_columns_are_prefixed(spark):
     reviews = frame(spark, [("P1", "Nice"), ("P2", "Poor"), (None, "Lost")], "parent_asin string, title string")
     products = frame(spark, [("P1", "Scarf"), ("P1", "Shawl"), (None, "Hat")], "parent_asin string, title string")
