@@ -1,33 +1,65 @@
-"""Writers for tables and for small report files. Each returns what it wrote, read back."""
+"""Writers for tables and for small report files. Most return what they wrote, read back."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewlens.sources import files
 
 
-def write_table(
-    frame: DataFrame, folder: str, *, partition_by: Sequence[str] = (), file_format: str = "parquet"
-) -> DataFrame:
-    """Write ``frame`` as a folder of files in place of the table there, and mark it complete.
-
-    A folder that holds anything but Spark's own output is not replaced.
-    """
+def _replacing_writer(frame: DataFrame, folder: str, file_format: str = "parquet") -> DataFrameWriter:
     if files.holds_other_files(frame.sparkSession, folder):
         raise FileExistsError(f"{folder} holds something other than a table written by Spark")
-    (
+    return (
         frame.write.format(file_format)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .save(folder)
     )
+
+
+def write_table(
+    frame: DataFrame, folder: str, *, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> DataFrame:
+    """Write ``frame`` as a folder of files in place of the table there, and mark it complete.
+
+    A folder that holds anything but Spark's own output is not replaced.
+    """
+    _replacing_writer(frame, folder, file_format).partitionBy(*partition_by).save(folder)
     return frame.sparkSession.read.format(file_format).schema(frame.schema).load(folder)
 
 
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table during the block: Spark handles buckets only through its catalog."""
+    name = f"reviewlens_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_buckets(frame: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
+    """Like ``write_table``, with one file for each of ``buckets`` hash buckets of ``key``."""
+    spark = frame.sparkSession
+    writer = _replacing_writer(frame.repartition(buckets, *key), folder).bucketBy(buckets, *key)
+    with _catalog_name(spark) as name:
+        writer.saveAsTable(name, path=files.qualified(spark, folder))
+
+
+def read_buckets(spark: SparkSession, folder: str, schema: StructType, key: Sequence[str], buckets: int) -> DataFrame:
+    """What ``write_buckets`` wrote, as a frame that joins and groups on ``key`` without a shuffle."""
+    layout = f"CLUSTERED BY ({', '.join(f'`{column}`' for column in key)}) INTO {buckets} BUCKETS"
+    path = files.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
+    with _catalog_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION '{path}'")
+        return spark.table(name)
+
+
 def _write_file(spark: SparkSession, writer: DataFrameWriter, folder: str, file_name: str) -> str:
     """Save a one-partition writer as a single named file, which replaces an earlier one only when it is whole."""
     path = files.child(folder, file_name)
