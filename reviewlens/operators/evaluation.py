@@ -1,13 +1,18 @@
 """Exact evaluation of binary classifiers, for any number of models or segments at once.
 
 ``scores`` frames have a 0/1 label ``is_helpful`` and a ``probability``; ``by`` names the columns that tell
-models or segments apart. The curves need only the order of the scores, so margins serve as well.
+models or segments apart. The curves need only the order of the scores, so margins serve as well. The output of
+an MLlib classifier can be passed as it is, with its vectors ``rawPrediction`` or ``probability``.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import DECISION_THRESHOLD
@@ -47,10 +52,26 @@ def confusion_cells(
     return [total(F.when(predicted, actual)).alias(name) for name, (predicted, actual) in cells.items()]
 
 
-def confusion_counts(scores: DataFrame, by: Sequence[str] = (), *, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """True and false positives and negatives when scores above ``threshold`` are predicted helpful."""
+def _score(scores: DataFrame, name: str | None = None) -> Column:
+    """The helpful class's score in the column ``name``; by default the raw one, which rounding ties less often."""
+    name = name or ("rawPrediction" if "rawPrediction" in scores.columns else "probability")
+    return vector_to_array(F.col(name))[1] if scores.select(name).schema[0].dataType == VectorUDT() else F.col(name)
+
+
+def _cells_of_rows(scores: DataFrame, threshold: float | None) -> list[Column]:
     label = F.col("is_helpful").cast("int")
-    return scores.groupBy(*by).agg(*confusion_cells(F.col("probability"), label, 1 - label, threshold))
+    if threshold is None and "prediction" in scores.columns:
+        return confusion_cells(F.col("prediction"), label, 1 - label, threshold=0)
+    score = _score(scores, "probability" if "probability" in scores.columns else None)
+    return confusion_cells(score, label, 1 - label, DECISION_THRESHOLD if threshold is None else threshold)
+
+
+def confusion_counts(scores: DataFrame, by: Sequence[str] = (), *, threshold: float | None = None) -> DataFrame:
+    """True and false positives and negatives when probabilities above ``threshold`` are predicted helpful.
+
+    Without a threshold, the table's own 0/1 ``prediction`` counts if it has one, and else the default threshold.
+    """
+    return scores.groupBy(*by).agg(*_cells_of_rows(scores, threshold))
 
 
 def with_class_metrics(counts: DataFrame) -> DataFrame:
@@ -78,16 +99,17 @@ def with_class_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
-def threshold_table(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def threshold_table(scores: DataFrame, by: Sequence[str] = (), *, extra: Sequence[Column] = ()) -> DataFrame:
     """One row per distinct score, the ``threshold``, from which every curve follows. Runs Spark jobs.
 
     ``hits`` and ``misses`` are the positives and negatives with exactly that score, ``tp`` and ``fp`` those
-    with at least that score, and ``positives`` and ``negatives`` all of the group.
+    with at least that score, and ``positives`` and ``negatives`` all of the group. ``extra`` aggregates are taken
+    over the rows of each score.
     """
     is_positive = F.col("is_helpful") == 1
     levels = (
-        scores.groupBy(*by, F.col("probability").alias("threshold"))
-        .agg(F.count_if(is_positive).alias("hits"), F.count_if(~is_positive).alias("misses"))
+        scores.groupBy(*by, _score(scores).alias("threshold"))
+        .agg(F.count_if(is_positive).alias("hits"), F.count_if(~is_positive).alias("misses"), *extra)
         .withColumn("_descending", -F.col("threshold"))
     )
     names = {"running_hits": "tp", "running_misses": "fp", "total_hits": "positives", "total_misses": "negatives"}
@@ -125,7 +147,7 @@ def curve_areas(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def roc_area_intervals(scores: DataFrame, by: Sequence[str] = (), *, confidence: float = 0.95) -> DataFrame:
-    """The ROC area with its standard error and confidence interval (DeLong et al., 1988).
+    """The ROC area with its standard error and confidence interval (DeLong et al., 1988), cut off at 0 and 1.
 
     The error follows from how much rows differ in the share of the other class that they beat. Rows of one score
     share that figure, so no pairs are formed. It is null unless both classes have at least two rows.
@@ -139,15 +161,16 @@ def roc_area_intervals(scores: DataFrame, by: Sequence[str] = (), *, confidence:
     variance = sum(F.try_divide(F.try_divide(f"_{side}_squares", side) - area**2, F.col(side) - 1) for side in squares)
     error = F.sqrt(F.abs(variance))
     reach = NormalDist().inv_cdf((1 + confidence) / 2) * error
-    bounds = [(area - reach).alias("auc_low"), (area + reach).alias("auc_high")]
+    low, high = area - reach, area + reach
+    bounds = {"auc_low": F.when(low < 0, 0.0).otherwise(low), "auc_high": F.when(high > 1, 1.0).otherwise(high)}
     summed = threshold_table(scores, by).groupBy(*by).agg(*_areas(), *sums)
-    return summed.select(*by, "positives", "negatives", area, error.alias("std_error"), *bounds)
+    return summed.withColumns(bounds).select(*by, "positives", "negatives", area, error.alias("std_error"), *bounds)
 
 
-def evaluate(scores: DataFrame, by: Sequence[str] = (), *, threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """The six ``METRICS`` and the four ``CONFUSION`` counts, from one pass over the scores."""
-    cells = confusion_cells(F.col("threshold"), F.col("hits"), F.col("misses"), threshold)
-    counts = threshold_table(scores, by).groupBy(*by).agg(*_areas(), *cells)
+def evaluate(scores: DataFrame, by: Sequence[str] = (), *, threshold: float | None = None) -> DataFrame:
+    """The six ``METRICS`` and the four counts of ``confusion_counts``, from one pass over the scores."""
+    levels = threshold_table(scores, by, extra=[F.struct(*_cells_of_rows(scores, threshold)).alias("cells")])
+    counts = levels.groupBy(*by).agg(*_areas(), *(total(f"cells.{name}").alias(name) for name in CONFUSION))
     return with_class_metrics(counts).select(*by, *METRICS, *CONFUSION)
 
 
@@ -185,7 +208,7 @@ def best_f1_threshold(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def calibration_table(scores: DataFrame, by: Sequence[str] = (), *, bins: int = 10) -> DataFrame:
     """Mean probability, observed helpful share and Brier score in equally wide probability bins."""
-    probability = F.col("probability")
+    probability = _score(scores, "probability")
     score_bin = F.least(F.floor(probability * bins), F.lit(bins - 1)).cast("int")
     return scores.groupBy(*by, score_bin.alias("score_bin")).agg(
         F.count("*").alias("review_count"),
@@ -210,35 +233,39 @@ def product_ranking_quality(
 
     A review counts once, with its latest score by ``scored_at``, and only products with both classes count.
     ``ndcg`` is their mean normalised discounted gain. ``first_helpful_rate`` is the share whose first review is
-    helpful, and ``chance_rate`` what a random order would give.
+    helpful, and ``chance_rate`` what a random order would give. Equal scores are in no order, so each of their
+    places counts with their mean label.
     """
     page, label = [*by, PRODUCT_KEY], F.col("is_helpful")
     latest = scores.groupBy(*by, "review_id").agg(F.max(F.struct("scored_at", "probability", label)).alias("last"))
     owners = reviews.where(F.col(PRODUCT_KEY).isNotNull()).select("review_id", PRODUCT_KEY).distinct()
     listed = materialize(latest.join(owners, "review_id").select(*page, "review_id", "last.*"))
 
-    def discount(rank: Column) -> Column:
-        return 1 / F.log2(rank + 1)
+    def attention(places: Column) -> Column:
+        """The sum of the discounts of the first ``places`` places, as far as they are shown."""
+        sums = list(accumulate((1 / math.log2(rank + 1) for rank in range(1, shown + 1)), initial=0.0))
+        return F.lit(sums)[F.least(places, F.lit(shown)).cast("int")]
 
     mixed = (
         listed.groupBy(page)
         .agg(F.sum(label).alias("helpful"), F.avg(label).alias("share"))
         .where((F.col("share") > 0) & (F.col("share") < 1))
     )
+    ties = listed.groupBy(*page, "probability").agg(F.count("*").alias("tied"), F.avg(label).alias("mean_label"))
+    through = F.sum("tied").over(Window.partitionBy(page).orderBy("rank"))
     gains = (
-        top_per_group(listed, page, [F.desc("probability"), "review_id"], shown)
+        top_per_group(ties, page, [F.desc("probability")], shown)
+        .withColumn("gain", F.col("mean_label") * (attention(through) - attention(through - F.col("tied"))))
         .groupBy(page)
-        .agg(F.sum(label * discount(F.col("rank"))).alias("gain"), F.min_by(label, "rank").alias("first"))
+        .agg(F.sum("gain").alias("gain"), F.min_by("mean_label", "rank").alias("first"))
     )
-    best_ranks = F.sequence(F.lit(1), F.least("helpful", F.lit(shown)))
-    best_gain = F.aggregate(best_ranks, F.lit(0.0), lambda so_far, rank: so_far + discount(rank))
     return (
         mixed.withColumn("_page", F.struct(*page))
         .join(gains.select(F.struct(*page).alias("_page"), "gain", "first"), "_page")
         .groupBy(*by)
         .agg(
             F.count("*").alias("product_count"),
-            F.avg(F.col("gain") / best_gain).alias("ndcg"),
+            F.avg(F.col("gain") / attention(F.col("helpful"))).alias("ndcg"),
             F.avg("first").alias("first_helpful_rate"),
             F.avg("share").alias("chance_rate"),
         )

@@ -61,7 +61,8 @@ SELECT model_name, count(*) FILTER (label = 1) AS positives, count(*) FILTER (la
     coalesce(avg(beaten), max(label)) AS auc_roc,
     sqrt(var_samp(beaten) FILTER (label = 1) / positives + var_samp(beaten) FILTER (label = 0) / negatives)
         AS std_error,
-    auc_roc - 1.959963984540054 * std_error AS auc_low, auc_roc + 1.959963984540054 * std_error AS auc_high
+    if(std_error IS NULL, NULL, greatest(auc_roc - 1.959963984540054 * std_error, 0)) AS auc_low,
+    if(std_error IS NULL, NULL, least(auc_roc + 1.959963984540054 * std_error, 1)) AS auc_high
 FROM placed GROUP BY model_name
 """
 
@@ -112,14 +113,15 @@ latest AS (
         PARTITION BY model_name, review_id ORDER BY scored_at DESC NULLS LAST, probability DESC, label DESC) = 1
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY model_name, parent_asin ORDER BY probability DESC, review_id) AS place,
+    SELECT *, row_number() OVER (PARTITION BY model_name, parent_asin ORDER BY probability DESC) AS place,
+        avg(label) OVER (PARTITION BY model_name, parent_asin, probability) AS tied_label,
         row_number() OVER (PARTITION BY model_name, parent_asin ORDER BY label DESC) AS best_place
     FROM latest JOIN (SELECT DISTINCT review_id, parent_asin FROM reviews) USING (review_id)
     WHERE parent_asin IS NOT NULL
 ),
 pages AS (
-    SELECT model_name, avg(label) AS share, max(label) FILTER (place = 1) AS first_label,
-        sum(label / log2(place + 1)) FILTER (place <= 3)
+    SELECT model_name, avg(label) AS share, max(tied_label) FILTER (place = 1) AS first_label,
+        sum(tied_label / log2(place + 1)) FILTER (place <= 3)
             / sum(label / log2(best_place + 1)) FILTER (best_place <= 3) AS gain
     FROM ranked GROUP BY model_name, parent_asin HAVING min(label) < max(label)
 )

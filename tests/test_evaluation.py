@@ -1,10 +1,15 @@
 """Classifier metrics, beside hand-worked values and MLlib's evaluators."""
 
 import json
+import math
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from reviewlens.operators import evaluation
@@ -17,6 +22,14 @@ def scores(spark, positives, negatives):
     return frame(spark, rows, "is_helpful double, probability double")
 
 
+def mllib_metrics(predicted) -> list[float]:
+    areas = BinaryClassificationEvaluator(labelCol="is_helpful", numBins=0)
+    classes = MulticlassClassificationEvaluator(labelCol="is_helpful")
+    asked = [(areas, "areaUnderROC"), (areas, "areaUnderPR")]
+    asked += [(classes, name) for name in ("accuracy", "weightedPrecision", "weightedRecall", "f1")]
+    return [evaluator.setMetricName(name).evaluate(predicted) for evaluator, name in asked]
+
+
 def test_metrics_of_a_worked_example_on_margins(spark):
     result = evaluation.evaluate(scores(spark, [3.0, 2.0, -0.5], [1.0, -1.0]), threshold=0.0)
     pr_area = 1 / 3 + 1 / 3 + (2 / 3 + 3 / 4) / 2 / 3
@@ -29,15 +42,51 @@ def test_metrics_equal_those_of_mllib(spark):
     scored = scores(spark, positives, [round(pick.random(), 2) for _ in range(600)])
     with settings(spark, WIDE_SHUFFLES):
         found = evaluation.evaluate(scored).first()
-    predicted = scored.toDF("label", "score").withColumn("prediction", (F.col("score") > 0.5).cast("double"))
-    areas = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
-    classes = MulticlassClassificationEvaluator()
-    expected = [areas.setMetricName(name).evaluate(predicted) for name in ("areaUnderROC", "areaUnderPR")]
-    expected += [
-        classes.setMetricName(name).evaluate(predicted)
-        for name in ("accuracy", "weightedPrecision", "weightedRecall", "f1")
-    ]
-    assert [found[name] for name in evaluation.METRICS] == pytest.approx(expected)
+    predicted = scored.toDF("is_helpful", "rawPrediction")
+    predicted = predicted.withColumn("prediction", (F.col("rawPrediction") > 0.5).cast("double"))
+    assert [found[name] for name in evaluation.METRICS] == pytest.approx(mllib_metrics(predicted))
+
+
+def test_a_classifiers_own_output_is_evaluated_at_its_own_cut_off(spark):
+    pick = random.Random(9)
+    rows = scores(spark, [pick.gauss(1, 1) for _ in range(100)], [pick.gauss(0, 1) for _ in range(300)])
+    rows = rows.select("is_helpful", array_to_vector(F.array("probability")).alias("features"))
+    output = LogisticRegression(labelCol="is_helpful", threshold=0.2).fit(rows).transform(rows)
+    found = evaluation.evaluate(output).first()
+    assert [found[name] for name in evaluation.METRICS] == pytest.approx(mllib_metrics(output))
+    assert evaluation.confusion_counts(output.select("is_helpful", "prediction")).first() == found[-4:]
+    assert evaluation.confusion_counts(output, threshold=0.5).first().tp < found.tp
+
+
+def test_sparse_score_vectors_are_read_by_position(spark):
+    raw = [Vectors.sparse(2, {1: 7.0}), Vectors.sparse(2, {0: 9.0}), Vectors.dense(3.0, -3.0)]
+    rows = zip([1.0, 1.0, 0.0], raw, [1.0, 0.0, 0.0])
+    output = spark.createDataFrame(rows, ["is_helpful", "rawPrediction", "prediction"])
+    assert evaluation.evaluate(output).select("auc_roc", *evaluation.CONFUSION).first() == (1.0, 1, 1, 0, 1)
+
+
+@pytest.mark.parametrize("swapped", [False, True])
+def test_the_interval_follows_from_all_pairs_and_stays_between_0_and_1(spark, swapped):
+    classes = [[0.9, 0.8, 0.4], [0.4, 0.5, 0.1]][:: -1 if swapped else 1]
+    wins = (np.sign(np.subtract.outer(*classes)) + 1) / 2
+    area, error = wins.mean(), math.sqrt(sum(wins.mean(axis).var(ddof=1) / 3 for axis in (0, 1)))
+    bounds = (0.0, area + 1.959964 * error) if swapped else (area - 1.959964 * error, 1.0)
+    assert evaluation.roc_area_intervals(scores(spark, *classes)).first() == pytest.approx((3, 3, area, error, *bounds))
+
+
+def test_the_interval_is_null_without_two_rows_of_each_class(spark):
+    assert_same_rows(evaluation.roc_area_intervals(scores(spark, [0.9], [0.1, 0.2])), [(1, 2, 1.0, None, None, None)])
+
+
+@pytest.mark.parametrize("ids", [(1, 2, 3, 4), (4, 3, 2, 1)])
+def test_tied_scores_rank_no_better_than_chance_whatever_the_ids(spark, ids):
+    labels, given = (1, 0, 0, 0), {"flat": (0.5, 0.5, 0.5, 0.5), "tied_second": (0.5, 0.9, 0.5, 0.1)}
+    rows = [(name, *row, 0) for name, values in given.items() for row in zip(ids, labels, values)]
+    logged = frame(spark, rows, "model string, review_id long, is_helpful int, probability double, scored_at long")
+    reviews = frame(spark, [(review_id, "P1") for review_id in ids], "review_id long, parent_asin string")
+    second = 1 / math.log2(3)
+    expected = [("flat", 1, (1 + second + 0.5) / 4, 0.25, 0.25), ("tied_second", 1, (second + 0.5) / 2, 0.0, 0.25)]
+    assert_same_rows(evaluation.product_ranking_quality(logged, reviews, ["model"]), expected)
 
 
 @pytest.mark.parametrize(
