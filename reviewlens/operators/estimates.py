@@ -1,9 +1,7 @@
 """Cheaper answers with a stated error: samples, sketches and coarsened orders."""
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +13,15 @@ from reviewlens.operators.evaluation import curve_areas
 from reviewlens.operators.ranking import running_totals
 from reviewlens.operators.reports import MONTH, year_month
 from reviewlens.operators.sampling import sample_exactly
-from reviewlens.operators.skew import frequent_values
+from reviewlens.operators.skew import frequent_values, join_balanced
 from reviewlens.operators.summary import mean, summarize
 from reviewlens.operators.terms import term_occurrences
+from reviewlens.runtime import stored
 
 # Quantile sketches are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 10_000
 # HyperLogLog sketches with 2 ** 14 registers, whose standard error is 0.8%.
 _REGISTER_BITS = 14
-# With more cut points than this over all groups, the areas are computed exactly instead.
-_MAX_CUT_POINTS = 50_000
 
 
 def sampled_helpfulness_report(
@@ -111,19 +108,30 @@ def approx_frequent_terms(reviews: DataFrame, *, min_share: float = 0.0002) -> D
     return frequent.withColumnRenamed("total_count", "total_terms")
 
 
-def approx_curve_areas(scores: DataFrame, by: Sequence[str] = (), *, levels: int = 1000) -> DataFrame:
-    """``curve_areas`` on scores coarsened at about ``levels`` cut points per group, so that none is shuffled.
+def coarsen_scores(scores: DataFrame, by: Sequence[str] = (), *, levels: int = 1000) -> DataFrame:
+    """``(*by, is_helpful, probability)``, with each score replaced by its place among its group's cut points.
 
-    Each class supplies half of the cut points from its own quantiles, which keeps a rare class well resolved.
-    A cut point is a level by itself, so a very common score is not mixed with others. Runs Spark jobs.
+    Each class supplies half of the ``levels`` cut points from its own quantiles, which keeps a rare class well
+    resolved. A cut point is a level by itself, so a very common score is not mixed with others. Runs Spark jobs.
     """
-    per_class = max(levels // 2, 1)
+    per_class, score, reached = max(levels // 2, 1), F.col("probability"), F.col("_reached")
     shares = [step / per_class for step in range(per_class + 1)]
-    quantiles = F.percentile_approx("probability", shares, _QUANTILE_ACCURACY)
-    distinct = scores.groupBy(*by, "is_helpful").agg(quantiles.alias("cuts")).select(F.explode("cuts")).distinct()
-    cuts = [cut for (cut,) in distinct.limit(_MAX_CUT_POINTS + 1).collect()]
-    if not 0 < len(cuts) <= _MAX_CUT_POINTS:
-        return curve_areas(scores, by)
-    edges = sorted({-math.inf, math.inf, *cuts, *(math.nextafter(cut, math.inf) for cut in cuts)})
-    levelled = Bucketizer(splits=edges, inputCol="probability", outputCol="_level").transform(scores)
-    return curve_areas(levelled.withColumn("probability", F.col("_level").cast("int")), by)
+    grouped = scores.select(*by, "is_helpful", score, F.xxhash64(F.lit(0), *by).alias("_group"))
+    cuts = (
+        grouped.groupBy("_group", "is_helpful")
+        .agg(F.percentile_approx(score, shares, _QUANTILE_ACCURACY).alias("_cuts"))
+        .groupBy("_group")
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("_cuts")))).alias("_cuts"))
+    )
+    searched = join_balanced(grouped, stored(cuts), "_group", unique_lookup=True).withColumn("_reached", F.lit(0))
+    # A binary search for the number of cut points that the score reaches, one bit in each projection.
+    for bit in reversed(range((2 * per_class + 2).bit_length())):
+        step = F.when(F.get("_cuts", reached + 2**bit - 1) <= score, 2**bit).otherwise(0)
+        searched = searched.withColumn("_reached", reached + step)
+    level = 2 * reached - F.get("_cuts", reached - 1).eqNullSafe(score).cast("int")
+    return searched.select(*by, "is_helpful", level.alias("probability"))
+
+
+def approx_curve_areas(scores: DataFrame, by: Sequence[str] = (), *, levels: int = 1000) -> DataFrame:
+    """``curve_areas`` after ``coarsen_scores``, so that counts of levels are shuffled in place of the scores."""
+    return curve_areas(coarsen_scores(scores, by, levels=levels), by)

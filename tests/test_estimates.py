@@ -96,12 +96,20 @@ def test_coarse_areas_are_close_to_the_exact_ones(spark, data_dir):
     assert_same_rows(estimates.approx_curve_areas(spark, data_dir), exact, 0.002)
 
 
-def test_coarse_areas_hold_for_a_rare_class_squeezed_scores_and_a_huge_tie(spark, monkeypatch):
+def test_coarse_areas_hold_for_a_rare_class_squeezed_scores_and_a_huge_tie(spark):
     random = np.random.default_rng(6)
     labels = (random.random(90_000) < 0.02).astype(int)
     scores = np.where(random.random(90_000) < 0.33, 0.5, 0.5 + 1e-9 * random.normal(2.0 * labels))
     scored = frame(spark, zip(labels.tolist(), scores.tolist()), "is_helpful int, probability double")
     exact = curve_areas(scored).collect()
     assert_same_rows(operators.approx_curve_areas(scored), exact, 0.002)
-    monkeypatch.setattr(operators, "_MAX_CUT_POINTS", 10)
-    assert_same_rows(operators.approx_curve_areas(scored), exact)
+
+
+def test_each_of_many_models_gets_its_own_thousand_cut_points(spark):
+    model, label = F.nullif(F.col("id") % 100, F.lit(0)), (F.rand(1) < 0.3).cast("int")
+    scored = spark.range(0, 300_000, 1, 8).withColumns({"model": model, "is_helpful": label})
+    scored = scored.withColumn("probability", (F.col("id") % 100 + F.rand(2) ** (2 - F.col("is_helpful"))) / 100)
+    coarse = operators.coarsen_scores(scored, ["model"])
+    levels = [count for _, count in coarse.groupBy("model").agg(F.count_distinct("probability")).collect()]
+    assert len(levels) == 100 and 1000 <= min(levels) and max(levels) <= 2003
+    assert_same_rows(curve_areas(coarse, ["model"]), curve_areas(scored, ["model"]), 0.002)
