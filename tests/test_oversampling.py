@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from reviewlens.models.oversampling import near_neighbours, synthesize
 from reviewlens.plans import inputs, models
@@ -12,8 +13,12 @@ from tests.support import WIDE_SHUFFLES, frame, settings
 
 def synthetic_rows(spark, matrix, wanted, partitions=1, **options):
     rows = frame(spark, zip(matrix.tolist()), "values array<double>").repartition(partitions)
-    made = synthesize(rows.select(array_to_vector("values").alias("features")), matrix.shape[1], wanted, **options)
-    return sorted((tuple(row.features.toArray()), row.weight) for row in made.collect())
+    made, _ = synthesize(rows.select(array_to_vector("values").alias("features")), matrix.shape[1], wanted, **options)
+    return made
+
+
+def points_of(made):
+    return sorted(tuple(row.features.toArray()) for row in made.collect())
 
 
 def lies_between(point, start, end) -> bool:
@@ -21,8 +26,10 @@ def lies_between(point, start, end) -> bool:
     return detour < 1e-9
 
 
-def test_neighbours_of_reviews_are_nearly_as_near_as_the_nearest(spark, medium_dir):
-    documents = [row.terms for row in inputs.trainable(spark, medium_dir).where("is_helpful = 1").collect()]
+@pytest.mark.parametrize("size", [600, 2400])
+def test_neighbours_of_reviews_are_nearly_as_near_as_the_nearest(spark, medium_dir, size):
+    helpful = inputs.trainable(spark, medium_dir).where("is_helpful = 1").orderBy("review_id").take(size)
+    documents = [row.terms for row in helpful]
     matrix = brute_force.tfidf_matrix(documents, brute_force.vocabulary_of(documents))
     directions = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
     similarity = directions @ directions.T
@@ -31,40 +38,41 @@ def test_neighbours_of_reviews_are_nearly_as_near_as_the_nearest(spark, medium_d
 
     vectors = [(np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row in matrix]
     points = frame(spark, enumerate(vectors), "id long, vector struct<indices: array<int>, values: array<double>>")
-    found = near_neighbours(points, 5, block_size=100).orderBy("id").collect()
-    reached = np.array([similarity[row.id, row.neighbours] for row in found])
-    assert reached.mean() >= 0.95 * best.mean()
-    assert (reached >= best[:, -1:] - 1e-6).mean() >= 0.7
+    found, cosine = near_neighbours(points, 5, block_size=100)
+    reached = np.array([similarity[row.id, row.neighbours] for row in sorted(found.collect())])
+    assert cosine == pytest.approx(reached.mean(), abs=1e-5)
+    assert reached.mean() >= 0.98 * best.mean()
+    assert (reached >= best[:, -1:] - 1e-6).mean() >= 0.9
 
 
 def test_every_synthetic_row_lies_between_a_row_and_one_of_its_nearest(spark):
     matrix = np.random.default_rng(1).random((30, 6))
     directions = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     closest = np.argsort(-directions @ directions.T, axis=1)[:, 1:4]
-    made = synthetic_rows(spark, matrix, 100, neighbours=3)
-    assert [weight for _, weight in made] == [1.0] * 100
-    for point, _ in made:
+    made = points_of(synthetic_rows(spark, matrix, 100, neighbours=3))
+    assert len(made) == 100
+    for point in made:
         assert any(lies_between(point, matrix[row], matrix[other]) for row in range(30) for other in closest[row])
 
 
 def test_synthetic_rows_stay_within_their_theme_whatever_the_layout(spark):
     themes = np.kron(np.eye(4), np.ones((20, 3)))
     matrix = np.random.default_rng(2).permutation(themes * np.random.default_rng(3).uniform(1, 2, themes.shape))
-    made = synthetic_rows(spark, matrix, 200, block_size=12)
-    assert [np.count_nonzero(point) for point, _ in made] == [3] * 200
+    made = points_of(synthetic_rows(spark, matrix, 200, block_size=12))
+    assert [np.count_nonzero(point) for point in made] == [3] * 200
     with settings(spark, WIDE_SHUFFLES):
-        assert synthetic_rows(spark, matrix[::-1], 200, partitions=5, block_size=12) == made
+        assert points_of(synthetic_rows(spark, matrix[::-1], 200, partitions=5, block_size=12)) == made
 
 
 def test_a_lone_vector_is_repeated(spark):
-    assert [point for point, _ in synthetic_rows(spark, np.array([[0.0, 2.0]]), 3)] == [(0.0, 2.0)] * 3
+    assert points_of(synthetic_rows(spark, np.array([[0.0, 2.0]]), 3)) == [(0.0, 2.0)] * 3
 
 
-def test_a_much_repeated_row_keeps_its_share_through_weights(spark):
+def test_a_much_repeated_row_gets_all_its_rows_from_several_tasks(spark):
     matrix = np.array([[1.0, 0.0]] * 3000 + [[1.0, 1.0], [0.0, 0.0]])
     made = synthetic_rows(spark, matrix, 9006)
-    assert len(made) < 50
-    assert sum(weight for _, weight in made) == pytest.approx(9006)
+    by_task = [count for _, count in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 9006 and max(by_task) < 9006 / 2
 
 
 def test_oversampling_balances_the_classes_and_raises_held_out_recall(spark, medium_dir):
