@@ -19,8 +19,11 @@ from reviewlens.functions.vectors import vector_sum
 from reviewlens.operators.vectors import Vocabulary, scale_vectors
 from reviewlens.runtime import cached
 
-# The intercept's name in a model table. Terms are lower case, so none can be mistaken for it.
+# In a model table: the intercept's name, and what the names of numeric features and of stop words begin with.
+# Terms are lower case, so none can be mistaken for these.
 INTERCEPT = "INTERCEPT"
+NUMERIC_PREFIX = "NUMERIC:"
+STOP_WORD_PREFIX = "STOP:"
 
 # With fewer rows than this, a task of one solver iteration takes longer to schedule than to run.
 _LEAST_ROWS_PER_TASK = 100_000
@@ -113,13 +116,11 @@ class TextClassifier:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as rows ``(feature, idf, coefficient)``, to be stored and used by ``score_with_table``."""
-        if self.extra_features:
-            raise ValueError("A model table holds terms only, but this model has numeric features too")
-        terms = self.vocabulary.terms
+        features = [*self.vocabulary.terms, *(NUMERIC_PREFIX + name for name in self.extra_features)]
         columns = {
-            "feature": [*terms, INTERCEPT],
-            "idf": [*self.vocabulary.idf, 1.0],
-            "coefficient": [*self.weights.coefficients[: len(terms)], self.weights.intercept],
+            "feature": [*features, INTERCEPT],
+            "idf": [*self.vocabulary.idf, *[1.0] * len(self.extra_features), 1.0],
+            "coefficient": [*self.weights.coefficients[: len(features)], self.weights.intercept],
         }
         return spark.createDataFrame(pa.table(columns))
 
