@@ -21,19 +21,31 @@ _DISK_STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class LiveResult:
-    """A running query, and a function that reads its stored result as of the last finished batch."""
+    """A running query, and a function that reads its stored result as of the last finished batch.
+
+    A ``feeder`` is a second query that writes what the first one reads.
+    """
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    feeder: StreamingQuery | None = None
 
     def final(self) -> DataFrame:
-        """Wait for the query to end, then read the result."""
+        """Wait for the query to end, then read the result. A failure of the feeder ends both."""
         try:
-            self.query.awaitTermination()
+            while not self.query.awaitTermination(1):
+                if self.feeder and (failure := self.feeder.exception()):
+                    raise failure
         finally:
-            self.query.stop()
+            self.stop()
         return self.read()
 
+    def stop(self) -> None:
+        """End the query and its feeder."""
+        if self.feeder:
+            self.feeder.stop()
+        self.query.stop()
+
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint below ``folder``."""

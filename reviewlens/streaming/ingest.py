@@ -1,23 +1,20 @@
 """Streams that store reviews: arriving source lines, changes and scores."""
 
-from collections.abc import Iterator
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.models.scoring import MAX_INLINE_FEATURES, load_classifier, score_with_table
+from reviewlens.models.scoring import MAX_INLINE_FEATURES, load_classifier, score_by_join
 from reviewlens.operators.cleaning import is_clean, with_features, with_label
-from reviewlens.operators.terms import MAX_INLINE_STOP_WORDS, with_terms
-from reviewlens.sources.files import child
+from reviewlens.operators.terms import with_terms
+from reviewlens.sources.files import child, make_folder
 from reviewlens.sources.json_lines import parse_json_lines
 from reviewlens.sources.tables import REVIEWS
-from reviewlens.sources.versioned import Snapshots
 from reviewlens.stores import ReviewStore
 from reviewlens.streaming.control import LiveResult, append_to_table, start, state_on_disk
 
-_SCORE_COLUMNS = ("review_id", "probability", "prediction")
+_SCORE_SCHEMA = "review_id long, probability double, prediction int"
 
 
 def land_reviews(lines: DataFrame, folder: str, *, interval: str | None = None) -> LiveResult:
@@ -42,21 +39,6 @@ def upsert_reviews(reviews: DataFrame, updates: DataFrame, folder: str, *, inter
     return LiveResult(start(writer, folder, interval), store.read)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """One row for each value of ``key``, where rows that share it are copies.
-
-    A streaming ``dropDuplicates`` shuffles every copy to its key's task. So copies are first thinned out where
-    they are read, to one for each Arrow batch.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
 def score_reviews(
     reviews: DataFrame,
     model: DataFrame,
@@ -68,23 +50,32 @@ def score_reviews(
 ) -> LiveResult:
     """Append one score for every clean review of a raw stream, however late or often the review arrives.
 
-    Scoring comes before the removal of repeats, so that only ids and scores are shuffled. A model or stop
-    list too large to send to every task is joined to each batch of new reviews instead.
+    One query scores each batch and adds it to ``<folder>/arrivals``, with a review's copies reduced to one before
+    they are shuffled. A second one appends the first arrival of each id to the table, which also undoes a replay of
+    the first. So only ids and scores become state, and model and stop list may change between runs, to any size.
     """
-    spark = reviews.sparkSession
+    spark, arrivals = reviews.sparkSession, child(folder, "arrivals")
+    classifier, scores = load_classifier(model, max_inline=max_inline), child(arrivals, "scores")
+
+    def score_batch(new: DataFrame, _batch: int) -> None:
+        described = with_terms(new, stop_words)
+        scored = classifier.score(described) if classifier else score_by_join(described, model)
+        one_score_each(scored).write.mode("append").parquet(scores)
+
+    make_folder(spark, scores)
     texts = reviews.where(is_clean()).select("review_id", "text")
-    classifier = load_classifier(model, max_inline=max_inline)
-    if classifier and stop_words.count() <= MAX_INLINE_STOP_WORDS:
-        scores = classifier.score(with_terms(texts, stop_words)).select(*_SCORE_COLUMNS)
+    feeder = start(texts.writeStream.foreachBatch(score_batch), arrivals, interval)
+    try:
+        if not interval:
+            feeder.awaitTermination()
+        first_scores = spark.readStream.schema(_SCORE_SCHEMA).parquet(scores).dropDuplicates(["review_id"])
         with state_on_disk(spark):
-            return append_to_table(first_arrivals(scores, "review_id"), folder, interval)
-
-    batches = Snapshots(spark, child(folder, "table"))
+            return replace(append_to_table(first_scores, folder, interval), feeder=feeder)
+    except BaseException:
+        feeder.stop()
+        raise
 
-    def score_batch(new: DataFrame, batch: int) -> None:
-        scored = score_with_table(with_terms(new, stop_words), model, max_inline=max_inline)
-        batches.write(batch, scored.select(*_SCORE_COLUMNS))
 
-    with state_on_disk(spark):
-        query = start(first_arrivals(texts, "review_id").writeStream.foreachBatch(score_batch), folder, interval)
-    return LiveResult(query, lambda: batches.read(*range((batches.latest() or 0) + 1)))
+def one_score_each(scored: DataFrame) -> DataFrame:
+    """One row for each review of a batch. Its copies score alike, and every task drops its own before the shuffle."""
+    return scored.groupBy("review_id").agg(*(F.max(name).alias(name) for name in ("probability", "prediction")))

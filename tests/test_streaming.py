@@ -1,6 +1,7 @@
 """Streams end in the batch result, however the rows are cut into batches and wherever a run stops."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from reviewlens.plans import ingest_sql, reports_sql, streams, streams_sql
 from reviewlens.sources.tables import REVIEW_LINES, REVIEW_UPDATES, REVIEWS, SAVED_MODEL, SCORE_LOG, STOP_WORDS
 from reviewlens.streaming import ingest, reports
 from tests.odd_tables import ALL_TABLES, odd_rows, review, write_rows
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, settings
 
 STREAMS = {
     streams.stream_land_reviews: (REVIEW_LINES, streams_sql.STREAM_LAND_REVIEWS),
@@ -31,9 +32,10 @@ def few_state_partitions(spark):
 
 def forget_last_commit(output: Path) -> None:
     """Make it look as if the run had stopped after writing its last batch, but before recording that."""
-    last = max(output.glob("*/checkpoint/commits/[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    for commits in output.glob("**/checkpoint/commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -86,7 +88,34 @@ def test_lines_that_are_not_clean_are_kept_verbatim(spark, odd_dir, tmp_path):
     assert_same_rows(set_aside, REVIEW_LINES.read(spark, odd_dir).join(set_aside, "line_id", "left_semi"))
 
 
-def test_a_model_too_large_to_inline_scores_a_stream_alike(spark, odd_dir, tmp_path):
+def test_one_folder_resumes_across_every_size_of_model_and_stop_list(spark, tmp_path):
+    rows, data_dir, output = odd_rows(), str(tmp_path / "in"), tmp_path / "out"
+    for table in (SAVED_MODEL, STOP_WORDS):
+        write_rows(Path(table.path(data_dir)), table, rows[table.name])
+    model, short_list = SAVED_MODEL.read(spark, data_dir), STOP_WORDS.read(spark, data_dir)
+    long_list = short_list.union(spark.range(5000).selectExpr("concat('unused', id)"))
+    runs = [(short_list, 99), (long_list, 99), (short_list, 2), (short_list, 99)]
+    for part, (stop_words, inlined) in enumerate(runs):
+        write_rows(Path(REVIEWS.path(data_dir), f"{part}.parquet"), REVIEWS, rows["reviews"][part::4])
+        live = ingest.score_reviews(REVIEWS.stream(spark, data_dir), model, stop_words, str(output), max_inline=inlined)
+        for scores in (live.final(), spark.read.parquet(str(output / "table"))):
+            assert_matches_sql(scores, data_dir, streams_sql.STREAM_SCORE_REVIEWS)
+        forget_last_commit(output)
+
+
+def test_copies_of_a_review_are_thinned_out_in_the_jvm_before_the_shuffle(spark):
+    scored = frame(spark, [(1, 0.7, 1)] * 9, "review_id long, probability double, prediction int")
+    plan = physical_plan(ingest.one_score_each(scored))
+    assert re.search(r"Exchange.*\n.*HashAggregate.*partial_", plan) and not re.search("Python|Arrow", plan)
+
+
+def test_running_scoring_queries_hand_each_delivery_on_and_stop_together(spark, odd_dir, tmp_path):
     model, stop_words = SAVED_MODEL.read(spark, odd_dir), STOP_WORDS.read(spark, odd_dir)
-    live = ingest.score_reviews(REVIEWS.stream(spark, odd_dir), model, stop_words, str(tmp_path), max_inline=2)
-    assert_matches_sql(live.final(), odd_dir, streams_sql.STREAM_SCORE_REVIEWS)
+    live = ingest.score_reviews(REVIEWS.stream(spark, odd_dir), model, stop_words, str(tmp_path), interval="1 second")
+    try:
+        live.feeder.processAllAvailable()
+        live.query.processAllAvailable()
+        assert_matches_sql(live.read(), odd_dir, streams_sql.STREAM_SCORE_REVIEWS)
+    finally:
+        live.stop()
+    assert not spark.streams.active
