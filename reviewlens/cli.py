@@ -39,6 +39,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _writes(job: Callable) -> bool:
+    """Whether ``job`` stores something that a later run must find again."""
+    return "output_dir" in inspect.signature(job).parameters
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each keyword-only parameter of ``job`` as an option of its default's type."""
     for name, default in (job.__kwdefaults__ or {}).items():
@@ -58,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=inspect.getdoc(job))
         command.add_argument("--input", required=True, help="the folder with the input tables")
-        command.add_argument("--output", help="the folder to write to; the job uses folders of its own below it")
+        command.add_argument("--output", required=_writes(job), help="the folder below which the job writes")
         command.add_argument("--show", type=int, default=20, help="result rows to print (default: %(default)s)")
         _add_job_options(command, job)
     return parser
@@ -68,7 +73,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. One that stores nothing by itself has its result saved as ``<job>.parquet``."""
     job = jobs()[arguments.job]
     options = {name: getattr(arguments, name) for name in job.__kwdefaults__ or {}}
-    if "output_dir" in inspect.signature(job).parameters:
+    if _writes(job):
         return job(spark, arguments.input, arguments.output, **options)
     result = job(spark, arguments.input, **options)
     return write_table(result, child(arguments.output, f"{arguments.job}.parquet")) if arguments.output else result

@@ -1,5 +1,7 @@
 """Calendar expressions that never depend on the session's time zone."""
 
+import calendar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def date_of_millis(epoch_millis: Column, zone: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock).cast("date")
 
 
+def first_millis_of(year: int) -> int:
+    """The instant at which ``year`` begins in UTC, in epoch milliseconds."""
+    return (365 * (year - 1970) + calendar.leapdays(1970, year)) * MILLIS_PER_DAY
+
+
 def month_label(year: Column, month: Column) -> Column:
     """``YYYY-MM``; null for an undated row."""
     return F.when(year.isNotNull(), F.format_string("%04d-%02d", year, month))

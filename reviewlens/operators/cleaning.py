@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import LENGTH_BINS, MIN_HELPFUL_VOTES
-from reviewlens.functions.dates import date_of_millis
+from reviewlens.functions.dates import date_of_millis, first_millis_of
 from reviewlens.functions.fields import helpful_label, photo_label
 from reviewlens.functions.numeric import band
 from reviewlens.functions.text import word_count
@@ -22,6 +22,11 @@ def has_text() -> Column:
     return F.col("text") != ""
 
 
+def is_posted_from(year: int) -> Column:
+    """Whether a review dates from the UTC ``year`` or later. Unlike ``review_year``, this reaches the scan."""
+    return F.col("timestamp") >= first_millis_of(year)
+
+
 def with_label(reviews: DataFrame, *, min_votes: int = MIN_HELPFUL_VOTES) -> DataFrame:
     """Read unknown votes as 0 and add the label ``is_helpful``."""
     votes = F.col("helpful_vote")
@@ -31,8 +36,9 @@ def with_label(reviews: DataFrame, *, min_votes: int = MIN_HELPFUL_VOTES) -> Dat
 
 
 def clean_reviews(reviews: DataFrame, *, min_votes: int = MIN_HELPFUL_VOTES) -> DataFrame:
-    """Keep the reviews with a text and a rating, repeats included, and label them."""
-    return with_label(reviews.where(is_clean()), min_votes=min_votes)
+    """Keep the reviews with a text and a rating, repeats included, and label them if they have votes."""
+    clean = reviews.where(is_clean())
+    return with_label(clean, min_votes=min_votes) if "helpful_vote" in reviews.columns else clean
 
 
 def with_calendar(reviews: DataFrame, *, timestamp: str = "timestamp", zone: str = "UTC") -> DataFrame:
@@ -64,10 +70,14 @@ def with_photo_label(reviews: DataFrame) -> DataFrame:
 
 
 def with_features(reviews: DataFrame) -> DataFrame:
-    """Add the calendar, length, word and photo features. Spark computes only those that are used."""
-    for add_feature in (with_calendar, with_text_length, with_length_bin, with_word_count, with_photo_label):
-        reviews = add_feature(reviews)
-    return reviews
+    """Add the length and word features, and those of calendar and photos if the reviews have their sources.
+
+    Spark computes only those that are used.
+    """
+    present = reviews.columns
+    dated = with_calendar(reviews) if "timestamp" in present else reviews
+    measured = with_word_count(with_length_bin(with_text_length(dated)))
+    return with_photo_label(measured) if "images" in present else measured
 
 
 def enrich_reviews(reviews: DataFrame) -> DataFrame:

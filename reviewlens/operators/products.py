@@ -174,6 +174,36 @@ def product_rating_drift(
     return compared.withColumn("is_alert", has_evidence & (fall >= min_fall))
 
 
+def satisfaction_change_breakdown(reviews: DataFrame, *, since: int = FIRST_TREND_YEAR) -> DataFrame:
+    """The way from one year's mean rating to the next one's, in four steps between five means.
+
+    The steps are: products leaving, the remaining ones being rated differently at their old weights, their weights
+    shifting, and products joining. Reviews without a product count only in the first and the last mean.
+    """
+    year, count, stars = F.col("review_year"), F.col("review_count"), F.col("rating_total")
+    rated = reviews.where(is_star_rating(F.col("rating")) & (year >= since))
+    history = Window.partitionBy(PRODUCT_KEY).orderBy(year)
+    continues = F.col(PRODUCT_KEY).isNotNull() & (F.lag(year).over(history) == year - 1)
+    before = F.when(continues, F.lag(F.struct(count, stars)).over(history))
+    old_count, old_stars = F.col("before.review_count"), F.col("before.rating_total")
+    continuing_count, continuing_stars = (F.sum(F.when(old_count.isNotNull(), amount)) for amount in (count, stars))
+    steps = {
+        "prev_continuing_avg": F.sum(old_stars) / F.sum(old_count),
+        "same_mix_avg": F.sum(old_count * stars / count) / F.sum(old_count),
+        "continuing_avg": continuing_stars / continuing_count,
+        "avg_rating": F.sum(stars) / F.sum(count),
+    }
+    years = (
+        summarize(rated, PRODUCT_KEY, year)
+        .withColumn("before", before)
+        .groupBy(year)
+        .agg(F.count(old_count).alias("continuing_products"), *(step.alias(name) for name, step in steps.items()))
+    )
+    year_before = F.first("avg_rating").over(Window.orderBy(year).rangeBetween(-1, -1))
+    compared = years.select(year, "continuing_products", year_before.alias("prev_avg_rating"), *steps)
+    return compared.where(F.col("prev_avg_rating").isNotNull())
+
+
 def top_critical_reviews(reviews: DataFrame, *, limit: int = 3) -> DataFrame:
     """Each product's most helpful one-star reviews; among equal votes the longer one wins."""
     columns = ["review_id", "helpful_vote", "text_length", "text"]

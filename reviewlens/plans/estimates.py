@@ -5,27 +5,28 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.defaults import PRICE_TIERS, SAMPLE_SIZE
 from reviewlens.operators import estimates
 from reviewlens.plans import inputs
-from reviewlens.sources.tables import PRODUCTS, REVIEWS
+from reviewlens.sources.tables import PRODUCTS
 
 
 def sampled_helpfulness_report(spark: SparkSession, data_dir: str, *, size: int = SAMPLE_SIZE) -> DataFrame:
     """Estimate helpfulness by text length from the review sample, with standard errors."""
-    return estimates.sampled_helpfulness_report(REVIEWS.read(spark, data_dir), size=size)
+    return estimates.sampled_helpfulness_report(inputs.raw(spark, data_dir, "helpful_vote"), size=size)
 
 
 def approx_price_tiers(spark: SparkSession, data_dir: str, *, tiers: int = PRICE_TIERS) -> DataFrame:
     """Show helpfulness by price tiers of about equal size that keep equal prices together."""
-    return estimates.approx_price_tiers(inputs.clean(spark, data_dir), PRODUCTS.read(spark, data_dir), tiers=tiers)
+    reviews = inputs.clean(spark, data_dir, "parent_asin", "helpful_vote")
+    return estimates.approx_price_tiers(reviews, PRODUCTS.read(spark, data_dir), tiers=tiers)
 
 
 def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and tail lengths of helpful and unhelpful reviews at each rating."""
-    return estimates.approx_length_percentiles(inputs.enriched(spark, data_dir))
+    return estimates.approx_length_percentiles(inputs.enriched(spark, data_dir, "helpful_vote"))
 
 
 def approx_review_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct reviewers and products behind the volume of each month, each year and all time."""
-    return estimates.approx_review_reach(inputs.enriched(spark, data_dir))
+    return estimates.approx_review_reach(inputs.enriched(spark, data_dir, "timestamp", "user_id", "parent_asin"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str, *, min_share: float = 0.0002) -> DataFrame:

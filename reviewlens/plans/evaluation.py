@@ -54,13 +54,13 @@ def calibration_table(spark: SparkSession, data_dir: str, *, bins: int = 10) ->
 
 def errors_by_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each model fails, by confusion counts and ROC area within each review length bin."""
-    scores, reviews = inputs.scores(spark, data_dir), REVIEWS.read(spark, data_dir)
+    scores, reviews = inputs.scores(spark, data_dir), REVIEWS.needing("text").read(spark, data_dir)
     return evaluation.errors_by_text_length(scores, reviews, _BY_MODEL)
 
 
 def product_ranking_quality(spark: SparkSession, data_dir: str, *, shown: int = 3) -> DataFrame:
     """Measure how well each model would bring the helpful reviews to the top of a product's page."""
-    scores, reviews = inputs.scores(spark, data_dir), REVIEWS.read(spark, data_dir)
+    scores, reviews = inputs.scores(spark, data_dir), REVIEWS.needing("parent_asin").read(spark, data_dir)
     return evaluation.product_ranking_quality(scores, reviews, _BY_MODEL, shown=shown)
 
 

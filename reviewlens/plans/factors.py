@@ -10,34 +10,38 @@ from reviewlens.plans import inputs
 
 def driver_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate helpfulness by rating, length, photos and verification, with all subtotals, for dashboard filters."""
-    return factors.subtotals(inputs.enriched(spark, data_dir))
+    return factors.subtotals(inputs.enriched(spark, data_dir, "helpful_vote", "images", "verified_purchase"))
 
 
 def driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which review feature goes most strongly with being helpful and with the number of votes."""
-    return factors.feature_correlations(inputs.enriched(spark, data_dir))
+    reviews = inputs.enriched(spark, data_dir, "helpful_vote", "images", "verified_purchase")
+    return factors.feature_correlations(reviews)
 
 
 def driver_regression(spark: SparkSession, data_dir: str, *, penalty: float = PENALTY) -> DataFrame:
     """Estimate how length, rating, photos and verification each change the odds of being helpful."""
-    return odds_ratios(inputs.enriched(spark, data_dir), penalty=penalty)
+    reviews = inputs.enriched(spark, data_dir, "helpful_vote", "images", "verified_purchase")
+    return odds_ratios(reviews, penalty=penalty)
 
 
 def photo_lift_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether photos pay off by themselves, by comparing reviews of similar length."""
-    return factors.photo_lift_by_length(inputs.enriched(spark, data_dir))
+    return factors.photo_lift_by_length(inputs.enriched(spark, data_dir, "helpful_vote", "images"))
 
 
 def aspect_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether reviews that mention fit, material, sizing or colour are more often helpful."""
-    return factors.aspect_helpfulness(inputs.texts(spark, data_dir))
+    return factors.aspect_helpfulness(inputs.texts(spark, data_dir, "helpful_vote"))
 
 
 def early_review_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether a product's first reviews collect more votes than its later ones."""
-    return factors.helpfulness_by_position(inputs.clean(spark, data_dir), "parent_asin")
+    reviews = inputs.clean(spark, data_dir, "parent_asin", "timestamp", "helpful_vote")
+    return factors.helpfulness_by_position(reviews, "parent_asin")
 
 
 def reviewer_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether people write more helpful reviews once they have written many."""
-    return factors.helpfulness_by_position(inputs.clean(spark, data_dir), "user_id")
+    reviews = inputs.clean(spark, data_dir, "user_id", "timestamp", "helpful_vote")
+    return factors.helpfulness_by_position(reviews, "user_id")

@@ -17,8 +17,8 @@ from reviewlens.stores import MonthlyReportStore, ReviewStore, stored_sample
 
 
 def scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw reviews after checking their schema."""
-    return inputs.with_image_count(REVIEWS.read(spark, data_dir))
+    """Read the raw reviews with whichever columns they have, after checking their types."""
+    return inputs.with_image_count(REVIEWS.needing().read(spark, data_dir))
 
 
 def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows at every stage from raw input to training and test sets."""
-    return quality.stage_row_counts(REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
+    return quality.stage_row_counts(inputs.raw(spark, data_dir, "parent_asin"), PRODUCTS.read(spark, data_dir))
 
 
 def land_reviews(
@@ -69,7 +69,7 @@ def land_parquet(
 
 def sample_reviews(spark: SparkSession, data_dir: str, *, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Draw a seeded sample of exactly ``size`` raw reviews, or all if there are fewer."""
-    return inputs.with_image_count(sample_exactly(REVIEWS.read(spark, data_dir), size, seed=seed))
+    return inputs.with_image_count(sample_exactly(REVIEWS.needing().read(spark, data_dir), size, seed=seed))
 
 
 def land_review_sample(

@@ -1,4 +1,10 @@
-"""The starting points that many jobs share."""
+"""The starting points that many jobs share.
+
+A job names in ``needs`` the review columns that it uses besides the id, the text and the rating. The table may
+lack all others.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,36 +16,45 @@ from reviewlens.runtime import use_idle_cores
 from reviewlens.sources import files
 from reviewlens.sources.tables import REVIEWS, SCORE_LOG, STOP_WORDS
 
+log = logging.getLogger(__name__)
+
+
+def raw(spark: SparkSession, data_dir: str, *needs: str) -> DataFrame:
+    """The raw reviews with the needed columns only."""
+    columns = ("review_id", "rating", "text", *needs)
+    return REVIEWS.needing(*columns).read(spark, data_dir).select(*columns)
+
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled reviews that have a text and a rating."""
-    return clean_reviews(REVIEWS.read(spark, data_dir))
+def clean(spark: SparkSession, data_dir: str, *needs: str) -> DataFrame:
+    """The reviews that have a text and a rating, labelled if their votes are needed."""
+    return clean_reviews(raw(spark, data_dir, *needs))
 
 
-def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean reviews with all row-level features."""
-    return enrich_reviews(REVIEWS.read(spark, data_dir))
+def enriched(spark: SparkSession, data_dir: str, *needs: str) -> DataFrame:
+    """The clean reviews with the row-level features of their columns."""
+    return enrich_reviews(raw(spark, data_dir, *needs))
 
 
-def texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def texts(spark: SparkSession, data_dir: str, *needs: str) -> DataFrame:
     """The clean reviews, for work that goes through every text."""
-    return clean_reviews(use_idle_cores(REVIEWS.read(spark, data_dir)))
+    return clean_reviews(use_idle_cores(raw(spark, data_dir, *needs)))
 
 
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def documents(spark: SparkSession, data_dir: str, *needs: str) -> DataFrame:
     """The clean reviews with their tokens and terms."""
-    return with_terms(texts(spark, data_dir), stop_words(spark, data_dir))
+    return with_terms(texts(spark, data_dir, *needs), stop_words(spark, data_dir))
 
 
-def trainable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` whose text is not empty."""
-    return training_rows(documents(spark, data_dir))
+def trainable(spark: SparkSession, data_dir: str, *needs: str) -> DataFrame:
+    """The labelled ``documents`` whose text is not empty."""
+    return training_rows(documents(spark, data_dir, "helpful_vote", *needs))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's stop list, or Spark's English one if the folder has none."""
     if files.exists(spark, STOP_WORDS.path(data_dir)):
         return STOP_WORDS.read(spark, data_dir)
+    log.warning("There is no %s, so Spark's English stop list is used", STOP_WORDS.path(data_dir))
     return english_stop_words(spark)
 
 
@@ -50,6 +65,8 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_image_count(reviews: DataFrame) -> DataFrame:
     """Put the size of each photo list in the list's place, for a flat result; a null list stays null."""
+    if "images" not in reviews.columns:
+        return reviews
     return reviews.withColumn("images", F.array_size("images")).withColumnRenamed("images", "image_count")
 
 

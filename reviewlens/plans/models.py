@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.defaults import PENALTY, TUNED_PENALTIES, TUNED_VOCABULARY_SIZES, VOCABULARY_SIZE
-from reviewlens.models import scoring, topics, validation
+from reviewlens.models import oversampling, scoring, topics, validation
 from reviewlens.models.classifier import fit_classifier, structured_features
-from reviewlens.models.oversampling import oversampling_study
-from reviewlens.operators.catalogue import with_lowest_price
-from reviewlens.operators.cleaning import training_rows, with_calendar
+from reviewlens.models.release import ModelStore, promote_if_better, with_structured_features
+from reviewlens.operators.cleaning import clean_reviews, is_clean, training_rows, with_calendar, with_text_length
 from reviewlens.operators.terms import with_terms
 from reviewlens.operators.vectors import fit_vocabulary
 from reviewlens.plans import inputs
-from reviewlens.sources.tables import PRODUCTS, REVIEWS, SAVED_MODEL
+from reviewlens.runtime import job_folder, stored
+from reviewlens.sources.json_lines import parse_json_lines
+from reviewlens.sources.tables import PRODUCTS, REVIEW_LINES, REVIEW_UPDATES, REVIEWS, SAVED_MODEL
+from reviewlens.stores import current_reviews
 
 
 def train_helpfulness_model(
@@ -43,18 +46,61 @@ def class_weighted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def structured_feature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and score on the text together with the rating, the text's length and the product's price."""
-    reviews, stop_words = training_rows(inputs.texts(spark, data_dir)), inputs.stop_words(spark, data_dir)
-    priced = with_lowest_price(reviews, PRODUCTS.read(spark, data_dir), key_profile=REVIEWS.read(spark, data_dir))
-    vocabulary = validation.training_vocabulary(with_terms(reviews, stop_words))
-    features = structured_features()
-    described = with_terms(priced.withColumns(features), stop_words)
-    scored = validation.fit_and_score(described, vocabulary, extra_features=list(features))
+    described = _structured_reviews(spark, data_dir)
+    vocabulary = validation.training_vocabulary(inputs.trainable(spark, data_dir))
+    scored = validation.fit_and_score(described, vocabulary, extra_features=list(structured_features()))
     return scored.select("review_id", "is_helpful", "price_numeric", "split", "probability", "prediction")
 
 
-def oversampled_model(spark: SparkSession, data_dir: str, *, neighbours: int = 5) -> DataFrame:
+def _structured_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = training_rows(inputs.texts(spark, data_dir, "parent_asin", "helpful_vote"))
+    profile = inputs.raw(spark, data_dir, "parent_asin")
+    described = with_structured_features(reviews, PRODUCTS.read(spark, data_dir), key_profile=profile)
+    return with_terms(described, inputs.stop_words(spark, data_dir))
+
+
+def publish_structured_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train on text, rating, length and price, store the model, and score the new review lines from the store.
+
+    ``fitted_probability`` is what the model gave before it was stored, to show that nothing was lost on the way.
+    """
+    lines = parse_json_lines(REVIEW_LINES.read(spark, data_dir), REVIEWS.record)
+    stop_words = inputs.stop_words(spark, data_dir)
+    vocabulary, features = fit_vocabulary(inputs.trainable(spark, data_dir)), list(structured_features())
+    classifier = fit_classifier(_structured_reviews(spark, data_dir), vocabulary, extra_features=features)
+    store = ModelStore(spark, job_folder(spark, output_dir, "structured_model"))
+    store.publish(classifier.to_table(spark), stop_words)
+
+    delivery = lines.where(is_clean()).select("line_id", "text", "rating", "parent_asin")
+    described = with_structured_features(with_text_length(delivery), PRODUCTS.read(spark, data_dir))
+    fitted = classifier.score(with_terms(described, stop_words))
+    scored = store.score(fitted.select(*described.columns, F.col("probability").alias("fitted_probability")))
+    scores = ("numeric_margin", "margin", "probability", "prediction", "fitted_probability")
+    return scored.select("line_id", "rating", "text_length", "price_numeric", *scores)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain after the reviews have changed, and keep in use whichever model ranks the new reviews better."""
+    known, current = inputs.raw(spark, data_dir, "helpful_vote"), SAVED_MODEL.read(spark, data_dir)
+    updates = REVIEW_UPDATES.needing("update_id", "changed_at", "is_deleted", *known.columns).read(spark, data_dir)
+    eligible = stored(training_rows(clean_reviews(current_reviews(known, updates))))
+    reviews, is_new = with_terms(eligible, inputs.stop_words(spark, data_dir)), F.col("is_new")
+    store = ModelStore(spark, job_folder(spark, output_dir, "active_model"))
+    return promote_if_better(reviews.where(~is_new), reviews.where(is_new), current, store)
+
+
+def oversampled_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    neighbours: int = oversampling.NEIGHBOURS,
+    orderings: int = oversampling.ORDERINGS,
+    block_size: int = oversampling.BLOCK_SIZE,
+    tolerance: float = oversampling.TOLERANCE,
+) -> DataFrame:
     """Compare the classifier with one whose training rows are balanced by synthetic helpful reviews."""
-    return oversampling_study(inputs.trainable(spark, data_dir), neighbours=neighbours)
+    search = {"neighbours": neighbours, "orderings": orderings, "block_size": block_size, "tolerance": tolerance}
+    return oversampling.oversampling_study(inputs.trainable(spark, data_dir), **search)
 
 
 def tune_model(
@@ -72,7 +118,7 @@ def tune_model(
 
 def backtest_by_year(spark: SparkSession, data_dir: str, *, years: int = 3) -> DataFrame:
     """Test whether the classifier holds up over time, by training on the past and testing on each recent year."""
-    reviews = with_calendar(inputs.trainable(spark, data_dir))
+    reviews = with_calendar(inputs.trainable(spark, data_dir, "timestamp"))
     return validation.backtest_by_year(reviews, years=years)
 
 
@@ -83,19 +129,27 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("review_id", "margin", "probability", "prediction")
 
 
+def explain_scores(spark: SparkSession, data_dir: str, *, limit: int = 3) -> DataFrame:
+    """Explain each review's score under the stored model by the terms that raise it most and lower it most."""
+    distinct = inputs.clean(spark, data_dir).select("review_id", "text").distinct()
+    reviews = with_terms(distinct, inputs.stop_words(spark, data_dir))
+    return scoring.explain_scores(reviews, SAVED_MODEL.read(spark, data_dir), limit=limit)
+
+
 def promising_unvoted_reviews(spark: SparkSession, data_dir: str, *, limit: int = 3) -> DataFrame:
     """Pick each product's reviews without votes that the stored model rates most likely to help."""
     model = SAVED_MODEL.read(spark, data_dir)
-    return scoring.promising_unvoted_reviews(inputs.documents(spark, data_dir), model, limit=limit)
+    reviews = inputs.documents(spark, data_dir, "parent_asin", "helpful_vote")
+    return scoring.promising_unvoted_reviews(reviews, model, limit=limit)
 
 
 def model_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by year how much of the review language the stored model knows, to tell when it needs refitting."""
-    reviews, model = with_calendar(inputs.documents(spark, data_dir)), SAVED_MODEL.read(spark, data_dir)
-    return scoring.term_coverage(reviews, model, ["review_year"])
+    reviews = with_calendar(inputs.documents(spark, data_dir, "timestamp"))
+    return scoring.term_coverage(reviews, SAVED_MODEL.read(spark, data_dir), ["review_year"])
 
 
 def review_topics(spark: SparkSession, data_dir: str, *, count: int = 8) -> DataFrame:
     """Learn ``count`` themes, such as fit, material and colour, and compare their helpful shares."""
-    reviews, stop_words = inputs.texts(spark, data_dir), inputs.stop_words(spark, data_dir)
+    reviews, stop_words = inputs.texts(spark, data_dir, "helpful_vote"), inputs.stop_words(spark, data_dir)
     return topics.review_topics(reviews, stop_words, topics=count)

@@ -19,6 +19,20 @@ WITH {_SCORED}
 SELECT review_id, margin, probability, (probability > 0.5)::INT AS prediction FROM scored
 """
 
+EXPLAIN_SCORES = f"""
+WITH {_SCORED},
+contributions AS (
+    SELECT DISTINCT scored.review_id, term, term_count::INT AS occurrences,
+        term_count * idf * coefficient AS contribution, probability
+    FROM doc_terms JOIN saved_model ON feature = term JOIN scored USING (doc_no)
+)
+SELECT review_id, if(contribution > 0, 'raises', 'lowers') AS direction,
+    (row_number() OVER (PARTITION BY review_id, direction ORDER BY round(abs(contribution), 9) DESC, term))::INT
+        AS rank,
+    term, occurrences, contribution, probability
+FROM contributions WHERE contribution <> 0 QUALIFY rank <= 3
+"""
+
 PROMISING_UNVOTED_REVIEWS = f"""
 WITH {_SCORED},
 unvoted AS (

@@ -7,19 +7,20 @@ from reviewlens.defaults import PRICE_TIERS
 from reviewlens.operators import catalogue, cleaning
 from reviewlens.operators.sampling import with_split
 from reviewlens.plans import inputs
-from reviewlens.runtime import job_folder
+from reviewlens.runtime import job_folder, use_idle_cores
 from reviewlens.sources.sinks import write_table
 from reviewlens.sources.tables import PRODUCTS, REVIEWS
 
 
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop reviews without a text or a rating, read unknown votes as 0, and label the helpful ones."""
-    return inputs.clean(spark, data_dir).select("review_id", "rating", "text", "helpful_vote", "is_helpful")
+    reviews = inputs.clean(spark, data_dir, "helpful_vote")
+    return reviews.select("review_id", "rating", "text", "helpful_vote", "is_helpful")
 
 
 def review_calendar(spark: SparkSession, data_dir: str, *, zone: str = "UTC") -> DataFrame:
     """Give each clean review its date, year and month in the time zone ``zone``."""
-    dated = cleaning.with_calendar(inputs.clean(spark, data_dir), zone=zone)
+    dated = cleaning.with_calendar(inputs.clean(spark, data_dir, "timestamp"), zone=zone)
     return dated.select("review_id", "review_date", "review_year", "review_month")
 
 
@@ -40,17 +41,17 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def photo_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each clean review by whether it has photos."""
-    return cleaning.with_photo_label(inputs.clean(spark, data_dir)).select("review_id", "has_images")
+    return cleaning.with_photo_label(inputs.clean(spark, data_dir, "images")).select("review_id", "has_images")
 
 
 def label_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each clean review to the helpful or the unhelpful cohort."""
-    return inputs.clean(spark, data_dir).select("review_id", cleaning.cohort_name().alias("cohort"))
+    return inputs.clean(spark, data_dir, "helpful_vote").select("review_id", cleaning.cohort_name().alias("cohort"))
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the texts and labels that a classifier can learn from."""
-    rows = cleaning.training_rows(inputs.clean(spark, data_dir))
+    rows = cleaning.training_rows(inputs.clean(spark, data_dir, "helpful_vote"))
     return rows.select("review_id", "text", F.col("is_helpful").cast("double"))
 
 
@@ -61,8 +62,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clean reviews with all their features as the base table of analyses, replacing an earlier one."""
-    folder = job_folder(spark, output_dir, "enriched_reviews")
-    return write_table(cleaning.with_features(inputs.texts(spark, data_dir)), folder).select(
+    enriched = cleaning.enrich_reviews(use_idle_cores(REVIEWS.read(spark, data_dir)))
+    return write_table(enriched, job_folder(spark, output_dir, "enriched_reviews")).select(
         "review_id",
         "parent_asin",
         "rating",
@@ -85,7 +86,8 @@ def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach catalogue columns to every clean review, keeping reviews whose product is unknown."""
-    raw, products = REVIEWS.read(spark, data_dir), catalogue.with_price(PRODUCTS.read(spark, data_dir))
+    reviews = inputs.raw(spark, data_dir, "parent_asin", "title")
+    raw, products = reviews, catalogue.with_price(PRODUCTS.read(spark, data_dir))
     return catalogue.attach_products(
         cleaning.clean_reviews(raw).select("review_id", "parent_asin", "rating", "title"),
         products.select("parent_asin", "title", "main_category", "store", "price_numeric"),
@@ -95,6 +97,6 @@ def attach_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priced_reviews(spark: SparkSession, data_dir: str, *, tiers: int = PRICE_TIERS) -> DataFrame:
     """Join clean reviews to their products' prices and cut them into equally sized price tiers."""
-    raw, products = REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir)
+    raw, products = inputs.raw(spark, data_dir, "parent_asin"), PRODUCTS.read(spark, data_dir)
     reviews = cleaning.clean_reviews(raw).select("review_id", "parent_asin")
     return catalogue.priced_reviews(reviews, products, tiers=tiers, key_profile=raw)

@@ -4,42 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.defaults import FIRST_TREND_YEAR, PRICE_TIERS
 from reviewlens.operators import products
-from reviewlens.operators.cleaning import clean_reviews
+from reviewlens.operators.cleaning import clean_reviews, is_posted_from
 from reviewlens.plans import inputs
-from reviewlens.sources.tables import PRODUCTS, REVIEWS
+from reviewlens.sources.tables import PRODUCTS
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the dashboard's headline figures."""
-    return products.kpi_scorecard(inputs.clean(spark, data_dir), PRODUCTS.read(spark, data_dir))
+    reviews = inputs.clean(spark, data_dir, "parent_asin", "helpful_vote", "verified_purchase", "images")
+    return products.kpi_scorecard(reviews, PRODUCTS.read(spark, data_dir))
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise volume, satisfaction, helpfulness and price for every reviewed product."""
-    return products.product_scorecard(inputs.enriched(spark, data_dir), PRODUCTS.read(spark, data_dir))
+    reviews = inputs.enriched(spark, data_dir, "parent_asin", "timestamp", "helpful_vote")
+    return products.product_scorecard(reviews, PRODUCTS.read(spark, data_dir))
 
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain by year why reviews have no price, and whether priced ones differ in helpfulness."""
-    return products.price_coverage(inputs.enriched(spark, data_dir), PRODUCTS.read(spark, data_dir))
+    reviews = inputs.enriched(spark, data_dir, "parent_asin", "timestamp", "helpful_vote")
+    return products.price_coverage(reviews, PRODUCTS.read(spark, data_dir))
 
 
 def category_price_tiers(spark: SparkSession, data_dir: str, *, tiers: int = PRICE_TIERS) -> DataFrame:
     """Cut price tiers within each category, so that a dear category doesn't pass for premium products."""
-    raw, catalogue = REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir)
+    raw, catalogue = inputs.raw(spark, data_dir, "parent_asin", "helpful_vote"), PRODUCTS.read(spark, data_dir)
     return products.category_price_tiers(clean_reviews(raw), catalogue, tiers=tiers, key_profile=raw)
 
 
 def store_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every store's monthly review volume and mean rating."""
-    return products.store_monthly_trend(inputs.enriched(spark, data_dir), PRODUCTS.read(spark, data_dir))
+    reviews = inputs.enriched(spark, data_dir, "parent_asin", "timestamp")
+    return products.store_monthly_trend(reviews, PRODUCTS.read(spark, data_dir))
 
 
 def product_rating_drift(spark: SparkSession, data_dir: str, *, since: int = FIRST_TREND_YEAR) -> DataFrame:
     """Warn of products whose mean rating has fallen since the year before."""
-    return products.product_rating_drift(inputs.enriched(spark, data_dir), since=since)
+    reviews = inputs.enriched(spark, data_dir, "parent_asin", "timestamp").where(is_posted_from(since))
+    return products.product_rating_drift(reviews, since=since)
+
+
+def satisfaction_change_breakdown(spark: SparkSession, data_dir: str, *, since: int = FIRST_TREND_YEAR) -> DataFrame:
+    """Tell whether a year's mean rating moved because the same products were rated differently, or others reviewed."""
+    reviews = inputs.enriched(spark, data_dir, "parent_asin", "timestamp").where(is_posted_from(since))
+    return products.satisfaction_change_breakdown(reviews, since=since)
 
 
 def top_critical_reviews(spark: SparkSession, data_dir: str, *, limit: int = 3) -> DataFrame:
     """Surface each product's most helpful one-star reviews."""
-    return products.top_critical_reviews(inputs.enriched(spark, data_dir), limit=limit)
+    reviews = inputs.enriched(spark, data_dir, "parent_asin", "helpful_vote")
+    return products.top_critical_reviews(reviews, limit=limit)

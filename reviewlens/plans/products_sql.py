@@ -67,6 +67,24 @@ FROM yearly AS this
 LEFT JOIN yearly AS prev ON prev.parent_asin = this.parent_asin AND prev.review_year = this.review_year - 1
 """
 
+SATISFACTION_CHANGE_BREAKDOWN = f"""
+WITH {CLEAN},
+rated AS (FROM clean WHERE {STAR_RATING} AND review_year >= 2013),
+years AS (SELECT review_year, avg(rating) AS stars FROM rated GROUP BY ALL),
+yearly AS (SELECT parent_asin, review_year, count(*) AS n, avg(rating) AS stars FROM rated GROUP BY ALL),
+continuing AS (
+    SELECT this.review_year, count(*) AS products, sum(prev.n * prev.stars) / sum(prev.n) AS prev_continuing_avg,
+        sum(prev.n * this.stars) / sum(prev.n) AS same_mix_avg, sum(this.n * this.stars) / sum(this.n) AS continuing_avg
+    FROM yearly AS this
+    JOIN yearly AS prev ON prev.parent_asin = this.parent_asin AND prev.review_year = this.review_year - 1
+    GROUP BY ALL
+)
+SELECT this.review_year, coalesce(products, 0) AS continuing_products, prev.stars AS prev_avg_rating,
+    prev_continuing_avg, same_mix_avg, continuing_avg, this.stars AS avg_rating
+FROM years AS this JOIN years AS prev ON prev.review_year = this.review_year - 1
+LEFT JOIN continuing ON continuing.review_year = this.review_year
+"""
+
 TOP_CRITICAL_REVIEWS = f"""
 WITH {CLEAN}
 SELECT parent_asin,

@@ -4,57 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.defaults import FIRST_TREND_YEAR, PRICE_TIERS
 from reviewlens.operators import reports
-from reviewlens.operators.cleaning import clean_reviews
+from reviewlens.operators.cleaning import clean_reviews, is_posted_from
 from reviewlens.plans import inputs
 from reviewlens.runtime import job_folder
 from reviewlens.sources.sinks import write_csv_report
-from reviewlens.sources.tables import PRODUCTS, REVIEWS
+from reviewlens.sources.tables import PRODUCTS
 
 
 def rating_by_verified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reviews by verified-purchase flag and star rating."""
-    return reports.rating_by_verified(inputs.clean(spark, data_dir))
+    return reports.rating_by_verified(inputs.clean(spark, data_dir, "verified_purchase"))
 
 
 def rating_by_purchase_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count reviews by star rating, labelled Verified or Unverified for charts."""
-    return reports.rating_by_purchase_type(inputs.clean(spark, data_dir))
+    return reports.rating_by_purchase_type(inputs.clean(spark, data_dir, "verified_purchase"))
 
 
 def helpfulness_by_price_tier(spark: SparkSession, data_dir: str, *, tiers: int = PRICE_TIERS) -> DataFrame:
     """Show whether reviews of dearer products are more often helpful."""
-    raw, products = REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir)
+    raw, products = inputs.raw(spark, data_dir, "parent_asin", "helpful_vote"), PRODUCTS.read(spark, data_dir)
     return reports.helpfulness_by_price_tier(clean_reviews(raw), products, tiers=tiers, key_profile=raw)
 
 
 def helpfulness_by_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether longer reviews are more often helpful."""
-    return reports.helpfulness_by_text_length(inputs.enriched(spark, data_dir))
+    return reports.helpfulness_by_text_length(inputs.enriched(spark, data_dir, "helpful_vote"))
 
 
 def helpfulness_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which star ratings other shoppers find most helpful."""
-    return reports.helpfulness_by_rating(inputs.clean(spark, data_dir))
+    return reports.helpfulness_by_rating(inputs.clean(spark, data_dir, "helpful_vote"))
 
 
 def photo_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare helpfulness, length and volume of reviews with and without photos."""
-    return reports.photo_impact(inputs.enriched(spark, data_dir))
+    return reports.photo_impact(inputs.enriched(spark, data_dir, "images", "helpful_vote"))
 
 
 def yearly_satisfaction(spark: SparkSession, data_dir: str, *, since: int = FIRST_TREND_YEAR) -> DataFrame:
     """Track mean rating, volume and helpful share by year."""
-    return reports.yearly_satisfaction(inputs.enriched(spark, data_dir), since=since)
+    reviews = inputs.enriched(spark, data_dir, "timestamp", "helpful_vote").where(is_posted_from(since))
+    return reports.yearly_satisfaction(reviews, since=since)
 
 
 def temporal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track monthly volume and helpful share, with the previous count and a rolling three-month mean."""
-    return reports.temporal_trends(inputs.enriched(spark, data_dir))
+    return reports.temporal_trends(inputs.enriched(spark, data_dir, "timestamp", "helpful_vote"))
 
 
 def monthly_running_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track monthly volume, with the previous count and the running mean since the start."""
-    return reports.monthly_running_trend(inputs.enriched(spark, data_dir))
+    return reports.monthly_running_trend(inputs.enriched(spark, data_dir, "timestamp"))
 
 
 def export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -19,10 +19,10 @@ from reviewlens.operators.summary import DASHBOARD_DIMENSIONS, summarize
 from reviewlens.operators.terms import with_terms
 from reviewlens.plans import inputs
 from reviewlens.runtime import job_folder, map_concurrently, materialize, use_idle_cores
-from reviewlens.sources.files import child
+from reviewlens.sources.files import child, exists
 from reviewlens.sources.landing import land_tables
 from reviewlens.sources.sinks import write_csv_report, write_json_report, write_table
-from reviewlens.sources.tables import PRODUCTS, REVIEWS
+from reviewlens.sources.tables import PRODUCTS, REVIEWS, STOP_WORDS
 from reviewlens.stores import stored_sample
 
 log = logging.getLogger(__name__)
@@ -126,12 +126,14 @@ def helpfulness_study(
     share the landed inputs but write below ``sample`` and ``full``, so one is never taken for the other.
     """
     folder = job_folder(spark, output_dir)
-    stop_words = inputs.stop_words(spark, data_dir)
-    raw, products = land_tables(spark, [REVIEWS, PRODUCTS], data_dir, child(folder, "raw"))
+    landed, tables = child(folder, "raw"), [REVIEWS, PRODUCTS]
+    if any(exists(spark, STOP_WORDS.path(place)) for place in (landed, data_dir)):
+        tables.append(STOP_WORDS)
+    raw, products, *_ = land_tables(spark, tables, data_dir, landed)
     if sample:
         raw = stored_sample(raw, child(folder, "samples"), sample_size)
     results = child(folder, "sample" if sample else "full")
-    texts = with_terms(clean_reviews(use_idle_cores(raw)), stop_words)
+    texts = with_terms(clean_reviews(use_idle_cores(raw)), inputs.stop_words(spark, landed))
 
     stages = write_table(stage_row_counts(raw, products), child(results, "stage_row_counts"))
     log.info("Rows by stage: %s", stages.first().asDict())

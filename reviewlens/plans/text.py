@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.defaults import FIRST_TREND_YEAR, VOCABULARY_SIZE
 from reviewlens.operators import keywords, terms
-from reviewlens.operators.cleaning import with_calendar, with_text_length, with_word_count
+from reviewlens.operators.cleaning import is_posted_from, with_calendar, with_text_length, with_word_count
 from reviewlens.operators.vectors import fit_vocabulary, vector_entries
 from reviewlens.plans import inputs
 
@@ -68,20 +68,20 @@ def top_idf_terms(spark: SparkSession, data_dir: str, *, limit: int = 20) -> Dat
 
 def keyword_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the highest-idf terms of all, helpful and unhelpful reviews, each with its own vocabulary."""
-    return keywords.keyword_analysis(inputs.documents(spark, data_dir))
+    return keywords.keyword_analysis(inputs.documents(spark, data_dir, "helpful_vote"))
 
 
 def term_helpfulness_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms that set helpful reviews apart from unhelpful ones."""
-    return keywords.term_helpfulness_lift(inputs.documents(spark, data_dir))
+    return keywords.term_helpfulness_lift(inputs.documents(spark, data_dir, "helpful_vote"))
 
 
 def product_keywords(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
     """Describe each product by the terms with the greatest TF-IDF weight in its reviews."""
-    return keywords.product_keywords(inputs.documents(spark, data_dir), limit=limit)
+    return keywords.product_keywords(inputs.documents(spark, data_dir, "parent_asin"), limit=limit)
 
 
 def yearly_keywords(spark: SparkSession, data_dir: str, *, since: int = FIRST_TREND_YEAR) -> DataFrame:
     """Show how review language changes, by the terms most concentrated in each year."""
-    reviews = with_calendar(inputs.documents(spark, data_dir))
+    reviews = with_calendar(inputs.documents(spark, data_dir, "timestamp").where(is_posted_from(since)))
     return keywords.yearly_keywords(reviews, since=since)

@@ -1,6 +1,6 @@
 """The input tables: their declared columns, and batch and streaming readers that check them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,10 @@ class Table:
         """Where the table lies in a data folder."""
         return files.child(folder, f"{self.name}.parquet")
 
+    def needing(self, *columns: str) -> "Table":
+        """The same table for a job that can do without all columns but these."""
+        return replace(self, optional=tuple(name for name in self.schema.names if name not in columns))
+
     def conform(self, frame: DataFrame) -> DataFrame:
         """Check ``frame`` against the declared columns, without a job, and widen its numbers to them.
 

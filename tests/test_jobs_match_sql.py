@@ -68,6 +68,7 @@ STATEMENTS = {
     products.category_price_tiers: products_sql.CATEGORY_PRICE_TIERS,
     products.store_monthly_trend: products_sql.STORE_MONTHLY_TREND,
     products.product_rating_drift: products_sql.PRODUCT_RATING_DRIFT,
+    products.satisfaction_change_breakdown: products_sql.SATISFACTION_CHANGE_BREAKDOWN,
     products.top_critical_reviews: products_sql.TOP_CRITICAL_REVIEWS,
     factors.early_review_advantage: factors_sql.EARLY_REVIEW_ADVANTAGE,
     factors.reviewer_experience: factors_sql.REVIEWER_EXPERIENCE,
@@ -88,6 +89,7 @@ STATEMENTS = {
     text.product_keywords: text_sql.PRODUCT_KEYWORDS,
     text.yearly_keywords: text_sql.YEARLY_KEYWORDS,
     models.score_with_saved_model: models_sql.SCORE_WITH_SAVED_MODEL,
+    models.explain_scores: models_sql.EXPLAIN_SCORES,
     models.promising_unvoted_reviews: models_sql.PROMISING_UNVOTED_REVIEWS,
     models.model_term_coverage: models_sql.MODEL_TERM_COVERAGE,
     evaluation.confusion_counts: evaluation_sql.CONFUSION_COUNTS,

@@ -161,7 +161,7 @@ def test_among_equal_settings_the_simplest_is_best(spark, tmp_path):
 
 
 def test_the_backtest_equals_separate_fits(spark, medium_dir):
-    reviews = with_calendar(inputs.trainable(spark, medium_dir))
+    reviews = with_calendar(inputs.trainable(spark, medium_dir, "timestamp"))
     result = validation.backtest_by_year(reviews, vocabulary_size=200).collect()
     rows = reviews.select("review_year", "is_helpful", "terms").toPandas().dropna()
     assert sorted(trial.test_year for trial in result) == sorted(rows.review_year.unique())[-3:]

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from reviewlens.models import validation
+from reviewlens.operators import keywords
 from reviewlens.plans import estimates, evaluation, factors, ingest, models, preparation, products, reports, text
 from tests.support import WIDE_SHUFFLES, physical_plan, settings
 
@@ -92,3 +94,30 @@ def test_ranking_gathers_nothing_but_one_total_per_key_range(spark, small_dir, j
 def test_only_summed_up_rows_are_shuffled_to_meet_the_catalogue(spark, small_dir, job):
     shuffled = inputs_of(physical_plan(job(spark, small_dir)), "Exchange")
     assert shuffled and all("HashAggregate" in line for line in shuffled)
+
+
+@pytest.mark.parametrize(
+    "job", [reports.yearly_satisfaction, products.product_rating_drift, products.satisfaction_change_breakdown]
+)
+def test_the_first_year_bounds_the_scan(spark, small_dir, job):
+    assert "GreaterThanOrEqual(timestamp,1356998400000)" in physical_plan(job(spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "steps"),
+    [
+        (text.yearly_keywords, keywords, ["term_statistics"]),
+        (models.backtest_by_year, validation, ["term_statistics", "cached", "evaluate"]),
+    ],
+)
+def test_years_bound_each_of_the_few_scans_that_split_texts(spark, small_dir, monkeypatch, job, module, steps):
+    plans = []
+
+    def recording(step):
+        return lambda rows, *others: plans.append(physical_plan(rows)) or step(rows, *others)
+
+    for name in steps:
+        monkeypatch.setattr(module, name, recording(getattr(module, name)))
+    job(spark, small_dir)
+    assert [len(scanned_columns(plan)) for plan in plans] == [1] * len(steps)
+    assert all(re.search(r"(LessThan|GreaterThanOrEqual)\(timestamp,", plan) for plan in plans)

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.plans import ingest, preparation
+from reviewlens.plans import ingest, preparation, reports, studies, text
 from reviewlens.sources.json_lines import parse_json_lines
 from reviewlens.sources.sinks import write_csv_report, write_json_report, write_table
 from reviewlens.sources.tables import PRODUCTS, REVIEW_LINES, REVIEWS, SCORE_LOG, SchemaError
@@ -79,6 +79,19 @@ def test_schema_errors_name_every_faulty_column(spark):
         PRODUCTS.conform(frame(spark, [], "parent_asin string, price double"))
 
 
+def test_a_job_needs_only_its_own_columns_and_a_writing_job_names_all_that_are_missing(spark, tmp_path):
+    data_dir, schema = str(tmp_path), "parent_asin string, rating int, text string, helpful_vote int"
+    frame(spark, [("P1", 5, "Soft scarf", 2), ("P2", 1, "Torn", 0)], schema).write.parquet(REVIEWS.path(data_dir))
+    assert ingest.scan_reviews(spark, data_dir).count() == 2
+    assert_same_rows(text.tokenize(spark, data_dir).drop("review_id"), [(0, "soft"), (1, "scarf"), (0, "torn")])
+    assert_same_rows(reports.helpfulness_by_rating(spark, data_dir), [(1.0, 0.0, 0.0, 1), (5.0, 1.0, 2.0, 1)])
+    with pytest.raises(SchemaError, match="reviews: column images is missing$"):
+        reports.photo_impact(spark, data_dir)
+    for job in (ingest.validate_inputs, preparation.enriched_reviews, studies.report_bundle):
+        with pytest.raises(SchemaError, match="images is missing.*timestamp is missing.*verified_purchase is missing"):
+            job(spark, data_dir)
+
+
 def test_narrow_numbers_extra_columns_and_missing_optional_ones_are_accepted(spark):
     narrow = {"rating": F.lit(4), "helpful_vote": F.lit(2), "images": F.lit(["a.jpg"]), "extra": F.lit("kept")}
     conformed = REVIEWS.conform(frame(spark, [review(1)], REVIEWS.schema).drop("asin").withColumns(narrow))

@@ -2,12 +2,13 @@
 
 import csv
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
 
 from reviewlens.cli import jobs, main
-from reviewlens.plans import reports_sql, studies
+from reviewlens.plans import inputs, reports_sql, studies, text_sql
 from reviewlens.sources.tables import PRODUCTS, REVIEWS, STOP_WORDS
 from tests.odd_tables import review, write_rows
 from tests.support import assert_matches_sql, assert_same_rows, file_stamps
@@ -44,13 +45,18 @@ def test_the_dashboard_export_restarts_from_its_landed_inputs(spark, small_dir,
     assert file_stamps(tmp_path / "raw") == landed
 
 
-def test_a_full_study_never_uses_the_sample_and_replaces_partial_outputs(spark, small_dir, tmp_path):
+def test_a_full_study_needs_no_source_never_uses_the_sample_and_replaces_partial_outputs(spark, small_dir, tmp_path):
     def stages(mode):
         return spark.read.parquet(str(tmp_path / mode / "stage_row_counts")).first()
 
-    studies.helpfulness_study(spark, small_dir, str(tmp_path), sample=True, sample_size=400)
+    source = tmp_path / "source"
+    write_rows(Path(STOP_WORDS.path(source)), STOP_WORDS, [{"word": "fits"}])
+    for table in (REVIEWS, PRODUCTS):
+        shutil.copy(table.path(small_dir), source)
+    studies.helpfulness_study(spark, str(source), str(tmp_path), sample=True, sample_size=400)
     write_rows(tmp_path / "full" / "temporal_trends" / "part-00009.parquet", STOP_WORDS, [{"word": "stale"}])
-    full = {row.output_name: row for row in studies.helpfulness_study(spark, small_dir, str(tmp_path)).collect()}
+    restarted = studies.helpfulness_study(spark, str(tmp_path / "source_is_gone"), str(tmp_path))
+    full = {row.output_name: row for row in restarted.collect()}
 
     assert (stages("sample").raw_reviews, stages("full").raw_reviews) == (400, REVIEWS.read(spark, small_dir).count())
     assert stages("sample").raw_products == stages("full").raw_products
@@ -58,6 +64,19 @@ def test_a_full_study_never_uses_the_sample_and_replaces_partial_outputs(spark,
     trend = spark.read.parquet(str(tmp_path / "full" / "temporal_trends"))
     assert_matches_sql(trend, small_dir, reports_sql.TEMPORAL_TRENDS)
     assert len(list(tmp_path.glob("*/metrics/classification_metrics.json"))) == 2
+    keywords = spark.read.parquet(str(tmp_path / "full" / "keyword_analysis"))
+    assert_matches_sql(keywords, str(source), text_sql.KEYWORD_ANALYSIS)
+
+
+def test_a_missing_stop_list_is_logged(spark, tmp_path, caplog):
+    assert inputs.stop_words(spark, str(tmp_path)).count() == 181
+    assert "English stop list is used" in caplog.text
+
+
+def test_a_job_that_stores_something_needs_an_output_folder(capsys):
+    with pytest.raises(SystemExit):
+        main(["stream_score_reviews", "--input", "data"])
+    assert "required: --output" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize("job", ["report_bundle", "helpfulness_study", "validate_inputs"])
