@@ -1,32 +1,65 @@
 """Themes in review texts, learned by latent Dirichlet allocation, and how helpful each theme's reviews are."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import ASPECT_WORDS, SEED
 from reviewlens.functions.text import bare_words
-from reviewlens.functions.vectors import stored_values
+from reviewlens.functions.vectors import stored_indices, stored_values
+from reviewlens.models import topic_steps
 from reviewlens.operators.summary import HELPFULNESS, mean, summarize
 from reviewlens.operators.terms import remove_stop_words
 from reviewlens.operators.vectors import Vocabulary, fit_vocabulary
 from reviewlens.runtime import cached, materialize
 
+# The task code travels with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(topic_steps)
+
 _TOPIC = pa.schema([("topic", pa.int32()), ("aspect", pa.string()), ("top_terms", pa.string())])
 # The weight of a word's lift, beside its probability, in naming a topic (Sievert and Shirley, 2014).
 _LIFT_WEIGHT = 0.4
-_LEAST_REVIEWS_PER_STEP = 2000
+# The fit ends early once an iteration moves no topic's word probabilities by this much in all.
+_SETTLED = 0.001
+
+
+def _expected_word_counts(counts: DataFrame, topics: np.ndarray) -> np.ndarray:
+    """How often each topic accounts for each word, over all reviews. Every task adds up its own reviews first."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = sum((topic_steps.assign_words(batch, topics)[0] for batch in batches), np.zeros(topics.shape))
+        yield pa.record_batch({"cell": np.arange(found.size), "count": found.ravel()})
+
+    sums = counts.mapInArrow(add_up, "cell long, count double").groupBy("cell").sum("count").toArrow()
+    return sums.sort_by("cell")["sum(count)"].to_numpy().reshape(topics.shape)
+
+
+def _probabilities(word_counts: np.ndarray) -> np.ndarray:
+    return word_counts / word_counts.sum(axis=1, keepdims=True)
+
+
+def _fit_topics(counts: DataFrame, shape: tuple[int, int], iterations: int, seed: int) -> np.ndarray:
+    """Smoothed word counts by topic, from expectation-maximisation over all reviews (Asuncion et al., 2009)."""
+    word_counts = np.random.default_rng(seed).exponential(size=shape)
+    for _ in range(iterations):
+        topics = _probabilities(word_counts)
+        word_counts = _expected_word_counts(counts, topics) + 1 / shape[0]
+        if np.abs(_probabilities(word_counts) - topics).sum(axis=1).max() < _SETTLED:
+            break
+    return word_counts
+
 
+def _with_main_topic(counts: DataFrame, topics: np.ndarray) -> DataFrame:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = topic_steps.assign_words(batch, topics)[1].argmax(axis=0) + 1
+            yield batch.drop_columns(["indices", "values"]).append_column("topic", pa.array(numbers, pa.int32()))
 
-def _fit_topics(counts: DataFrame, topics: int, iterations: int, seed: int) -> LDAModel:
-    """Fit in mini-batches that add up to one pass over a large corpus, and to several over a small one."""
-    share = min(max(1 / iterations, _LEAST_REVIEWS_PER_STEP / counts.count()), 1.0)
-    return LDA(k=topics, maxIter=iterations, subsamplingRate=share, learningOffset=1.0, seed=seed).fit(counts)
+    return counts.mapInArrow(choose, counts.drop("indices", "values").schema.add("topic", "integer"))
 
 
 def _describe_topics(
@@ -56,15 +89,15 @@ def review_topics(
     topics: int = 8,
     vocabulary_size: int = 1000,
     terms_per_topic: int = 10,
-    iterations: int = 20,
+    iterations: int = 30,
     aspects: Mapping[str, Iterable[str]] = ASPECT_WORDS,
     seed: int = SEED,
 ) -> DataFrame:
     """One row per topic: its words, and the helpfulness of the clean reviews that are mostly about it.
 
     Words are taken without punctuation here, so that ``fit`` and ``fit.`` are one. Reviews without any known
-    word form a row with a null topic. ``lift`` is a topic's helpful share over that of all reviews. The fit is
-    online, in mini-batches, so the topics can vary with the file layout.
+    word form a row with a null topic. ``lift`` is a topic's helpful share over that of all reviews. Every review
+    with a known word takes part in every iteration, so the file layout matters only through rounding.
     """
     spark = reviews.sparkSession
     words = reviews.select("is_helpful", "helpful_vote", bare_words(F.col("text")).alias("tokens"))
@@ -72,14 +105,15 @@ def review_topics(
     vocabulary = fit_vocabulary(documents, vocabulary_size)
     descriptions, summary = [], summarize(documents, F.lit(None).cast("int").alias("topic"))
     if vocabulary.terms:
-        with cached(vocabulary.with_counts(documents, "features").drop("terms")) as vectors:
-            has_words = F.array_size(stored_values(F.col("features"))) > 0
-            model = _fit_topics(vectors.where(has_words), topics, iterations, seed)
-            shares = F.col("shares")
-            mixed = model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))
-            main_topic = F.when(has_words, F.array_position(shares, F.array_max(shares)).cast("int"))
-            summary = materialize(summarize(mixed, main_topic.alias("topic")))
-        descriptions = _describe_topics(model.topicsMatrix().toArray(), vocabulary, aspects, terms_per_topic)
+        features, has_words = F.col("features"), F.array_size("values") > 0
+        entries = stored_indices(features).alias("indices"), stored_values(features).alias("values")
+        counted = vocabulary.with_counts(documents, "features").select("is_helpful", "helpful_vote", *entries)
+        with cached(counted) as counts:
+            word_counts = _fit_topics(counts.where(has_words), (topics, vocabulary.width()), iterations, seed)
+            assigned = _with_main_topic(counts.where(has_words), _probabilities(word_counts))
+            everyone = assigned.unionByName(counts.where(~has_words), allowMissingColumns=True)
+            summary = materialize(summarize(everyone, "topic"))
+        descriptions = _describe_topics(word_counts.T, vocabulary, aspects, terms_per_topic)
 
     named = spark.createDataFrame(pa.Table.from_pylist(descriptions, _TOPIC)).join(summary, "topic", "full")
     everything = Window.partitionBy()

@@ -6,7 +6,8 @@ import pytest
 
 from reviewlens.models.topics import review_topics
 from reviewlens.plans import inputs, models
-from tests.support import frame
+from reviewlens.sources.tables import REVIEWS, STOP_WORDS
+from tests.support import assert_same_rows, frame
 
 # Made-up reviews draw their words from one of these themes; only the first theme's reviews are helpful.
 THEMES = {
@@ -34,7 +35,13 @@ def test_planted_themes_are_found_and_compared(spark):
 
 
 def test_every_odd_review_is_counted_once(spark, odd_dir):
-    topics, reviews = models.review_topics(spark, odd_dir).collect(), inputs.clean(spark, odd_dir)
+    topics, reviews = models.review_topics(spark, odd_dir).collect(), inputs.clean(spark, odd_dir, "helpful_vote")
     assert sum(row.review_count for row in topics) == reviews.count()
     helpful = sum(row.review_count * row.helpful_rate for row in topics if row.review_count)
     assert helpful == pytest.approx(reviews.where("is_helpful = 1").count())
+
+
+def test_topics_are_the_same_from_one_file_and_from_three(spark, small_dir, tmp_path):
+    for table in (REVIEWS, STOP_WORDS):
+        table.read(spark, small_dir).repartition(3).write.parquet(table.path(tmp_path))
+    assert_same_rows(models.review_topics(spark, str(tmp_path)), models.review_topics(spark, small_dir), 1e-6)
