@@ -19,6 +19,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits already name no character, and Python refuses to read thousands of them.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Tags of HTML: those without content, those of running text, and all that begin a block.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -134,7 +136,7 @@ class Page:
         return not wraps_article and element.tag not in ("html", "body", "main")
 
     def _add_text(self, source: str) -> None:
-        self.runs.append(text := html.unescape(source))
+        self.runs.append(text := html.unescape(_LONG_NUMBER.sub(r"&#\1", source)))
         if words := " ".join(text.split()):
             element = self._open[-1]
             element.content.append(words)

@@ -27,6 +27,8 @@ OPEN_BINS = 4096
 
 _WAVES_PER_LANE = 4
 _ID_TYPE = np.dtype("<u4")
+# A far longer run of white space overflows the stack of tiktoken's pattern matcher.
+_LONGEST_PLAIN_WORD = 10_000
 
 
 class BestFit:
@@ -90,7 +92,8 @@ class RankTokenizer(WordTokenizer):
         return pa.array(map(self._word_ids, words), ID_LISTS, size=len(words))
 
     def _word_ids(self, word: str) -> list[int]:
-        if self.by_rank and word.lstrip().isprintable() and not self.added_pattern.search(word):
+        is_plain = len(word) <= _LONGEST_PLAIN_WORD and word.lstrip().isprintable()
+        if self.by_rank and is_plain and not self.added_pattern.search(word):
             return self.by_rank.encode_ordinary(word)
         return self.library_ids(word)
 

@@ -7,7 +7,6 @@ one token. A pre-token that equals such a string counts as 1 at the cost of a se
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
-from functools import cached_property, lru_cache
 from itertools import chain, filterfalse
 from pathlib import Path
 
@@ -17,10 +16,27 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reviewlens.llm.tasks import Columns, map_texts
-from reviewlens.llm.tokenizer_files import REMEMBERED_WORDS, WordTokenizer, spaced_words
+from reviewlens.llm.tokenizer_files import WordTokenizer, spaced_words
 
 _SPACE_MARK = "▁"
 _MARKED_WORD = re.compile(f"{_SPACE_MARK}+[^{_SPACE_MARK}]*")
+_REMEMBERED_WORDS = 750_000
+_LONGEST_REMEMBERED = 40
+
+
+class _Memory(dict):
+    """The results of ``compute`` for the short strings that were looked up since it was last full."""
+
+    def __init__(self, compute: Callable[[str], object]):
+        self.compute = compute
+
+    def __missing__(self, word: str) -> object:
+        result = self.compute(word)
+        if len(self) == _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = result
+        return result
 
 
 class TokenCounter(ABC):
@@ -28,9 +44,7 @@ class TokenCounter(ABC):
 
     def __init__(self, vocabulary: Iterable[str | int]):
         self.whole_tokens = frozenset(entry for entry in vocabulary if self.merged_length(entry) == 1)
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if not name.startswith("_remembered")}
+        self._lengths = _Memory(self.merged_length)
 
     @abstractmethod
     def pre_tokens(self, text: str) -> list:
@@ -44,11 +58,7 @@ class TokenCounter(ABC):
         """The number of tokens of ``text``."""
         pre_tokens = self.pre_tokens(text)
         rest = list(filterfalse(self.whole_tokens.__contains__, pre_tokens))
-        return len(pre_tokens) - len(rest) + sum(map(self._remembered_length, rest))
-
-    @cached_property
-    def _remembered_length(self) -> Callable[[str], int]:
-        return lru_cache(REMEMBERED_WORDS)(self.merged_length)
+        return len(pre_tokens) - len(rest) + sum(map(self._lengths.__getitem__, rest))
 
 
 class SentencePieceCounter(TokenCounter):
@@ -75,19 +85,16 @@ class TokenizersCounter(TokenCounter):
 
     def __init__(self, path: str | Path):
         self.words = WordTokenizer(path)
+        self._splits = _Memory(self.words.pre_tokens)
         super().__init__([*self.words.library.get_vocab(with_added_tokens=False), *self.words.added_ids.values()])
 
     def pre_tokens(self, text: str) -> list[str | int]:
         (words,) = spaced_words(pa.array([text])).to_pylist()
-        return list(chain.from_iterable(map(self._remembered_split, words)))
+        return list(chain.from_iterable(map(self._splits.__getitem__, words)))
 
     def merged_length(self, pre_token: str | int) -> int:
         return 1 if isinstance(pre_token, int) else len(self.words.library.model.tokenize(pre_token))
 
-    @cached_property
-    def _remembered_split(self) -> Callable[[str], tuple]:
-        return lru_cache(REMEMBERED_WORDS)(lambda word: tuple(self.words.pre_tokens(word)))
-
 
 def token_counter(path: str | Path) -> TokenCounter:
     """The counter for a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file."""

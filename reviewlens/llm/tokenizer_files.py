@@ -6,12 +6,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from reviewlens.llm.tasks import joined_lists
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 2**19
+REMEMBERED_BYTES = 2**24
 ID_LISTS = pa.list_(pa.int32())
 
 # In UTF-8, the last byte but one of every white-space character outside ASCII is among these.
@@ -103,9 +104,11 @@ class WordTokenizer:
         return joined_lists(ids.take(coded.indices[known:]), words.offsets)
 
     def _remember(self, words: pa.Array, ids: pa.ListArray, new_uses: np.ndarray) -> None:
-        """Keep all words, or the most used ones once there are twice as many as are to be remembered."""
+        """Keep all words until they take twice ``REMEMBERED_BYTES``, and then the most used ones that fit."""
         uses = new_uses + np.pad(self._uses, (0, len(words) - len(self._uses)))
-        if len(words) > 2 * REMEMBERED_WORDS:
-            kept = np.sort(np.argsort(uses, kind="stable")[-REMEMBERED_WORDS:])
+        if words.nbytes + ids.nbytes > 2 * REMEMBERED_BYTES:
+            sizes = pc.binary_length(words).to_numpy() + 4 * (ids.value_lengths().to_numpy() + 2)
+            order = np.argsort(-uses, kind="stable")
+            kept = np.sort(order[np.cumsum(sizes[order]) <= REMEMBERED_BYTES])
             words, ids, uses = words.take(kept), ids.take(kept), uses[kept] / 2
         self._words, self._ids, self._uses = words, ids, uses

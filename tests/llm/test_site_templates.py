@@ -26,6 +26,7 @@ STORY_TEXT = "Title The story itself, which is told at some length."
         ("<table><tr><td class=menu>m<td>cell<tr><td>row</table>", "cell row"),
         ("<p hidden>a</p><p style='display: none'>b</p><p class='shadow read'>c</p><script>open", "c"),
         ("<nav>Menu</nav><article></article><div>Small print</div>", ""),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],

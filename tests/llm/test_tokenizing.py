@@ -74,7 +74,7 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(name, text):
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizer_files, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(tokenizer_files, "REMEMBERED_BYTES", 60)
     texts, tokenizer = pa.array(ODD_TEXTS[1:13] * 2), WordTokenizer(tokenizer_file(BYTE_BPE))
     for start in range(0, len(texts), 2):
         block = texts[start : start + 2]
@@ -87,6 +87,10 @@ def test_ranks_are_used_only_for_a_file_that_they_must_agree_with():
     assert loaded(RankTokenizer, BYTE_BPE).encode(pa.array([text])).to_pylist() == [library_ids(BYTE_BPE, text)]
 
 
+def test_a_million_line_breaks_are_encoded():
+    assert len(loaded(RankTokenizer, BYTE_BPE).encode(pa.array(["\n" * 1_100_000]))[0]) == 550_000
+
+
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE, PIECE_BPE])
 @given(text=TEXTS | strategies.sampled_from(ODD_TEXTS[1:-1]))
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -100,10 +104,9 @@ def test_only_proven_strings_take_the_shortcut(tmp_path):
     vocabulary = {label: number for number, label in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
     tokenizer.model = models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")])
     tokenizer.save(str(tmp_path / "tiny.json"))
-    counter, asked = token_counter(tmp_path / "tiny.json"), []
-    merge = counter.merged_length
-    counter.merged_length = lambda pre_token: asked.append(pre_token) or merge(pre_token)
-    assert (counter.count("ab"), counter.count("abc"), asked) == (1, 2, ["abc"])
+    counter = token_counter(tmp_path / "tiny.json")
+    assert (counter.count("ab"), counter.count("abc")) == (1, 2)
+    assert counter._lengths == {"abc": 2}
 
 
 def test_a_file_whose_tokens_span_words_is_refused(tmp_path):
