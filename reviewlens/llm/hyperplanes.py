@@ -24,6 +24,7 @@ from reviewlens.defaults import SEED
 from reviewlens.functions.numeric import total
 from reviewlens.llm.components import with_component_ids, with_roots
 from reviewlens.llm.tasks import Batches, Columns, map_batches, sorted_groups
+from reviewlens.operators.sampling import sample_exactly
 from reviewlens.operators.skew import join_balanced
 from reviewlens.runtime import shuffle_width, stored
 
@@ -74,7 +75,7 @@ class _Cliques:
     def find(cls, distinct: DataFrame, link_cosine: float, min_share: float) -> "_Cliques":
         """The centres around which about ``min_share`` of the vectors lie, or more."""
         min_cosine, centres = math.sqrt((1 + link_cosine) / 2) + _ROUNDING, []
-        sample = distinct.orderBy("content").limit(_CENTRE_SAMPLE).toArrow().sort_by("scope")
+        sample = sample_exactly(distinct, _CENTRE_SAMPLE, key="content").toArrow().sort_by("content").sort_by("scope")
         for (scope,), parts in sorted_groups(sample.to_batches(), ["scope"]):
             vectors = _unit_vectors(pa.concat_batches(list(parts))["embedding"])
             close = vectors @ vectors.T >= min_cosine

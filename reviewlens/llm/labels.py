@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.sampling import sample_exactly
+from reviewlens.runtime import stored
+
 FOLDS = 5
 MAX_EXAMPLES = 50_000
 
@@ -19,13 +22,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, max_ex
     which ``max_examples`` bounds, so that no text is shuffled.
     """
     label = F.col(column).cast("int")
-    drawn = (
+    usable = stored(
         labels.where(label.isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where(F.col("label") == F.col("highest"))
         .join(documents.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
+        .select("doc_id", "label")
     )
-    return documents.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id", "label")), "doc_id")
+    drawn = sample_exactly(usable, max_examples, key="doc_id")
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")

@@ -193,7 +193,7 @@ def _sketch(texts: pa.Array) -> Columns:
 
 
 def _originals(sample: DataFrame) -> DataFrame:
-    """``(doc_id, label)`` of the examples that are the first of their label to have most of their lowest shingles.
+    """The examples that are the first of their label to have most of their lowest shingles, as ids with ``rows``.
 
     Otherwise every word of a toxic text with many near copies would look toxic.
     """
@@ -201,23 +201,28 @@ def _originals(sample: DataFrame) -> DataFrame:
     holder = F.struct("doc_id", F.size(F.array_distinct("hashes")).alias("size")).alias("holder")
     held = sketches.select("label", holder, F.explode("hashes").alias("hash"))
     firsts = held.groupBy("label", "hash").agg(F.min("holder").alias("holder")).groupBy("label", "holder").count()
-    return firsts.where(2 * F.col("count") > F.col("holder.size")).select("holder.doc_id", "label").distinct()
+    originals = firsts.where(2 * F.col("count") > F.col("holder.size")).select("holder.doc_id")
+    return sketches.groupBy("doc_id", "label").agg(F.count("*").alias("rows")).join(originals, "doc_id", "left_semi")
 
 
 def _presence(batches: Batches) -> Iterator[Columns]:
-    """In how many texts of a block each term occurs, and in how many toxic ones. The empty term is in all texts."""
+    """In how many texts of a block each term occurs, and in how many toxic ones. The empty term is in all texts.
+
+    The ``rows`` of a repeated id together count as one text.
+    """
     for block in bounded_blocks(batches):
         terms, numbers, _ = count_terms(block["text"])
-        labels, found = block["label"].to_numpy(), numbers.flatten().to_numpy()
-        toxic = np.bincount(found, labels[numbers.value_parent_indices().to_numpy()])
-        yield terms, np.bincount(found), toxic.astype(np.int64)
-        yield [""], [len(labels)], [labels.sum()]
+        found, owners = numbers.flatten().to_numpy(), numbers.value_parent_indices().to_numpy()
+        texts = 1 / block["rows"].to_numpy()
+        toxic = texts * block["label"].to_numpy()
+        yield terms, np.bincount(found, texts[owners]), np.bincount(found, toxic[owners])
+        yield [""], [texts.sum()], [toxic.sum()]
 
 
 def _associated_terms(examples: DataFrame, max_terms: int, min_association: float, min_lift: float) -> pa.Array:
     """``OTHER_WORDS``, then the terms whose presence says most surely that a text is toxic."""
-    presence = map_batches(examples.select("text", "label"), _presence, "term string, texts long, toxic long")
-    sums = presence.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    presence = map_batches(examples.drop("doc_id"), _presence, "term string, texts double, toxic double")
+    sums = presence.groupBy("term").agg(*(F.round(F.sum(name)).alias(name) for name in ("texts", "toxic")))
     counts = stored(sums.where(F.col("toxic") > 0))
     if (everything := counts.where(F.col("term") == "").first()) is None:
         return pa.array([""])

@@ -82,12 +82,13 @@ def test_odd_rows_are_scored_by_their_text_and_held_out_labels_are_no_evidence(s
     assert held_out and not held_out & {neighbour.doc_id for row in scores for neighbour in row.neighbours}
 
 
-def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+def test_near_copies_and_repeats_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     pick, rant = random.Random(8), " ".join(f"topic{n}" for n in range(100)) + " blorf"
     texts = [prose(pick, 30) for _ in range(100)] + [insulting(pick, 30) for _ in range(30)]
     texts += [f"{rant} edit{n}" for n in range(60)]
     labels = frame(spark, [(n, int(n >= 100)) for n in range(190)], "doc_id long, toxic int")
-    terms = fit_toxicity(frame(spark, enumerate(texts), DOCUMENT), labels).space.terms.to_pylist()
+    documents = frame(spark, [*enumerate(texts), *[(130, texts[130])] * 50], DOCUMENT)
+    terms = fit_toxicity(documents, labels).space.terms.to_pylist()
     assert "blorf" in terms and not any(term.startswith("topic") for term in terms)
 
 
