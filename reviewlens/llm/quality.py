@@ -1,7 +1,5 @@
 """Quality rules: text statistics, two fixed checks and a learned decision list, all in built-in functions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +35,14 @@ def text_statistics(rows: DataFrame, *carried: Column | str) -> DataFrame:
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the words inside
     windows of eight that occur more than once. A null text is empty, and a share of nothing is 0.
     """
+    text = F.col("text")
+    texts = rows.select(F.struct(*carried).alias("carried"), whole_text(text).alias("text"))
+    parts = {
+        "words": F.regexp_extract_all(text, F.lit(WORD), 0),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+    }
     # Behind a generator the counts are computed once, however many filters and rules refer to them.
-    counted = rows.select(*carried, F.inline(F.array(_counts(whole_text("text")))))
+    counted = _with_windows(texts.withColumns(parts)).select("carried.*", F.inline(F.array(_counts())))
     ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in _RATIOS.items()}
     words = F.col("n_words")
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
@@ -82,51 +86,51 @@ def _with_verdict(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     return matched.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it for each element of an array."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _counts(text: Column) -> Column:
-    def count(words: Column, lines: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _let(_windows(words), _words_in_repeats),
-            "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_digits": F.regexp_count(text, F.lit(r"\p{Nd}")),
-            "n_punctuation": F.regexp_count(text, F.lit(r"\p{P}")),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
-
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return _let(all_words, lambda words: _let(worded_lines, lambda lines: count(words, lines)))
-
-
-def _windows(words: Column) -> Column:
-    """Every run of ``REPEAT_WINDOW`` words as a string: the pattern looks a window ahead and steps one word."""
-    pattern = r"\G(?=(" + " ".join(["[^ ]++"] * REPEAT_WINDOW) + "))[^ ]++ "
-    return F.regexp_extract_all(F.concat_ws(" ", words), F.lit(pattern), 1)
+def _with_windows(rows: DataFrame) -> DataFrame:
+    """Add ``windows``, a 64-bit hash for every run of ``REPEAT_WINDOW`` words, and in order those that are ``single``.
 
-
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words the repeated windows cover. Sorting puts equal windows side by side, in n log n time."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
-        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(REPEAT_WINDOW)))
-
-    entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
+    Runs are doubled in length step by step. Each array is a column of its own, so that it is computed once.
+    """
+    windows, ordered, size = F.col("windows"), F.col("ordered"), 1
+    rows = rows.withColumn("windows", F.col("words"))
+    while step := min(size, REPEAT_WINDOW - size):
+        count = F.greatest(F.size(windows) - step, F.lit(0))
+        halves = F.slice(windows, 1, count), F.slice(windows, 1 + step, count)
+        rows, size = rows.withColumn("windows", F.zip_with(*halves, lambda a, b: F.xxhash64(a, b))), size + step
+    repeated = F.filter(ordered, lambda window, place: window == F.get(ordered, place - 1))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, _let(_let(F.sort_array(entries), repeated_starts), covered)).otherwise(0)
+    rows = rows.withColumn("ordered", F.when(has_repeats, F.sort_array(windows)).otherwise(F.array()))
+    return rows.withColumn("single", F.array_except(windows, repeated))
+
+
+def _words_in_repeats() -> Column:
+    """How many words the repeated windows cover, from one walk along all windows and the single ones."""
+    windows, single = F.col("windows"), F.col("single")
+
+    def state(passed: Column, uncovered: Column, covered: Column) -> Column:
+        return F.struct(passed.alias("passed"), uncovered.alias("uncovered"), covered.alias("covered"))
+
+    def step(so_far: Column, window: Column) -> Column:
+        passed, uncovered, covered = so_far["passed"], so_far["uncovered"], so_far["covered"]
+        after_single = state(passed + 1, F.least(uncovered + 1, F.lit(REPEAT_WINDOW)), covered)
+        after_repeat = state(passed, F.lit(1), covered + uncovered)
+        return F.when(window == F.get(single, passed), after_single).otherwise(after_repeat)
+
+    walked = F.aggregate(windows, state(F.lit(0), F.lit(REPEAT_WINDOW), F.lit(0)), step)
+    return F.when(F.size(single) < F.size(windows), walked["covered"]).otherwise(0)
+
+
+def _counts() -> Column:
+    counts = {
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
+        "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_repeat_words": _words_in_repeats(),
+        "n_lines": F.size("lines"),
+        "n_distinct_words": F.size(F.array_distinct("words")),
+        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
+        "n_digits": F.regexp_count("text", F.lit(r"\p{Nd}")),
+        "n_punctuation": F.regexp_count("text", F.lit(r"\p{P}")),
+    }
+    return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))

@@ -64,7 +64,7 @@ def test_the_filter_splits_each_text_once_in_the_jvm_without_a_shuffle(spark, sm
     rules = DecisionList((Rule((Condition("symbol_share", True, 0.1), Condition("n_words", False, 50))),))
     plan = physical_plan(drop_low_quality(DOCUMENTS.read(spark, small_dir), rules))
     assert not re.search("Exchange|Python|Arrow|Pandas", plan)
-    assert plan.count("split(") == 1
+    assert [plan.count(name) for name in ("split(", "zip_with(", "sort_array(", "array_except(")] == [1, 3, 1, 1]
 
 
 @pytest.mark.parametrize(("most", "drawn"), [(10, 10), (1000, 129)])
