@@ -4,14 +4,18 @@ Equal vectors are first reduced to one with a weight. Each of several tables the
 of its hyperplanes on which they lie. A crowded bucket is cut into blocks, and each pair of blocks is a tile that
 any task can verify. A tile returns one row per linked vector, never its pairs.
 
+The tiles are formed twice. First they hold only sketches of 24 bytes, and tell which vectors have a likely partner
+in which table. Only there do whole vectors follow, for their exact cosines.
+
 A large group of near copies would still fill tiles by the square. But all vectors within half the threshold's angle
 of one centre are certain to link with each other, so the links inside such a clique are counted and not compared.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,34 +38,58 @@ BLOCK_VECTORS = 512
 
 _LEAST_BITS = 8
 _USUAL_BUCKET = 128
+_SKETCH_BITS = 192
+# Of the pairs that the recall allows to be missed, this share may be lost to the sketches and the rest to the tables.
+_SKETCH_MISS_SHARE = 0.01
 # Centres of cliques are looked for among this many vectors. A clique that they miss costs time, but no link.
 _CENTRE_SAMPLE = 2048
 _NO_CLIQUE = -1
 _ROUNDING = 1e-9
-_TILE = ("scope", "table", "signature", "low_block", "high_block")
+_BUCKET = ("scope", "table", "signature")
+_TILE = (*_BUCKET, "low_block", "high_block")
+_LIKELY_SCHEMA = "node long, clique long, table int, signature long"
 
 
 @dataclass(frozen=True)
 class SignHash:
-    """``tables`` independent hashes, each of a vector's sides of ``bits`` random hyperplanes."""
+    """``tables`` independent hashes, each of a vector's sides of ``bits`` random hyperplanes.
+
+    The sides of the first hyperplanes are also the vector's sketch. Two vectors are likely partners if their
+    sketches differ in at most ``sketch_distance`` sides.
+    """
 
     tables: int
     bits: int
+    sketch_distance: int
     seed: int = SEED
 
     @classmethod
     def for_recall(cls, vectors: int, min_cosine: float, recall: float, seed: int = SEED) -> "SignHash":
-        """Enough bits to keep chance collisions per vector constant, and enough tables for ``recall``."""
+        """Enough bits to keep chance collisions per vector constant, and enough tables and distance for ``recall``."""
         if not (0 < min_cosine < 1 and 0 < recall < 1):
             raise ValueError("min_cosine and recall must lie strictly between 0 and 1")
         bits = max(_LEAST_BITS, (vectors // _USUAL_BUCKET).bit_length())
-        collides = (1 - math.acos(min_cosine) / math.pi) ** bits
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-collides)), bits, seed)
+        parted, sketch_misses = math.acos(min_cosine) / math.pi, _SKETCH_MISS_SHARE * (1 - recall)
+        tables = math.ceil(math.log(1 - recall - sketch_misses) / math.log1p(-((1 - parted) ** bits)))
+        chances = (
+            math.comb(_SKETCH_BITS, distance) * parted**distance * (1 - parted) ** (_SKETCH_BITS - distance)
+            for distance in range(_SKETCH_BITS)
+        )
+        return cls(tables, bits, sum(1 - within > sketch_misses for within in accumulate(chances)), seed)
+
+    def sides(self, vectors: np.ndarray) -> np.ndarray:
+        """One row per vector and one column per hyperplane."""
+        return vectors @ _hyperplanes(self.seed, vectors.shape[1], max(self.tables * self.bits, _SKETCH_BITS)) > 0
+
+    def signatures_of_sides(self, sides: np.ndarray) -> np.ndarray:
+        """One column for each table whose hyperplanes are all among the ``sides``, which may be just a sketch."""
+        tables = min(self.tables, sides.shape[1] // self.bits)
+        by_table = sides[:, : tables * self.bits].reshape(len(sides), tables, self.bits)
+        return (by_table > 0) @ (1 << np.arange(self.bits))
 
     def signatures(self, vectors: np.ndarray) -> np.ndarray:
         """One row per vector and one column per table."""
-        sides = vectors @ _hyperplanes(self.seed, vectors.shape[1], self.tables * self.bits) > 0
-        return sides.reshape(len(vectors), self.tables, self.bits) @ (1 << np.arange(self.bits))
+        return self.signatures_of_sides(self.sides(vectors))
 
 
 @dataclass(frozen=True)
@@ -126,12 +154,7 @@ def near_duplicate_vectors(
     vectors, largest_scope = distinct.groupBy("scope").count().agg(total("count"), F.max("count")).first()
     hashing = SignHash.for_recall(largest_scope or 0, min_cosine, recall, seed)
     cliques = _Cliques.find(distinct, min_cosine, block_vectors / max(vectors, 1))
-    members = distinct.select("node", "copies", "scope", "embedding")
-    schema = StructType([*members.schema, *StructType.fromDDL("clique long, signatures array<long>")])
-    signed = stored(map_batches(members, partial(_sign, hashing=hashing, cliques=cliques), schema))
-    verify = partial(_verify_tiles, hashing=hashing, min_cosine=min_cosine)
-    verified = map_batches(_tiles(signed, block_vectors), verify, "node long, other long, links long")
-    found = stored(verified.union(_clique_links(signed)))
+    found = _links(distinct.select("node", "copies", "scope", "embedding"), hashing, cliques, min_cosine, block_vectors)
 
     counted = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
@@ -146,6 +169,20 @@ def near_duplicate_vectors(
     )
 
 
+def _links(nodes: DataFrame, hashing: SignHash, cliques: _Cliques, min_cosine: float, block_vectors: int) -> DataFrame:
+    """``(node, other, links)``: edges that connect all linked vectors, and counts that add up to each one's links."""
+    schema = "node long, copies long, scope string, clique long, signatures array<long>, sketch binary"
+    signed = stored(map_batches(nodes, partial(_sign, hashing=hashing, cliques=cliques), schema))
+    every_table = F.posexplode("signatures").alias("table", "signature")
+    sketches = signed.select("clique", "scope", "sketch", every_table, "node")
+    likely = map_batches(_tiles(sketches, block_vectors), partial(_screen_tiles, hashing=hashing), _LIKELY_SCHEMA)
+    buckets = likely.groupBy("node", "clique").agg(F.collect_set(F.struct("table", "signature")).alias("buckets"))
+    candidates = stored(nodes.join(stored(buckets), "node")).select("*", F.inline("buckets")).drop("buckets")
+    verify = partial(_verify_tiles, hashing=hashing, min_cosine=min_cosine)
+    verified = map_batches(_tiles(candidates, block_vectors), verify, "node long, other long, links long")
+    return stored(verified.union(_clique_links(signed)))
+
+
 def _has_direction(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return is_finite & F.exists(vector, lambda value: value != 0)
@@ -175,7 +212,10 @@ def _sign(batches: Batches, hashing: SignHash, cliques: _Cliques) -> Iterator[Co
         for length in lengths.unique():
             part = batch.filter(pc.equal(lengths, length))
             vectors, scopes = _unit_vectors(part["embedding"]), part["scope"].to_numpy(zero_copy_only=False)
-            yield *part.columns, cliques.assign(scopes, vectors), list(hashing.signatures(vectors))
+            sides = hashing.sides(vectors)
+            signatures = list(hashing.signatures_of_sides(sides))
+            sketches = list(map(bytes, np.packbits(sides[:, :_SKETCH_BITS], axis=1)))
+            yield part["node"], part["copies"], part["scope"], cliques.assign(scopes, vectors), signatures, sketches
 
 
 def _clique_links(signed: DataFrame) -> DataFrame:
@@ -185,59 +225,81 @@ def _clique_links(signed: DataFrame) -> DataFrame:
     return members.join(F.broadcast(sizes), "clique").select("node", "other", F.col("size") - F.col("copies"))
 
 
-def _tiles(signed: DataFrame, block_vectors: int) -> DataFrame:
-    """Every vector once for each tile that it takes part in, with the rows of a tile next to each other.
+def _tiles(members: DataFrame, block_vectors: int) -> DataFrame:
+    """The ``members`` of buckets, once for each tile that they take part in, with a tile's rows next to each other.
 
     In a crowded bucket each clique has a run of blocks to itself, and meets only the blocks outside that run.
     """
-    bucket = F.xxhash64("scope", "table", "signature")
-    members = signed.select("*", F.posexplode("signatures").alias("table", "signature")).drop("signatures")
-    members = members.withColumn("part", F.xxhash64(bucket, "clique"))
-    whole, own = Window.partitionBy("bucket"), F.ceil(F.col("count") / block_vectors)
+    part = F.xxhash64(*_BUCKET, "clique").alias("part")
+    whole, own = Window.partitionBy(*_BUCKET), F.ceil(F.col("count") / block_vectors)
     runs = {
         "own_blocks": own,
         "run_end": F.sum(own).over(whole.orderBy("clique")),
         "blocks": F.sum(own).over(whole),
         "partners": F.sum(own).over(whole) - F.when(F.col("clique") != _NO_CLIQUE, own).otherwise(0),
     }
-    parts = members.groupBy(bucket.alias("bucket"), "clique", "part").count()
+    parts = members.groupBy(*_BUCKET, "clique").count()
     crowded = parts.withColumns({**runs, "size": F.sum("count").over(whole)}).where(F.col("size") > block_vectors)
     return (
-        join_balanced(members, stored(crowded.select("part", *runs)), "part", unique_lookup=True)
+        join_balanced(members.select("*", part), stored(crowded.select(part, *runs)), "part", unique_lookup=True)
         .fillna(1, list(runs))
         .where(F.col("partners") > 0)
         .withColumn("block", F.col("run_end") - 1 - F.pmod(F.xxhash64("node"), "own_blocks"))
         .withColumn("partner", F.explode(F.sequence("run_end", F.col("run_end") + F.col("partners") - 1)))
         .withColumn("partner", F.col("partner") % F.col("blocks"))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select(*_TILE, "block", "node", "copies", "clique", "embedding")
-        .repartition(shuffle_width(signed.sparkSession), *_TILE)
+        .select("low_block", "high_block", "block", *members.columns)
+        .repartition(shuffle_width(members.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "block")
     )
 
 
-def _verify_tiles(batches: Batches, hashing: SignHash, min_cosine: float) -> Iterator[Columns]:
-    """For each linked vector of each tile: its node, one that stands for its group there, and its link count."""
-    for (_, table, _, low_block, high_block), parts in sorted_groups(batches, _TILE):
+def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each tile that has a pair to compare, as one batch."""
+    for (*_, low_block, high_block), parts in sorted_groups(batches, _TILE):
         tile = pa.concat_batches(list(parts))
-        if len(tile) < 2:
-            continue
-        vectors = _unit_vectors(tile["embedding"])
-        if low_block == high_block:
-            left, right = np.nonzero(np.triu(vectors @ vectors.T >= min_cosine, 1))
-        else:
-            split = np.searchsorted(tile["block"].to_numpy(), high_block)
-            left, right = np.nonzero(vectors[:split] @ vectors[split:].T >= min_cosine)
-            right = right + split
-        cliques = tile["clique"].to_numpy()
-        is_uncounted = (cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE)
-        left, right = left[is_uncounted], right[is_uncounted]
-        if not len(left):
-            continue
-        # A pair counts only in the first table in which it collides.
-        for signatures in hashing.signatures(vectors).T[:table]:
+        if len(tile) > 1 and (low_block == high_block or tile["block"][0] != tile["block"][-1]):
+            yield tile
+
+
+def _new_pairs(
+    tile: pa.RecordBatch, points: np.ndarray, min_product: float, sign: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the tile's pairs whose ``points`` have ``min_product`` or more.
+
+    Pairs that count elsewhere are left out: those of one clique, and those that ``sign`` puts together in an
+    earlier table.
+    """
+    blocks = tile["block"].to_numpy()
+    if split := np.searchsorted(blocks, blocks[-1]):
+        left, right = np.nonzero(points[:split] @ points[split:].T >= min_product)
+        right = right + split
+    else:
+        left, right = np.nonzero(points @ points.T >= min_product)
+    cliques = tile["clique"].to_numpy()
+    is_new = (left < right) & ((cliques[left] != cliques[right]) | (cliques[left] == _NO_CLIQUE))
+    left, right = left[is_new], right[is_new]
+    if len(left):
+        for signatures in sign(points).T[: tile["table"][0].as_py()]:
             is_new = signatures[left] != signatures[right]
             left, right = left[is_new], right[is_new]
+    return left, right
+
+
+def _screen_tiles(batches: Batches, hashing: SignHash) -> Iterator[Columns]:
+    """``_LIKELY_SCHEMA`` for each vector of each tile of sketches that has a likely partner there."""
+    for tile in _whole_tiles(batches):
+        bits = np.unpackbits(np.frombuffer(b"".join(tile["sketch"].to_numpy(zero_copy_only=False)), np.uint8))
+        sides = 2 * bits.reshape(len(tile), _SKETCH_BITS).astype(np.float32) - 1
+        left, right = _new_pairs(tile, sides, _SKETCH_BITS - 2 * hashing.sketch_distance, hashing.signatures_of_sides)
+        if len(left):
+            yield tile.select(["node", "clique", "table", "signature"]).take(np.union1d(left, right)).columns
+
+
+def _verify_tiles(batches: Batches, hashing: SignHash, min_cosine: float) -> Iterator[Columns]:
+    """For each linked vector of each tile: its node, one that stands for its group there, and its link count."""
+    for tile in _whole_tiles(batches):
+        left, right = _new_pairs(tile, _unit_vectors(tile["embedding"]), min_cosine, hashing.signatures)
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
         if len(linked := np.flatnonzero(links)):

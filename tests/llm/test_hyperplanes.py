@@ -24,6 +24,20 @@ def numbered(*matrices: np.ndarray) -> list[tuple]:
     return [(number, vector, 1) for number, vector in enumerate(np.vstack(matrices).tolist())]
 
 
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """Receives the number of rows in the tiles of sketches, and then in those of whole vectors."""
+    tiles, counts = hyperplanes._tiles, []
+
+    def counted_tiles(*arguments):
+        rows = tiles(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(hyperplanes, "_tiles", counted_tiles)
+    return counts
+
+
 def test_odd_vectors_link_with_nothing_and_repeats_with_each_other(spark, odd_corpus):
     expected = brute_force.vector_duplicates(table_rows(odd_corpus, "embeddings"))
     assert (21, 4, 6, False) in expected
@@ -49,19 +63,26 @@ def test_crowded_buckets_are_cut_into_tiles_without_losing_or_doubling_a_link(sp
         assert_same_rows(found, brute_force.vector_duplicates(rows))
 
 
-def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
-    tiles, tile_rows, random = hyperplanes._tiles, [], np.random.default_rng(4)
-
-    def counted_tiles(*arguments):
-        rows = tiles(*arguments)
-        tile_rows.append(rows.count())
-        return rows
-
-    monkeypatch.setattr(hyperplanes, "_tiles", counted_tiles)
-    rows = numbered(turned(np.ones((5000, 16)), 0.995, random))
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, tile_rows):
+    rows = numbered(turned(np.ones((5000, 16)), 0.995, np.random.default_rng(4)))
     found = near_duplicate_vectors(frame(spark, rows, SCHEMA), block_vectors=50)
     assert_same_rows(found, [(number, 4999, 0, number == 0) for number in range(5000)])
-    assert tile_rows[0] < 5000
+    assert sum(tile_rows) < 5000
+
+
+def test_only_vectors_with_a_partner_travel_whole_and_only_once(spark, tile_rows):
+    random = np.random.default_rng(5)
+    originals = random.normal(size=(2000, 64))
+    found = near_duplicate_vectors(frame(spark, numbered(originals, turned(originals[:50], 0.99, random)), SCHEMA))
+    assert {row.vec_id: row.component_id for row in found.collect() if not row.kept} == {2000 + n: n for n in range(50)}
+    assert 100 <= tile_rows[1] <= 110
+
+
+def test_sketches_lose_only_their_share_of_the_pairs_at_the_threshold():
+    random, hashing = np.random.default_rng(6), SignHash.for_recall(0, 0.93, 0.5)
+    left = random.normal(size=(20_000, 256))
+    distances = (hashing.sides(left) != hashing.sides(turned(left, 0.93, random))).sum(axis=1)
+    assert 0 < np.mean(distances > hashing.sketch_distance) <= 0.006
 
 
 @pytest.mark.parametrize("vectors", [0, 10**6, 10**9])
