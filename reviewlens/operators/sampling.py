@@ -1,12 +1,13 @@
 """Seeded samples, splits and folds that stay the same whatever the row order or file layout."""
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.defaults import SAMPLE_SIZE, SEED, TEST_WEIGHT, TRAIN_WEIGHT
-from reviewlens.functions.numeric import lottery_number, total
+from reviewlens.functions.numeric import lottery_number
 from reviewlens.operators.ranking import running_totals
 from reviewlens.operators.skew import repeat_rows
 from reviewlens.runtime import materialize
@@ -44,41 +45,55 @@ def _lowest_tickets(tickets: DataFrame, key: str, size: int) -> DataFrame:
     if size <= _SMALL_SAMPLE:
         return tickets.orderBy(*order).limit(size)
     ranked = running_totals(tickets.withColumn("drawn", F.lit(1)), order, ["drawn"])
-    return ranked.where(F.col("running_drawn") <= size)
+    return ranked.where(F.col("running_drawn") <= size).select(order)
 
 
 def _draw(tickets: DataFrame, key: str, size: int, population: int) -> DataFrame:
-    """``(key, _drawn)``: how many of the ``size`` lowest tickets each key holds.
+    """The ``size`` lowest tickets of the ``population``, which must all be among ``tickets``.
 
     Tickets are uniform, so only those below a cutoff are ranked. It is wide enough all but certainly, and is
     widened if it was not.
     """
     cutoff = (size + 8 * math.sqrt(size) + 50) / population
     while True:
-        lowest = _lowest_tickets(tickets.where(F.col("ticket") < cutoff), key, size)
-        winners = materialize(lowest.groupBy(key).agg(F.count("*").alias("_drawn")))
-        if cutoff >= 1 or winners.agg(total("_drawn")).first()[0] == size:
-            return winners
+        lowest = materialize(_lowest_tickets(tickets.where(F.col("ticket") < cutoff), key, size))
+        if cutoff >= 1 or lowest.count() == size:
+            return lowest
         cutoff *= 2
 
 
+def _holders(rows: DataFrame, tickets: DataFrame, key: str, size: int) -> DataFrame:
+    """One of ``rows`` for each of the ``size`` drawn ``tickets``."""
+    winners = tickets.groupBy(key).agg(F.count("*").alias("_drawn"))
+    if size <= _SMALL_SAMPLE:
+        drawn = rows.join(F.broadcast(winners), key).dropDuplicates([key])
+    else:
+        drawn = rows.dropDuplicates([key]).join(winners, key)
+    return repeat_rows(drawn, "_drawn").select(*rows.columns)
+
+
 def sample_exactly(rows: DataFrame, size: int = SAMPLE_SIZE, *, key: str = "review_id", seed: int = SEED) -> DataFrame:
     """A uniform sample of exactly ``min(size, all)`` rows, without replacement. Runs Spark jobs.
 
     ``key`` must never be null, and rows that share it must be copies. Every copy draws its own ticket, from
     its key and its number among the copies. Only keys are shuffled until the winners are known.
     """
-    if size < 0:
-        raise ValueError(f"size must not be negative, but is {size}")
-    population = rows.count()
-    if population <= size:
-        return rows
-    tickets = repeat_rows(rows.groupBy(key).count(), "count").withColumn(
-        "ticket", lottery_number("sample", seed, key, "copy_no")
-    )
-    winners = _draw(tickets, key, size, population)
-    if size <= _SMALL_SAMPLE:
-        drawn = rows.join(F.broadcast(winners), key).dropDuplicates([key])
-    else:
-        drawn = rows.dropDuplicates([key]).join(winners, key)
-    return repeat_rows(drawn, "_drawn").select(*rows.columns)
+    return nested_samples(rows, [size], key=key, seed=seed)[size]
+
+
+def nested_samples(
+    rows: DataFrame, sizes: Collection[int], *, key: str = "review_id", seed: int = SEED
+) -> dict[int, DataFrame]:
+    """What ``sample_exactly`` gives for each of ``sizes``, from one count and one shuffle of the keys.
+
+    Each sample lies within the next larger one, so it is drawn from that one's tickets.
+    """
+    if min(sizes, default=0) < 0:
+        raise ValueError(f"size must not be negative, but is {min(sizes)}")
+    population, samples = rows.count() if sizes else 0, dict.fromkeys(sizes, rows)
+    ticket = lottery_number("sample", seed, key, "copy_no").alias("ticket")
+    tickets = repeat_rows(rows.groupBy(key).count(), "count").select(key, "copy_no", ticket)
+    for size in sorted((size for size in samples if size < population), reverse=True):
+        tickets = _draw(tickets, key, size, population)
+        samples[size] = _holders(rows, tickets, key, size)
+    return samples

@@ -10,10 +10,10 @@ from reviewlens.defaults import SAMPLE_SIZE, SEED
 from reviewlens.operators import quality
 from reviewlens.operators.sampling import sample_exactly
 from reviewlens.plans import inputs
-from reviewlens.runtime import job_folder, map_concurrently
+from reviewlens.runtime import job_folder
 from reviewlens.sources.landing import land_json_lines, land_tables
 from reviewlens.sources.tables import PRODUCT_LINES, PRODUCTS, REVIEW_LINES, REVIEW_UPDATES, REVIEWS
-from reviewlens.stores import MonthlyReportStore, ReviewStore, stored_sample
+from reviewlens.stores import MonthlyReportStore, ReviewStore, stored_samples
 
 
 def scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +82,11 @@ def land_review_sample(
 ) -> DataFrame:
     """Land a seeded sample of the raw reviews in each of ``sizes``, for quick runs; complete ones are kept."""
     reviews, folder = REVIEWS.read(spark, data_dir), job_folder(spark, output_dir, "samples")
-
-    def land(size: int) -> DataFrame:
-        sample = stored_sample(reviews, folder, size, seed=seed)
-        return sample.select(F.lit(size).alias("sample_size"), "review_id", "rating", "helpful_vote", "timestamp")
-
-    return reduce(DataFrame.union, map_concurrently(spark, land, dict.fromkeys(sizes)))
+    listings = (
+        sample.select(F.lit(size).alias("sample_size"), "review_id", "rating", "helpful_vote", "timestamp")
+        for size, sample in stored_samples(reviews, folder, sizes, seed).items()
+    )
+    return reduce(DataFrame.union, listings)
 
 
 def merge_review_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

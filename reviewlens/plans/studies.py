@@ -23,7 +23,7 @@ from reviewlens.sources.files import child, exists
 from reviewlens.sources.landing import land_tables
 from reviewlens.sources.sinks import write_csv_report, write_json_report, write_table
 from reviewlens.sources.tables import PRODUCTS, REVIEWS, STOP_WORDS
-from reviewlens.stores import stored_sample
+from reviewlens.stores import stored_samples
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +131,7 @@ def helpfulness_study(
         tables.append(STOP_WORDS)
     raw, products, *_ = land_tables(spark, tables, data_dir, landed)
     if sample:
-        raw = stored_sample(raw, child(folder, "samples"), sample_size)
+        raw = stored_samples(raw, child(folder, "samples"), [sample_size])[sample_size]
     results = child(folder, "sample" if sample else "full")
     texts = with_terms(clean_reviews(use_idle_cores(raw)), inputs.stop_words(spark, landed))
 

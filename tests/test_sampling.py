@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import sampling
-from reviewlens.operators.sampling import sample_exactly, split_side, with_fold, with_split
+from reviewlens.operators.sampling import nested_samples, sample_exactly, split_side, with_fold, with_split
 from reviewlens.plans import ingest, preparation, preparation_sql
 from reviewlens.sources.tables import REVIEWS
 from tests.support import WIDE_SHUFFLES, assert_same_rows, file_stamps, run_sql, settings
@@ -47,6 +47,14 @@ def test_the_way_for_large_samples_draws_the_same_rows(spark, population, monkey
         assert_same_rows(sample_exactly(population, 300), expected)
 
 
+def test_samples_of_one_draw_are_nested_and_equal_those_drawn_alone(population):
+    samples = nested_samples(population, [300, 50_000, 2500, 300])
+    small, large = samples[300].collect(), samples[2500].collect()
+    assert Counter(small) <= Counter(large) and samples[50_000] is population
+    assert_same_rows(sample_exactly(population, 300), small)
+    assert_same_rows(sample_exactly(population, 2500), large)
+
+
 def test_a_sample_falls_on_both_sides_of_the_split(spark):
     sample = with_split(sample_exactly(spark.range(100_000).toDF("review_id"), 900))
     assert sample.where("split = 'test'").count() / 900 == pytest.approx(0.2, abs=2 / 30)
