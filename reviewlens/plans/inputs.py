@@ -18,13 +18,20 @@ from reviewlens.sources.tables import REVIEWS, SCORE_LOG, STOP_WORDS
 
 log = logging.getLogger(__name__)
 
+_ALWAYS_NEEDED = ("review_id", "rating", "text")
+
 
 def raw(spark: SparkSession, data_dir: str, *needs: str) -> DataFrame:
     """The raw reviews with the needed columns only."""
-    columns = ("review_id", "rating", "text", *needs)
+    columns = (*_ALWAYS_NEEDED, *needs)
     return REVIEWS.needing(*columns).read(spark, data_dir).select(*columns)
 
 
+def arriving(spark: SparkSession, data_dir: str, files_per_batch: int, *needs: str) -> DataFrame:
+    """The raw reviews as a stream."""
+    return REVIEWS.needing(*_ALWAYS_NEEDED, *needs).stream(spark, data_dir, files_per_batch)
+
+
 def clean(spark: SparkSession, data_dir: str, *needs: str) -> DataFrame:
     """The reviews that have a text and a rating, labelled if their votes are needed."""
     return clean_reviews(raw(spark, data_dir, *needs))

@@ -37,7 +37,8 @@ def stream_score_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Score each arriving review once with the stored text model."""
-    reviews, folder = REVIEWS.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_scores")
+    reviews = inputs.arriving(spark, data_dir, files_per_batch)
+    folder = job_folder(spark, output_dir, "live_scores")
     model, stop_words = SAVED_MODEL.read(spark, data_dir), inputs.stop_words(spark, data_dir)
     return ingest.score_reviews(reviews, model, stop_words, folder, interval=interval).final()
 
@@ -46,7 +47,8 @@ def stream_temporal_trends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Keep the monthly trend report current as reviews arrive, late ones included."""
-    reviews, folder = REVIEWS.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_trends")
+    reviews = inputs.arriving(spark, data_dir, files_per_batch, "helpful_vote", "timestamp")
+    folder = job_folder(spark, output_dir, "live_trends")
     return reports.temporal_trends(reviews, folder, interval=interval).final()
 
 
@@ -54,7 +56,8 @@ def stream_helpfulness_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Keep the rating, length and photo reports current from one stream of reviews."""
-    reviews, folder = REVIEWS.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_reports")
+    reviews = inputs.arriving(spark, data_dir, files_per_batch, "helpful_vote", "images")
+    folder = job_folder(spark, output_dir, "live_reports")
     return reports.helpfulness_reports(reviews, folder, interval=interval).final()
 
 
@@ -62,8 +65,8 @@ def stream_category_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Join arriving reviews to the catalogue, and keep helpfulness and prices current for each category."""
-    reviews, products = REVIEWS.stream(spark, data_dir, files_per_batch), PRODUCTS.read(spark, data_dir)
-    folder = job_folder(spark, output_dir, "live_categories")
+    reviews = inputs.arriving(spark, data_dir, files_per_batch, "helpful_vote", "parent_asin")
+    products, folder = PRODUCTS.read(spark, data_dir), job_folder(spark, output_dir, "live_categories")
     return reports.category_report(reviews, products, folder, interval=interval).final()
 
 
@@ -71,7 +74,8 @@ def stream_rating_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = 0, interval: str = ""
 ) -> DataFrame:
     """Flag products whose ratings are poor within a sliding four-week window, as an early warning."""
-    reviews, folder = REVIEWS.stream(spark, data_dir, files_per_batch), job_folder(spark, output_dir, "live_alerts")
+    reviews = inputs.arriving(spark, data_dir, files_per_batch, "parent_asin", "timestamp")
+    folder = job_folder(spark, output_dir, "live_alerts")
     return reports.rating_alerts(reviews, folder, interval=interval).final()
 
 

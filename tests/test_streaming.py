@@ -4,6 +4,7 @@ import random
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reviewlens.plans import ingest_sql, reports_sql, streams, streams_sql
@@ -59,6 +60,29 @@ def test_a_restart_replays_a_batch_and_takes_late_files_without_doubling(spark,
     assert_matches_sql(job(spark, data_dir, str(output), files_per_batch=1), data_dir, statement)
 
 
+@pytest.mark.parametrize(
+    ("job", "needs"),
+    [
+        (streams.stream_score_reviews, []),
+        (streams.stream_temporal_trends, ["helpful_vote", "timestamp"]),
+        (streams.stream_helpfulness_reports, ["helpful_vote", "images"]),
+        (streams.stream_category_report, ["helpful_vote", "parent_asin"]),
+        (streams.stream_rating_alerts, ["parent_asin", "timestamp"]),
+    ],
+)
+def test_a_stream_needs_only_the_review_columns_that_it_uses(spark, odd_dir, tmp_path, job, needs):
+    rows, columns = odd_rows(), ["review_id", "rating", "text", *needs]
+    for table in ALL_TABLES:
+        write_rows(Path(table.path(tmp_path)), table, rows[table.name])
+    reviews = pq.read_table(REVIEWS.path(tmp_path))
+
+    pq.write_table(reviews.select(columns[:-1]), REVIEWS.path(tmp_path))
+    with pytest.raises(ValueError, match=f"column {columns[-1]} is missing"):
+        job(spark, str(tmp_path))
+    pq.write_table(reviews.select(columns), REVIEWS.path(tmp_path))
+    assert_matches_sql(job(spark, str(tmp_path)), odd_dir, STREAMS[job][1])
+
+
 def test_a_running_query_raises_an_alert_and_a_late_review_withdraws_it(spark, tmp_path):
     source = Path(REVIEWS.path(tmp_path))
     source.mkdir()
