@@ -1,9 +1,10 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-A context is a candidate if it precedes a minimum share of all tokens, and it is retained if its next words diverge
-from those of its parent. The share bounds the number of states, so the tree's shape is broadcast. The next-word
-counts are not bounded: they stay in a table that is sharded by the next word, where one task has a word's counts
-for all suffixes of a context. Tokens travel to their shard in arrays, and hot shards are salted.
+A context that recurs is retained if its next words diverge from those of its parent, so the tree grows with the
+corpus. Only the shape of its frequent top is broadcast. The top's next-word counts stay in a table that is sharded
+by the next word, where one task has a word's counts for all suffixes of a context. Tokens travel to their shard in
+arrays, and hot shards are salted. All rarer states are sharded by context (see ``suffix_branches``), and add their
+gain to the score that the top gives.
 """
 
 import math
@@ -15,15 +16,28 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.suffix_branches import (
+    BRANCH_SCHEMA,
+    COUNT_SCHEMA,
+    PATH_SCHEMA,
+    BranchShard,
+    Top,
+    add_top_counts,
+    count_branches,
+    key_filter,
+    path_rows,
+    prune_branches,
+)
 from reviewlens.llm.symbol_blocks import ENTRY_SCHEMA, ROOT, Contexts, Entries, TokenBlock, no_entries, run_starts
 from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, sorted_groups, whole_text
 from reviewlens.runtime import shuffle_width, stored
 
 MAX_DEPTH = 4
-MIN_SHARE = 2e-5
+MIN_COUNT = 2
+TOP_SHARE = 2e-5
 PENALTY = 1.0
 SMOOTHING = 4.0
 
@@ -34,6 +48,8 @@ _SYMBOLS_PER_ROW = 64
 # A block has fewer texts than this, as every row counts towards its size.
 _TEXT_SLOTS = 2**15
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
+# Tells the shards by context from those by next word, with which they share a shuffle.
+_BRANCH_SALT = -1
 
 
 @dataclass(frozen=True)
@@ -46,12 +62,18 @@ class Layout:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree. ``totals`` and ``followers`` count all and the distinct tokens after each state."""
+    """A fitted tree: the retained states of ``top`` in ``layout``, and all rarer ones in ``branches``.
+
+    ``totals`` and ``followers`` count all and the distinct tokens after each state of ``layout``.
+    """
 
     layout: Layout
     totals: np.ndarray
     followers: np.ndarray
     counts: DataFrame
+    top: Top
+    branches: DataFrame
+    branch_filter: np.ndarray
 
     @property
     def train_tokens(self) -> int:
@@ -59,19 +81,26 @@ class SuffixTree:
 
 
 def fit_suffix_tree(
-    documents: DataFrame, *, max_depth: int = MAX_DEPTH, min_share: float = MIN_SHARE, penalty: float = PENALTY
+    documents: DataFrame,
+    *,
+    max_depth: int = MAX_DEPTH,
+    min_count: int = MIN_COUNT,
+    penalty: float = PENALTY,
+    top_share: float = TOP_SHARE,
 ) -> SuffixTree:
     """Learn from every whole ``text`` of ``documents``; a null one is empty, which is one end token.
 
-    A context of up to ``max_depth`` words must precede ``min_share`` of all tokens. It passes the divergence test if
+    A context of up to ``max_depth`` words must occur ``min_count`` times. It passes the divergence test if
     its count times the Kullback-Leibler divergence from its parent exceeds ``penalty`` times the Bayesian
     information criterion's price for its distinct next words. Suffixes of retained contexts are retained too.
+
+    Contexts that precede ``top_share`` of all tokens are broadcast. That decides where a state is kept, and no score.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError(f"min_share must be above 0 and at most 1, not {min_share}")
+    if not 0 < top_share <= 1:
+        raise ValueError(f"top_share must be above 0 and at most 1, not {top_share}")
     texts = documents.select(whole_text("text").alias("text"))
     broadcast = documents.sparkSession.sparkContext.broadcast
-    layout = _candidates(texts, max_depth, min_share)
+    layout = _top_layout(texts, max_depth, top_share)
     contexts, shared = layout.contexts, broadcast(layout)
     counts = _next_word_counts(texts, shared)
 
@@ -83,14 +112,19 @@ def fit_suffix_tree(
     )
     log_totals = np.log(np.maximum(totals, 1))
     divergence = log_ratios - totals * (log_totals - log_totals[contexts.parents])
-    retained = (totals >= min_share * totals[ROOT]) & (divergence > penalty * followers * log_totals[ROOT] / 2)
+    price = penalty * log_totals[ROOT] / 2
+    top = Top(contexts, totals, followers, max_depth, len(layout.salts))
+    branches = _fit_branches(texts, counts, layout, top, min_count, price)
+    retained = (totals >= min_count) & (divergence > price * followers)
+    retained[branches.select(F.explode(F.array_distinct("states"))).distinct().toArrow()[0].to_numpy()] = True
     retained[ROOT] = True
     for _ in range(max_depth):
         retained[contexts.parents[retained]] = True
 
     pruned = Contexts(contexts.keys[retained], (np.cumsum(retained) - 1)[contexts.parents[retained]])
     kept = map_batches(counts, partial(_retained_counts, layout=shared, retained=retained), counts.schema)
-    return SuffixTree(Layout(pruned, layout.salts), totals[retained], followers[retained], kept)
+    layout = Layout(pruned, layout.salts)
+    return SuffixTree(layout, totals[retained], followers[retained], kept, top, branches, key_filter(branches))
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree, *, smoothing: float = SMOOTHING) -> DataFrame:
@@ -104,16 +138,19 @@ def score_texts(documents: DataFrame, tree: SuffixTree, *, smoothing: float = SM
     be null or repeat. Other columns are ignored, and an empty table gives an empty result.
     """
     spark = documents.sparkSession
-    layout = spark.sparkContext.broadcast(tree.layout)
+    layout, top, wanted = map(spark.sparkContext.broadcast, (tree.layout, tree.top, tree.branch_filter))
     ids = f"ids array<{documents.schema['doc_id'].dataType.simpleString()}>"
     # Texts are named by their place in a block, so a task that is run again must see them in the same order.
     texts = documents.select("doc_id", whole_text("text").alias("text")).sortWithinPartitions("doc_id", "text")
-    schema = f"shard long, salt long, {ENTRY_SCHEMA}, texts array<short>, block long, {ids}"
-    tokens = map_batches(texts, partial(_route_tokens, layout=layout), schema)
-    salted = tree.counts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
-    met = _by_salted_shard(salted.unionByName(tokens, allowMissingColumns=True), tree.layout, "block")
-
-    score = partial(_score_shards, layout=layout, totals=tree.totals, followers=tree.followers, smoothing=smoothing)
+    schema = f"shard long, salt long, {ENTRY_SCHEMA}, texts array<short>, block long, {ids}, codes array<short>"
+    tokens = map_batches(texts, partial(_route_tokens, layout=layout, top=top, wanted=wanted), schema)
+    branches = tree.branches.withColumn("salt", F.lit(_BRANCH_SALT))
+    model = _for_every_salt(tree.counts).unionByName(branches, allowMissingColumns=True)
+    met = _by_salted_shard(model.unionByName(tokens, allowMissingColumns=True), tree.layout, "block")
+
+    score = partial(
+        _score_shards, layout=layout, top=top, totals=tree.totals, followers=tree.followers, smoothing=smoothing
+    )
     sums = "n_tokens array<int>, n_known array<int>, base_score array<double>, score array<double>"
     parts = map_batches(met, score, f"block long, shard long, {ids}, texts array<short>, {sums}")
     by_block = parts.repartition(shuffle_width(spark), "block").sortWithinPartitions("block", "shard")
@@ -121,16 +158,16 @@ def score_texts(documents: DataFrame, tree: SuffixTree, *, smoothing: float = SM
     return map_batches(by_block, _sum_blocks, result.add("base_score", "double").add("score", "double"))
 
 
-def _candidates(texts: DataFrame, max_depth: int, min_share: float) -> Layout:
-    """A superset of the contexts with ``min_share``, of at most ``2 / min_share`` for each depth.
+def _top_layout(texts: DataFrame, max_depth: int, top_share: float) -> Layout:
+    """A superset of the contexts with ``top_share``, of at most ``2 / top_share`` for each depth.
 
     A block reports only contexts with half that share of its own tokens, so a sum lacks less than the other half.
     """
-    report = partial(_frequent_contexts, max_depth=max_depth, share=min_share / 2)
+    report = partial(_frequent_contexts, max_depth=max_depth, share=top_share / 2)
     reports = map_batches(texts, report, "depth long, key long, parent long, tokens long")
     sums = stored(reports.groupBy("depth", "key", "parent").agg(F.sum("tokens").alias("tokens")))
     tokens = sums.where(F.col("depth") == 0).agg(F.sum("tokens")).first()[0] or 0
-    found = sums.where((F.col("depth") > 0) & (F.col("tokens") >= tokens * min_share / 2)).toArrow()
+    found = sums.where((F.col("depth") > 0) & (F.col("tokens") >= tokens * top_share / 2)).toArrow()
     found = found.sort_by([("depth", "ascending"), ("key", "ascending")])
     depths, keys, parents, counts = (np.append(0, column.to_numpy()) for column in found.columns)
 
@@ -169,7 +206,30 @@ def _next_word_counts(texts: DataFrame, layout: Broadcast) -> DataFrame:
     return by_salt.where(~is_hot).unionByName(merged(by_salt.where(is_hot).withColumn("salt", F.lit(0))))
 
 
-def _by_salted_shard(rows: DataFrame, layout: Layout, *order: str) -> DataFrame:
+def _fit_branches(
+    texts: DataFrame, counts: DataFrame, layout: Layout, top: Top, min_count: int, price: float
+) -> DataFrame:
+    """The retained states below the top: counted by context, compared with ``counts`` by next word, then pruned."""
+    shared = texts.sparkSession.sparkContext.broadcast(top)
+
+    def by_shard(rows: DataFrame) -> DataFrame:
+        return rows.repartition(top.shards, "shard").sortWithinPartitions("shard")
+
+    paths = map_batches(texts, partial(_route_paths, top=shared), f"shard long, {PATH_SCHEMA}")
+    count = partial(count_branches, top=shared, salts=layout.salts, min_count=min_count, price=price)
+    entries = map_batches(by_shard(paths), count, f"shard long, salt long, {COUNT_SCHEMA}, homes array<int>")
+    both = _for_every_salt(counts).unionByName(entries, allowMissingColumns=True)
+    met = _by_salted_shard(both, layout, F.col("keys").isNotNull())
+    compared = map_batches(met, partial(add_top_counts, top=shared), f"shard long, {COUNT_SCHEMA}, in_top array<long>")
+    prune = partial(prune_branches, top=shared, price=price)
+    return stored(map_batches(by_shard(compared), prune, f"shard long, {BRANCH_SCHEMA}"))
+
+
+def _for_every_salt(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
+
+
+def _by_salted_shard(rows: DataFrame, layout: Layout, *order: Column | str) -> DataFrame:
     return rows.repartition(len(layout.salts), "shard", "salt").sortWithinPartitions("shard", "salt", *order)
 
 
@@ -228,8 +288,16 @@ def _retained_counts(batches: Batches, layout: Broadcast, retained: np.ndarray)
         yield rows["shard"], rows["salts"], *pruned.to_rows(bounds[:-1] - bounds[0])
 
 
-def _route_tokens(batches: Batches, layout: Broadcast) -> Iterator[Columns]:
-    """Each token as its symbol, its state and its text's place in the block. One row also carries the block's ids."""
+def _route_paths(batches: Batches, top: Broadcast) -> Iterator[Columns]:
+    for rows in bounded_blocks(batches):
+        yield path_rows(TokenBlock(rows["text"]), top.value)[:-1]
+
+
+def _route_tokens(batches: Batches, layout: Broadcast, top: Broadcast, wanted: Broadcast) -> Iterator[Columns]:
+    """Each token as its symbol, its state and its text's place in the block. One row also carries the block's ids.
+
+    A token that may have a state below the top goes to the shard of that branch as well.
+    """
     contexts, salts = layout.value.contexts, layout.value.salts
     for number, rows in _numbered_blocks(batches):
         block = TokenBlock(rows["text"])
@@ -241,16 +309,23 @@ def _route_tokens(batches: Batches, layout: Broadcast) -> Iterator[Columns]:
         count = len(columns[0])
         carrier = np.random.default_rng(number).integers(count)
         ids = pa.ListArray.from_arrays(np.where(np.arange(count + 1) > carrier, len(rows), 0), rows["doc_id"])
-        yield *columns, np.full(count, number), ids
+        yield *columns, np.full(count, number), ids, pa.nulls(count)
+
+        shards, spelled, states, codes, texts = path_rows(block, top.value, wanted.value)
+        salt, numbers, nulls = np.full(len(shards), _BRANCH_SALT), np.full(len(shards), number), pa.nulls(len(shards))
+        yield shards, salt, spelled, nulls, states, texts, numbers, nulls, codes
 
 
 def _score_shards(
-    batches: Batches, layout: Broadcast, totals: np.ndarray, followers: np.ndarray, smoothing: float
+    batches: Batches, layout: Broadcast, top: Broadcast, totals: np.ndarray, followers: np.ndarray, smoothing: float
 ) -> Iterator[Columns]:
     """A shard's counts come first and stay in memory. Its tokens stream past, and leave as sums for each text."""
     contexts = layout.value.contexts
     width, escapes = len(contexts), smoothing * followers
-    for _, parts in sorted_groups(batches, ["shard", "salt"]):
+    for (_, salt), parts in sorted_groups(batches, ["shard", "salt"]):
+        if salt == _BRANCH_SALT:
+            yield from _score_branches(parts, top.value, smoothing)
+            continue
         counts = no_entries(width)
         for rows in bounded_blocks(parts, "states", _ENTRIES_AT_ONCE):
             if count_rows := rows["block"].null_count:
@@ -267,14 +342,27 @@ def _score_shards(
                 share = remaining[deep] / (totals[here] + escapes[here])
                 chance[deep] += share * counts.at(roots[deep] + here)
                 remaining[deep], states[deep] = share * escapes[here], contexts.parents[here]
-            yield _sums_by_text(rows, tokens.values, seen > 0, np.log10(base), np.log10(chance + remaining * base))
+            yield _sums_by_text(rows, np.ones(len(base)), seen > 0, np.log10(base), np.log10(chance + remaining * base))
+
+
+def _score_branches(parts: Batches, top: Top, smoothing: float) -> Iterator[Columns]:
+    """What one shard's states add to the score of each text. Its tokens are counted in the shards of their words."""
+    entries, shard = [], None
+    for rows in bounded_blocks(parts, "states", _ENTRIES_AT_ONCE):
+        if entry_rows := rows["block"].null_count:
+            entries.append(rows[:entry_rows])
+        if entries and len(rows := rows[entry_rows:]):
+            shard = shard or BranchShard(pa.concat_batches(entries), top, smoothing)
+            gains = shard.gains(rows)
+            yield _sums_by_text(rows, *np.zeros((3, len(gains))), gains)
 
 
-def _sums_by_text(rows: pa.RecordBatch, texts: np.ndarray, known: np.ndarray, *scores: np.ndarray) -> Columns:
+def _sums_by_text(rows: pa.RecordBatch, counted: np.ndarray, known: np.ndarray, *scores: np.ndarray) -> Columns:
+    texts = rows["texts"].flatten().to_numpy()
     owners = np.repeat(np.arange(len(rows)) * _TEXT_SLOTS, rows["texts"].value_lengths().to_numpy()) + texts
     codes, owners = pd.factorize(owners, sort=True)
     bounds = np.searchsorted(owners, np.arange(len(rows) + 1) * _TEXT_SLOTS)
-    counts = [np.bincount(codes, weights).astype(np.int32) for weights in (None, known)]
+    counts = [np.bincount(codes, weights).astype(np.int32) for weights in (counted, known)]
     columns = [(owners % _TEXT_SLOTS).astype(np.int16), *counts, *(np.bincount(codes, score) for score in scores)]
     return rows["block"], rows["shard"], rows["ids"], *(pa.ListArray.from_arrays(bounds, sums) for sums in columns)
 

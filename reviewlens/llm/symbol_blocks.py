@@ -57,7 +57,7 @@ class TokenBlock:
         if depth > 1:
             reaches = self.codes[positions - depth + 1] != self.end
             positions, keys = positions[reaches], keys[reaches]
-        return positions, keys, keys * _KEY_FACTOR + self.alphabet[self.codes[positions - depth]]
+        return positions, keys, longer_keys(keys, self.alphabet[self.codes[positions - depth]])
 
     def longest_states(self, contexts: Contexts) -> np.ndarray:
         """For each token, the state of the longest suffix of what precedes it."""
@@ -127,6 +127,11 @@ class Entries:
         return np.where(self.cells[places] == cells, self.values[places], 0)
 
 
+def longer_keys(keys: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
+    """The keys of contexts once each has taken in an older symbol."""
+    return keys * _KEY_FACTOR + symbols
+
+
 def no_entries(width: int) -> Entries:
     """The table without a symbol."""
     nothing = np.empty(0, np.int64)

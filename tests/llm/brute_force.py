@@ -72,7 +72,7 @@ def base_statistics(text: str | None) -> tuple:
 class SuffixModel:
     """A probabilistic suffix tree in dictionaries. The empty string is the end token, and starts a text too."""
 
-    def __init__(self, texts: Iterable[str | None], depth: int, min_share: float, penalty: float, smoothing: float):
+    def __init__(self, texts: Iterable[str | None], depth: int, min_count: int, penalty: float, smoothing: float):
         self.depth, self.smoothing, self.next = depth, smoothing, defaultdict(Counter)
         for text in texts:
             for token, contexts in self._tokens(text):
@@ -80,7 +80,7 @@ class SuffixModel:
                     self.next[context][token] += 1
         self.totals = Counter({context: counts.total() for context, counts in self.next.items()})
         price = penalty * math.log(max(self.totals[()], 1)) / 2
-        frequent = [context for context, total in self.totals.items() if total >= min_share * self.totals[()]]
+        frequent = [context for context, total in self.totals.items() if total >= min_count]
         passing = [context for context in frequent if self._divergence(context) > price * len(self.next[context])]
         self.retained = {context[cut:] for context in passing for cut in range(len(context))}
 

@@ -1,5 +1,6 @@
 """The sharded tree scores as one in dictionaries does, and learns the contexts that matter."""
 
+import math
 import random
 import zlib
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from reviewlens.llm import jobs, suffix_tree
-from reviewlens.llm.suffix_tree import MAX_DEPTH, MIN_SHARE, PENALTY, SMOOTHING, fit_suffix_tree, score_texts
+from reviewlens.llm.suffix_tree import MAX_DEPTH, MIN_COUNT, PENALTY, SMOOTHING, fit_suffix_tree, score_texts
 from tests.llm.brute_force import SuffixModel
 from tests.llm.corpus import DOCUMENT, table_rows
 from tests.support import WIDE_SHUFFLES, assert_same_rows, frame, settings
@@ -26,7 +27,7 @@ def test_scores_equal_those_of_a_tree_in_dictionaries(spark, request, folder):
     rows = table_rows(data_dir, "documents")
     held_out = [doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in rows]
     training = [text for (_, text), is_held_out in zip(rows, held_out) if not is_held_out]
-    model, expected = SuffixModel(training, MAX_DEPTH, MIN_SHARE, PENALTY, SMOOTHING), []
+    model, expected = SuffixModel(training, MAX_DEPTH, MIN_COUNT, PENALTY, SMOOTHING), []
     for (doc_id, text), is_held_out in zip(rows, held_out):
         n_tokens, n_known, *scores = model.score(text)
         expected.append((doc_id, is_held_out, n_tokens, n_known, model.totals[()], *scores))
@@ -38,15 +39,38 @@ def test_blocks_shards_and_salts_change_nothing(spark, monkeypatch):
     pick = random.Random(1)
     rows = [(n, f"{phrased(pick)} rare{n % 40}") for n in range(300)]
     documents = frame(spark, rows, DOCUMENT).repartition(7)
-    model = SuffixModel([text for _, text in rows], 3, 0.01, PENALTY, SMOOTHING)
+    min_count = math.ceil(0.01 * sum(len(text.split()) + 1 for _, text in rows))
+    model = SuffixModel([text for _, text in rows], 3, min_count, PENALTY, SMOOTHING)
     with settings(spark, {**WIDE_SHUFFLES, "spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
-        tree = fit_suffix_tree(documents, max_depth=3, min_share=0.01)
+        tree = fit_suffix_tree(documents, max_depth=3, min_count=min_count, top_share=0.01)
         assert_same_rows(score_texts(documents, tree), [(doc_id, *model.score(text)) for doc_id, text in rows])
     assert tree.layout.salts.max() > 4
     assert len(tree.layout.contexts) == len(model.retained) + 1
     assert ("cup", "of") in model.retained and ("dog", "cat") not in model.retained
 
 
+def test_a_rare_context_is_learned_however_much_other_text_there_is(spark):
+    rows = [(n, "cat dog " * 2000) for n in range(100)] + [(n, "bag of rice") for n in range(3)]
+    tree = fit_suffix_tree(frame(spark, rows, DOCUMENT))
+    (scored,) = score_texts(frame(spark, [(0, "bag of rice")], DOCUMENT), tree).collect()
+    model = SuffixModel([text for _, text in rows], MAX_DEPTH, 0, PENALTY, SMOOTHING)
+    assert {("bag",), ("of",), ("rice",)} <= model.retained
+    assert_same_rows([scored], [(0, *model.score("bag of rice"))])
+
+
+@pytest.mark.parametrize(("top_share", "min_count"), [(1.0, MIN_COUNT), (0.002, MIN_COUNT), (0.02, 1)])
+def test_the_size_of_the_top_changes_no_state_and_no_score(spark, small_dir, odd_corpus, top_share, min_count):
+    rows = table_rows(small_dir, "documents") + table_rows(odd_corpus, "documents")
+    model = SuffixModel([text for _, text in rows[::2]], MAX_DEPTH, min_count, PENALTY, 2.5)
+    training, documents = (frame(spark, part, DOCUMENT).repartition(3) for part in (rows[::2], rows))
+    with settings(spark, {**WIDE_SHUFFLES, "spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+        tree = fit_suffix_tree(training, min_count=min_count, top_share=top_share)
+        scores = score_texts(documents, tree, smoothing=2.5)
+        assert_same_rows(scores, [(doc_id, *model.score(text)) for doc_id, text in rows])
+    below = {key for row in tree.branches.collect() for key in row["keys"]}
+    assert below and len(below) + len(tree.layout.contexts) == len(model.retained) + 1
+
+
 def test_unseen_text_beats_the_base_and_its_own_shuffle(spark):
     pick = random.Random(2)
     tree = fit_suffix_tree(frame(spark, [(n, phrased(pick)) for n in range(200)], DOCUMENT))
