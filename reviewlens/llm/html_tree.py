@@ -103,11 +103,18 @@ class Page:
         ``ubiquitous`` subtrees go wherever they stand. Merely ``recurring`` ones stay if they are running text or
         part of a declared article, because articles quote and copy each other.
         """
-        deleted, lost, lost_links = set(), Counter(), Counter()
+        return self.draft(recurring, ubiquitous)[0]
+
+    def draft(self, recurring: Container[int], ubiquitous: Container[int]) -> tuple[str, list[int]]:
+        """The ``main_text``, and the digests that could still change it if they were ``recurring`` too."""
+        deleted, undecided, lost, lost_links = set(), set(), Counter(), Counter()
         for element in self.elements[:-1]:
             chars, link_chars = element.chars - lost[element], element.link_chars - lost_links[element]
             is_block, is_outside = element.tag in _BLOCKS, not (element.in_article or element.has_headline)
-            template = recurring if is_outside and element.tag not in _PROSE else ubiquitous
+            is_layout = is_outside and element.tag not in _PROSE
+            template = recurring if is_layout else ubiquitous
+            if is_block and is_layout and element.chars and element.digest not in recurring:
+                undecided.add(element.digest)
             is_menu = is_outside and link_chars > _MENU_LINK_SHARE * chars
             if is_block and (element.digest in template or is_menu) or self._is_furniture(element):
                 deleted.add(element)
@@ -125,7 +132,10 @@ class Page:
             else:
                 sizes[element] = element.chars - lost[element]
         parts = sorted(_article_parts(sizes), key=lambda part: part.start)
-        return " ".join(" ".join("".join(runs[part.start : part.stop]) for part in parts).split())
+        text = " ".join(" ".join("".join(runs[part.start : part.stop]) for part in parts).split())
+        # Neither the inside of an article with a headline nor anything that holds it goes for merely recurring.
+        is_final = all(part.tag == "article" and part.has_headline for part in parts)
+        return text, [] if is_final else list(undecided)
 
     def _is_furniture(self, element: Element) -> bool:
         if element.tag not in _FURNITURE_TAGS and not (element.attributes and _is_marked(element.attributes)):

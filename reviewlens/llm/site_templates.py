@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from reviewlens.llm.html_tree import Page
@@ -18,9 +19,10 @@ from reviewlens.operators.skew import join_balanced
 from reviewlens.runtime import stored
 
 MIN_PAGES = 5
-MIN_SHARE = 0.1
 ARTICLE_SHARE = 0.7
 
+# Templates from this share on travel as one list for each host. Rarer ones are joined one by one, to the same effect.
+_LISTED_SHARE = 0.1
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 
 
@@ -29,14 +31,12 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
 
 
-def find_templates(pages: DataFrame, *, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``(host, subtree, share)`` for the subtrees on ``min_pages`` and ``min_share`` of a host's ``pages`` or more.
+def find_templates(pages: DataFrame, *, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``(host, subtree, share)`` for the subtrees on ``min_pages`` of a host's ``pages`` or more, whatever the share.
 
-    Both limits must also hold when pages with one main text count once, so a much-copied article is no template.
+    Pages with one main text count once, so a much-copied article is no template.
     All counts are aggregated before they are shuffled, and none gathers a host in one task.
     """
-    if not 0 < min_share <= 1:
-        raise ValueError(f"min_share must be above 0 and at most 1, not {min_share}")
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where(F.col("host").isNotNull())
     outlines = stored(map_texts(hosted, ["host"], "html", _outline, "article long, subtrees array<long>"))
     tally = F.count("*").alias("pages"), F.count_distinct("article").alias("articles")
@@ -45,7 +45,7 @@ def find_templates(pages: DataFrame, *, min_pages: int = MIN_PAGES, min_share: f
     recurring = counts.agg(*tally).where(F.col("articles") >= min_pages)
     share = F.least(F.col("pages") / F.col("host_pages"), F.col("articles") / F.col("host_articles"))
     shares = join_balanced(recurring, hosts, "host", "inner", unique_lookup=True, key_profile=outlines)
-    return shares.select("host", "subtree", share.alias("share")).where(F.col("share") >= min_share)
+    return shares.select("host", "subtree", share.alias("share"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame, *, article_share: float = ARTICLE_SHARE) -> DataFrame:
@@ -58,14 +58,32 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, *, article_share:
     template. Ids are only passed on, so they may be null or repeat. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    # A host has at most 1 / min_share times as many template subtrees as its average page has blocks.
-    by_host = templates.groupBy("host").agg(
+    templates, is_listed = stored(templates), F.col("share") >= min(_LISTED_SHARE, article_share)
+    # A host's list is no longer than its average page's number of blocks, divided by that share.
+    by_host = templates.where(is_listed).groupBy("host").agg(
         F.collect_list("subtree").alias("recurring"),
         F.collect_list(F.when(F.col("share") >= article_share, F.col("subtree"))).alias("ubiquitous"),
     )
     hosted = pages.select("page_id", "url", whole_text("html").alias("text"), host_of(F.col("url")).alias("host"))
     joined = join_balanced(hosted, stored(by_host), "host", unique_lookup=True)
-    return map_batches(joined, _strip, hosted.drop("host").schema)
+    result = hosted.drop("host").schema
+    rest = StructType.fromDDL("undecided array<long>, recurring array<long>, ubiquitous array<long>")
+    drafts = map_batches(joined, _draft, StructType(result.fields + rest.fields))
+    drafts = stored(drafts.withColumn("row", F.monotonically_increasing_id()))
+    is_final = F.size("undecided") == 0
+    pending = _with_rare_templates(drafts.where(~is_final), templates.where(~is_listed))
+    return drafts.where(is_final).select(result.names).unionByName(map_batches(pending, _strip, result))
+
+
+def _with_rare_templates(drafts: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add to each page's ``recurring`` those of its ``undecided`` subtrees that are ``templates`` of its host."""
+    key = F.xxhash64("host", "subtree").alias("key")
+    asked = drafts.select("row", host_of(F.col("url")).alias("host"), F.explode("undecided").alias("subtree"))
+    asked = asked.select(key, "row", "subtree")
+    found = join_balanced(asked, templates.select(key), "key", "inner", unique_lookup=True)
+    by_page = found.groupBy("row").agg(F.collect_list("subtree").alias("rare"))
+    recurring = F.concat("recurring", F.coalesce("rare", F.array())).alias("recurring")
+    return drafts.join(by_page, "row", "left").select("page_id", "url", "text", recurring, "ubiquitous")
 
 
 def _outline(sources: pa.Array) -> Columns:
@@ -76,8 +94,22 @@ def _outline(sources: pa.Array) -> Columns:
     return articles, subtrees
 
 
+def _sources_and_templates(block: pa.RecordBatch) -> Iterator[tuple[str, set[int], set[int]]]:
+    for source, some, most in zip(*(block[name].to_pylist() for name in ("text", "recurring", "ubiquitous"))):
+        yield source, set(some or ()), set(most or ())
+
+
+def _draft(batches: Batches) -> Iterator[Columns]:
+    """A page's text if no further template can change it, and else its source with the subtrees to look up."""
+    for block in bounded_blocks(batches):
+        rows = []
+        for source, some, most in _sources_and_templates(block):
+            text, undecided = Page(source).draft(some, most)
+            rows.append((source, undecided, list(some), list(most)) if undecided else (text, [], [], []))
+        yield block["page_id"], block["url"], *zip(*rows)
+
+
 def _strip(batches: Batches) -> Iterator[Columns]:
     for block in bounded_blocks(batches):
-        rows = zip(*(block[name].to_pylist() for name in ("text", "recurring", "ubiquitous")))
-        texts = [Page(source).main_text(set(some or ()), set(most or ())) for source, some, most in rows]
+        texts = [Page(source).main_text(some, most) for source, some, most in _sources_and_templates(block)]
         yield block["page_id"], block["url"], texts

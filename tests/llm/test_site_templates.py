@@ -68,6 +68,21 @@ def test_unmarked_subtrees_go_where_they_recur_on_one_host(spark):
     assert found[60:] == ["Our shop Offer 0 Alone Follow us"] * 2
 
 
+def test_rotating_furniture_goes_however_small_its_share_of_the_host(spark):
+    rows, expected = [], []
+    for n in range(204):
+        # Each offer and quote is on five pages, except the last, which four pages do not make a template.
+        offer, story, quote = f"Offer {n // 5}", f"Story {n}", f"Quote {n // 5}"
+        source = f"<div><h1>{story}</h1><div>{offer}</div><p>{quote}</p><div>Our shop</div></div>"
+        rows.append((n % 3 or None, "https://example.org/", source))
+        expected.append((*rows[-1][:2], f"{story} {quote}" if n < 200 else f"{story} {offer} {quote}"))
+    rows += [(7, "https://other.example.org/", rows[0][2]), (8, rows[0][1], f"<article>{rows[0][2]}</article>")]
+    expected += [(*row[:2], "Story 0 Offer 0 Quote 0" + rest) for row, rest in zip(rows[-2:], [" Our shop", ""])]
+    pages = frame(spark, rows, SCHEMAS["pages"]).repartition(3)
+    with settings(spark, WIDE_SHUFFLES):
+        assert_same_rows(extract_main_text(pages, find_templates(pages)), expected)
+
+
 def test_hosts_are_read_from_any_url(spark):
     urls = ["HTTP://u:p@A.example.org:80/x@y", "//example.org?q", "http://[::1]:80/", "example.org/x", "", None]
     hosts = frame(spark, zip(urls), "url string").select(host_of(F.col("url"))).collect()
