@@ -91,21 +91,24 @@ def key_filter(branches: DataFrame) -> np.ndarray:
     return words
 
 
-def path_rows(block: TokenBlock, top: Top, wanted: np.ndarray | None = None) -> Columns:
+def path_rows(
+    block: TokenBlock, states: np.ndarray, top: Top, served: np.ndarray, wanted: np.ndarray | None = None
+) -> Columns:
     """The tokens whose contexts reach below the top, in one row for each shard: shard, ``PATH_SCHEMA`` and texts.
 
-    A frequent word travels as its number in the top, any other as its symbol. ``wanted`` is a ``key_filter``.
+    A frequent word travels as its number in the top, any other as its symbol. ``states`` are the tokens' longest
+    in the top, ``served`` marks the shards of this pass, and ``wanted`` is a ``key_filter``.
     """
-    states = block.longest_states(top.contexts)
     texts = np.repeat(np.arange(len(block.lengths)), block.lengths)
     reach = np.minimum(np.arange(len(states)) - (np.cumsum(block.lengths) - block.lengths)[texts] + 1, top.max_depth)
     depths = top.depths[states]
     at = np.flatnonzero(depths < reach)
     keys = longer_keys(top.contexts.keys[states[at]], block.alphabet[block.codes[at - depths[at] - 1]])
-    if wanted is not None:
-        hits = np.flatnonzero(wanted[(keys >> 6) % len(wanted)] >> (keys & 63) & 1)
-        at, keys = at[hits], keys[hits]
     shards = (states[at] + keys % top.spreads[states[at]]) % top.shards
+    hits = np.flatnonzero(served[shards])
+    if wanted is not None:
+        hits = hits[np.flatnonzero(wanted[(keys[hits] >> 6) % len(wanted)] >> (keys[hits] & 63) & 1)]
+    at, shards = at[hits], shards[hits]
     places, at = np.divmod(np.sort((shards * len(top.contexts) + states[at]) * len(states) + at), len(states))
     shards, states = np.divmod(places, len(top.contexts))
 

@@ -5,12 +5,15 @@ corpus. Only the shape of its frequent top is broadcast. The top's next-word cou
 by the next word, where one task has a word's counts for all suffixes of a context. Tokens travel to their shard in
 arrays, and hot shards are salted. All rarer states are sharded by context (see ``suffix_branches``), and add their
 gain to the score that the top gives.
+
+Tokens with their contexts take many times the room of the texts. So a large corpus is read in several passes, each of
+which serves some of the shards and frees its shuffles before the next begins.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.functions.numeric import quotient
 from reviewlens.llm.suffix_branches import (
     BRANCH_SCHEMA,
     COUNT_SCHEMA,
@@ -33,15 +37,18 @@ from reviewlens.llm.suffix_branches import (
 )
 from reviewlens.llm.symbol_blocks import ENTRY_SCHEMA, ROOT, Contexts, Entries, TokenBlock, no_entries, run_starts
 from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, sorted_groups, whole_text
-from reviewlens.runtime import shuffle_width, stored
+from reviewlens.operators.skew import repeat_rows
+from reviewlens.runtime import shuffle_width, stored_alone
 
 MAX_DEPTH = 4
 MIN_COUNT = 2
 TOP_SHARE = 2e-5
 PENALTY = 1.0
 SMOOTHING = 4.0
+MAX_PASSES = 5
 
 _BLOCK_BYTES = 6 * 2**20
+_PASS_BYTES = 64 * 2**20
 _ENTRIES_AT_ONCE = 2**19
 _TOKENS_PER_SHARD = 2_000_000
 _SYMBOLS_PER_ROW = 64
@@ -50,6 +57,8 @@ _TEXT_SLOTS = 2**15
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
 # Tells the shards by context from those by next word, with which they share a shuffle.
 _BRANCH_SALT = -1
+# Marks the rows that take the ids of a block through that shuffle.
+_IDS_SALT = -2
 
 
 @dataclass(frozen=True)
@@ -87,6 +96,7 @@ def fit_suffix_tree(
     min_count: int = MIN_COUNT,
     penalty: float = PENALTY,
     top_share: float = TOP_SHARE,
+    max_passes: int = MAX_PASSES,
 ) -> SuffixTree:
     """Learn from every whole ``text`` of ``documents``; a null one is empty, which is one end token.
 
@@ -95,6 +105,7 @@ def fit_suffix_tree(
     information criterion's price for its distinct next words. Suffixes of retained contexts are retained too.
 
     Contexts that precede ``top_share`` of all tokens are broadcast. That decides where a state is kept, and no score.
+    Nor does ``max_passes`` change one: more passes need less disk, and fewer less time.
     """
     if not 0 < top_share <= 1:
         raise ValueError(f"top_share must be above 0 and at most 1, not {top_share}")
@@ -114,7 +125,7 @@ def fit_suffix_tree(
     divergence = log_ratios - totals * (log_totals - log_totals[contexts.parents])
     price = penalty * log_totals[ROOT] / 2
     top = Top(contexts, totals, followers, max_depth, len(layout.salts))
-    branches = _fit_branches(texts, counts, layout, top, min_count, price)
+    branches = _fit_branches(texts, counts, layout, top, min_count, price, max_passes)
     retained = (totals >= min_count) & (divergence > price * followers)
     retained[branches.select(F.explode(F.array_distinct("states"))).distinct().toArrow()[0].to_numpy()] = True
     retained[ROOT] = True
@@ -127,7 +138,9 @@ def fit_suffix_tree(
     return SuffixTree(layout, totals[retained], followers[retained], kept, top, branches, key_filter(branches))
 
 
-def score_texts(documents: DataFrame, tree: SuffixTree, *, smoothing: float = SMOOTHING) -> DataFrame:
+def score_texts(
+    documents: DataFrame, tree: SuffixTree, *, smoothing: float = SMOOTHING, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score)`` for every row of ``documents`` ``(doc_id, text)``.
 
     ``score`` is the text's log10 probability, each token taken in the state of its longest retained suffix. A state
@@ -135,27 +148,49 @@ def score_texts(documents: DataFrame, tree: SuffixTree, *, smoothing: float = SM
     adds 0.5 to every word and to one unknown word; ``base_score`` is what the root alone gives.
 
     Null and empty texts are one end token, and long ones are scored whole. Each row is scored by itself, so ids may
-    be null or repeat. Other columns are ignored, and an empty table gives an empty result.
+    be null or repeat. Other columns are ignored, and an empty table gives an empty result. Runs Spark jobs.
     """
     spark = documents.sparkSession
     layout, top, wanted = map(spark.sparkContext.broadcast, (tree.layout, tree.top, tree.branch_filter))
-    ids = f"ids array<{documents.schema['doc_id'].dataType.simpleString()}>"
+    name = f"struct<doc_id: {documents.schema['doc_id'].dataType.simpleString()}, digest: long>"
+    ids = f"ids array<{name}>"
+    texts = documents.select("doc_id", whole_text("text").alias("text")).withColumn("digest", F.xxhash64("text"))
     # Texts are named by their place in a block, so a task that is run again must see them in the same order.
-    texts = documents.select("doc_id", whole_text("text").alias("text")).sortWithinPartitions("doc_id", "text")
+    ordered = texts.sortWithinPartitions("doc_id", "text")
     schema = f"shard long, salt long, {ENTRY_SCHEMA}, texts array<short>, block long, {ids}, codes array<short>"
-    tokens = map_batches(texts, partial(_route_tokens, layout=layout, top=top, wanted=wanted), schema)
+    sums = "n_tokens array<int>, n_known array<int>, base_score array<double>, score array<double>"
     branches = tree.branches.withColumn("salt", F.lit(_BRANCH_SALT))
     model = _for_every_salt(tree.counts).unionByName(branches, allowMissingColumns=True)
-    met = _by_salted_shard(model.unionByName(tokens, allowMissingColumns=True), tree.layout, "block")
-
     score = partial(
         _score_shards, layout=layout, top=top, totals=tree.totals, followers=tree.followers, smoothing=smoothing
     )
-    sums = "n_tokens array<int>, n_known array<int>, base_score array<double>, score array<double>"
-    parts = map_batches(met, score, f"block long, shard long, {ids}, texts array<short>, {sums}")
-    by_block = parts.repartition(shuffle_width(spark), "block").sortWithinPartitions("block", "shard")
-    result = documents.select("doc_id").schema.add("n_tokens", "long").add("n_known", "long")
-    return map_batches(by_block, _sum_blocks, result.add("base_score", "double").add("score", "double"))
+    passes = _pass_count(texts, tree.top, max_passes)
+
+    def score_pass(turn: int) -> DataFrame:
+        served = np.arange(tree.top.shards) % passes == turn
+        route = partial(_route_tokens, layout=layout, top=top, served=served, wanted=wanted)
+        tokens, states = map_batches(ordered, route, schema), model.where(F.col("shard") % passes == turn)
+        met = _by_salted_shard(states.unionByName(tokens, allowMissingColumns=True), tree.layout, "block")
+        parts = map_batches(met, score, f"block long, shard long, {ids}, texts array<short>, {sums}")
+        by_block = parts.repartition(shuffle_width(spark), "block").sortWithinPartitions("block", "shard")
+        result = f"name {name}, n_tokens long, n_known long, base_score double, score double"
+        return stored_alone(map_batches(by_block, _sum_blocks, result))
+
+    return _sum_passes([score_pass(turn) for turn in range(passes)])
+
+
+def _pass_count(texts: DataFrame, top: Top, max_passes: int) -> int:
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(min(math.ceil(size / _PASS_BYTES), max_passes, top.shards), 1)
+
+
+def _sum_passes(parts: list[DataFrame]) -> DataFrame:
+    """Every pass has one row for each document. Those with the same id and text are copies, and share their sum."""
+    copies = quotient(F.count("*"), F.lit(len(parts)))
+    counts = [quotient(F.sum(name), copies).alias(name) for name in ("n_tokens", "n_known")]
+    scores = [(F.sum(name) / copies).alias(name) for name in ("base_score", "score")]
+    summed = reduce(DataFrame.union, parts).groupBy("name").agg(copies.alias("copies"), *counts, *scores)
+    return repeat_rows(summed, "copies").select("name.doc_id", *_SUMS)
 
 
 def _top_layout(texts: DataFrame, max_depth: int, top_share: float) -> Layout:
@@ -165,7 +200,7 @@ def _top_layout(texts: DataFrame, max_depth: int, top_share: float) -> Layout:
     """
     report = partial(_frequent_contexts, max_depth=max_depth, share=top_share / 2)
     reports = map_batches(texts, report, "depth long, key long, parent long, tokens long")
-    sums = stored(reports.groupBy("depth", "key", "parent").agg(F.sum("tokens").alias("tokens")))
+    sums = stored_alone(reports.groupBy("depth", "key", "parent").agg(F.sum("tokens").alias("tokens")))
     tokens = sums.where(F.col("depth") == 0).agg(F.sum("tokens")).first()[0] or 0
     found = sums.where((F.col("depth") > 0) & (F.col("tokens") >= tokens * top_share / 2)).toArrow()
     found = found.sort_by([("depth", "ascending"), ("key", "ascending")])
@@ -199,7 +234,8 @@ def _next_word_counts(texts: DataFrame, layout: Broadcast) -> DataFrame:
 
     def merged(rows: DataFrame) -> DataFrame:
         merge = partial(_merge_shards, layout=layout)
-        return stored(map_batches(_by_salted_shard(rows, layout.value), merge, f"shard long, salts long, {entries}"))
+        met = _by_salted_shard(rows, layout.value)
+        return stored_alone(map_batches(met, merge, f"shard long, salts long, {entries}"))
 
     by_salt = merged(map_batches(texts, partial(_count_blocks, layout=layout), f"shard long, salt long, {entries}"))
     is_hot = F.col("salts") > 1
@@ -207,22 +243,27 @@ def _next_word_counts(texts: DataFrame, layout: Broadcast) -> DataFrame:
 
 
 def _fit_branches(
-    texts: DataFrame, counts: DataFrame, layout: Layout, top: Top, min_count: int, price: float
+    texts: DataFrame, counts: DataFrame, layout: Layout, top: Top, min_count: int, price: float, max_passes: int
 ) -> DataFrame:
     """The retained states below the top: counted by context, compared with ``counts`` by next word, then pruned."""
-    shared = texts.sparkSession.sparkContext.broadcast(top)
+    shared, passes = texts.sparkSession.sparkContext.broadcast(top), _pass_count(texts, top, max_passes)
+    count = partial(count_branches, top=shared, salts=layout.salts, min_count=min_count, price=price)
+    compare, prune = partial(add_top_counts, top=shared), partial(prune_branches, top=shared, price=price)
 
     def by_shard(rows: DataFrame) -> DataFrame:
-        return rows.repartition(top.shards, "shard").sortWithinPartitions("shard")
+        place = quotient(F.col("shard"), F.lit(passes)).cast("int")
+        return rows.repartitionById(math.ceil(top.shards / passes), place).sortWithinPartitions("shard")
 
-    paths = map_batches(texts, partial(_route_paths, top=shared), f"shard long, {PATH_SCHEMA}")
-    count = partial(count_branches, top=shared, salts=layout.salts, min_count=min_count, price=price)
-    entries = map_batches(by_shard(paths), count, f"shard long, salt long, {COUNT_SCHEMA}, homes array<int>")
-    both = _for_every_salt(counts).unionByName(entries, allowMissingColumns=True)
-    met = _by_salted_shard(both, layout, F.col("keys").isNotNull())
-    compared = map_batches(met, partial(add_top_counts, top=shared), f"shard long, {COUNT_SCHEMA}, in_top array<long>")
-    prune = partial(prune_branches, top=shared, price=price)
-    return stored(map_batches(by_shard(compared), prune, f"shard long, {BRANCH_SCHEMA}"))
+    def fit_pass(turn: int) -> DataFrame:
+        route = partial(_route_paths, top=shared, served=np.arange(top.shards) % passes == turn)
+        paths = map_batches(texts, route, f"shard long, {PATH_SCHEMA}")
+        entries = map_batches(by_shard(paths), count, f"shard long, salt long, {COUNT_SCHEMA}, homes array<int>")
+        both = _for_every_salt(counts).unionByName(entries, allowMissingColumns=True)
+        met = _by_salted_shard(both, layout, F.col("keys").isNotNull())
+        compared = map_batches(met, compare, f"shard long, {COUNT_SCHEMA}, in_top array<long>")
+        return stored_alone(map_batches(by_shard(compared), prune, f"shard long, {BRANCH_SCHEMA}"))
+
+    return reduce(DataFrame.union, map(fit_pass, range(passes)))
 
 
 def _for_every_salt(counts: DataFrame) -> DataFrame:
@@ -288,33 +329,43 @@ def _retained_counts(batches: Batches, layout: Broadcast, retained: np.ndarray)
         yield rows["shard"], rows["salts"], *pruned.to_rows(bounds[:-1] - bounds[0])
 
 
-def _route_paths(batches: Batches, top: Broadcast) -> Iterator[Columns]:
+def _route_paths(batches: Batches, top: Broadcast, served: np.ndarray) -> Iterator[Columns]:
     for rows in bounded_blocks(batches):
-        yield path_rows(TokenBlock(rows["text"]), top.value)[:-1]
+        block = TokenBlock(rows["text"])
+        yield path_rows(block, block.longest_states(top.value.contexts), top.value, served)[:-1]
 
 
-def _route_tokens(batches: Batches, layout: Broadcast, top: Broadcast, wanted: Broadcast) -> Iterator[Columns]:
-    """Each token as its symbol, its state and its text's place in the block. One row also carries the block's ids.
+def _route_tokens(
+    batches: Batches, layout: Broadcast, top: Broadcast, served: np.ndarray, wanted: Broadcast
+) -> Iterator[Columns]:
+    """Each token of a ``served`` shard as its symbol, its state and its text's place in the block, then the ids.
 
     A token that may have a state below the top goes to the shard of that branch as well.
     """
     contexts, salts = layout.value.contexts, layout.value.salts
+    retained = contexts.index.get_indexer(top.value.contexts.keys)
+    for _ in range(top.value.max_depth):
+        retained = np.where(retained < 0, retained[top.value.contexts.parents], retained)
     for number, rows in _numbered_blocks(batches):
         block = TokenBlock(rows["text"])
-        symbols, places = block.by_shard(len(salts))
-        cells = places * len(contexts) + block.longest_states(contexts)
-        owners = np.repeat(np.arange(len(rows)), block.lengths)
+        longest, (symbols, places) = block.longest_states(top.value.contexts), block.by_shard(len(salts))
+        is_served = served[symbols % len(salts)]
+        at = np.flatnonzero(is_served[places])
+        cells = (np.cumsum(is_served) - 1)[places[at]] * len(contexts) + retained[longest[at]]
+        owners = np.repeat(np.arange(len(rows)), block.lengths)[at]
         cells, texts = np.divmod(np.sort(cells * _TEXT_SLOTS + owners), _TEXT_SLOTS)
-        columns = _addressed(Entries(symbols, cells, texts.astype(np.int16), len(contexts)), salts, number)
+        columns = _addressed(Entries(symbols[is_served], cells, texts.astype(np.int16), len(contexts)), salts, number)
         count = len(columns[0])
-        carrier = np.random.default_rng(number).integers(count)
-        ids = pa.ListArray.from_arrays(np.where(np.arange(count + 1) > carrier, len(rows), 0), rows["doc_id"])
-        yield *columns, np.full(count, number), ids, pa.nulls(count)
+        yield *columns, np.full(count, number), pa.nulls(count), pa.nulls(count)
 
-        shards, spelled, states, codes, texts = path_rows(block, top.value, wanted.value)
+        shards, spelled, states, codes, texts = path_rows(block, longest, top.value, served, wanted.value)
         salt, numbers, nulls = np.full(len(shards), _BRANCH_SALT), np.full(len(shards), number), pa.nulls(len(shards))
         yield shards, salt, spelled, nulls, states, texts, numbers, nulls, codes
 
+        names = pa.StructArray.from_arrays([rows["doc_id"], rows["digest"]], ["doc_id", "digest"])
+        ids = pa.ListArray.from_arrays([0, len(rows)], names)
+        yield [number], [_IDS_SALT], [None], [None], [None], [[]], [number], ids, [None]
+
 
 def _score_shards(
     batches: Batches, layout: Broadcast, top: Broadcast, totals: np.ndarray, followers: np.ndarray, smoothing: float
@@ -326,6 +377,9 @@ def _score_shards(
         if salt == _BRANCH_SALT:
             yield from _score_branches(parts, top.value, smoothing)
             continue
+        if salt == _IDS_SALT:
+            yield from (_sums_by_text(rows, *np.zeros((len(_SUMS), 0))) for rows in parts)
+            continue
         counts = no_entries(width)
         for rows in bounded_blocks(parts, "states", _ENTRIES_AT_ONCE):
             if count_rows := rows["block"].null_count:
@@ -370,6 +424,6 @@ def _sums_by_text(rows: pa.RecordBatch, counted: np.ndarray, known: np.ndarray,
 def _sum_blocks(batches: Batches) -> Iterator[Columns]:
     for _, parts in sorted_groups(batches, ["block"]):
         rows = pa.concat_batches(list(parts))
-        texts = rows["texts"].flatten().to_numpy()
-        n_tokens, n_known, *scores = (np.bincount(texts, rows[name].flatten().to_numpy()) for name in _SUMS)
-        yield rows["ids"].flatten(), n_tokens.astype(np.int64), n_known.astype(np.int64), *scores
+        ids, texts = rows["ids"].flatten(), rows["texts"].flatten().to_numpy()
+        n_tokens, n_known, *scores = (np.bincount(texts, rows[name].flatten().to_numpy(), len(ids)) for name in _SUMS)
+        yield ids, n_tokens.astype(np.int64), n_known.astype(np.int64), *scores

@@ -26,7 +26,10 @@ CONCURRENT_ACTIONS = 6
 _LEAST_BYTES_PER_SPLIT = 4 * 2**20
 _LEAST_BYTES_PER_TASK = 128 * 2**10
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _folder_lock = threading.Lock()
+_cleanup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,6 +73,18 @@ def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stored_alone(frame: DataFrame) -> DataFrame:
+    """Like ``stored``, and Spark frees the shuffles behind the table at once, not at some later garbage collection."""
+    settings = frame.sparkSession.conf
+    with _cleanup_lock:
+        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return stored(frame)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while the block runs; what one of them loses is computed again."""

@@ -11,7 +11,7 @@ from reviewlens.llm import jobs, suffix_tree
 from reviewlens.llm.suffix_tree import MAX_DEPTH, MIN_COUNT, PENALTY, SMOOTHING, fit_suffix_tree, score_texts
 from tests.llm.brute_force import SuffixModel
 from tests.llm.corpus import DOCUMENT, table_rows
-from tests.support import WIDE_SHUFFLES, assert_same_rows, frame, settings
+from tests.support import WIDE_SHUFFLES, assert_same_rows, frame, settings, shuffle_files
 
 # After "of" the next word depends on the word before; "the" is a third of all tokens.
 PHRASES = ["cup of tea", "bag of rice", "the the the", "the", "cat", "dog"]
@@ -71,6 +71,20 @@ def test_the_size_of_the_top_changes_no_state_and_no_score(spark, small_dir, odd
     assert below and len(below) + len(tree.layout.contexts) == len(model.retained) + 1
 
 
+def test_passes_change_no_score_and_leave_no_shuffle_on_disk(spark, small_dir, odd_corpus, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_PASS_BYTES", 1)
+    repeated = [(None, "the"), (None, "the"), (None, "of"), (7, None), (7, "")]
+    rows = table_rows(small_dir, "documents") + table_rows(odd_corpus, "documents") + repeated
+    model = SuffixModel([text for _, text in rows[::2]], MAX_DEPTH, MIN_COUNT, PENALTY, SMOOTHING)
+    tree = fit_suffix_tree(frame(spark, rows[::2], DOCUMENT), top_share=0.002, max_passes=3)
+    assert len({path.rpartition("/")[0] for path in tree.branches.inputFiles()}) == 3
+    for scored in (rows, repeated[:1]):
+        before = shuffle_files(spark)
+        scores = score_texts(frame(spark, scored, DOCUMENT), tree, max_passes=3)
+        assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < 5000
+        assert_same_rows(scores, [(doc_id, *model.score(text)) for doc_id, text in scored])
+
+
 def test_unseen_text_beats_the_base_and_its_own_shuffle(spark):
     pick = random.Random(2)
     tree = fit_suffix_tree(frame(spark, [(n, phrased(pick)) for n in range(200)], DOCUMENT))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -97,6 +97,15 @@ def file_stamps(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each shuffle output that a local session has on disk."""
+    folders, sizes = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString(), {}
+    for path in (path for folder in folders for path in Path(folder).rglob("shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
 def lose_first_output_of_every_shuffle(spark: SparkSession) -> int:
     """Forget one map output of each shuffle, as after the loss of an executor, and count them."""
     environment = spark._jsc.sc().env()
