@@ -1,24 +1,84 @@
-"""The step of topic learning that runs on NumPy inside a task, on one batch of word counts."""
+"""The steps of topic learning that run on NumPy inside a task, on blocks of word counts.
+
+The reviews of a block have equally many distinct words. So their words form a matrix, with a column for each review,
+that is small enough to stay in the processor's cache through all inner steps.
+"""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+ENTRIES = ("indices", "values")
+
 _INNER_STEPS = 10
+_ENTRIES_PER_BLOCK = 2**13
+_BYTES_SORTED_AT_ONCE = 2**25
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _BYTES_SORTED_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of reviews: their ``ENTRIES`` as flat matrices, and every other column as a list."""
+    for reviews in _gathered(batches):
+        lengths = reviews["indices"].value_lengths().to_numpy()
+        order = np.argsort(lengths, kind="stable")
+        for alike in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+            length = int(lengths[alike[0]])
+            step = max(_ENTRIES_PER_BLOCK // max(length, 1), 1)
+            for start in range(0, len(alike), step):
+                block = reviews.take(alike[start : start + step])
+                transposed = np.arange(len(block) * length).reshape(len(block), length).T.ravel()
+                cells = dict(zip(block.schema.names, block.columns))
+                cells |= {name: cells[name].flatten().take(transposed) for name in ENTRIES}
+                lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in cells.values()]
+                yield pa.record_batch(lists, names=list(cells))
 
 
-def assign_words(batch: pa.RecordBatch, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Divide the words of each review ``(indices, values)``, which must have some, among the ``topics``.
+def _matrices(blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words and the counts of each block."""
+    sizes = blocks["is_helpful"].value_lengths().to_pylist()
+    for size, words, counts in zip(sizes, blocks["indices"], blocks["values"]):
+        shape = len(words) // size, size
+        yield np.asarray(words.values, np.intp).reshape(shape), np.asarray(counts.values, float).reshape(shape)
 
-    ``topics`` has a row of word probabilities for each topic. Returns the expected counts by topic and word, and
-    those by topic and review. No review depends on the others in its batch.
+
+def _divide_words(words: np.ndarray, counts: np.ndarray, topics: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Divide a block's words among the ``topics``, rows of word probabilities. No review depends on the others.
+
+    Returns the expected counts by topic and review, and two factors: a topic's part of an entry is its probability
+    of the word, times its weight in the review, times the entry's scale.
     """
-    words, counts = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
-    lengths = batch["indices"].value_lengths().to_numpy()
-    starts, likelihoods = np.cumsum(lengths) - lengths, np.take(topics, words, axis=1)
-    by_review = np.zeros((len(topics), len(batch)))
+    likelihoods, by_review = np.take(topics, words, axis=1), np.zeros((len(topics), words.shape[1]))
     for _ in range(_INNER_STEPS):
-        shares = np.repeat(by_review + 1 / len(topics), lengths, axis=1)
-        shares *= likelihoods
-        shares *= counts / shares.sum(axis=0)
-        by_review = np.add.reduceat(shares, starts, axis=1)
-    return np.array([np.bincount(words, share, topics.shape[1]) for share in shares]), by_review
+        weights = by_review + 1 / len(topics)
+        scales = counts / np.einsum("twr,tr->wr", likelihoods, weights)
+        by_review = weights * np.einsum("twr,wr->tr", likelihoods, scales)
+    return by_review, weights, scales
+
+
+def word_counts(batches: Iterable[pa.RecordBatch], topics: np.ndarray) -> np.ndarray:
+    """The expected counts by topic and word, over all blocks."""
+    found = np.zeros(topics.shape)
+    for blocks in batches:
+        for words, counts in _matrices(blocks):
+            _, weights, scales = _divide_words(words, counts, topics)
+            for sums, weight in zip(found, weights):
+                sums += np.bincount(words.ravel(), (scales * weight).ravel(), len(sums))
+    return found * topics
+
+
+def main_topics(blocks: pa.RecordBatch, topics: np.ndarray) -> pa.Array:
+    """For each review of ``blocks``, the number of the topic with most of its words; null if it has none."""
+    found = [_divide_words(*block, topics)[0].argmax(axis=0) + bool(block[0].size) for block in _matrices(blocks)]
+    numbers = np.concatenate(found)
+    return pa.array(numbers, pa.int32(), mask=numbers == 0)

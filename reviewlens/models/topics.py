@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from reviewlens.defaults import ASPECT_WORDS, SEED
 from reviewlens.functions.text import bare_words
@@ -27,14 +28,23 @@ _LIFT_WEIGHT = 0.4
 _SETTLED = 0.001
 
 
-def _expected_word_counts(counts: DataFrame, topics: np.ndarray) -> np.ndarray:
+def _in_blocks(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The reviews' labels and word counts, in rows of many reviews each."""
+    features = F.col("features")
+    entries = stored_indices(features).alias("indices"), stored_values(features).cast("array<int>").alias("values")
+    counts = vocabulary.with_counts(documents, "features").select("is_helpful", "helpful_vote", *entries)
+    labels = [StructField(field.name, ArrayType(field.dataType)) for field in counts.schema[:2]]
+    return counts.mapInArrow(topic_steps.to_blocks, StructType(labels + counts.schema[2:].toNullable().fields))
+
+
+def _expected_word_counts(blocks: DataFrame, topics: np.ndarray) -> np.ndarray:
     """How often each topic accounts for each word, over all reviews. Every task adds up its own reviews first."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = sum((topic_steps.assign_words(batch, topics)[0] for batch in batches), np.zeros(topics.shape))
+        found = topic_steps.word_counts(batches, topics)
         yield pa.record_batch({"cell": np.arange(found.size), "count": found.ravel()})
 
-    sums = counts.mapInArrow(add_up, "cell long, count double").groupBy("cell").sum("count").toArrow()
+    sums = blocks.mapInArrow(add_up, "cell long, count double").groupBy("cell").sum("count").toArrow()
     return sums.sort_by("cell")["sum(count)"].to_numpy().reshape(topics.shape)
 
 
@@ -42,24 +52,27 @@ def _probabilities(word_counts: np.ndarray) -> np.ndarray:
     return word_counts / word_counts.sum(axis=1, keepdims=True)
 
 
-def _fit_topics(counts: DataFrame, shape: tuple[int, int], iterations: int, seed: int) -> np.ndarray:
+def _fit_topics(blocks: DataFrame, shape: tuple[int, int], iterations: int, seed: int) -> np.ndarray:
     """Smoothed word counts by topic, from expectation-maximisation over all reviews (Asuncion et al., 2009)."""
     word_counts = np.random.default_rng(seed).exponential(size=shape)
     for _ in range(iterations):
         topics = _probabilities(word_counts)
-        word_counts = _expected_word_counts(counts, topics) + 1 / shape[0]
+        word_counts = _expected_word_counts(blocks, topics) + 1 / shape[0]
         if np.abs(_probabilities(word_counts) - topics).sum(axis=1).max() < _SETTLED:
             break
     return word_counts
 
 
-def _with_main_topic(counts: DataFrame, topics: np.ndarray) -> DataFrame:
+def _with_main_topic(blocks: DataFrame, topics: np.ndarray) -> DataFrame:
+    """One row for each review of ``blocks``, with its labels and its ``topic``."""
+    labels = [StructField(field.name, field.dataType.elementType) for field in blocks.drop(*topic_steps.ENTRIES).schema]
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = topic_steps.assign_words(batch, topics)[1].argmax(axis=0) + 1
-            yield batch.drop_columns(["indices", "values"]).append_column("topic", pa.array(numbers, pa.int32()))
+        for batch in filter(len, batches):
+            columns = {field.name: batch[field.name].flatten() for field in labels}
+            yield pa.record_batch({**columns, "topic": topic_steps.main_topics(batch, topics)})
 
-    return counts.mapInArrow(choose, counts.drop("indices", "values").schema.add("topic", "integer"))
+    return blocks.mapInArrow(choose, StructType([*labels]).add("topic", "integer"))
 
 
 def _describe_topics(
@@ -105,14 +118,9 @@ def review_topics(
     vocabulary = fit_vocabulary(documents, vocabulary_size)
     descriptions, summary = [], summarize(documents, F.lit(None).cast("int").alias("topic"))
     if vocabulary.terms:
-        features, has_words = F.col("features"), F.array_size("values") > 0
-        entries = stored_indices(features).alias("indices"), stored_values(features).alias("values")
-        counted = vocabulary.with_counts(documents, "features").select("is_helpful", "helpful_vote", *entries)
-        with cached(counted) as counts:
-            word_counts = _fit_topics(counts.where(has_words), (topics, vocabulary.width()), iterations, seed)
-            assigned = _with_main_topic(counts.where(has_words), _probabilities(word_counts))
-            everyone = assigned.unionByName(counts.where(~has_words), allowMissingColumns=True)
-            summary = materialize(summarize(everyone, "topic"))
+        with cached(_in_blocks(documents, vocabulary)) as blocks:
+            word_counts = _fit_topics(blocks, (topics, vocabulary.width()), iterations, seed)
+            summary = materialize(summarize(_with_main_topic(blocks, _probabilities(word_counts)), "topic"))
         descriptions = _describe_topics(word_counts.T, vocabulary, aspects, terms_per_topic)
 
     named = spark.createDataFrame(pa.Table.from_pylist(descriptions, _TOPIC)).join(summary, "topic", "full")

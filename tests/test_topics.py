@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from reviewlens.models import topic_steps
 from reviewlens.models.topics import review_topics
 from reviewlens.plans import inputs, models
 from reviewlens.sources.tables import REVIEWS, STOP_WORDS
@@ -45,3 +48,26 @@ def test_topics_are_the_same_from_one_file_and_from_three(spark, small_dir, tmp_
     for table in (REVIEWS, STOP_WORDS):
         table.read(spark, small_dir).repartition(3).write.parquet(table.path(tmp_path))
     assert_same_rows(models.review_topics(spark, str(tmp_path)), models.review_topics(spark, small_dir), 1e-6)
+
+
+def test_blocks_are_few_and_small_and_count_as_single_reviews_do(monkeypatch):
+    monkeypatch.setattr(topic_steps, "_ENTRIES_PER_BLOCK", 40)
+    pick = np.random.default_rng(5)
+    topics = pick.dirichlet(np.ones(60), 4)
+    words = [pick.choice(60, length, replace=False) for length in [50, *pick.integers(5, size=300)]]
+    counts = [pick.integers(1, 4, len(own)) for own in words]
+    expected, main = np.zeros(topics.shape), []
+    for own, times in zip(words, counts):
+        shares = np.zeros((4, len(own)))
+        for _ in range(10):
+            shares = (shares.sum(axis=1, keepdims=True) + 1 / 4) * topics[:, own]
+            shares *= times / shares.sum(axis=0)
+        expected[:, own] += shares
+        main.append(shares.sum(axis=1).argmax() + 1 if len(own) else None)
+
+    reviews = pa.table({"number": range(301), "is_helpful": [0] * 301, "indices": words, "values": counts})
+    blocks = pa.concat_batches(list(topic_steps.to_blocks(reviews.to_batches(7))))
+    assert len(blocks) < 30 and sorted(blocks["indices"].value_lengths().to_pylist())[-2:] == [40, 50]
+    assert np.allclose(topic_steps.word_counts([blocks], topics), expected, rtol=1e-12)
+    found = zip(blocks["number"].flatten().to_pylist(), topic_steps.main_topics(blocks, topics).to_pylist())
+    assert dict(found) == dict(enumerate(main))
