@@ -5,9 +5,11 @@ import re
 import pytest
 
 from reviewlens.models import validation
-from reviewlens.operators import keywords
+from reviewlens.operators import keywords, skew
 from reviewlens.plans import estimates, evaluation, factors, ingest, models, preparation, products, reports, text
-from tests.support import WIDE_SHUFFLES, physical_plan, settings
+from reviewlens.plans.models_sql import EXPLAIN_SCORES
+from reviewlens.sources.tables import REVIEWS
+from tests.support import WIDE_SHUFFLES, assert_matches_sql, physical_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -121,3 +123,12 @@ def test_years_bound_each_of_the_few_scans_that_split_texts(spark, small_dir, mo
     job(spark, small_dir)
     assert [len(scanned_columns(plan)) for plan in plans] == [1] * len(steps)
     assert all(re.search(r"(LessThan|GreaterThanOrEqual)\(timestamp,", plan) for plan in plans)
+
+
+def test_explanations_shuffle_no_term_and_their_tasks_follow_the_reviews(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(skew, "REVIEWS_PER_TASK", 50)
+    result = models.explain_scores(spark, small_dir)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", physical_plan(result))
+    assert len(shuffles) == 2 and not any("term" in keys for keys, _ in shuffles)
+    assert min(int(tasks) for _, tasks in shuffles) >= REVIEWS.read(spark, small_dir).count() / 50
+    assert_matches_sql(result, small_dir, EXPLAIN_SCORES)
