@@ -1,10 +1,12 @@
 """Synthetic rows lie between near neighbours, balance the classes and help to find helpful reviews."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from reviewlens.models import interpolation
 from reviewlens.models.oversampling import near_neighbours, synthesize
 from reviewlens.plans import inputs, models
 from tests import brute_force
@@ -81,3 +83,24 @@ def test_oversampling_balances_the_classes_and_raises_held_out_recall(spark, med
     assert oversampled.train_helpful + oversampled.synthetic_rows == oversampled.train_rows - oversampled.train_helpful
     assert oversampled.helpful_recall > original.helpful_recall
     assert oversampled.auc_roc >= 0.70
+
+
+def packed_table(vectors, units):
+    points = pa.record_batch({"id": range(len(vectors)), "vector": [{"indices": i, "values": v} for i, v in vectors]})
+    return pa.table(interpolation.pack(points, units))
+
+
+def test_a_term_weight_travels_in_two_bytes_and_any_other_value_unchanged():
+    units = np.random.default_rng(4).uniform(1, 9, 5000)
+    vectors = [([3, 4999], [units[3], 7 * units[4999]]), ([], []), ([0, 1, 2, 3], [0.0, -units[1], 8 * units[2], 0.3])]
+    packed = packed_table(vectors, units)
+    assert [(len(row["codes"]), len(row["spelled"])) for row in packed.to_pylist()] == [(4, 0), (0, 0), (8, 4)]
+    entries = [(row, *entry) for row, vector in enumerate(vectors) for entry in zip(*vector)]
+    assert list(zip(*interpolation.unpack(packed, units))) == entries
+
+
+def test_a_block_returns_only_neighbours_within_reach():
+    units, vectors = np.ones(2), [([0], [1.0]), ([0, 1], [4.0, 3.0]), ([1], [1.0])]
+    block = packed_table(vectors, units).append_column("reach", pa.array([0.5, np.inf, 0.1]))
+    found = interpolation.nearest_in_block(block, units, 2)
+    assert found.select(["id", "others"]).to_pydict() == {"id": [0, 1], "others": [[1], [0, 2]]}
