@@ -10,6 +10,7 @@ from reviewlens.functions.numeric import total
 from reviewlens.operators.catalogue import PRODUCT_KEY
 from reviewlens.operators.cleaning import cohort_name
 from reviewlens.operators.ranking import top_per_group
+from reviewlens.operators.skew import ORIGIN, deal_by_key, task_count
 from reviewlens.operators.terms import (
     inverse_frequency,
     pool_statistics,
@@ -73,13 +74,21 @@ def term_helpfulness_lift(reviews: DataFrame, *, vocabulary_size: int = VOCABULA
 
 
 def product_keywords(reviews: DataFrame, *, limit: int = 5, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
-    """The non-empty terms with the greatest total TF-IDF weight in each product's reviews. Runs Spark jobs."""
+    """The non-empty terms with the greatest total TF-IDF weight in each product's reviews. Runs Spark jobs.
+
+    Tasks grow in number with the reviews, not in size. A much reviewed product is counted by many of them.
+    """
     vocabulary = fit_vocabulary(reviews, vocabulary_size).to_table(reviews.sparkSession)
+    named = reviews.where(F.col(PRODUCT_KEY).isNotNull()).select(PRODUCT_KEY, "terms")
+    tasks = task_count(reviews.sparkSession, named.count())
     weighted = (
-        term_occurrences(reviews.where(F.col(PRODUCT_KEY).isNotNull()), PRODUCT_KEY)
+        term_occurrences(deal_by_key(named, PRODUCT_KEY, tasks), PRODUCT_KEY, ORIGIN)
         .join(vocabulary.where(F.col("term") != ""), "term")
-        .groupBy(PRODUCT_KEY, "term_index")
+        .groupBy(PRODUCT_KEY, ORIGIN, "term_index")
         .count()
+        .repartition(tasks, PRODUCT_KEY)
+        .groupBy(PRODUCT_KEY, "term_index")
+        .agg(F.sum("count").alias("count"))
         .join(vocabulary, "term_index")
         .select(PRODUCT_KEY, "term", (F.col("count") * F.col("idf")).alias("weight"))
     )

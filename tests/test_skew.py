@@ -1,13 +1,17 @@
 """Hot keys are found and spread without changing any result."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from reviewlens.operators import skew
 from reviewlens.operators.catalogue import attach_products
 from reviewlens.operators.skew import frequent_values, hot_keys, join_balanced, repeat_rows
-from tests.support import WIDE_SHUFFLES, assert_same_rows, frame, physical_plan, settings
+from reviewlens.plans import text, text_sql
+from tests.odd_tables import review, write_all
+from tests.support import WIDE_SHUFFLES, assert_matches_sql, assert_same_rows, frame, physical_plan, settings
 
 
 def largest_task_share(rows) -> float:
@@ -81,3 +85,13 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
         assert row.total_count == rows
         assert exact[row.value] >= share * rows / 2
         assert 0 <= row.estimated_count - exact[row.value] <= share * rows / 2
+
+
+def test_the_tasks_that_count_product_keywords_follow_the_reviews(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "REVIEWS_PER_TASK", 20)
+    rows = [review(n, parent_asin=f"P{n % 2 * n % 50}", text=f"soft w{n % 7} w{n % 11}") for n in range(600)]
+    data_dir = write_all(tmp_path, {"reviews": rows})
+    result = text.product_keywords(spark, data_dir)
+    widths = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", physical_plan(result))
+    assert len(widths) == 2 and min(map(int, widths)) >= 600 / 20
+    assert_matches_sql(result, data_dir, text_sql.PRODUCT_KEYWORDS)
