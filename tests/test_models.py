@@ -225,3 +225,17 @@ def test_training_jobs_cope_when_there_is_nothing_to_learn(spark, tmp_path, case
     results = map_concurrently(spark, lambda job: job(spark, data_dir).collect(), expectations)
     for (job, is_sound), rows in zip(expectations.items(), results):
         assert is_sound(rows), job.__name__
+
+
+def test_a_task_of_the_backtest_holds_a_bounded_number_of_vectors(spark, small_dir, monkeypatch):
+    expected, cached, sizes = models.backtest_by_year(spark, small_dir).collect(), validation.cached, []
+
+    def recording(vectors):
+        sizes.extend(count for _, count in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return cached(vectors)
+
+    rows_per_task = max(row.train_rows for row in expected) // (spark.sparkContext.defaultParallelism + 2)
+    monkeypatch.setattr(validation, "_VECTORS_PER_TASK", 3 * rows_per_task)
+    monkeypatch.setattr(validation, "cached", recording)
+    assert_same_rows(models.backtest_by_year(spark, small_dir), expected)
+    assert max(sizes) < 2 * rows_per_task
