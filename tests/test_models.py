@@ -13,7 +13,7 @@ from reviewlens.models.classifier import INTERCEPT, fit_classifier
 from reviewlens.operators.cleaning import with_calendar
 from reviewlens.operators.evaluation import CONFUSION, METRICS, evaluate
 from reviewlens.operators.sampling import with_fold
-from reviewlens.operators.vectors import fit_vocabulary
+from reviewlens.operators.vectors import Vocabulary, fit_vocabulary
 from reviewlens.plans import factors, inputs, models, models_sql, preparation, products_sql, studies
 from reviewlens.runtime import map_concurrently
 from reviewlens.sources.sinks import write_table
@@ -239,3 +239,13 @@ def test_a_task_of_the_backtest_holds_a_bounded_number_of_vectors(spark, small_d
     monkeypatch.setattr(validation, "cached", recording)
     assert_same_rows(models.backtest_by_year(spark, small_dir), expected)
     assert max(sizes) < 2 * rows_per_task
+
+
+def test_cross_validation_counts_the_terms_of_a_review_once_for_all_trials(spark, small_dir, monkeypatch):
+    reviews, with_counts, calls = inputs.trainable(spark, small_dir), Vocabulary.with_counts, []
+    monkeypatch.setattr(Vocabulary, "with_counts", lambda *given: calls.append(given) or with_counts(*given))
+    result = validation.cross_validate(reviews, vocabulary_sizes=(40, 200), penalties=(0.1,), folds=2)
+    assert len(calls) == 1
+    training, testing = (with_fold(reviews, 2).where(F.col("fold") == fold) for fold in (1, 2))
+    alone = evaluate(fit_classifier(training, fit_vocabulary(training, 40), penalty=0.1).score(testing))
+    assert_same_rows(result.where("vocabulary_size = 40 AND fold = 2").select("auc_roc"), alone.select("auc_roc"))
