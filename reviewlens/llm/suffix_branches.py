@@ -4,9 +4,10 @@ A branch is a context just below the top, with all longer ones that end in it. O
 whole branch. No branch is hot, as a frequent context would belong to the top.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,28 +16,44 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.symbol_blocks import ROOT, Contexts, Entries, TokenBlock, longer_keys, no_entries, run_starts
-from reviewlens.llm.tasks import Batches, Columns, sorted_groups
-
-PATH_SCHEMA = "symbols array<long>, states array<int>, codes array<short>"
-# An entry is a context (its key, its parent's, and its state in the top) and a next word, with its count after both.
-COUNT_SCHEMA = (
-    "keys array<long>, parents array<long>, states array<int>, symbols array<long>, counts array<long>, "
-    "in_parents array<long>"
+from reviewlens.llm.number_arrays import (
+    ascending,
+    counted,
+    packed,
+    ranked,
+    row_bounds,
+    run_numbers,
+    run_starts,
+    runs,
+    unpacked,
+)
+from reviewlens.llm.symbol_blocks import (
+    END,
+    ENTRY_SCHEMA,
+    ROOT,
+    Contexts,
+    Entries,
+    TokenBlock,
+    longer_keys,
+    no_entries,
+    shards_of,
+    state_type,
 )
-# ``in_top`` holds the word's counts after each suffix in the top, ``max_depth`` numbers for every entry.
-BRANCH_SCHEMA = "keys array<long>, states array<int>, symbols array<long>, counts array<long>, in_top array<long>"
+from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, sorted_groups
+
+PATH_SCHEMA = "symbols binary, states binary, codes binary"
+BRANCH_SCHEMA = f"keys array<long>, followers binary, places binary, tallies binary, {ENTRY_SCHEMA}"
 
-_COUNT_COLUMNS = ("keys", "parents", "states", "symbols", "counts", "in_parents")
-_BRANCH_COLUMNS = ("keys", "states", "symbols", "counts", "in_top")
-_ENTRIES_PER_ROW = 128
-_SPELLED_OUT = -1
+_NO_TURN = -1
+_SPELLED_OUT = ROOT
 _FILTER_WORDS = 2**20
+# A context's number and the place of a next word share one 64-bit number.
+_PLACE_BITS = 32
 
 
 @dataclass(frozen=True)
 class Top:
-    """The frequent contexts, retained or not. ``totals`` and ``followers`` count all and the distinct next words."""
+    """Frequent contexts. ``totals`` and ``followers`` count all and the distinct next words of each."""
 
     contexts: Contexts
     totals: np.ndarray
@@ -52,9 +69,9 @@ class Top:
         return depths
 
     @cached_property
-    def path_slots(self) -> np.ndarray:
-        """For each state, the places that a path uses: the next word, then the words before the state's own."""
-        return np.arange(self.max_depth + 1) <= self.max_depth - self.depths[:, None]
+    def path_lengths(self) -> np.ndarray:
+        """For each state, the number of words in a path: the next word, then those before the state's own."""
+        return self.max_depth + 1 - self.depths
 
     @cached_property
     def spreads(self) -> np.ndarray:
@@ -62,23 +79,95 @@ class Top:
         in_children = np.bincount(self.contexts.parents[1:], self.totals[1:], len(self.contexts))
         return 1 + (4 * self.shards * (self.totals - in_children) / max(self.totals[ROOT], 1)).astype(np.int64)
 
+    def branches_at(self, block: TokenBlock, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the tokens at ``positions``: the longest state, and the key and the shard of the branch below it."""
+        states = block.longest_states(self.contexts, positions)
+        keys = longer_keys(self.contexts.keys[states], block.symbols_at(positions - self.depths[states] - 1))
+        shards = states + shards_of(keys, self.spreads[states])
+        return states, keys, shards - shards // self.shards * self.shards
+
     def known_counts(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """How often each symbol follows its state where both together are a context of the top, and 0 elsewhere."""
-        depths = self.depths[states]
+        factors = np.ones(len(self.contexts), np.int64)
         for depth in range(self.max_depth):
-            symbols = np.where(depths > depth, longer_keys(symbols, 0), symbols)
-        found = self.contexts.index.get_indexer(symbols + self.contexts.keys[states])
-        return np.where(found >= 0, self.totals[found], 0).astype(np.int64)
+            factors = np.where(self.depths > depth, longer_keys(factors, 0), factors)
+        found = self.contexts.index.get_indexer(symbols * factors[states] + self.contexts.keys[states])
+        return np.append(self.totals, 0).astype(np.int64)[found]
+
+    def base_chances(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities at the root of words that occur ``counts`` times."""
+        return (counts + 0.5) / (self.totals[ROOT] + 0.5 * (self.followers[ROOT] + 1))
+
+    def chances(self, counts: Entries, smoothing: float) -> np.ndarray:
+        """The probability of each entry's symbol in its state, given ``counts`` by every suffix."""
+        chances, parents = self.base_chances(counts.values), counts.parent_places(self.contexts)
+        depths, escapes = self.depths[counts.states], smoothing * self.followers
+        for depth in range(1, self.max_depth + 1):
+            states = counts.states[at := np.flatnonzero(depths == depth)]
+            chances[at] = (counts.values[at] + escapes[states] * chances[parents[at]]) / (self.totals + escapes)[states]
+        return chances
+
+
+@dataclass(frozen=True)
+class Branches:
+    """The contexts of one shard by their ``keys``, each with as many entries as it has ``followers``.
+
+    An entry is a next word: its tally after the context, and its place in ``in_top``, which has the word's counts
+    after the context's suffixes in the top.
+    """
+
+    keys: np.ndarray
+    followers: np.ndarray
+    places: np.ndarray
+    tallies: np.ndarray
+    in_top: Entries
+
+    @classmethod
+    def read(cls, row: pa.RecordBatch, in_top: Entries) -> "Branches":
+        """The contexts in one row of ``BRANCH_SCHEMA``."""
+        numbers = (unpacked(row[name], np.int32).astype(np.int64) for name in ("followers", "places", "tallies"))
+        return cls(row["keys"].flatten().to_numpy(), *numbers, in_top)
+
+    def to_row(self, column: str | None) -> list[pa.Array]:
+        """The columns of ``BRANCH_SCHEMA``, and the counts of ``in_top`` as ``column``."""
+        keys = pa.ListArray.from_arrays([0, len(self.keys)], self.keys)
+        numbers = (packed(values, np.int32) for values in (self.followers, self.places, self.tallies))
+        return [keys, *numbers, *self.in_top.to_rows(np.array([0]), column)]
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The number of each entry's context."""
+        return run_numbers(self.followers)
+
+    @cached_property
+    def totals(self) -> np.ndarray:
+        return np.bincount(self.owners, self.tallies)
+
+    @cached_property
+    def stems(self) -> np.ndarray:
+        """Each context's longest suffix in the top."""
+        return self.in_top.states[self.places[np.cumsum(self.followers) - self.followers]]
+
+    def only(self, kept: np.ndarray, top: Top) -> "Branches":
+        """The contexts that ``kept`` marks, and as much of ``in_top`` as they need."""
+        used, places = ranked(self.places[entries := np.flatnonzero(kept[self.owners])])
+        needed = self.in_top.with_suffixes(cells := self.in_top.cells[used], top.contexts)
+        places, in_top = np.searchsorted(needed, cells)[places], self.in_top.only(needed)
+        return Branches(self.keys[kept], self.followers[kept], places, self.tallies[entries], in_top)
 
-    def chances(self, states: np.ndarray, in_top: np.ndarray, smoothing: float) -> np.ndarray:
-        """The probabilities in ``states`` of words that have the counts ``in_top`` in these and their ancestors."""
-        chance, remaining = np.zeros(len(states)), np.ones(len(states))
-        for counts in in_top.reshape(-1, self.max_depth).T:
-            is_root, followers = states == ROOT, self.followers[states]
-            share = remaining / (self.totals[states] + np.where(is_root, 0.5 * (followers + 1), smoothing * followers))
-            chance += share * (counts + 0.5 * is_root)
-            remaining, states = share * smoothing * followers * ~is_root, self.contexts.parents[states]
-        return chance
+
+@dataclass(frozen=True)
+class _Level:
+    """The contexts that lie equally far below the top. ``entries`` ascends, by context and then by next word."""
+
+    keys: np.ndarray
+    parents: np.ndarray
+    totals: np.ndarray
+    followers: np.ndarray
+    entries: np.ndarray
+    places: np.ndarray
+    tallies: np.ndarray
+    passing: np.ndarray
 
 
 def key_filter(branches: DataFrame) -> np.ndarray:
@@ -91,174 +180,192 @@ def key_filter(branches: DataFrame) -> np.ndarray:
     return words
 
 
-def path_rows(
-    block: TokenBlock, states: np.ndarray, top: Top, served: np.ndarray, wanted: np.ndarray | None = None
-) -> Columns:
-    """The tokens whose contexts reach below the top, in one row for each shard: shard, ``PATH_SCHEMA`` and texts.
+def path_turns(block: TokenBlock, top: Top, passes: int, wanted: np.ndarray | None = None) -> np.ndarray:
+    """For each token, the pass that serves the shard of its branch.
 
-    A frequent word travels as its number in the top, any other as its symbol. ``states`` are the tokens' longest
-    in the top, ``served`` marks the shards of this pass, and ``wanted`` is a ``key_filter``.
+    A token has no turn if its context ends within the top, or if the ``key_filter`` ``wanted`` lacks its branch.
     """
-    texts = np.repeat(np.arange(len(block.lengths)), block.lengths)
-    reach = np.minimum(np.arange(len(states)) - (np.cumsum(block.lengths) - block.lengths)[texts] + 1, top.max_depth)
+    states, keys, shards = top.branches_at(block, positions := np.arange(len(block.codes)))
     depths = top.depths[states]
-    at = np.flatnonzero(depths < reach)
-    keys = longer_keys(top.contexts.keys[states[at]], block.alphabet[block.codes[at - depths[at] - 1]])
-    shards = (states[at] + keys % top.spreads[states[at]]) % top.shards
-    hits = np.flatnonzero(served[shards])
+    travels = (depths < top.max_depth) & ((depths == 0) | (block.symbols_at(positions - depths) != END))
     if wanted is not None:
-        hits = hits[np.flatnonzero(wanted[(keys[hits] >> 6) % len(wanted)] >> (keys[hits] & 63) & 1)]
-    at, shards = at[hits], shards[hits]
-    places, at = np.divmod(np.sort((shards * len(top.contexts) + states[at]) * len(states) + at), len(states))
-    shards, states = np.divmod(places, len(top.contexts))
-
-    # Before the start of its text, a path holds the root's key.
-    alphabet, depths, reach = np.append(block.alphabet, 0), depths[at], reach[at]
-    older = (
-        np.where(depths + step <= reach, block.codes.take(at - depths - step, mode="wrap"), -1)
-        for step in range(1, top.max_depth + 1)
-    )
-    words = np.column_stack([block.codes[at], *older])[top.path_slots[states]]
-    numbers = top.contexts.index.get_indexer(alphabet)
-    codes = np.where(numbers > np.iinfo(np.int16).max, _SPELLED_OUT, numbers).astype(np.int16)[words]
+        travels &= (wanted[(keys >> 6) & (_FILTER_WORDS - 1)] >> (keys & 63) & 1).astype(bool)
+    return np.where(travels, (np.arange(top.shards) % passes).astype(np.int8)[shards], _NO_TURN)
+
+
+def path_rows(block: TokenBlock, positions: np.ndarray, top: Top) -> Columns:
+    """The tokens at the ascending ``positions`` in one row for each shard: shard, ``PATH_SCHEMA`` and texts.
+
+    A frequent word travels as its number in the top, any other as its symbol.
+    """
+    states, _, shards = top.branches_at(block, positions)
+    _, order = ascending(shards * len(top.contexts) + states)
+    at, states, shards, texts = positions[order], states[order], shards[order], block.texts_at(positions)[order]
+
+    lengths = top.path_lengths[states]
+    firsts = np.append(0, np.cumsum(lengths))
+    sources = np.repeat(at - top.depths[states] + firsts[:-1], lengths)
+    sources -= np.arange(len(sources))
+    sources[firsts[:-1]] = at
+    words, numbers = block.codes_at(sources), block.word_states(top.contexts)
+    codes = np.where(numbers > np.iinfo(np.uint16).max, _SPELLED_OUT, numbers).astype(np.uint16).take(words)
     spelled = np.flatnonzero(codes == _SPELLED_OUT)
 
     bounds = np.append(run_starts(shards), len(at))
-    code_bounds = np.append(0, np.cumsum(top.max_depth + 1 - depths))[bounds]
     return (
         shards[bounds[:-1]],
-        pa.ListArray.from_arrays(np.searchsorted(spelled, code_bounds), alphabet[words[spelled]]),
-        pa.ListArray.from_arrays(bounds, states.astype(np.int32)),
-        pa.ListArray.from_arrays(code_bounds, codes),
-        pa.ListArray.from_arrays(bounds, texts[at].astype(np.int16)),
+        packed(block.alphabet.take(words[spelled]), np.int64, np.searchsorted(spelled, firsts[bounds])),
+        packed(states, state_type(len(top.contexts)), bounds),
+        packed(codes, np.uint16, firsts[bounds]),
+        packed(texts, np.int16, bounds),
     )
 
 
-def count_branches(
-    batches: Batches, top: Broadcast, salts: np.ndarray, min_count: int, price: float
-) -> Iterator[Columns]:
-    """Count each shard's paths, and address the entries of contexts that may pass to the shards of their next words.
+def count_branches(batches: Batches, top: Broadcast, min_count: int, price: float) -> Iterator[Columns]:
+    """Each shard's contexts that may be retained, as shard, ``BRANCH_SCHEMA`` and a mark on those that surely are.
 
     Only lower bounds of the counts in the top are known here. They overstate a divergence, so no state is lost.
     """
-    for (home,), parts in sorted_groups(batches, ["shard"]):
-        entries = _count_paths(*_read_paths(pa.concat_batches(list(parts)), top.value), top.value, min_count)
-        entries = _passing(entries, top.value, price)
-        shards = entries["symbols"] % len(salts)
-        entries["homes"] = np.full(len(shards), home, np.int32)
-        addresses, *lists = _dealt(entries["keys"] % salts[shards] * len(salts) + shards, entries.values())
-        yield addresses % len(salts), addresses // len(salts), *lists
-
-
-def add_top_counts(batches: Batches, top: Broadcast) -> Iterator[Columns]:
-    """A shard's next-word counts come first. The entries that follow take theirs, and return to their branches."""
-    contexts, width = top.value.contexts, len(top.value.contexts)
-    for _, parts in sorted_groups(batches, ["shard", "salt"]):
+    for (shard,), parts in sorted_groups(batches, ["shard"]):
+        in_top, levels = _count_paths(pa.concat_batches(list(parts)), top.value, min_count, price)
+        settled = [np.zeros_like(levels[0].passing), *(level.passing.copy() for level in levels[1:])]
+        for below, above in pairwise(reversed(range(len(levels)))):
+            settled[above][levels[below].parents[settled[below]]] = True
+        columns = ((level.keys, level.followers, level.places, level.tallies, level.passing) for level in levels)
+        *contexts, passing = map(np.concatenate, zip(*columns))
+        kept = passing | (settled := np.concatenate(settled))
+        yield [shard], *Branches(*contexts, in_top).only(kept, top.value).to_row(None), packed(settled[kept], bool)
+
+
+def ask_top_counts(batches: Batches, top: Broadcast) -> Iterator[Columns]:
+    """The counts of the top that each shard of branches needs: the words' shard, that home, and ``ENTRY_SCHEMA``."""
+    for (home,), (row,) in sorted_groups(batches, ["shard"]):
+        asked = Entries.read(row, None, len(top.value.contexts))
+        starts = run_starts(shards := shards_of(asked.symbols, top.value.shards))
+        yield shards[starts], np.full(len(starts), home), *asked.to_rows(starts, None)
+
+
+def tell_top_counts(batches: Batches, top: Broadcast) -> Iterator[Columns]:
+    """A shard's next-word counts come first. Each row that follows gets its home, this shard and the counts it asks."""
+    width = len(top.value.contexts)
+    for _, parts in sorted_groups(batches, ["shard"]):
         counts = no_entries(width)
-        for rows in parts:
-            if count_rows := rows["keys"].null_count:
-                counts = counts.plus(Entries.read(rows[:count_rows], "counts", width).with_ancestors(contexts))
-            if not len(rows := rows[count_rows:]):
-                continue
-            entries = _flattened(rows, _COUNT_COLUMNS)
-            roots, states = pd.Index(counts.symbols).get_indexer(entries["symbols"]) * width, entries["states"]
-            in_top = np.empty((len(roots), top.value.max_depth), np.int64)
-            for column in in_top.T:
-                column[:], states = counts.at(roots + states), contexts.parents[states]
-            is_first = entries["parents"] == contexts.keys[entries["states"]]
-            entries["in_parents"] = np.where(is_first, in_top[:, 0], entries["in_parents"])
-            yield _dealt(rows["homes"].flatten().to_numpy(), [*entries.values(), in_top])
+        for rows in bounded_blocks(parts, "states"):
+            if count_rows := rows["home"].null_count:
+                counts = counts.followed_by(Entries.read(rows[:count_rows], "counts", width))
+            if len(rows := rows[count_rows:]):
+                asked = Entries.read(rows, None, width)
+                found = counts.at((counts.index.get_indexer(asked.symbols) * width)[asked.words] + asked.states)
+                bounds = row_bounds(rows["states"], state_type(width))
+                yield rows["home"], rows["shard"], packed(found, np.int64, bounds)
 
 
 def prune_branches(batches: Batches, top: Broadcast, price: float) -> Iterator[Columns]:
-    """Each shard's retained states by their exact divergence, in rows of ``BRANCH_SCHEMA``."""
+    """Each shard's retained states by their exact divergence: shard, ``BRANCH_SCHEMA``, counts and distinct stems.
+
+    The shard's row of ``count_branches`` comes first, then the counts that it asked for, in the order of their shards.
+    """
     for (shard,), parts in sorted_groups(batches, ["shard"]):
-        entries = _flattened(pa.concat_batches(list(parts)), [*_COUNT_COLUMNS, "in_top"])
-        entries["in_top"] = entries["in_top"].reshape(-1, top.value.max_depth)
-        entries = _passing(entries, top.value, price)
-        numbers = np.arange(len(entries["keys"])) // _ENTRIES_PER_ROW
-        rows, *lists = _dealt(numbers, [entries[name] for name in _BRANCH_COLUMNS])
-        yield np.full(len(rows), shard), *lists
+        rows = pa.concat_batches(list(parts))
+        asked = Entries.read(rows[:1], None, len(top.value.contexts))
+        found = Branches.read(rows[:1], replace(asked, values=unpacked(rows["counts"][1:], np.int64)))
+        in_parents, parent_totals = found.in_top.values[found.places], top.value.totals[found.stems]
+        divergences = _divergences(found.owners, found.tallies, in_parents, found.totals, parent_totals)
+        retained = found.only(unpacked(rows["settled"][:1], bool) | (divergences > price * found.followers), top.value)
+        if len(retained.keys):
+            yield [shard], *retained.to_row("counts"), [np.unique(retained.stems)]
 
 
 class BranchShard:
     """The retained states of one shard, ready to score paths."""
 
-    def __init__(self, rows: pa.RecordBatch, top: Top, smoothing: float):
-        keys, states, symbols, counts, in_top = _flattened(rows, _BRANCH_COLUMNS).values()
-        codes, distinct = pd.factorize(keys)
-        self._top, self._keys, self._cells = top, pd.Index(distinct), pd.Index(longer_keys(keys, symbols))
-        self._totals, self._escapes = np.bincount(codes, counts), smoothing * np.bincount(codes)
-        self._weights = np.append(counts / top.chances(states, in_top, smoothing), 0)
+    def __init__(self, row: pa.RecordBatch, top: Top, smoothing: float):
+        found = Branches.read(row, Entries.read(row, "counts", len(top.contexts)))
+        self._top, self._keys, words = top, pd.Index(found.keys), found.in_top.words[found.places]
+        self._words, self._entries = found.in_top.index, found.owners << _PLACE_BITS | words
+        self._totals, self._escapes = found.totals, smoothing * found.followers
+        self._weights = found.tallies / top.chances(found.in_top, smoothing)[found.places]
 
     def gains(self, rows: pa.RecordBatch) -> np.ndarray:
         """For each path, log10 of its word's probability in its longest retained suffix over that in the top."""
-        states, paths = _read_paths(rows, self._top)
-        ratios, at, keys = np.ones(len(states)), np.arange(len(states)), self._top.contexts.keys[states]
-        for older in paths.T[1:]:
-            keys = longer_keys(keys, older[at])
-            found = self._keys.get_indexer(keys)
-            at, keys, found = at[found >= 0], keys[found >= 0], found[found >= 0]
-            weights = self._weights[self._cells.get_indexer(longer_keys(keys, paths[at, 0]))]
-            ratios[at] = (weights + self._escapes[found] * ratios[at]) / (self._totals[found] + self._escapes[found])
+        top = self._top
+        states, firsts, symbols = _read_paths(rows, top)
+        words = self._words.get_indexer(symbols[firsts])
+        ratios, at, keys = np.ones(len(states)), np.arange(len(states)), top.contexts.keys[states]
+        for step in range(1, top.max_depth + 1):
+            keys = longer_keys(keys, symbols[firsts[at] + step])
+            hits = np.flatnonzero((found := self._keys.get_indexer(keys)) >= 0)
+            at, keys, found = at[hits], keys[hits], found[hits]
+            weights, escapes = self._weights_of(found << _PLACE_BITS | words[at]), self._escapes[found]
+            ratios[at] = (weights + escapes * ratios[at]) / (self._totals[found] + escapes)
+            longer = np.flatnonzero(top.path_lengths[states[at]] > step + 1)
+            at, keys = at[longer], keys[longer]
         return np.log10(ratios)
 
+    def _weights_of(self, entries: np.ndarray) -> np.ndarray:
+        """The weights of ``entries``, and 0 for those that the shard lacks."""
+        (entries, order), weights = ascending(entries), np.empty(len(entries))
+        found = np.minimum(np.searchsorted(self._entries, entries), len(self._entries) - 1)
+        weights[order] = self._weights[found] * (self._entries[found] == entries)
+        return weights
+
+
+def _read_paths(rows: pa.RecordBatch, top: Top) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's state in the top, where its path begins, and the symbols of all paths."""
+    states = unpacked(rows["states"], state_type(len(top.contexts))).astype(np.int64)
+    codes = unpacked(rows["codes"], np.uint16)
+    symbols, lengths = top.contexts.keys[codes], top.path_lengths[states]
+    symbols[np.flatnonzero(codes == _SPELLED_OUT)] = unpacked(rows["symbols"], np.int64)
+    return states, np.cumsum(lengths) - lengths, symbols
 
-def _flattened(rows: pa.RecordBatch, names: Iterable[str]) -> dict[str, np.ndarray]:
-    return {name: rows[name].flatten().to_numpy() for name in names}
-
-
-def _dealt(addresses: np.ndarray, columns: Iterable[np.ndarray]) -> Columns:
-    """One row for each address, with its part of every column as a list."""
-    order = np.argsort(addresses, kind="stable")
-    bounds = np.append(run_starts(addresses[order]), len(order))
-    lists = (pa.ListArray.from_arrays(bounds * values[:1].size, values[order].ravel()) for values in columns)
-    return addresses[order[bounds[:-1]]].astype(np.int64), *lists
-
-
-def _read_paths(rows: pa.RecordBatch, top: Top) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's state in the top, and its path as symbols, filled up with 0."""
-    spelled, states, codes = _flattened(rows, ("symbols", "states", "codes")).values()
-    symbols, paths = top.contexts.keys[codes], np.zeros((len(states), top.max_depth + 1), np.int64)
-    symbols[codes == _SPELLED_OUT] = spelled
-    paths[top.path_slots[states]] = symbols
-    return states, paths
-
-
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each distinct key, and one place at which each number stands."""
-    codes, distinct = pd.factorize(keys)
-    places = np.empty(len(distinct), np.int64)
-    places[codes] = np.arange(len(codes))
-    return codes, places
-
-
-def _count_paths(states: np.ndarray, paths: np.ndarray, top: Top, min_count: int) -> dict[str, np.ndarray]:
-    """The entries of all contexts below the top that occur ``min_count`` times."""
-    at, keys, symbols, levels = np.arange(len(states)), top.contexts.keys[states], paths[:, 0], []
-    cells, places = _groups(longer_keys(keys, symbols))
-    in_parents = np.maximum(np.bincount(cells), top.known_counts(states[places], symbols[places]))[cells]
-    for older in paths.T[1:]:
-        parents, keys = keys, longer_keys(keys, older[at])
-        codes, _ = pd.factorize(keys)
-        kept = np.flatnonzero((older[at] != 0) & (np.bincount(codes)[codes] >= min_count))
-        at, keys = at[kept], keys[kept]
-        cells, places = _groups(longer_keys(keys, symbols[at]))
-        counts, tokens, before = np.bincount(cells), at[places], kept[places]
-        levels.append((keys[places], parents[before], states[tokens], symbols[tokens], counts, in_parents[before]))
-        in_parents = counts[cells]
-    return dict(zip(_COUNT_COLUMNS, map(np.concatenate, zip(*levels))))
-
-
-def _passing(entries: dict[str, np.ndarray], top: Top, price: float) -> dict[str, np.ndarray]:
-    """The entries of contexts whose divergence exceeds ``price`` for each distinct next word, and of their suffixes."""
-    (codes, places), counts = _groups(entries["keys"]), entries["counts"]
-    totals = np.bincount(codes, counts)
-    parents = pd.Index(entries["keys"][places]).get_indexer(entries["parents"][places])
-    parent_totals = np.where(parents < 0, top.totals[entries["states"][places]], totals[parents])
-    log_ratios = np.bincount(codes, counts * np.log(counts / entries["in_parents"]))
-    retained = log_ratios - totals * np.log(totals / parent_totals) > price * np.bincount(codes)
-    for _ in range(top.max_depth):
-        retained[parents[retained & (parents >= 0)]] = True
-    kept = np.flatnonzero(retained[codes])
-    return {name: values[kept] for name, values in entries.items()}
+
+def _least_counts(states: np.ndarray, symbols: np.ndarray, top: Top) -> tuple[Entries, np.ndarray]:
+    """Lower bounds of how often tokens with these ``symbols`` follow their ``states``, and each one's place in them."""
+    symbols, words = ranked(symbols)
+    cells, places = ranked(words * len(top.contexts) + states)
+    seen = Entries(symbols, cells, np.bincount(places), len(top.contexts))
+    return replace(seen, values=np.maximum(seen.values, top.known_counts(seen.states, symbols[seen.words]))), places
+
+
+def _count_paths(rows: pa.RecordBatch, top: Top, min_count: int, price: float) -> tuple[Entries, list[_Level]]:
+    """Count and test the contexts below the top that occur ``min_count`` times, from the shortest on.
+
+    A context's count times the entropy of its next words bounds the divergence of every longer one that ends in it.
+    Where that bound is no more than ``price``, none of them can pass, and they need not be counted.
+    """
+    states, firsts, symbols = _read_paths(rows, top)
+    in_top, token_places = _least_counts(states, symbols[firsts], top)
+    at, keys, numbers, levels = np.arange(len(states)), top.contexts.keys, states, []
+    for step in range(1, top.max_depth + 1):
+        keys, order = ascending(longer_keys(keys[numbers], symbols[firsts[at] + step]))
+        starts, totals = runs(keys)
+        frequent = totals >= min_count
+        examples, keys = order[starts[frequent]], keys[starts[frequent]]
+        parents, examples = numbers[examples], at[examples]
+        at, totals = at[order[np.repeat(frequent, totals)]], totals[frequent]
+        numbers = run_numbers(totals)
+
+        entries, tallies = counted(numbers << _PLACE_BITS | token_places[at])
+        owners, places = entries >> _PLACE_BITS, entries & ~(-1 << _PLACE_BITS)
+        if levels:
+            above = levels[-1]
+            in_parents = above.tallies[np.searchsorted(above.entries, parents[owners] << _PLACE_BITS | places)]
+            parent_totals = above.totals[parents]
+        else:
+            in_parents, parent_totals = in_top.values[places], top.totals[parents]
+        followers = np.bincount(owners)
+        passing = _divergences(owners, tallies, in_parents, totals, parent_totals) > price * followers
+        levels.append(_Level(keys, parents, totals, followers, entries, places, tallies, passing))
+
+        has_room = (top.path_lengths[states[examples]] > step + 1) & (symbols[firsts[examples] + step] != END)
+        entropies = totals * np.log(totals) - np.bincount(owners, tallies * np.log(tallies))
+        longer = np.flatnonzero((has_room & (entropies > price))[numbers])
+        at, numbers = at[longer], numbers[longer]
+    return in_top, levels
+
+
+def _divergences(
+    owners: np.ndarray, tallies: np.ndarray, in_parents: np.ndarray, totals: np.ndarray, parent_totals: np.ndarray
+) -> np.ndarray:
+    """Each context's count times its Kullback-Leibler divergence from its parent."""
+    return np.bincount(owners, tallies * np.log(tallies / in_parents)) - totals * np.log(totals / parent_totals)

@@ -3,42 +3,67 @@
 A context that recurs is retained if its next words diverge from those of its parent, so the tree grows with the
 corpus. Only the shape of its frequent top is broadcast. The top's next-word counts stay in a table that is sharded
 by the next word, where one task has a word's counts for all suffixes of a context. Tokens travel to their shard in
-arrays, and hot shards are salted. All rarer states are sharded by context (see ``suffix_branches``), and add their
-gain to the score that the top gives.
+packed arrays, and hot shards are salted. All rarer states are sharded by context (see ``suffix_branches``), and add
+their gain to the score that the top gives.
 
-Tokens with their contexts take many times the room of the texts. So a large corpus is read in several passes, each of
-which serves some of the shards and frees its shuffles before the next begins.
+Tokens with their contexts take many times the room of the texts. So a large corpus is served in several passes, each
+of which takes some of the shards and frees its shuffles before the next begins. The texts are split only once, into a
+temporary table of blocks that tells each token's pass.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.numeric import quotient
+from reviewlens.llm.number_arrays import (
+    ascending,
+    counted,
+    packed,
+    ranked,
+    row_bounds,
+    run_numbers,
+    run_starts,
+    runs,
+    unpacked,
+)
 from reviewlens.llm.suffix_branches import (
     BRANCH_SCHEMA,
-    COUNT_SCHEMA,
     PATH_SCHEMA,
     BranchShard,
     Top,
-    add_top_counts,
+    ask_top_counts,
     count_branches,
     key_filter,
     path_rows,
+    path_turns,
     prune_branches,
+    tell_top_counts,
+)
+from reviewlens.llm.symbol_blocks import (
+    BLOCK_SCHEMA,
+    END,
+    ENTRY_SCHEMA,
+    ROOT,
+    Contexts,
+    Entries,
+    TokenBlock,
+    longer_keys,
+    no_entries,
+    shards_of,
 )
-from reviewlens.llm.symbol_blocks import ENTRY_SCHEMA, ROOT, Contexts, Entries, TokenBlock, no_entries, run_starts
 from reviewlens.llm.tasks import Batches, Columns, bounded_blocks, map_batches, sorted_groups, whole_text
-from reviewlens.operators.skew import repeat_rows
-from reviewlens.runtime import shuffle_width, stored_alone
+from reviewlens.runtime import shared_folder, shuffle_width, stored_alone
+from reviewlens.sources.files import staging_folder
 
 MAX_DEPTH = 4
 MIN_COUNT = 2
@@ -49,16 +74,23 @@ MAX_PASSES = 5
 
 _BLOCK_BYTES = 6 * 2**20
 _PASS_BYTES = 64 * 2**20
-_ENTRIES_AT_ONCE = 2**19
+_STATE_BYTES_AT_ONCE = 2**20
 _TOKENS_PER_SHARD = 2_000_000
 _SYMBOLS_PER_ROW = 64
 # A block has fewer texts than this, as every row counts towards its size.
 _TEXT_SLOTS = 2**15
-_SUMS = ("n_tokens", "n_known", "base_score", "score")
+_SUM_TYPES = {"n_known": np.int32, "base_score": np.float64, "score": np.float64}
+_SUM_SCHEMA = "block long, shard long, texts binary, n_known binary, base_score binary, score binary"
+_COUNT_SCHEMA = f"shard long, salts long, {ENTRY_SCHEMA}, counts binary"
 # Tells the shards by context from those by next word, with which they share a shuffle.
 _BRANCH_SALT = -1
-# Marks the rows that take the ids of a block through that shuffle.
-_IDS_SALT = -2
+# A row of packed arrays may have megabytes, and Parquet would gather a hundred before it looks at their size.
+_LARGE_ROWS = {
+    "parquet.block.size": str(2**22),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -109,33 +141,35 @@ def fit_suffix_tree(
     """
     if not 0 < top_share <= 1:
         raise ValueError(f"top_share must be above 0 and at most 1, not {top_share}")
-    texts = documents.select(whole_text("text").alias("text"))
-    broadcast = documents.sparkSession.sparkContext.broadcast
-    layout = _top_layout(texts, max_depth, top_share)
-    contexts, shared = layout.contexts, broadcast(layout)
-    counts = _next_word_counts(texts, shared)
-
-    schema = "state long, total long, followers long, log_ratio double"
-    sums = map_batches(counts, partial(_state_sums, layout=shared), schema).groupBy("state").sum().toArrow()
-    totals, followers, log_ratios = (
-        np.bincount(sums["state"].to_numpy(), sums[f"sum({name})"].to_numpy(), len(contexts))
-        for name in ("total", "followers", "log_ratio")
-    )
-    log_totals = np.log(np.maximum(totals, 1))
-    divergence = log_ratios - totals * (log_totals - log_totals[contexts.parents])
-    price = penalty * log_totals[ROOT] / 2
-    top = Top(contexts, totals, followers, max_depth, len(layout.salts))
-    branches = _fit_branches(texts, counts, layout, top, min_count, price, max_passes)
-    retained = (totals >= min_count) & (divergence > price * followers)
-    retained[branches.select(F.explode(F.array_distinct("states"))).distinct().toArrow()[0].to_numpy()] = True
-    retained[ROOT] = True
-    for _ in range(max_depth):
-        retained[contexts.parents[retained]] = True
+    spark, texts = documents.sparkSession, documents.select(whole_text("text").alias("text"))
+    with _scratch_folder(spark) as for_candidates:
+        with _scratch_folder(spark) as for_turns:
+            with _scratch_folder(spark) as for_blocks:
+                blocks = _table(map_batches(texts, _split_texts, f"block long, bytes long, {BLOCK_SCHEMA}"), for_blocks)
+                layout = _top_layout(blocks, max_depth, top_share)
+                contexts, shared_layout = layout.contexts, spark.sparkContext.broadcast(layout)
+                counts = _next_word_counts(blocks, shared_layout, for_candidates)
+                top, divergence = _measured_top(counts, shared_layout, max_depth)
+                shared_top = spark.sparkContext.broadcast(top)
+                passes = _pass_count(blocks.agg(F.sum("bytes")).first()[0], top, max_passes)
+                deal = partial(_deal_blocks, top=shared_top, passes=passes)
+                dealt = _table(map_batches(blocks, deal, f"{BLOCK_SCHEMA}, turns binary"), for_turns)
+            price = penalty * np.log(max(top.totals[ROOT], 1)) / 2
+            found = (_count_pass(dealt, shared_top, turn, passes, min_count, price) for turn in range(passes))
+            candidates = [_table(part, for_candidates) for part in found]
+        branches = _retained_branches(candidates, counts, shared_top, price, for_candidates)
+
+        retained = (top.totals >= min_count) & (divergence > price * top.followers)
+        retained[branches.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()] = True
+        retained[ROOT] = True
+        for _ in range(max_depth):
+            retained[contexts.parents[retained]] = True
+        keep = partial(_retained_counts, layout=shared_layout, retained=retained)
+        kept = _table(map_batches(counts, keep, _COUNT_SCHEMA))
 
     pruned = Contexts(contexts.keys[retained], (np.cumsum(retained) - 1)[contexts.parents[retained]])
-    kept = map_batches(counts, partial(_retained_counts, layout=shared, retained=retained), counts.schema)
     layout = Layout(pruned, layout.salts)
-    return SuffixTree(layout, totals[retained], followers[retained], kept, top, branches, key_filter(branches))
+    return SuffixTree(layout, top.totals[retained], top.followers[retained], kept, top, branches, key_filter(branches))
 
 
 def score_texts(
@@ -150,56 +184,55 @@ def score_texts(
     Null and empty texts are one end token, and long ones are scored whole. Each row is scored by itself, so ids may
     be null or repeat. Other columns are ignored, and an empty table gives an empty result. Runs Spark jobs.
     """
-    spark = documents.sparkSession
-    layout, top, wanted = map(spark.sparkContext.broadcast, (tree.layout, tree.top, tree.branch_filter))
-    name = f"struct<doc_id: {documents.schema['doc_id'].dataType.simpleString()}, digest: long>"
-    ids = f"ids array<{name}>"
-    texts = documents.select("doc_id", whole_text("text").alias("text")).withColumn("digest", F.xxhash64("text"))
-    # Texts are named by their place in a block, so a task that is run again must see them in the same order.
-    ordered = texts.sortWithinPartitions("doc_id", "text")
-    schema = f"shard long, salt long, {ENTRY_SCHEMA}, texts array<short>, block long, {ids}, codes array<short>"
-    sums = "n_tokens array<int>, n_known array<int>, base_score array<double>, score array<double>"
-    branches = tree.branches.withColumn("salt", F.lit(_BRANCH_SALT))
+    spark, texts = documents.sparkSession, documents.select("doc_id", whole_text("text").alias("text"))
+    pruned = replace(tree.top, contexts=tree.layout.contexts, totals=tree.totals, followers=tree.followers)
+    layout, top, pruned, wanted = map(spark.sparkContext.broadcast, (tree.layout, tree.top, pruned, tree.branch_filter))
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    branches = tree.branches.drop("stems").withColumn("salt", F.lit(_BRANCH_SALT))
     model = _for_every_salt(tree.counts).unionByName(branches, allowMissingColumns=True)
-    score = partial(
-        _score_shards, layout=layout, top=top, totals=tree.totals, followers=tree.followers, smoothing=smoothing
-    )
-    passes = _pass_count(texts, tree.top, max_passes)
+    passes = _pass_count(documents.agg(F.sum(F.octet_length("text"))).first()[0], tree.top, max_passes)
+    split = partial(_split_and_deal, top=top, passes=passes, wanted=wanted)
+    score = partial(_score_shards, top=top, pruned=pruned, smoothing=smoothing)
+
+    def by_block(sums: DataFrame) -> DataFrame:
+        return sums.repartition("block").sortWithinPartitions("block", "shard")
 
-    def score_pass(turn: int) -> DataFrame:
-        served = np.arange(tree.top.shards) % passes == turn
-        route = partial(_route_tokens, layout=layout, top=top, served=served, wanted=wanted)
-        tokens, states = map_batches(ordered, route, schema), model.where(F.col("shard") % passes == turn)
-        met = _by_salted_shard(states.unionByName(tokens, allowMissingColumns=True), tree.layout, "block")
-        parts = map_batches(met, score, f"block long, shard long, {ids}, texts array<short>, {sums}")
-        by_block = parts.repartition(shuffle_width(spark), "block").sortWithinPartitions("block", "shard")
-        result = f"name {name}, n_tokens long, n_known long, base_score double, score double"
-        return stored_alone(map_batches(by_block, _sum_blocks, result))
+    def score_pass(blocks: DataFrame, turn: int) -> DataFrame:
+        route = partial(_route_tokens, layout=layout, top=top, turn=turn, passes=passes)
+        schema = f"shard long, salt long, {ENTRY_SCHEMA}, texts binary, block long, codes binary"
+        tokens = map_batches(blocks.drop("ids"), route, schema)
+        both = _served(model, tree.top, turn, passes).unionByName(tokens, allowMissingColumns=True)
+        sums = map_batches(_by_shard(both, tree.top.shards, passes, "salt", "block"), score, _SUM_SCHEMA)
+        return map_batches(by_block(sums), _sum_blocks, _SUM_SCHEMA)
 
-    return _sum_passes([score_pass(turn) for turn in range(passes)])
+    with _scratch_folder(spark) as folder:
+        dealt = map_batches(texts, split, f"block long, ids array<{id_type}>, {BLOCK_SCHEMA}, turns binary")
+        blocks = _table(dealt, folder)
+        sums = reduce(DataFrame.union, [_table(score_pass(blocks, turn), folder) for turn in range(passes)])
+        named = blocks.select("block", "ids", "lengths").unionByName(sums, allowMissingColumns=True)
+        result = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
+        return stored_alone(map_batches(by_block(named), _text_rows, result))
 
 
-def _pass_count(texts: DataFrame, top: Top, max_passes: int) -> int:
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(min(math.ceil(size / _PASS_BYTES), max_passes, top.shards), 1)
+def _scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    return staging_folder(spark, shared_folder(spark))
 
 
-def _sum_passes(parts: list[DataFrame]) -> DataFrame:
-    """Every pass has one row for each document. Those with the same id and text are copies, and share their sum."""
-    copies = quotient(F.count("*"), F.lit(len(parts)))
-    counts = [quotient(F.sum(name), copies).alias(name) for name in ("n_tokens", "n_known")]
-    scores = [(F.sum(name) / copies).alias(name) for name in ("base_score", "score")]
-    summed = reduce(DataFrame.union, parts).groupBy("name").agg(copies.alias("copies"), *counts, *scores)
-    return repeat_rows(summed, "copies").select("name.doc_id", *_SUMS)
+def _table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    return stored_alone(rows, folder, _LARGE_ROWS)
 
 
-def _top_layout(texts: DataFrame, max_depth: int, top_share: float) -> Layout:
+def _pass_count(text_bytes: int | None, top: Top, max_passes: int) -> int:
+    return max(min(math.ceil((text_bytes or 0) / _PASS_BYTES), max_passes, top.shards, np.iinfo(np.int8).max), 1)
+
+
+def _top_layout(blocks: DataFrame, max_depth: int, top_share: float) -> Layout:
     """A superset of the contexts with ``top_share``, of at most ``2 / top_share`` for each depth.
 
     A block reports only contexts with half that share of its own tokens, so a sum lacks less than the other half.
     """
     report = partial(_frequent_contexts, max_depth=max_depth, share=top_share / 2)
-    reports = map_batches(texts, report, "depth long, key long, parent long, tokens long")
+    reports = map_batches(blocks, report, "depth long, key long, parent long, tokens long")
     sums = stored_alone(reports.groupBy("depth", "key", "parent").agg(F.sum("tokens").alias("tokens")))
     tokens = sums.where(F.col("depth") == 0).agg(F.sum("tokens")).first()[0] or 0
     found = sums.where((F.col("depth") > 0) & (F.col("tokens") >= tokens * top_share / 2)).toArrow()
@@ -207,110 +240,161 @@ def _top_layout(texts: DataFrame, max_depth: int, top_share: float) -> Layout:
     depths, keys, parents, counts = (np.append(0, column.to_numpy()) for column in found.columns)
 
     # The key of a one-word context is that word's symbol, so the same counts tell which shards are hot.
-    shards = max(shuffle_width(texts.sparkSession), math.ceil(tokens / _TOKENS_PER_SHARD))
-    hot_tokens = np.bincount(keys[depths == 1] % shards, counts[depths == 1], shards)
+    shards = max(shuffle_width(blocks.sparkSession), math.ceil(tokens / _TOKENS_PER_SHARD))
+    hot_tokens = np.bincount(shards_of(keys[depths == 1], shards), counts[depths == 1], shards)
     salts = 1 + (hot_tokens * shards / max(tokens, 1)).astype(np.int64)
     return Layout(Contexts(keys, pd.Index(keys).get_indexer(parents)), salts)
 
 
-def _frequent_contexts(batches: Batches, max_depth: int, share: float) -> Iterator[Columns]:
-    for rows in bounded_blocks(batches, size=_BLOCK_BYTES):
-        block = TokenBlock(rows["text"])
-        positions, keys = block.empty_contexts()
-        yield [0], [0], [0], [len(positions)]
-        for depth in range(1, max_depth + 1):
-            positions, shorter, keys = block.extend(positions, keys, depth)
-            codes, distinct = pd.factorize(keys)
-            counts, parents = np.bincount(codes), np.empty_like(distinct)
-            parents[codes] = shorter
-            frequent = counts >= share * len(block.codes)
-            yield np.full(frequent.sum(), depth), distinct[frequent], parents[frequent], counts[frequent]
-            positions, keys = positions[frequent[codes]], keys[frequent[codes]]
+def _next_word_counts(blocks: DataFrame, layout: Broadcast, folder: str) -> DataFrame:
+    """How often each word follows each context of the top, with all counts of a word in one row."""
 
+    def merged(rows: DataFrame, column: str) -> DataFrame:
+        merge = partial(_merge_shards, layout=layout, column=column)
+        return _table(map_batches(_by_shard(rows, len(layout.value.salts), 1, "salt"), merge, _COUNT_SCHEMA), folder)
 
-def _next_word_counts(texts: DataFrame, layout: Broadcast) -> DataFrame:
-    """How often each word follows each longest candidate, with all counts of a word in one row."""
-    entries = f"{ENTRY_SCHEMA}, counts array<long>"
+    schema = f"shard long, salt long, {ENTRY_SCHEMA}, block_counts binary"
+    by_salt = merged(map_batches(blocks, partial(_count_blocks, layout=layout), schema), "block_counts")
+    is_hot = F.col("salts") > 1
+    return by_salt.where(~is_hot).unionByName(merged(by_salt.where(is_hot).withColumn("salt", F.lit(0)), "counts"))
 
-    def merged(rows: DataFrame) -> DataFrame:
-        merge = partial(_merge_shards, layout=layout)
-        met = _by_salted_shard(rows, layout.value)
-        return stored_alone(map_batches(met, merge, f"shard long, salts long, {entries}"))
 
-    by_salt = merged(map_batches(texts, partial(_count_blocks, layout=layout), f"shard long, salt long, {entries}"))
-    is_hot = F.col("salts") > 1
-    return by_salt.where(~is_hot).unionByName(merged(by_salt.where(is_hot).withColumn("salt", F.lit(0))))
+def _measured_top(counts: DataFrame, layout: Broadcast, max_depth: int) -> tuple[Top, np.ndarray]:
+    """The top with its totals, and each state's count times its divergence from its parent."""
+    contexts, schema = layout.value.contexts, "state long, total long, followers long, log_ratio double"
+    sums = map_batches(counts, partial(_state_sums, layout=layout), schema).groupBy("state").sum().toArrow()
+    totals, followers, log_ratios = (
+        np.bincount(sums["state"].to_numpy(), sums[f"sum({name})"].to_numpy(), len(contexts))
+        for name in ("total", "followers", "log_ratio")
+    )
+    log_totals = np.log(np.maximum(totals, 1))
+    divergence = log_ratios - totals * (log_totals - log_totals[contexts.parents])
+    return Top(contexts, totals, followers, max_depth, len(layout.value.salts)), divergence
 
 
-def _fit_branches(
-    texts: DataFrame, counts: DataFrame, layout: Layout, top: Top, min_count: int, price: float, max_passes: int
+def _count_pass(blocks: DataFrame, top: Broadcast, turn: int, passes: int, min_count: int, price: float) -> DataFrame:
+    """The contexts below the top that may be retained, in one row for each shard of this pass."""
+    paths = map_batches(blocks, partial(_route_paths, top=top, turn=turn), f"shard long, {PATH_SCHEMA}")
+    count = partial(count_branches, top=top, min_count=min_count, price=price)
+    schema = f"shard long, {BRANCH_SCHEMA}, settled binary"
+    return map_batches(_by_shard(paths, top.value.shards, passes), count, schema)
+
+
+def _retained_branches(
+    candidates: list[DataFrame], counts: DataFrame, top: Broadcast, price: float, folder: str
 ) -> DataFrame:
-    """The retained states below the top: counted by context, compared with ``counts`` by next word, then pruned."""
-    shared, passes = texts.sparkSession.sparkContext.broadcast(top), _pass_count(texts, top, max_passes)
-    count = partial(count_branches, top=shared, salts=layout.salts, min_count=min_count, price=price)
-    compare, prune = partial(add_top_counts, top=shared), partial(prune_branches, top=shared, price=price)
+    """Prune the ``candidates`` of every pass, once each shard has fetched the ``counts`` that it is compared with."""
+    needs = reduce(DataFrame.union, candidates).select("shard", "symbols", "runs", "states")
+    asked = map_batches(needs, partial(ask_top_counts, top=top), f"shard long, home long, {ENTRY_SCHEMA}")
+    met = _by_shard(counts.drop("salts").unionByName(asked, allowMissingColumns=True), top.value.shards, 1, "home")
+    told = _table(map_batches(met, partial(tell_top_counts, top=top), "shard long, source long, counts binary"), folder)
+    prune, passes = partial(prune_branches, top=top, price=price), len(candidates)
+
+    def prune_pass(turn: int) -> DataFrame:
+        both = candidates[turn].unionByName(_served(told, top.value, turn, passes), allowMissingColumns=True)
+        schema = f"shard long, {BRANCH_SCHEMA}, counts binary, stems array<long>"
+        return _table(map_batches(_by_shard(both, top.value.shards, passes, "source"), prune, schema))
 
-    def by_shard(rows: DataFrame) -> DataFrame:
-        place = quotient(F.col("shard"), F.lit(passes)).cast("int")
-        return rows.repartitionById(math.ceil(top.shards / passes), place).sortWithinPartitions("shard")
+    return reduce(DataFrame.union, map(prune_pass, range(passes)))
 
-    def fit_pass(turn: int) -> DataFrame:
-        route = partial(_route_paths, top=shared, served=np.arange(top.shards) % passes == turn)
-        paths = map_batches(texts, route, f"shard long, {PATH_SCHEMA}")
-        entries = map_batches(by_shard(paths), count, f"shard long, salt long, {COUNT_SCHEMA}, homes array<int>")
-        both = _for_every_salt(counts).unionByName(entries, allowMissingColumns=True)
-        met = _by_salted_shard(both, layout, F.col("keys").isNotNull())
-        compared = map_batches(met, compare, f"shard long, {COUNT_SCHEMA}, in_top array<long>")
-        return stored_alone(map_batches(by_shard(compared), prune, f"shard long, {BRANCH_SCHEMA}"))
 
-    return reduce(DataFrame.union, map(fit_pass, range(passes)))
+def _served(rows: DataFrame, top: Top, turn: int, passes: int) -> DataFrame:
+    """The rows of one pass. Unlike a remainder, a list of shards lets the scan skip the others."""
+    return rows.where(F.col("shard").isin(*range(turn, top.shards, passes)))
 
 
 def _for_every_salt(counts: DataFrame) -> DataFrame:
     return counts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
 
 
-def _by_salted_shard(rows: DataFrame, layout: Layout, *order: Column | str) -> DataFrame:
-    return rows.repartition(len(layout.salts), "shard", "salt").sortWithinPartitions("shard", "salt", *order)
+def _by_shard(rows: DataFrame, shards: int, passes: int, *order: str) -> DataFrame:
+    """A task for each shard of one of ``passes``. Where rows have a salt, it moves them on by as many tasks."""
+    tasks, salt = math.ceil(shards / passes), F.col("salt") if "salt" in rows.columns else F.lit(0)
+    place = F.pmod(quotient(F.col("shard"), F.lit(passes)) + salt, F.lit(tasks)).cast("int")
+    return rows.repartitionById(tasks, place).sortWithinPartitions("shard", *order)
 
 
 def _numbered_blocks(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
     return enumerate(bounded_blocks(batches, size=_BLOCK_BYTES), TaskContext.get().partitionId() << 32)
 
 
-def _addressed(entries: Entries, salts: np.ndarray, block_number: int) -> list:
+def _stored_blocks(batches: Batches) -> Iterator[tuple[pa.RecordBatch, TokenBlock]]:
+    for batch in batches:
+        for row in (batch.slice(place, 1) for place in range(len(batch))):
+            yield row, TokenBlock.read(row)
+
+
+def _split_texts(batches: Batches) -> Iterator[Columns]:
+    for number, rows in _numbered_blocks(batches):
+        yield [number], [rows["text"].nbytes], *TokenBlock.split(rows["text"]).to_row()
+
+
+def _deal_blocks(batches: Batches, top: Broadcast, passes: int) -> Iterator[Columns]:
+    for _, block in _stored_blocks(batches):
+        yield *block.to_row(), packed(path_turns(block, top.value, passes), np.int8)
+
+
+def _split_and_deal(batches: Batches, top: Broadcast, passes: int, wanted: Broadcast) -> Iterator[Columns]:
+    for number, rows in _numbered_blocks(batches):
+        block, ids = TokenBlock.split(rows["text"]), pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])
+        yield [number], ids, *block.to_row(), packed(path_turns(block, top.value, passes, wanted.value), np.int8)
+
+
+def _frequent_contexts(batches: Batches, max_depth: int, share: float) -> Iterator[Columns]:
+    for _, block in _stored_blocks(batches):
+        yield [0], [0], [0], [len(block.codes)]
+        # Every token precedes one other, so the counts of the words are those of the one-word contexts.
+        keys, parents, counts = block.alphabet, np.zeros_like(block.alphabet), np.bincount(block.codes)
+        frequent = counts >= (least := share * len(block.codes))
+        is_frequent, is_word = frequent.take(block.codes), block.codes != np.searchsorted(block.alphabet, END)
+        for depth in range(1, max_depth + 1):
+            yield np.full(frequent.sum(), depth), keys[frequent], parents[frequent], counts[frequent]
+            if depth == max_depth:
+                break
+            # A context can only be frequent if it is so both without its oldest and without its newest word.
+            oldest = np.flatnonzero(is_frequent & np.roll(is_frequent & is_word, -1))
+            shorter = reduce(longer_keys, (block.symbols_at(oldest + step) for step in range(depth, 0, -1)))
+            keys, order = ascending(longer_keys(shorter, block.symbols_at(oldest)))
+            starts, counts = runs(keys)
+            keys, parents, frequent = keys[starts], shorter[order[starts]], counts >= least
+            is_frequent = np.zeros(len(block.codes), bool)
+            is_frequent[oldest[order[np.repeat(frequent, counts)]]] = True
+
+
+def _addressed(entries: Entries, column: str, salts: np.ndarray, block_number: int) -> list:
     """A block's entries as one row for each shard, with a salt that the block's number decides."""
-    shards = entries.symbols % len(salts)
-    starts = run_starts(shards)
+    starts = run_starts(shards := shards_of(entries.symbols, len(salts)))
     drawn = np.random.default_rng(block_number).integers(salts[shards[starts]])
-    return [shards[starts], drawn, *entries.to_rows(starts)]
+    return [shards[starts], drawn, *entries.to_rows(starts, column)]
 
 
 def _count_blocks(batches: Batches, layout: Broadcast) -> Iterator[Columns]:
     contexts, salts = layout.value.contexts, layout.value.salts
-    for number, rows in _numbered_blocks(batches):
-        block = TokenBlock(rows["text"])
-        symbols, places = block.by_shard(len(salts))
-        cells, counts = np.unique(places * len(contexts) + block.longest_states(contexts), return_counts=True)
-        yield _addressed(Entries(symbols, cells, counts, len(contexts)), salts, number)
+    for row, block in _stored_blocks(batches):
+        states = block.longest_states(contexts, np.arange(len(block.codes)))
+        counts = Entries(block.alphabet, *counted(block.codes * np.int64(len(contexts)) + states), len(contexts))
+        yield _addressed(counts, "block_counts", salts, row["block"][0].as_py())
 
 
-def _merge_shards(batches: Batches, layout: Broadcast) -> Iterator[Columns]:
-    width = len(layout.value.contexts)
+def _merge_shards(batches: Batches, layout: Broadcast, column: str) -> Iterator[Columns]:
+    """Add up counts by every suffix. ``block_counts`` are by longest state, and must go to its ancestors as well."""
+    contexts = layout.value.contexts
     for (shard, _), parts in sorted_groups(batches, ["shard", "salt"]):
-        merged = no_entries(width)
-        for rows in bounded_blocks(parts, "states", _ENTRIES_AT_ONCE):
-            merged = merged.plus(Entries.read(rows, "counts", width))
-        starts = np.arange(0, len(merged.symbols), _SYMBOLS_PER_ROW)
-        yield np.full(len(starts), shard), np.full(len(starts), layout.value.salts[shard]), *merged.to_rows(starts)
+        merged = no_entries(len(contexts))
+        for rows in bounded_blocks(parts, "states"):
+            merged = merged.plus(Entries.read(rows, column, len(contexts)))
+        if column == "block_counts":
+            merged = merged.with_ancestors(contexts)
+        starts, salts = np.arange(0, len(merged.symbols), _SYMBOLS_PER_ROW), layout.value.salts[shard]
+        yield np.full(len(starts), shard), np.full(len(starts), salts), *merged.to_rows(starts, "counts")
 
 
 def _state_sums(batches: Batches, layout: Broadcast) -> Iterator[Columns]:
     """The parts of each state's divergence that add up over its next words."""
     contexts = layout.value.contexts
-    for rows in bounded_blocks(batches, "states", _ENTRIES_AT_ONCE):
-        counts = Entries.read(rows, "counts", len(contexts)).with_ancestors(contexts)
-        in_parent = counts.at(counts.cells - counts.states + contexts.parents[counts.states])
+    for rows in bounded_blocks(batches, "states", _STATE_BYTES_AT_ONCE):
+        counts = Entries.read(rows, "counts", len(contexts))
+        in_parent = counts.values[counts.parent_places(contexts)]
         log_ratios = np.bincount(counts.states, counts.values * np.log(counts.values / in_parent))
         totals, followers = np.bincount(counts.states, counts.values).astype(np.int64), np.bincount(counts.states)
         seen = np.flatnonzero(followers)
@@ -320,110 +404,116 @@ def _state_sums(batches: Batches, layout: Broadcast) -> Iterator[Columns]:
 def _retained_counts(batches: Batches, layout: Broadcast, retained: np.ndarray) -> Iterator[Columns]:
     """The same rows with the counts of every retained state, under the states' new numbers."""
     contexts, numbers, width = layout.value.contexts, np.cumsum(retained) - 1, int(retained.sum())
-    for rows in bounded_blocks(batches, "states", _ENTRIES_AT_ONCE):
-        counts = Entries.read(rows, "counts", len(contexts)).with_ancestors(contexts)
-        kept = retained[counts.states]
-        cells = counts.cells[kept] // counts.width * width + numbers[counts.states[kept]]
-        bounds = rows["symbols"].offsets.to_numpy()
+    for rows in bounded_blocks(batches, "states", _STATE_BYTES_AT_ONCE):
+        counts = Entries.read(rows, "counts", len(contexts))
+        kept = np.flatnonzero(retained[counts.states])
+        cells = counts.words[kept] * width + numbers[counts.states[kept]]
         pruned = Entries(counts.symbols, cells, counts.values[kept], width)
-        yield rows["shard"], rows["salts"], *pruned.to_rows(bounds[:-1] - bounds[0])
+        yield rows["shard"], rows["salts"], *pruned.to_rows(row_bounds(rows["symbols"], np.int64)[:-1], "counts")
+
+
+def _in_turn(row: pa.RecordBatch, turn: int) -> np.ndarray:
+    return np.flatnonzero(unpacked(row["turns"], np.int8) == turn)
 
 
-def _route_paths(batches: Batches, top: Broadcast, served: np.ndarray) -> Iterator[Columns]:
-    for rows in bounded_blocks(batches):
-        block = TokenBlock(rows["text"])
-        yield path_rows(block, block.longest_states(top.value.contexts), top.value, served)[:-1]
+def _route_paths(batches: Batches, top: Broadcast, turn: int) -> Iterator[Columns]:
+    for row, block in _stored_blocks(batches):
+        yield path_rows(block, _in_turn(row, turn), top.value)[:-1]
 
 
-def _route_tokens(
-    batches: Batches, layout: Broadcast, top: Broadcast, served: np.ndarray, wanted: Broadcast
-) -> Iterator[Columns]:
-    """Each token of a ``served`` shard as its symbol, its state and its text's place in the block, then the ids.
+def _route_tokens(batches: Batches, layout: Broadcast, top: Broadcast, turn: int, passes: int) -> Iterator[Columns]:
+    """Each token whose word's shard has this ``turn``, as its symbol, its state and its text's place in the block.
 
     A token that may have a state below the top goes to the shard of that branch as well.
     """
     contexts, salts = layout.value.contexts, layout.value.salts
-    retained = contexts.index.get_indexer(top.value.contexts.keys)
-    for _ in range(top.value.max_depth):
-        retained = np.where(retained < 0, retained[top.value.contexts.parents], retained)
-    for number, rows in _numbered_blocks(batches):
-        block = TokenBlock(rows["text"])
-        longest, (symbols, places) = block.longest_states(top.value.contexts), block.by_shard(len(salts))
-        is_served = served[symbols % len(salts)]
-        at = np.flatnonzero(is_served[places])
-        cells = (np.cumsum(is_served) - 1)[places[at]] * len(contexts) + retained[longest[at]]
-        owners = np.repeat(np.arange(len(rows)), block.lengths)[at]
-        cells, texts = np.divmod(np.sort(cells * _TEXT_SLOTS + owners), _TEXT_SLOTS)
-        columns = _addressed(Entries(symbols[is_served], cells, texts.astype(np.int16), len(contexts)), salts, number)
-        count = len(columns[0])
-        yield *columns, np.full(count, number), pa.nulls(count), pa.nulls(count)
-
-        shards, spelled, states, codes, texts = path_rows(block, longest, top.value, served, wanted.value)
+    served = np.arange(len(salts)) % passes == turn
+    for row, block in _stored_blocks(batches):
+        number, is_served = row["block"][0].as_py(), served[shards_of(block.alphabet, len(salts))]
+        at = np.flatnonzero(is_served.take(block.codes))
+        words, states = (np.cumsum(is_served) - 1).take(block.codes[at]), block.longest_states(contexts, at)
+        tokens = np.sort((words * len(contexts) + states) * _TEXT_SLOTS + block.texts_at(at))
+        entries = Entries(block.alphabet[is_served], tokens // _TEXT_SLOTS, tokens & (_TEXT_SLOTS - 1), len(contexts))
+        columns = _addressed(entries, "texts", salts, number)
+        yield *columns, np.full(len(columns[0]), number), pa.nulls(len(columns[0]))
+
+        shards, spelled, states, codes, texts = path_rows(block, _in_turn(row, turn), top.value)
         salt, numbers, nulls = np.full(len(shards), _BRANCH_SALT), np.full(len(shards), number), pa.nulls(len(shards))
-        yield shards, salt, spelled, nulls, states, texts, numbers, nulls, codes
-
-        names = pa.StructArray.from_arrays([rows["doc_id"], rows["digest"]], ["doc_id", "digest"])
-        ids = pa.ListArray.from_arrays([0, len(rows)], names)
-        yield [number], [_IDS_SALT], [None], [None], [None], [[]], [number], ids, [None]
+        yield shards, salt, spelled, nulls, states, texts, numbers, codes
 
 
-def _score_shards(
-    batches: Batches, layout: Broadcast, top: Broadcast, totals: np.ndarray, followers: np.ndarray, smoothing: float
-) -> Iterator[Columns]:
+def _score_shards(batches: Batches, top: Broadcast, pruned: Broadcast, smoothing: float) -> Iterator[Columns]:
     """A shard's counts come first and stay in memory. Its tokens stream past, and leave as sums for each text."""
-    contexts = layout.value.contexts
-    width, escapes = len(contexts), smoothing * followers
     for (_, salt), parts in sorted_groups(batches, ["shard", "salt"]):
+        parts = bounded_blocks(parts, "states", _STATE_BYTES_AT_ONCE)
         if salt == _BRANCH_SALT:
             yield from _score_branches(parts, top.value, smoothing)
+        else:
+            yield from _score_words(parts, pruned.value, smoothing)
+
+
+def _score_words(parts: Batches, top: Top, smoothing: float) -> Iterator[Columns]:
+    """The scores of one shard's words in the retained states of the top."""
+    width, escapes = len(top.contexts), smoothing * top.followers
+    counts = no_entries(width)
+    for rows in parts:
+        if count_rows := rows["block"].null_count:
+            counts = counts.followed_by(Entries.read(rows[:count_rows], "counts", width))
+        if not len(rows := rows[count_rows:]):
             continue
-        if salt == _IDS_SALT:
-            yield from (_sums_by_text(rows, *np.zeros((len(_SUMS), 0))) for rows in parts)
-            continue
-        counts = no_entries(width)
-        for rows in bounded_blocks(parts, "states", _ENTRIES_AT_ONCE):
-            if count_rows := rows["block"].null_count:
-                counts = counts.plus(Entries.read(rows[:count_rows], "counts", width))
-            if not len(rows := rows[count_rows:]):
-                continue
-            tokens = Entries.read(rows, "texts", width)
-            roots = (pd.Index(counts.symbols).get_indexer(tokens.symbols) * width)[tokens.cells // width]
-            seen = counts.at(roots)
-            base = (seen + 0.5) / (totals[ROOT] + 0.5 * (followers[ROOT] + 1))
-            chance, remaining, states = np.zeros(len(base)), np.ones(len(base)), tokens.states.copy()
-            while len(deep := np.flatnonzero(states != ROOT)):
-                here = states[deep]
-                share = remaining[deep] / (totals[here] + escapes[here])
-                chance[deep] += share * counts.at(roots[deep] + here)
-                remaining[deep], states[deep] = share * escapes[here], contexts.parents[here]
-            yield _sums_by_text(rows, np.ones(len(base)), seen > 0, np.log10(base), np.log10(chance + remaining * base))
+        tokens = Entries.read(rows, "texts", width)
+        known = counts.index.get_indexer(tokens.symbols)
+        seen = np.append(counts.values[counts.states == ROOT], 0)[known]
+        base, (starts, repeats) = top.base_chances(seen), runs(tokens.cells)
+        words, states = tokens.words[starts], tokens.states[starts]
+        chance, remaining = np.zeros(len(starts)), np.ones(len(starts))
+        while len(deep := np.flatnonzero(states != ROOT)):
+            here = states[deep]
+            share = remaining[deep] / (top.totals + escapes)[here]
+            chance[deep] += share * counts.at(known[words[deep]] * width + here)
+            remaining[deep], states[deep] = share * escapes[here], top.contexts.parents[here]
+        scores = np.repeat(np.log10(chance + remaining * base[words]), repeats)
+        yield _sums_by_text(rows, (seen > 0)[tokens.words], np.log10(base)[tokens.words], scores)
 
 
 def _score_branches(parts: Batches, top: Top, smoothing: float) -> Iterator[Columns]:
     """What one shard's states add to the score of each text. Its tokens are counted in the shards of their words."""
-    entries, shard = [], None
-    for rows in bounded_blocks(parts, "states", _ENTRIES_AT_ONCE):
-        if entry_rows := rows["block"].null_count:
-            entries.append(rows[:entry_rows])
-        if entries and len(rows := rows[entry_rows:]):
-            shard = shard or BranchShard(pa.concat_batches(entries), top, smoothing)
+    shard = None
+    for rows in parts:
+        if rows["block"].null_count:
+            shard, rows = BranchShard(rows[:1], top, smoothing), rows[1:]
+        if shard and len(rows):
             gains = shard.gains(rows)
-            yield _sums_by_text(rows, *np.zeros((3, len(gains))), gains)
+            yield _sums_by_text(rows, *np.zeros((2, len(gains))), gains)
+
+
+def _sums_by_text(rows: pa.RecordBatch, *values: np.ndarray) -> Columns:
+    """Rows of ``_SUM_SCHEMA``, from the tokens' ``values`` for each of ``_SUM_TYPES``."""
+    texts = unpacked(rows["texts"], np.int16)
+    slots = int(texts.max()) + 1
+    owners, places = ranked(run_numbers(np.diff(row_bounds(rows["texts"], np.int16))) * slots + texts)
+    bounds = np.searchsorted(owners, np.arange(len(rows) + 1) * slots)
+    sums = (packed(np.bincount(places, parts), dtype, bounds) for parts, dtype in zip(values, _SUM_TYPES.values()))
+    return rows["block"], rows["shard"], packed(owners % slots, np.int16, bounds), *sums
 
 
-def _sums_by_text(rows: pa.RecordBatch, counted: np.ndarray, known: np.ndarray, *scores: np.ndarray) -> Columns:
-    texts = rows["texts"].flatten().to_numpy()
-    owners = np.repeat(np.arange(len(rows)) * _TEXT_SLOTS, rows["texts"].value_lengths().to_numpy()) + texts
-    codes, owners = pd.factorize(owners, sort=True)
-    bounds = np.searchsorted(owners, np.arange(len(rows) + 1) * _TEXT_SLOTS)
-    counts = [np.bincount(codes, weights).astype(np.int32) for weights in (counted, known)]
-    columns = [(owners % _TEXT_SLOTS).astype(np.int16), *counts, *(np.bincount(codes, score) for score in scores)]
-    return rows["block"], rows["shard"], rows["ids"], *(pa.ListArray.from_arrays(bounds, sums) for sums in columns)
+def _added_up(rows: pa.RecordBatch) -> list[np.ndarray]:
+    """The sums of one block's ``rows`` for each text, up to the last that has any."""
+    texts = unpacked(rows["texts"], np.int16).astype(np.int64)
+    return [np.bincount(texts, unpacked(rows[name], dtype)) for name, dtype in _SUM_TYPES.items()]
 
 
 def _sum_blocks(batches: Batches) -> Iterator[Columns]:
+    for _, parts in sorted_groups(batches, ["block"]):
+        sums = _added_up(rows := pa.concat_batches(list(parts)))
+        texts = packed(np.arange(len(sums[0])), np.int16)
+        yield rows["block"][:1], rows["shard"][:1], texts, *map(packed, sums, _SUM_TYPES.values())
+
+
+def _text_rows(batches: Batches) -> Iterator[Columns]:
+    """A block's ids and lengths come first, then its sums from every pass."""
     for _, parts in sorted_groups(batches, ["block"]):
         rows = pa.concat_batches(list(parts))
-        ids, texts = rows["ids"].flatten(), rows["texts"].flatten().to_numpy()
-        n_tokens, n_known, *scores = (np.bincount(texts, rows[name].flatten().to_numpy(), len(ids)) for name in _SUMS)
-        yield ids, n_tokens.astype(np.int64), n_known.astype(np.int64), *scores
+        n_known, *scores = _added_up(rows[1:])
+        n_tokens = unpacked(rows["lengths"][:1], np.int32)
+        yield rows["ids"][:1].flatten(), n_tokens.astype(np.int64), n_known.astype(np.int64), *scores

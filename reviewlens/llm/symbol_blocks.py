@@ -9,11 +9,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from reviewlens.llm.number_arrays import ascending, counted, packed, ranked, row_bounds, run_numbers, runs, unpacked
+
 ROOT = 0
-ENTRY_SCHEMA = "symbols array<long>, runs array<int>, states array<int>"
+END = np.uint64(xxh3_64_intdigest(b"")).view(np.int64)
+BLOCK_SCHEMA = "alphabet binary, codes binary, lengths binary"
+ENTRY_SCHEMA = "symbols binary, runs binary, states binary"
 
+# The columns in which entries may have their values.
+_VALUE_TYPES = {"counts": np.int64, "block_counts": np.int32, "texts": np.int16}
 # An odd number with well-mixed bits, by which a context's key takes in one more symbol.
 _KEY_FACTOR = 0x2545F4914F6CDD1D
+_SHORT_WORD_BYTES = 32
+_LENGTH_SEEDS = np.array([xxh3_64_intdigest(bytes(size)) for size in range(_SHORT_WORD_BYTES + 1)], np.uint64)
+_BYTE_MASKS = np.array([256**size - 1 for size in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -27,53 +36,86 @@ class Contexts:
     def index(self) -> pd.Index:
         return pd.Index(self.keys)
 
+    @cached_property
+    def has_children(self) -> np.ndarray:
+        return np.bincount(self.parents[1:], minlength=len(self)) > 0
+
     def __len__(self) -> int:
         return len(self.keys)
 
 
+@dataclass(frozen=True)
 class TokenBlock:
     """The tokens of some texts: each one's words with A-Z lower-cased, then an end. A symbol is a word's 64-bit hash.
 
+    ``codes`` are the tokens' places in the ascending ``alphabet``, and ``lengths`` count the tokens of each text.
     The end of the text before also serves as the start of the next, and no context reaches beyond it.
     """
 
-    def __init__(self, texts: pa.Array):
-        parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-        is_word = pc.not_equal(parts.flatten(), "")
-        words = parts.flatten().filter(is_word).dictionary_encode()
-        lengths = np.bincount(parts.value_parent_indices().filter(is_word).to_numpy(), minlength=len(texts))
-        spellings = [*words.dictionary.cast(pa.binary()).to_pylist(), b""]
-        self.alphabet = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
-        self.end = len(self.alphabet) - 1
-        self.codes = np.insert(words.indices.to_numpy(), np.cumsum(lengths), self.end)
-        self.lengths = lengths + 1
-
-    def empty_contexts(self) -> tuple[np.ndarray, np.ndarray]:
-        """All token positions, and the root's key for each."""
-        return np.arange(len(self.codes)), np.zeros(len(self.codes), np.int64)
-
-    def extend(self, positions: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Those of ``positions`` that have a context of ``depth`` symbols, their shorter ``keys``, and its key."""
-        if depth > 1:
-            reaches = self.codes[positions - depth + 1] != self.end
-            positions, keys = positions[reaches], keys[reaches]
-        return positions, keys, longer_keys(keys, self.alphabet[self.codes[positions - depth]])
-
-    def longest_states(self, contexts: Contexts) -> np.ndarray:
-        """For each token, the state of the longest suffix of what precedes it."""
-        states, (positions, keys), depth = np.full(len(self.codes), ROOT), self.empty_contexts(), 0
-        while len(positions):
-            depth += 1
-            positions, _, keys = self.extend(positions, keys, depth)
-            found = contexts.index.get_indexer(keys)
-            positions, keys = positions[found >= 0], keys[found >= 0]
-            states[positions] = found[found >= 0]
+    alphabet: np.ndarray
+    codes: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def split(cls, texts: pa.Array) -> "TokenBlock":
+        """The block of ``texts``, none of which is null."""
+        spaced = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.binary()), b"", b" ")
+        content = unpacked(spaced, np.uint8)
+        is_space = (content == ord(" ")) | ((content >= ord("\t")) & (content <= ord("\r")))
+        starts, stops = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+        bounds = np.searchsorted(starts, row_bounds(spaced, np.uint8))
+        alphabet, codes = ranked(np.insert(_word_hashes(content, starts, stops - starts), bounds[1:], END))
+        return cls(alphabet, codes.astype(np.int32), np.diff(bounds) + 1)
+
+    @classmethod
+    def read(cls, row: pa.RecordBatch) -> "TokenBlock":
+        """The block in one row of ``BLOCK_SCHEMA``."""
+        lengths = unpacked(row["lengths"], np.int32)
+        highest, *lower = unpacked(row["codes"], np.uint8).reshape(-1, lengths.sum())
+        codes = highest.astype(np.int32)
+        for digits in lower:
+            codes <<= 8
+            codes |= digits
+        return cls(unpacked(row["alphabet"], np.int64), codes, lengths)
+
+    def to_row(self) -> list[pa.BinaryArray]:
+        """The columns of ``BLOCK_SCHEMA``. Codes take as few bytes as they need, with all highest bytes first."""
+        shifts = reversed(range(0, len(self.alphabet).bit_length(), 8))
+        digits = np.concatenate([(self.codes >> shift).astype(np.uint8) for shift in shifts])
+        return [packed(self.alphabet, np.int64), packed(digits, np.uint8), packed(self.lengths, np.int32)]
+
+    def codes_at(self, positions: np.ndarray) -> np.ndarray:
+        """The codes at ``positions``; the block's last token precedes its first."""
+        return self.codes.take(positions, mode="wrap")
+
+    def symbols_at(self, positions: np.ndarray) -> np.ndarray:
+        """The symbols of ``codes_at``."""
+        return self.alphabet.take(self.codes_at(positions))
+
+    def texts_at(self, positions: np.ndarray) -> np.ndarray:
+        """The number of the text at each of the ascending ``positions``."""
+        return run_numbers(np.diff(np.searchsorted(positions, np.cumsum(self.lengths)), prepend=0))
+
+    def word_states(self, contexts: Contexts) -> np.ndarray:
+        """For each symbol of the alphabet, the state of the context that is this word alone, or else the root."""
+        words = np.flatnonzero(contexts.parents == ROOT)
+        places = np.minimum(np.searchsorted(self.alphabet, contexts.keys[words]), len(self.alphabet) - 1)
+        states, hits = np.full(len(self.alphabet), ROOT, np.int32), self.alphabet[places] == contexts.keys[words]
+        states[places[hits]] = words[hits]
         return states
 
-    def by_shard(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
-        """The alphabet in the order of its shards, and each token's place in that."""
-        order = np.argsort(self.alphabet % shards)
-        return self.alphabet[order], np.argsort(order)[self.codes]
+    def longest_states(self, contexts: Contexts, positions: np.ndarray) -> np.ndarray:
+        """For the tokens at ``positions``, the state of the longest suffix of what precedes each."""
+        states, depth = self.word_states(contexts).take(self.codes_at(positions - 1)).astype(np.int64), 1
+        at = np.flatnonzero(contexts.has_children[states] & (states != ROOT))
+        while len(at):
+            depth += 1
+            keys = longer_keys(contexts.keys[states[at]], self.symbols_at(positions[at] - depth))
+            hits = np.flatnonzero((found := contexts.index.get_indexer(keys)) >= 0)
+            at, found = at[hits], found[hits]
+            states[at] = found
+            at = at[contexts.has_children[found]]
+        return states
 
 
 @dataclass(frozen=True)
@@ -86,45 +128,81 @@ class Entries:
     width: int
 
     @classmethod
-    def read(cls, rows: pa.RecordBatch, column: str, width: int) -> "Entries":
-        """All entries of ``rows`` in the form of ``ENTRY_SCHEMA``, with their values in ``column``."""
-        names = ("symbols", "runs", "states", column)
-        symbols, runs, states, values = (rows[name].flatten().to_numpy() for name in names)
-        return cls(symbols, np.repeat(np.arange(len(symbols)) * width, runs) + states, values, width)
-
-    def to_rows(self, starts: np.ndarray) -> list[pa.ListArray]:
-        """The columns of ``ENTRY_SCHEMA`` and the values, with a new row from each of the symbol places ``starts``."""
-        symbol_bounds = np.append(starts, len(self.symbols))
-        firsts = np.searchsorted(self.cells, np.arange(len(self.symbols) + 1) * self.width)
-        by_symbol = [self.symbols, np.diff(firsts).astype(np.int32)]
-        by_entry = [self.states.astype(np.int32), self.values]
-        bounded = [(symbol_bounds, by_symbol), (firsts[symbol_bounds], by_entry)]
-        return [pa.ListArray.from_arrays(bounds, values) for bounds, columns in bounded for values in columns]
+    def read(cls, rows: pa.RecordBatch, column: str | None, width: int) -> "Entries":
+        """All entries of ``rows`` in the form of ``ENTRY_SCHEMA``, with their values in ``column``, or else zeros."""
+        symbols, states = unpacked(rows["symbols"], np.int64), unpacked(rows["states"], state_type(width))
+        cells = np.repeat(np.arange(len(symbols)) * width, unpacked(rows["runs"], np.int32))
+        cells += states
+        values = unpacked(rows[column], _VALUE_TYPES[column]) if column else np.zeros(len(cells), np.int64)
+        return cls(symbols, cells, values, width)
+
+    def to_rows(self, starts: np.ndarray, column: str | None) -> list[pa.BinaryArray]:
+        """The columns of ``ENTRY_SCHEMA`` and ``column``, with a new row from each of the symbol places ``starts``."""
+        bounds, sizes = np.append(starts, len(self.symbols)), np.bincount(self.words, minlength=len(self.symbols))
+        firsts = np.searchsorted(self.cells, bounds * self.width)
+        by_symbol = [packed(self.symbols, np.int64, bounds), packed(sizes, np.int32, bounds)]
+        values = [packed(self.values, _VALUE_TYPES[column], firsts)] if column else []
+        return [*by_symbol, packed(self.states, state_type(self.width), firsts), *values]
+
+    @cached_property
+    def words(self) -> np.ndarray:
+        return self.cells // self.width
 
     @cached_property
     def states(self) -> np.ndarray:
-        return self.cells % self.width
+        return self.cells - self.words * self.width
+
+    @cached_property
+    def index(self) -> pd.Index:
+        return pd.Index(self.symbols)
 
     def plus(self, other: "Entries") -> "Entries":
         """The sums of both for each symbol and state, with the symbols ascending."""
-        symbols, places = np.unique(np.append(self.symbols, other.symbols), return_inverse=True)
-        owners, states = np.divmod(np.append(self.cells, other.cells + len(self.symbols) * self.width), self.width)
-        return _summed(symbols, places[owners] * self.width + states, np.append(self.values, other.values), self.width)
+        symbols, places = ranked(np.append(self.symbols, other.symbols))
+        own, others = np.split(places * self.width, [len(self.symbols)])
+        cells = np.append(own[self.words] + self.states, others[other.words] + other.states)
+        return _summed(symbols, cells, np.append(self.values, other.values), self.width)
+
+    def followed_by(self, other: "Entries") -> "Entries":
+        """The entries of both, which must have no symbol in common."""
+        cells = np.append(self.cells, other.cells + len(self.symbols) * self.width)
+        return Entries(np.append(self.symbols, other.symbols), cells, np.append(self.values, other.values), self.width)
+
+    def only(self, cells: np.ndarray) -> "Entries":
+        """An entry for each of the ascending ``cells``, without the symbols that then have none."""
+        used, words = ranked(cells // self.width)
+        return Entries(self.symbols[used], cells - (used[words] - words) * self.width, self.at(cells), self.width)
+
+    def with_suffixes(self, cells: np.ndarray, contexts: Contexts) -> np.ndarray:
+        """``cells`` and those of the same symbols in all ancestors of their states, in ascending order."""
+        found, states = [cells], cells - cells // self.width * self.width
+        while len(deep := np.flatnonzero(states)):
+            roots, states = found[-1][deep] - states[deep], contexts.parents[states[deep]]
+            found.append(roots + states)
+        return counted(np.concatenate(found))[0]
 
     def with_ancestors(self, contexts: Contexts) -> "Entries":
         """Turn counts by longest state into counts by every suffix."""
-        cells, values = [self.cells], [self.values]
-        while len(deep := np.flatnonzero(states := cells[-1] % self.width)):
-            cells.append((cells[-1] - states + contexts.parents[states])[deep])
+        cells, values, states = [self.cells], [self.values], self.states
+        while len(deep := np.flatnonzero(states)):
+            roots, states = cells[-1][deep] - states[deep], contexts.parents[states[deep]]
+            cells.append(roots + states)
             values.append(values[-1][deep])
         return _summed(self.symbols, np.concatenate(cells), np.concatenate(values), self.width)
 
+    def parent_places(self, contexts: Contexts) -> np.ndarray:
+        """Among counts by every suffix, the place of each entry's symbol under the parent of its state."""
+        places, parents = np.flatnonzero(self.states == ROOT)[self.words], contexts.parents[self.states]
+        deep = np.flatnonzero(parents)
+        places[deep] = np.searchsorted(self.cells, self.words[deep] * self.width + parents[deep])
+        return places
+
     def at(self, cells: np.ndarray) -> np.ndarray:
         """The values in ``cells``, and 0 where there is no entry."""
         if not len(self.cells):
             return np.zeros(len(cells), np.int64)
         places = np.minimum(np.searchsorted(self.cells, cells), len(self.cells) - 1)
-        return np.where(self.cells[places] == cells, self.values[places], 0)
+        return self.values[places] * (self.cells[places] == cells)
 
 
 def longer_keys(keys: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
@@ -132,18 +210,45 @@ def longer_keys(keys: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
     return keys * _KEY_FACTOR + symbols
 
 
+def shards_of(hashes: np.ndarray, shards: np.ndarray | int) -> np.ndarray:
+    """Into which of ``shards`` equal ranges each symbol or key falls, so that ascending ones are in shard order."""
+    return ((hashes >> 32) + 2**31) * shards >> 32
+
+
+def state_type(width: int) -> np.dtype:
+    """The type in which the numbers of ``width`` states are packed."""
+    return np.promote_types(np.min_scalar_type(width), np.uint16)
+
+
 def no_entries(width: int) -> Entries:
     """The table without a symbol."""
     nothing = np.empty(0, np.int64)
     return Entries(nothing, nothing, nothing, width)
 
 
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """The places at which a new value begins among ordered numbers that are not negative."""
-    return np.flatnonzero(np.diff(ordered, prepend=-1))
+def _word_hashes(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word in ``content``. Short words are hashed all at once, eight bytes at a time."""
+    eights = np.ndarray(len(content), "<u8", np.append(content, np.zeros(8, np.uint8)), strides=1)
+    hashes = _mixed(_LENGTH_SEEDS.take(sizes, mode="clip") ^ eights[starts] & _BYTE_MASKS.take(sizes, mode="clip"))
+    at = np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[at] = _mixed(hashes[at] ^ eights[starts[at] + done] & _BYTE_MASKS.take(sizes[at] - done, mode="clip"))
+        at = at[sizes[at] > done + 8]
+    long_words = (content[start:stop] for start, stop in zip(starts[at], starts[at] + sizes[at]))
+    hashes[at] = np.fromiter(map(xxh3_64_intdigest, long_words), np.uint64)
+    return hashes.view(np.int64)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, in place: every bit sways all others, and different values stay different."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> np.uint64(shift)
+        values *= np.uint64(factor)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def _summed(symbols: np.ndarray, cells: np.ndarray, values: np.ndarray, width: int) -> Entries:
-    order = np.argsort(cells, kind="stable")
-    starts = run_starts(cells := cells[order])
-    return Entries(symbols, cells[starts], np.add.reduceat(values[order], starts), width)
+    cells, order = ascending(cells)
+    (starts, lengths), running = runs(cells), np.append(0, np.cumsum(values[order]))
+    return Entries(symbols, cells[starts], running[starts + lengths] - running[starts], width)

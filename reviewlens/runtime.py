@@ -62,25 +62,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
+def stored(frame: DataFrame, folder: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once into a new Parquet table below ``folder``, by default the shared one.
 
     Like a checkpoint it outlives any executor; unlike one it has a known size, and columns can be read alone.
+    ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
     path = child(folder or shared_folder(spark), f"table-{uuid.uuid4().hex}")
-    frame.write.parquet(path, compression="zstd")
+    frame.write.options(**options or {}).parquet(path, compression="zstd")
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def stored_alone(frame: DataFrame) -> DataFrame:
+def stored_alone(frame: DataFrame, folder: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Like ``stored``, and Spark frees the shuffles behind the table at once, not at some later garbage collection."""
     settings = frame.sparkSession.conf
     with _cleanup_lock:
         before = settings.get(_SHUFFLE_CLEANUP_SETTING)
         settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
         try:
-            return stored(frame)
+            return stored(frame, folder, options)
         finally:
             settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 

@@ -6,9 +6,12 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.llm import jobs, suffix_tree
 from reviewlens.llm.suffix_tree import MAX_DEPTH, MIN_COUNT, PENALTY, SMOOTHING, fit_suffix_tree, score_texts
+from reviewlens.runtime import shared_folder
+from reviewlens.sources.files import names_in
 from tests.llm.brute_force import SuffixModel
 from tests.llm.corpus import DOCUMENT, table_rows
 from tests.support import WIDE_SHUFFLES, assert_same_rows, frame, settings, shuffle_files
@@ -85,6 +88,22 @@ def test_passes_change_no_score_and_leave_no_shuffle_on_disk(spark, small_dir, o
         assert_same_rows(scores, [(doc_id, *model.score(text)) for doc_id, text in scored])
 
 
+def test_passes_do_not_read_the_texts_again_and_leave_no_temporary_table(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_PASS_BYTES", 1)
+    pick, reads = random.Random(3), spark.sparkContext.accumulator(0)
+    rows = [(n, f"{phrased(pick)} rare{n % 10}") for n in range(40)]
+    noted = F.udf(lambda text: reads.add(1) or text).asNondeterministic()
+    documents = frame(spark, rows, DOCUMENT).withColumn("text", noted("text"))
+    tree = fit_suffix_tree(documents, top_share=0.1, max_passes=3)
+    assert reads.value == len(rows)
+    scores = score_texts(documents, tree, max_passes=3)
+    assert not [name for name in names_in(spark, shared_folder(spark)) if name.startswith("_staging")]
+    model = SuffixModel([text for _, text in rows], MAX_DEPTH, MIN_COUNT, PENALTY, SMOOTHING)
+    assert_same_rows(scores, [(doc_id, *model.score(text)) for doc_id, text in rows])
+    # Scoring reads them once for their size and once for their words.
+    assert reads.value == 3 * len(rows)
+
+
 def test_unseen_text_beats_the_base_and_its_own_shuffle(spark):
     pick = random.Random(2)
     tree = fit_suffix_tree(frame(spark, [(n, phrased(pick)) for n in range(200)], DOCUMENT))
